@@ -1,0 +1,149 @@
+"""Check and load CSV deliveries, accounting for every file and record that cannot be used."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelytics.functions.dates import parse_month
+from panelytics.functions.text import to_number, to_whole_number
+from panelytics.plans.auctions.bidding import AUCTION_COLUMNS, FIGURES, lot_fault
+from panelytics.plans.childcare.housing import HOUSING_HEADERS, project_columns
+from panelytics.plans.resales.inputs import AGENT_COLUMNS, RESALE_COLUMNS, RESALE_DETAILS
+from panelytics.runtime import cached, new_work_folder
+from panelytics.sources.csv_text import (
+    Spellings,
+    field_at,
+    missing_columns,
+    position_of,
+    spelled_as,
+    split_fields,
+    with_header,
+    year_positions,
+)
+from panelytics.sources.files import read_files
+from panelytics.sources.store import publish, read_table
+from panelytics.sources.tables import load_table
+
+REQUIRED_HEADERS: Mapping[str, Spellings] = {
+    "resales": spelled_as(*RESALE_COLUMNS),
+    "agent_records": spelled_as(*AGENT_COLUMNS),
+    "auctions": spelled_as(*AUCTION_COLUMNS),
+    "indicators": {"data_series": ("DataSeries",)},
+    "housing": HOUSING_HEADERS,
+}
+OPTIONAL_HEADERS: Mapping[str, Spellings] = {
+    "resales": spelled_as(*RESALE_DETAILS),
+    "auctions": spelled_as("market"),
+    "indicators": {"planning_area": ("Planning Area",)},
+    "housing": {"project_name": ("Project",), "remarks": ("Remarks",)},
+}
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """For rows of `path`, `dataset` and `content`: the missing headers and the ragged records."""
+    lacking = [
+        F.when(F.col("dataset") == dataset, F.array_join(missing_columns(required), ","))
+        for dataset, required in REQUIRED_HEADERS.items()
+    ]
+    surplus = F.transform("records", lambda r: F.array_size(split_fields(r)) - F.array_size("header"))
+    return (
+        with_header(files)
+        .withColumns({"missing_columns": F.coalesce(*lacking, F.lit("")), "surplus": surplus})
+        .select(
+            "path",
+            "dataset",
+            (F.col("missing_columns") == "").alias("accepted"),
+            "missing_columns",
+            F.array_size("surplus").cast("bigint").alias("records"),
+            F.array_size(F.filter("surplus", lambda n: n > 0)).cast("bigint").alias("long_records"),
+            F.array_size(F.filter("surplus", lambda n: n < 0)).cast("bigint").alias("short_records"),
+        )
+    )
+
+
+def csv_file_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check the table `csv_files`; write `file_checks`, which is returned, and `rejected_files`."""
+    output = output or new_work_folder(spark, "csv-file-check")
+    publish(output, {"file_checks": check_files(load_table(spark, data_dir, "csv_files"))})
+    checks = read_table(spark, output, "file_checks")
+    rejected = checks.where(~F.col("accepted")).select("path", "dataset", "missing_columns")
+    publish(output, {"rejected_files": rejected})
+    return checks
+
+
+def delivered_records(
+    files: DataFrame, dataset: str, fault: Column | None = None, **per_file: Column
+) -> DataFrame:
+    """Split files into records, with the dataset's columns as text, found by each file's header.
+
+    A record gets a `reason` if it has too many fields or the `fault` expression gives one. A file
+    that lacks a required header gives a single row with its `missing_columns`. `per_file` adds
+    expressions over the header. `sort_out` parts the three kinds of row.
+    """
+    headers = {**REQUIRED_HEADERS[dataset], **OPTIONAL_HEADERS.get(dataset, {})}
+    accepted = F.col("missing_columns") == ""
+    records = F.when(accepted, F.col("records")).otherwise(F.array(F.lit(None)))
+    overlong = F.when(F.array_size("fields") > F.col("width"), "too many fields")
+    layouts = with_header(files).select(
+        "path",
+        F.array_join(missing_columns(REQUIRED_HEADERS[dataset]), ",").alias("missing_columns"),
+        F.array_size("header").alias("width"),
+        *[position_of(spellings).alias(name) for name, spellings in headers.items()],
+        *[value.alias(name) for name, value in per_file.items()],
+        "records",
+    )
+    return (
+        layouts.select(*layouts.columns[:-1], F.explode(records).alias("record"))
+        .withColumn("fields", split_fields("record"))
+        .withColumns({name: field_at(name) for name in headers})
+        .withColumn("reason", overlong.otherwise(fault))
+    )
+
+
+def sort_out(records: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The good `delivered_records`, and the tables `rejected_files` and `quarantine`."""
+    rejected, faulty = F.col("missing_columns") != "", F.col("reason").isNotNull()
+    set_aside = {
+        "rejected_files": records.where(rejected).select("path", "missing_columns"),
+        "quarantine": records.where(~rejected & faulty).select("path", "reason", "record"),
+    }
+    return records.where(~rejected & ~faulty), set_aside
+
+
+def ingest_auctions(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load a folder of auction files into the typed table `auctions`, and return it."""
+    with cached(delivered_records(read_files(spark, folder), "auctions", lot_fault())) as records:
+        good, set_aside = sort_out(records)
+        typed = good.select(
+            "path",
+            "market",
+            parse_month("month").alias("month_dt"),
+            to_whole_number("bidding_no").alias("bidding_no"),
+            "vehicle_class",
+            *[to_number(name).alias(name) for name in FIGURES],
+        )
+        publish(output, {"auctions": typed, **set_aside})
+    return read_table(spark, output, "auctions")
+
+
+def ingest_housing(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load a folder of housing files, in either header style, into `housing`, and return it."""
+    with cached(delivered_records(read_files(spark, folder), "housing")) as records:
+        good, set_aside = sort_out(records)
+        typed = good.select("path", "project_name", *project_columns(good), "remarks")
+        publish(output, {"housing": typed, **set_aside})
+    return read_table(spark, output, "housing")
+
+
+def ingest_indicators(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load wide indicator files, whatever years each has, into the long `indicators`; return it."""
+    files = read_files(spark, folder)
+    with cached(delivered_records(files, "indicators", years=year_positions())) as records:
+        good, set_aside = sort_out(records)
+        labels = ["path", "data_series", "planning_area"]
+        long = good.select(*labels, "fields", F.inline("years")).select(
+            *labels, "year", to_number(field_at("position")).alias("value")
+        )
+        publish(output, {"indicators": long, **set_aside})
+    return read_table(spark, output, "indicators")
