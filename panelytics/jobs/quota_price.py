@@ -13,12 +13,14 @@ from panelytics.sources.csv_export import read_csv
 from panelytics.sources.csv_text import spelled_as
 from panelytics.sources.store import publish, read_table
 
+BY_CLASS = ("vehicle_class",)
+
 
 def run(
     spark: SparkSession,
     auctions: str,
     output: str,
-    keys: Sequence[str] = ("vehicle_class",),
+    keys: Sequence[str] = BY_CLASS,
     additions: Sequence[int] = scenarios.QUOTA_ADDITIONS,
     resampling: Resampling = Resampling(),
     thousands: bool = False,

@@ -1,7 +1,8 @@
 """Block bootstrap: resample whole periods, so that rows which belong together stay together.
 
-A draw is a hash of the seed, the group, the replicate and the slot. It is therefore the same on
-every run, whatever the row order or partitioning, and also when a lost task is run again.
+Each group draws from a random stream of its own, seeded by a hash of its keys. The draws are
+therefore the same on every run, whatever the row order or partitioning, and when a lost task is
+run again.
 """
 
 from collections.abc import Sequence
@@ -29,44 +30,40 @@ class Resampling:
         if self.replicates < 1:
             raise ValueError("A bootstrap needs at least one replicate.")
 
-    def replicate_numbers(self) -> Column:
-        """The numbers from 1 to `replicates`."""
-        return F.sequence(F.lit(1), F.lit(self.replicates))
-
-    def draws(self, keys: Sequence[str], replicate: Column, blocks: Column) -> Column:
-        """As many uniform draws from 0 to `blocks` - 1 as there are blocks."""
-        return F.transform(
-            F.sequence(F.lit(1), blocks),
-            lambda slot: F.pmod(F.xxhash64(F.lit(self.seed), *keys, replicate, slot), blocks).cast(
-                "int"
-            ),
-        )
-
 
 def block_resample(
     df: DataFrame, keys: Sequence[str], block: str, resampling: Resampling = Resampling()
 ) -> DataFrame:
     """One row per group and `replicate`: its count of `blocks`, those `drawn`, and `sample_rows`."""
+
+    def sample(stream: int, sizes: np.ndarray) -> dict:
+        draws = np.sort(_draws(stream, resampling.replicates, len(sizes)))
+        return {"draws": draws.ravel(), "rows": sizes[draws].sum(axis=1)}
+
+    @F.pandas_udf("draws array<int>, rows array<bigint>")
+    def sample_groups(streams: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(sample, streams, sizes))
+
     groups = (
         df.groupBy(*keys, block)
         .count()
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(block, "count"))).alias("_blocks"))
     )
-    blocks = F.array_size("_blocks")
-    draws = F.sort_array(resampling.draws(keys, F.col("replicate"), blocks))
+    samples = sample_groups(_stream(keys, resampling), "_blocks.count")
+    blocks, index = F.array_size("_blocks"), F.col("_index")
+    draws = F.slice("_samples.draws", index * blocks + 1, blocks)
     return (
         spread(groups, keys)
-        .withColumn("replicate", F.explode(resampling.replicate_numbers()))
-        .withColumn("_sample", F.transform(draws, lambda draw: F.get("_blocks", draw)))
+        .withColumn("_samples", samples)
+        .select("*", F.posexplode("_samples.rows").alias("_index", "sample_rows"))
+        .withColumn("_draws", draws)
         .select(
             *keys,
-            "replicate",
-            blocks.alias("blocks"),
-            F.col("_sample")[block].alias("drawn"),
-            F.aggregate(
-                "_sample", F.lit(0).cast("bigint"), lambda rows, drawn: rows + drawn["count"]
-            ).alias("sample_rows"),
+            (index + 1).alias("replicate"),
+            F.array_size("_draws").alias("blocks"),
+            F.transform("_draws", lambda draw: F.get("_blocks", draw)[block]).alias("drawn"),
+            "sample_rows",
         )
     )
 
@@ -87,29 +84,40 @@ def bootstrap_interval(
     moments add up, so a replicate is the sum of its blocks' moments, once per draw.
     """
     check_penalties([penalty])
-    position, interval = design.numeric.index(feature), resampling.interval
+    position, replicates = design.numeric.index(feature), resampling.replicates
 
     def refit(
-        cells: np.ndarray, cell_blocks: np.ndarray, blocks: np.ndarray, draws: np.ndarray
+        stream: int, cells: np.ndarray, cell_blocks: np.ndarray, blocks: np.ndarray
     ) -> list[float]:
         group, count = GroupMoments(design, cells), len(blocks)
-        replicate_starts = np.arange(len(draws)) // count * count
-        times_drawn = np.bincount(replicate_starts + draws, minlength=len(draws)).reshape(-1, count)
+        slots = _draws(stream, replicates, count) + count * np.arange(replicates)[:, None]
+        times_drawn = np.bincount(slots.ravel(), minlength=slots.size).reshape(slots.shape)
         samples = np.vstack([np.ones(count), times_drawn])
         grams = np.tensordot(samples, group.grams(cell_blocks == blocks[:, None]), axes=1)
         estimates = group.solve(grams, penalty)[1][:, position]
-        return [estimates[0], *np.quantile(estimates[1:], interval)]
+        return [estimates[0], *np.quantile(estimates[1:], resampling.interval)]
 
     @F.pandas_udf("estimate double, ci_low double, ci_high double")
     def refit_groups(*columns: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(refit, *columns), columns=["estimate", "ci_low", "ci_high"])
 
     groups = gather_cells(cell_moments(df, [*keys, block], design, train), keys, block)
-    blocks = F.array_size("blocks")
-    draws = F.transform(resampling.replicate_numbers(), lambda r: resampling.draws(keys, r, blocks))
-    fits = refit_groups("cells", "cell_blocks", "blocks", F.flatten(draws))
+    fits = refit_groups(_stream(keys, resampling), "cells", "cell_blocks", "blocks")
     return (
         spread(groups, keys)
         .withColumn("_fits", fits)
-        .select(*keys, blocks.alias("blocks"), "_fits.*")
+        .select(*keys, F.array_size("blocks").alias("blocks"), "_fits.*")
     )
+
+
+def _stream(keys: Sequence[str], resampling: Resampling) -> Column:
+    return F.xxhash64(F.lit(resampling.seed), *keys)
+
+
+def _draws(stream: int, replicates: int, blocks: int) -> np.ndarray:
+    """Per replicate, as many block positions as there are blocks.
+
+    They come from the generator's raw output, which NumPy keeps the same from version to version.
+    """
+    raw = np.random.PCG64(int(stream) % 2**64).random_raw((replicates, blocks))
+    return (raw % blocks).astype(np.int32)

@@ -39,7 +39,8 @@ def read_csv(
 ) -> DataFrame:
     """The required columns, as text, of a CSV file or folder whose files may order them freely.
 
-    Raises `MissingColumnsError` at once if any file lacks one.
+    Raises `MissingColumnsError` at once if any file lacks one. In a file with CRLF line ends, Spark
+    reads a CRLF inside a quoted field as LF.
     """
     positions = {name: position_of(spellings) for name, spellings in required.items()}
     return read_csv_fields(spark, location, required, positions).select(

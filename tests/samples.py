@@ -84,6 +84,13 @@ def write_roughened_copy(source: Path, target: Path) -> None:
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 
 
+def lay_out(files: dict[str, str | bytes], folder: Path) -> str:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def write_csv_parts(rows: list[dict], folder: Path, parts: int = 3) -> str:
     """Write rows as several CSV files that differ in column order and line ends."""
     folder.mkdir(parents=True)
