@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from panelytics.functions.columns import ColumnOrName, as_column
 from panelytics.functions.text import matches, or_fail, trimmed
 
-MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
-NUMERIC_MONTH = "[0-9]{4}-(0?[1-9]|1[0-2])"
-NAMED_MONTH = "[A-Za-z]{3}-[0-9]{4}"
+MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+NUMERIC_MONTH = "[0-9]{4}-(?:0?[1-9]|1[0-2])"
+NAMED_MONTH = f"(?:{MONTH_NAMES.replace(',', '|')})-[0-9]{{4}}"
 
 
 def parse_month(text: ColumnOrName) -> Column:
@@ -23,10 +23,13 @@ def require_month(text: ColumnOrName) -> Column:
 
 def parse_month_name(text: ColumnOrName) -> Column:
     """The month written as `JAN-2017`, in any case and with any padding; else null."""
-    bare = trimmed(text)
-    position = F.find_in_set(F.upper(bare.substr(1, 3)), F.lit(",".join(MONTH_NAMES)))
-    year = bare.substr(5, 4).try_cast("int")
-    return F.when(matches(bare, NAMED_MONTH) & (position > 0), F.make_date(year, position, F.lit(1)))
+    text, bare = as_column(text), trimmed(text)
+    month = F.find_in_set(F.substring(text, 1, 3), F.lit(MONTH_NAMES))
+    year = F.substring(text, 5, 4).try_cast("int")
+    # The date formatter could read both branches, but takes three times as long over the usual one.
+    return F.when(matches(text, NAMED_MONTH), F.make_date(year, month, F.lit(1))).when(
+        matches(bare, f"(?i){NAMED_MONTH}"), F.try_to_date(bare, "MMM-yyyy")
+    )
 
 
 def year_start(year: ColumnOrName) -> Column:

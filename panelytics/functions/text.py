@@ -21,7 +21,8 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 SEPARATED_NUMBER = r"[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?"
 
-# Nearly every real cell is a short run of digits, which needs no trimming and no range check.
+# Nearly all real cells look like these. Spotting them costs a fraction of trimming them.
+_UNPADDED = "[!-~].*+(?<=[!-~])"
 _SHORT_DIGITS = "[0-9]{1,9}"
 
 
@@ -32,7 +33,8 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(as_column(text).cast("string"), F.lit(WHITE_SPACE))
+    text = as_column(text).cast("string")
+    return F.when(matches(text, _UNPADDED), text).otherwise(_strip(text))
 
 
 def non_empty(text: ColumnOrName) -> Column:
@@ -53,21 +55,24 @@ def null_if_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS)
 
 def has_thousands_separators(text: ColumnOrName) -> Column:
     """Whether the text is a number written in groups of three digits, like `1,234.5`."""
-    return as_column(text).contains(",") & matches(trimmed(text), SEPARATED_NUMBER)
+    return as_column(text).contains(",") & matches(_strip(text), SEPARATED_NUMBER)
+
+
+def without_thousands_separators(text: ColumnOrName) -> Column:
+    """The text, with the commas taken out if it `has_thousands_separators`."""
+    text = as_column(text)
+    return F.when(has_thousands_separators(text), F.replace(text, F.lit(","))).otherwise(text)
 
 
-def to_number(text: ColumnOrName, thousands: bool = False) -> Column:
+def to_number(text: ColumnOrName) -> Column:
     """The text as a finite double, or null.
 
-    Spark's cast alone would also accept `NaN`, `Infinity` and `1d`. `1,234` is a number only with
-    `thousands`.
+    Spark's cast alone would also accept `NaN`, `Infinity` and `1d`. `1,234` is no number either.
     """
     text = as_column(text).cast("string")
-    bare = trimmed(text)
-    if thousands:
-        bare = F.when(has_thousands_separators(text), F.replace(bare, F.lit(","))).otherwise(bare)
+    bare = _strip(text)
     value = bare.try_cast("double")
-    return F.when(matches(text, _SHORT_DIGITS), text.try_cast("int").cast("double")).when(
+    return F.when(matches(text, _SHORT_DIGITS), text.try_cast("int")).when(
         matches(bare, NUMBER) & (F.abs(value) < math.inf), value
     )
 
@@ -75,9 +80,10 @@ def to_number(text: ColumnOrName, thousands: bool = False) -> Column:
 def to_whole_number(text: ColumnOrName) -> Column:
     """The text as an int if it is a number without a fraction, like `2024.0`; else null."""
     text = as_column(text).cast("string")
-    value = trimmed(text).try_cast("double")
+    bare = _strip(text)
+    value = bare.try_cast("double")
     return F.when(matches(text, _SHORT_DIGITS), text.try_cast("int")).when(
-        matches(trimmed(text), NUMBER) & (value % 1 == 0), value.try_cast("int")
+        matches(bare, NUMBER) & (value % 1 == 0), value.try_cast("int")
     )
 
 
@@ -90,3 +96,7 @@ def or_fail(parsed: Column, text: ColumnOrName, expected: str) -> Column:
     """The `parsed` value; where it is null, fail the job with a message that quotes `text`."""
     message = F.format_string(f"Expected {expected} but found '%s'", text)
     return F.coalesce(parsed, F.raise_error(message))
+
+
+def _strip(text: ColumnOrName) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))

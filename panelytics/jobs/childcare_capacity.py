@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelytics.functions.text import MISSING_TOKENS, null_if_missing
+from panelytics.functions.text import MISSING_TOKENS
 from panelytics.jobs import workbook_ingest
 from panelytics.jobs.deliveries import OPTIONAL_HEADERS, REQUIRED_HEADERS
 from panelytics.plans.childcare import capacity, demand, forecasts, population
 from panelytics.plans.childcare.capacity import Assumptions
 from panelytics.runtime import checkpoint, side_by_side
-from panelytics.sources.csv_export import read_csv, read_csv_fields
+from panelytics.sources.csv_export import read_csv, read_csv_fields, value_at
 from panelytics.sources.csv_text import position_of, year_positions
 from panelytics.sources.files import read_files
 from panelytics.sources.store import publish, read_table
@@ -70,7 +70,7 @@ def _read_indicator_cells(
     positions = {name: position_of(spellings) for name, spellings in labels.items()}
     records = read_csv_fields(spark, location, required, {**positions, "years": year_positions()})
     return records.select("*", F.inline("years")).select(
-        *[null_if_missing(F.try_element_at("fields", n), missing_tokens).alias(n) for n in labels],
+        *[value_at(name, missing_tokens).alias(name) for name in labels],
         "year",
-        F.try_element_at("fields", "position").alias("cell"),
+        value_at("position").alias("cell"),
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelytics.plans.childcare import demand, forecasts
 from panelytics.plans.childcare.capacity import Assumptions, capacity_plan
-from panelytics.plans.childcare.revisions import revised_cells
+from panelytics.plans.childcare.population import SINGLE_AGE_LABELS
+from panelytics.plans.childcare.revisions import published_cells, revised_cells, winning_revisions
 from panelytics.runtime import new_work_folder
 from panelytics.sources.store import publish, read_table
 from panelytics.sources.tables import load_table
@@ -21,8 +22,10 @@ def run(
 
     Housing may use its long or short column names. Without any, nothing is added to the forecast.
     """
-    relevant = None if revisions is None else demand.childcare_rows(revisions)
-    residents = demand.childcare_rows(revised_cells(demand.childcare_rows(population), relevant))
+    residents = published_cells(demand.childcare_rows(population), SINGLE_AGE_LABELS)
+    if revisions is not None:
+        winners = winning_revisions(demand.childcare_rows(revisions), SINGLE_AGE_LABELS)
+        residents = revised_cells(residents, winners)
     models = forecasts.fit_models(demand.demand_histories(demand.yearly_demand(residents)))
     publish(output, {"plan": capacity_plan(models, housing, assumptions)})
     return read_table(population.sparkSession, output, "plan")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelytics.plans.childcare.population import with_trimmed_labels
 from panelytics.plans.childcare.revisions import (
     CELL,
     has_full_key,
@@ -24,14 +25,14 @@ class PopulationTable:
     def create(self, population: DataFrame) -> None:
         """Fill the table from the wide sheets, unless it is there already."""
         if not self.cells.exists():
-            self.cells.replace(published_cells(population))
+            self.cells.replace(published_cells(with_trimmed_labels(population)))
 
     def merge(self, revisions: DataFrame) -> None:
         """Upsert the cells that the revisions win, and quarantine revisions that name no cell.
 
         Only those cells are written. Merging the same revisions again changes nothing.
         """
-        changes = superseding(winning_revisions(revisions), self.cells.read())
+        changes = superseding(winning_revisions(with_trimmed_labels(revisions)), self.cells.read())
         incomplete = revisions.where(~has_full_key()).dropDuplicates(["revision_id"])
         side_by_side(
             self.cells.spark,

@@ -5,15 +5,17 @@ therefore the same on every run, whatever the row order or partitioning, and whe
 run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from panelytics.operators.ridge import PENALTY, cell_moments, check_penalties, gather_cells
+from panelytics.operators.ridge import PENALTY, check_penalties, gather_cells
 from panelytics.operators.ridge_algebra import Design, GroupMoments
 from panelytics.runtime import spread
 
@@ -35,79 +37,75 @@ def block_resample(
     df: DataFrame, keys: Sequence[str], block: str, resampling: Resampling = Resampling()
 ) -> DataFrame:
     """One row per group and `replicate`: its count of `blocks`, those `drawn`, and `sample_rows`."""
-
-    def sample(stream: int, sizes: np.ndarray) -> dict:
-        draws = np.sort(_draws(stream, resampling.replicates, len(sizes)))
-        return {"draws": draws.ravel(), "rows": sizes[draws].sum(axis=1)}
-
-    @F.pandas_udf("draws array<int>, rows array<bigint>")
-    def sample_groups(streams: pd.Series, sizes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(sample, streams, sizes))
-
     groups = (
         df.groupBy(*keys, block)
         .count()
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(block, "count"))).alias("_blocks"))
+        .agg(F.sort_array(F.collect_list(F.struct(block, "count"))).alias("blocks"))
     )
-    samples = sample_groups(_stream(keys, resampling), "_blocks.count")
-    blocks, index = F.array_size("_blocks"), F.col("_index")
-    draws = F.slice("_samples.draws", index * blocks + 1, blocks)
-    return (
-        spread(groups, keys)
-        .withColumn("_samples", samples)
-        .select("*", F.posexplode("_samples.rows").alias("_index", "sample_rows"))
-        .withColumn("_draws", draws)
-        .select(
-            *keys,
-            (index + 1).alias("replicate"),
-            F.array_size("_draws").alias("blocks"),
-            F.transform("_draws", lambda draw: F.get("_blocks", draw)[block]).alias("drawn"),
-            "sample_rows",
-        )
+    schema = (
+        StructType([df.schema[key] for key in keys])
+        .add("replicate", "integer")
+        .add("blocks", "integer")
+        .add("drawn", ArrayType(df.schema[block].dataType))
+        .add("sample_rows", "long")
     )
+    replicates = resampling.replicates
+    numbers = np.arange(replicates + 1, dtype=np.int32)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *key, blocks, stream in zip(*batch.columns):
+                labels, sizes = blocks.values.flatten()
+                count = np.int32(len(labels))
+                draws = np.sort(_draws(stream.as_py(), replicates, len(labels)))
+                columns = [
+                    *[pa.repeat(value, replicates) for value in key],
+                    numbers[1:],
+                    np.full(replicates, count),
+                    pa.ListArray.from_arrays(numbers * count, labels.take(draws.ravel())),
+                    sizes.to_numpy()[draws].sum(axis=1),
+                ]
+                yield pa.record_batch(columns, schema.names)
+
+    streams = spread(groups, keys).withColumn("stream", _stream(keys, resampling))
+    return streams.mapInArrow(sample, schema)
 
 
 def bootstrap_interval(
-    df: DataFrame,
+    cells: DataFrame,
     keys: Sequence[str],
     design: Design,
     feature: str,
     block: str,
-    train: Column | None = None,
     penalty: float = PENALTY,
     resampling: Resampling = Resampling(),
 ) -> DataFrame:
     """Per group: `blocks`, the ridge `estimate` of a numeric feature, `ci_low` and `ci_high`.
 
-    The replicates are those of `block_resample` on the integer column `block`. No row is copied:
-    moments add up, so a replicate is the sum of its blocks' moments, once per draw.
+    The `cells` were taken by `keys` and the integer `block`, and the replicates are those of
+    `block_resample`. No row is copied: a replicate is the sum of its blocks' moments, once per draw.
     """
     check_penalties([penalty])
     position, replicates = design.numeric.index(feature), resampling.replicates
 
-    def refit(
-        stream: int, cells: np.ndarray, cell_blocks: np.ndarray, blocks: np.ndarray
-    ) -> list[float]:
-        group, count = GroupMoments(design, cells), len(blocks)
+    def refit(stream: int, group_cells: np.ndarray) -> tuple:
+        group = GroupMoments(design, group_cells)
+        grams = group.block_grams()[1]
+        count = len(grams)
         slots = _draws(stream, replicates, count) + count * np.arange(replicates)[:, None]
         times_drawn = np.bincount(slots.ravel(), minlength=slots.size).reshape(slots.shape)
         samples = np.vstack([np.ones(count), times_drawn])
-        grams = np.tensordot(samples, group.grams(cell_blocks == blocks[:, None]), axes=1)
-        estimates = group.solve(grams, penalty)[1][:, position]
-        return [estimates[0], *np.quantile(estimates[1:], resampling.interval)]
-
-    @F.pandas_udf("estimate double, ci_low double, ci_high double")
-    def refit_groups(*columns: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(refit, *columns), columns=["estimate", "ci_low", "ci_high"])
-
-    groups = gather_cells(cell_moments(df, [*keys, block], design, train), keys, block)
-    fits = refit_groups(_stream(keys, resampling), "cells", "cell_blocks", "blocks")
-    return (
-        spread(groups, keys)
-        .withColumn("_fits", fits)
-        .select(*keys, F.array_size("blocks").alias("blocks"), "_fits.*")
-    )
+        estimates = group.solve(np.tensordot(samples, grams, axes=1), penalty)[1][:, position]
+        return count, estimates[0], *np.quantile(estimates[1:], resampling.interval)
+
+    @F.pandas_udf("blocks int, estimate double, ci_low double, ci_high double")
+    def refit_groups(streams: pd.Series, batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(refit, streams, batch))
+
+    fits = refit_groups(_stream(keys, resampling), "cells")
+    groups = spread(gather_cells(cells, keys, block), keys)
+    return groups.withColumn("_fits", fits).select(*keys, "_fits.*")
 
 
 def _stream(keys: Sequence[str], resampling: Resampling) -> Column:

@@ -5,7 +5,7 @@ model is a struct column beside it, so fitting, forecasting and scoring need no
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelytics.functions.aggregates import FLAT_TOLERANCE
-from panelytics.functions.numeric import clip, floored_ratio
 from panelytics.operators.damped_trend import FIT_FIELDS, fit_series
 from panelytics.operators.joins import overall
 from panelytics.runtime import spread
@@ -26,6 +25,7 @@ MIN_SPAN = 8
 NAIVE, FLAT, FIXED, FITTED = "naive", "flat", "fixed", "fitted"
 FIT_PARAMETERS = FIT_FIELDS[:5]
 
+_FIRST, _LAST = "get(history, 0)", "try_element_at(history, -1)"
 _FIT_TYPE = StructType([StructField(name, DoubleType()) for name in FIT_FIELDS])
 
 
@@ -46,31 +46,31 @@ def pack_series(df: DataFrame, keys: Sequence[str], period: str, value: str) ->
     return spread(points, keys).groupBy(*keys).agg(history.alias("history"))
 
 
-def first_point(history: str = "history") -> Column:
+def first_point() -> Column:
     """The earliest observation, as a struct of period and value."""
-    return F.get(history, 0)
+    return F.expr(_FIRST)
 
 
-def last_point(history: str = "history") -> Column:
+def last_point() -> Column:
     """The latest observation, as a struct of period and value."""
-    return F.try_element_at(history, F.lit(-1))
+    return F.expr(_LAST)
 
 
-def span(history: str = "history") -> Column:
+def span() -> Column:
     """The number of periods from the first observation to the last, gaps included."""
-    return last_point(history)["period"] - first_point(history)["period"] + 1
+    return F.expr(f"{_LAST}.period - {_FIRST}.period + 1")
 
 
-def is_flat_series(history: str = "history", tolerance: float = FLAT_TOLERANCE) -> Column:
+def is_flat_series(tolerance: float = FLAT_TOLERANCE) -> Column:
     """Whether the population standard deviation of the observations is below `tolerance`."""
-    offsets = F.transform(history, lambda point: point["value"] - first_point(history)["value"])
-    variance = _mean(F.transform(offsets, lambda x: x * x)) - _mean(offsets) ** 2
-    return variance < tolerance**2
+    offsets = f"transform(history, point -> point.value - {_FIRST}.value)"
+    squares = f"transform({offsets}, x -> x * x)"
+    return F.expr(f"{_mean(squares)} - pow({_mean(offsets)}, 2)") < tolerance**2
 
 
-def can_forecast(history: str = "history", min_span: int = MIN_SPAN) -> Column:
+def can_forecast(min_span: int = MIN_SPAN) -> Column:
     """Whether the series spans enough periods to forecast."""
-    return span(history) >= min_span
+    return span() >= min_span
 
 
 def can_backtest(holdout: int = HOLDOUT, min_span: int = MIN_SPAN) -> Column:
@@ -101,26 +101,22 @@ def with_model(
     model = F.when(F.col("_flat"), _constant_model(FLAT))
     if method == FITTED:
         to_fit = F.when(long_enough & ~F.col("_flat"), F.col("history"))
-        series = series.withColumn("_fit", _fit_batch(to_fit["period"], to_fit["value"]))
-        fit = F.col("_fit")
-        model = model.when(
-            fit["sse"].isNotNull(), _model(FITTED, fit["level"], fit["trend"], fit["phi"], fit)
-        )
+        fit = F.pandas_udf(_fit_batch, _FIT_TYPE)
+        series = series.withColumn("_fit", fit(to_fit["period"], to_fit["value"]))
+        fitted = _model(FITTED, "_fit.level", "_fit.trend", "_fit.phi", "_fit")
+        model = model.when(F.isnotnull("_fit.sse"), F.expr(fitted))
     model = model.otherwise(_fixed_model(smoothing))
     return series.withColumn(name, F.when(long_enough, model)).drop("_flat", "_fit")
 
 
 def fit_columns(names: Sequence[str] = FIT_PARAMETERS, model: str = "model") -> list[Column]:
     """Fields of a fitted model as columns; they are null under any other method."""
-    return [F.col(model)["fit"][name].alias(name) for name in names]
+    return [F.expr(f"{model}.fit.{name} AS {name}") for name in names]
 
 
-def forecast_at(step: Column, model: str = "model") -> Column:
-    """The forecast `step` periods after the series' own end, at least 0."""
-    state = F.col(model)
-    phi = state["damping"]
-    reach = F.coalesce(phi * F.try_divide(1 - F.pow(phi, step), 1 - phi), step)
-    return clip(state["level"] + reach * state["trend"], lower=0.0)
+def forecast_at(step: str, model: str = "model") -> Column:
+    """The forecast, at least 0, as many periods after the series' own end as the column `step` says."""
+    return F.expr(_forecast(step, model))
 
 
 def with_last_period(series: DataFrame, name: str) -> DataFrame:
@@ -135,7 +131,7 @@ def forecast_steps(models: DataFrame, horizon: int, name: str) -> DataFrame:
     return (
         models.where(F.col("model").isNotNull())
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumn(name, forecast_at(F.col("step")))
+        .withColumn(name, forecast_at("step"))
     )
 
 
@@ -157,64 +153,56 @@ def holdout_scores(model: str = "model") -> Column:
     Steps and values are paired by position, also across gaps. An actual value counts as at least 1
     in the divisor, so a series near zero does not swamp the others.
     """
-    forecasts = F.transform("held_out", lambda _, position: forecast_at(position + 1, model))
-    errors = F.zip_with(
-        "held_out", forecasts, lambda actual, fc: floored_ratio(F.abs(actual - fc), F.abs(actual))
-    )
-    return F.struct(
-        _mean(errors).alias("mape"),
-        _mean(F.col("held_out")).alias("mean_actual"),
-        _mean(forecasts).alias("mean_forecast"),
-    )
+    forecasts = f"transform(held_out, (actual, position) -> {_forecast('(position + 1)', model)})"
+    errors = f"zip_with(held_out, {forecasts}, (a, f) -> abs(a - f) / greatest(abs(a), 1))"
+    means = {"mape": errors, "mean_actual": "held_out", "mean_forecast": forecasts}
+    return F.struct(*[F.expr(_mean(numbers)).alias(name) for name, numbers in means.items()])
 
 
-def _mean(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, x: so_far + x) / F.array_size(numbers)
+# Folds over arrays are written as Spark SQL text, where lambdas are far shorter than in Python.
 
 
-def _model(
-    method: str, level: Column, trend: Column, damping: Column, fit: Column | None = None
-) -> Column:
-    return F.struct(
-        F.lit(method).alias("method"),
-        level.alias("level"),
-        trend.alias("trend"),
-        damping.alias("damping"),
-        (F.lit(None).cast(_FIT_TYPE) if fit is None else fit).alias("fit"),
-    )
+def _mean(numbers: str) -> str:
+    return f"(aggregate({numbers}, 0d, (so_far, x) -> so_far + x) / size({numbers}))"
+
+
+def _reach(phi: str, steps: str) -> str:
+    """phi + phi^2 + ... + phi^steps."""
+    return f"if({phi} = 1, {steps}, {phi} * ((1 - pow({phi}, {steps})) / (1 - {phi})))"
+
+
+def _forecast(step: str, model: str) -> str:
+    value = f"{model}.level + {_reach(f'{model}.damping', step)} * {model}.trend"
+    return f"if({model} IS NULL, NULL, greatest({value}, 0))"
+
+
+def _model(method: str, level: str, trend: str, damping: str, fit: str = "NULL") -> str:
+    return f"""struct('{method}' AS method, {level} AS level, {trend} AS trend,
+                      {damping} AS damping, cast({fit} AS {_FIT_TYPE.simpleString()}) AS fit)"""
 
 
 def _constant_model(method: str) -> Column:
-    return _model(method, last_point()["value"], F.lit(0.0), F.lit(1.0))
+    return F.expr(_model(method, f"{_LAST}.value", "0d", "1d"))
 
 
 def _fixed_model(smoothing: Smoothing) -> Column:
     """Start at the first observation with the slope to the second, then fold in the later ones."""
-    alpha, phi = smoothing.alpha, F.lit(float(smoothing.phi))
-
-    def state(period: Column, level: Column, trend: Column) -> Column:
-        return F.struct(period.alias("period"), level.alias("level"), trend.alias("trend"))
-
-    def observe(before: Column, point: Column) -> Column:
-        gap = point["period"] - before["period"]
-        decay = F.pow(phi, gap)
-        reach = F.coalesce(phi * F.try_divide(1 - decay, 1 - phi), gap)
-        predicted = before["level"] + reach * before["trend"]
-        error = point["value"] - predicted
-        trend = decay * before["trend"] + alpha * smoothing.beta * error
-        return state(point["period"], predicted + alpha * error, trend)
-
-    first, second = first_point(), F.get("history", 1)
-    slope = (second["value"] - first["value"]) / (second["period"] - first["period"])
-    return F.aggregate(
-        F.slice("history", 2, F.array_size("history")),
-        state(first["period"], first["value"], slope),
-        observe,
-        lambda end: _model(FIXED, end["level"], end["trend"], phi),
-    )
+    alpha, beta, phi = (f"{float(parameter)}d" for parameter in astuple(smoothing))
+    second, gap = "get(history, 1)", "(point.period - state.period)"
+    slope = f"({second}.value - {_FIRST}.value) / ({second}.period - {_FIRST}.period)"
+    predicted = f"(state.level + {_reach(phi, gap)} * state.trend)"
+    error = f"(point.value - {predicted})"
+    return F.expr(f"""
+        aggregate(
+            slice(history, 2, size(history)),
+            struct({_FIRST}.period AS period, {_FIRST}.value AS level, {slope} AS trend),
+            (state, point) -> struct(
+                point.period AS period,
+                {predicted} + {alpha} * {error} AS level,
+                pow({phi}, {gap}) * state.trend + {alpha} * {beta} * {error} AS trend),
+            state -> {_model(FIXED, "state.level", "state.trend", phi)})""")
 
 
-@F.pandas_udf(_FIT_TYPE)
 def _fit_batch(periods: pd.Series, values: pd.Series) -> pd.DataFrame:
     wanted = periods.notna().to_numpy()
     fits = np.full((len(periods), len(FIT_FIELDS)), np.nan)

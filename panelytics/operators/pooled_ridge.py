@@ -11,12 +11,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelytics.operators.ridge import PENALTY, cell_moments, check_penalties, gather_cells
+from panelytics.operators.ridge import PENALTY, check_penalties, gather_cells
 from panelytics.operators.ridge_algebra import Design, GroupMoments
 
 
 def pooled_ridge_fit(
-    df: DataFrame,
+    cells: DataFrame,
     keys: Sequence[str],
     units: Sequence[str],
     design: Design,
@@ -33,9 +33,7 @@ def pooled_ridge_fit(
     def solve(batch: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_solve(design, penalty, entries) for entries in batch])
 
-    unit_keys = [*keys, *units]
-    complete = df.dropna(subset=[*design.numeric, design.target])
-    scatters = gather_cells(cell_moments(complete, unit_keys, design), unit_keys).select(
+    scatters = gather_cells(cells.where("rows > 0"), [*keys, *units]).select(
         *keys, "rows", scatter_of("cells").alias("_unit")
     )
     names, position = F.col("names"), F.col("position")
@@ -63,7 +61,7 @@ def pooled_ridge_fit(
 def _unit_scatter(design: Design, cells: np.ndarray) -> dict:
     """A unit keeps all its levels, since the lowest level is that of the whole group."""
     unit = GroupMoments(design, cells, drop_lowest=False)
-    return {"names": [*unit.features, design.target], "scatter": unit.grams()[0, 1:-1, 1:].ravel()}
+    return {"names": [*unit.features, design.target], "scatter": unit.gram()[1:-1, 1:].ravel()}
 
 
 def _solve(design: Design, penalty: float, entries: Sequence[dict]) -> dict:

@@ -17,7 +17,7 @@ from panelytics.operators.joins import lookup_join
 from panelytics.runtime import checkpoint
 
 FREQUENCY = "frequency"
-MAX_VALUES_PER_TASK = 250_000
+MAX_VALUES_PER_TASK = 1_000_000
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # One thinning pass keeps at most three of this many slices per wanted quantile.
@@ -66,13 +66,12 @@ def exact_quantiles(
     """Summarise a `value_frequencies` table: one row per group, with a column per named quantile.
 
     Quantiles interpolate linearly between neighbours. `others` are further aggregates over the
-    frequency table. No task holds more than `max_values` values of a group.
+    frequency table. No task sorts more than `max_values` values of a group.
     """
     if max_values < 2 * _SLICES_PER_QUANTILE * len(quantiles):
         raise ValueError(f"max_values must be at least {2 * _SLICES_PER_QUANTILE} per quantile.")
     probabilities = list(quantiles.values())
-    found = F.percentile(value, probabilities, F.col(FREQUENCY))
-    named = [found[i].alias(name) for i, name in enumerate(quantiles)]
+    named = [_quantile(value, p).alias(name) for name, p in quantiles.items()]
 
     # One struct key joins alike whether keys are null or there are none.
     table = checkpoint(frequencies).withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
@@ -80,9 +79,32 @@ def exact_quantiles(
     while not values.groupBy("_group").count().where(F.col("count") > max_values).isEmpty():
         values = checkpoint(_thin(values, value, probabilities, max_values))
     if values is all_values:
-        return table.groupBy(*keys).agg(*others, *named)
+        return _with_ranks(table, keys, value).groupBy(*keys).agg(*others, *named)
     summary = table.groupBy(*keys).agg(F.first("_group").alias("_group"), *others)
-    return summary.join(values.groupBy("_group").agg(*named), "_group", "left").drop("_group")
+    found = _with_ranks(values, ["_group"], value).groupBy("_group").agg(*named)
+    return summary.join(found, "_group", "left").drop("_group")
+
+
+def _with_ranks(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the highest `_rank`, counted from 0, that each value holds, and its group's `_top_rank`."""
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    counted = F.sum(F.when(F.col(value).isNotNull(), F.col(FREQUENCY)))
+    ends = {"_rank": Window.currentRow, "_top_rank": Window.unboundedFollowing}
+    return frequencies.withColumns(
+        {
+            name: counted.over(in_order.rowsBetween(Window.unboundedPreceding, end)) - 1
+            for name, end in ends.items()
+        }
+    )
+
+
+def _quantile(value: str, probability: float) -> Column:
+    position = F.col("_top_rank") * probability
+    below, above = (
+        F.min(F.when(F.col("_rank") >= rank, F.col(value)))
+        for rank in (F.floor(position), F.ceil(position))
+    )
+    return below + F.min(position % 1) * (above - below)
 
 
 def _thin(values: DataFrame, value: str, probabilities: list[float], max_values: int) -> DataFrame:

@@ -13,31 +13,24 @@ def with_rank(
 ) -> DataFrame:
     """Number the rows of each group from 1 by `order`, which should leave no ties.
 
-    The rows are cut into ordered ranges and numbered inside each. A group that runs over several
-    ranges then adds the number of its rows in the earlier ones.
+    The rows are sorted into ranges and numbered inside each. The piece of a group that lies in one
+    range then adds the number of the group's rows in earlier ranges.
     """
     # Range bounds come from a sample, so the cut is stored to keep both uses below in step.
     ranges = checkpoint(
-        df.repartitionByRange(*keys, *order).withColumn(
-            "_piece", F.struct(F.spark_partition_id().alias("_range"), *keys)
+        df.orderBy(*keys, *order).withColumns(
+            {
+                "_piece": F.struct(F.spark_partition_id().alias("_range"), *keys),
+                "_position": F.monotonically_increasing_id(),
+            }
         )
     )
-    earlier_ranges = (
-        Window.partitionBy(*[F.col("_piece")[key] for key in keys])
-        .orderBy("_piece._range")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # Only the first group of a range can have begun earlier: at most one row per range is left.
-    offsets = (
-        ranges.groupBy("_piece")
-        .count()
-        .select("_piece", F.sum("count").over(earlier_ranges).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-    position = F.row_number().over(Window.partitionBy("_piece").orderBy(*order))
-    return ranges.join(F.broadcast(offsets), "_piece", "left").select(
-        *df.columns, (F.coalesce("_offset", F.lit(0)) + position).alias(name)
-    )
+    group_so_far = Window.partitionBy(*[f"_piece.{key}" for key in keys]).orderBy("_piece._range")
+    shift = F.sum(F.count("*")).over(group_so_far) - F.max("_position")
+    shifts = ranges.groupBy("_piece").agg(shift.alias("_shift"))
+    # Without keys there is one piece per partition. With keys, no piece outgrows a partition.
+    shifted = ranges.join(shifts if keys else F.broadcast(shifts), "_piece")
+    return shifted.select(*df.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str) -> DataFrame:

@@ -44,9 +44,5 @@ def _cells(df: DataFrame, years: Iterable[int]) -> Column:
     columns, years = year_columns(df), list(years)
     if not years or not columns.keys() >= set(years):
         raise ValueError(f"Expected year columns {years or ''} among {df.columns}.")
-    return F.array(
-        *[
-            F.struct(F.lit(year).alias("year"), F.col(columns[year]).cast("string").alias("cell"))
-            for year in years
-        ]
-    )
+    cells = (f"struct({year} AS year, string(`{columns[year]}`) AS cell)" for year in years)
+    return F.expr(f"array({', '.join(cells)})")

@@ -4,12 +4,13 @@ A model minimises the sum of squared errors plus `penalty` times the sum of squa
 features are unscaled and the intercept is free. Rows are reduced to moments by an ordinary
 aggregate, so a large group is summed all over the cluster and only its moments meet in one task.
 
+Rows become cells through `cell_moments` or `row_cells`, and every kind of fit starts from cells.
 A model table has the keys, `penalty`, `train_rows`, `intercept` and the map `coefficients`.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -40,48 +41,61 @@ def one_hot(prefix: str, level: str, keys: Sequence[str]) -> Column:
 def cell_moments(
     df: DataFrame, keys: Sequence[str], design: Design, train: Column | None = None
 ) -> DataFrame:
-    """Reduce rows to one `cell` vector and its count of `rows` per keys and categorical levels.
+    """Reduce groups of any size to one `cell`, and its count of `rows`, per mix of levels.
 
     A row outside `train`, or with a null feature or target, only makes its levels known.
     """
-    measured, levels = [*design.numeric, design.target], list(design.categorical.values())
-    counts = reduce(and_, [F.col(name).isNotNull() for name in measured])
-    counts = counts if train is None else counts & train
-    slots = [f"_x{i}" for i in range(len(measured))]
-    levelled = df.dropna(subset=levels) if levels else df
-    masked = levelled.withColumn("_counts", counts).withColumns(
-        {slot: F.when(F.col("_counts"), F.col(name)) for slot, name in zip(slots, measured)}
-    )
-    rows = F.count(slots[-1])
-    moments = [F.avg(slot) for slot in slots]
-    moments += [F.covar_pop(slots[i], slots[j]) for i, j in design.covariance_pairs]
-    cell = F.array(*levels, rows, *[F.coalesce(moment, F.lit(0.0)) for moment in moments])
-    return masked.groupBy(*keys, *levels).agg(rows.alias("rows"), cell.alias("cell")).drop(*levels)
+    measured = [f"if(_counts, `{name}`, NULL)" for name in design.measured]
+    moments = [f"avg({x})" for x in measured]
+    moments += [f"covar_pop({measured[i]}, {measured[j]})" for i, j in design.covariance_pairs]
+    cells = _with_counts(df, design, train).groupBy(*keys, *design.levels)
+    return cells.agg(*_cell_columns(design, "count_if(_counts)", moments)).drop(*design.levels)
+
+
+def row_cells(
+    df: DataFrame, keys: Sequence[str], design: Design, train: Column | None = None
+) -> DataFrame:
+    """As `cell_moments`, with every row as a cell of its own.
+
+    This is for series that have one row per period. The calendar bounds them, and their moments
+    would take more room than their rows.
+    """
+    values = [f"if(_counts, `{name}`, NULL)" for name in design.measured]
+    columns = _cell_columns(design, "if(_counts, 1L, 0L)", values)
+    return _with_counts(df, design, train).select(*keys, *columns)
+
+
+def _with_counts(df: DataFrame, design: Design, train: Column | None) -> DataFrame:
+    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in design.measured))
+    levelled = df.dropna(subset=design.levels) if design.levels else df
+    return levelled.withColumn("_counts", complete if train is None else complete & train)
+
+
+def _cell_columns(design: Design, rows: str, moments: list[str]) -> list[Column]:
+    numbers = [*[f"`{level}`" for level in design.levels], rows, *[f"coalesce({m}, 0d)" for m in moments]]
+    cell = f"array({len(numbers) + 1}, {', '.join(numbers)})"
+    return [F.expr(f"{rows} AS rows"), F.expr(f"{cell} AS cell")]
 
 
 def gather_cells(cells: DataFrame, keys: Sequence[str], block: str | None = None) -> DataFrame:
-    """One row per group that has training rows, with its `cells` end to end in a fixed order.
+    """One row per group that has training `rows`, with its `cells` end to end.
 
-    With an integer `block` column, `cell_blocks` gives each cell's block and `blocks` lists those
-    that have training rows, ascending.
+    Each cell is followed by its value of the integer column `block`, or by 0.
     """
-    listed = F.sort_array(F.collect_list(F.struct("cell", *([block] if block else []))))
-    columns = [F.sum("rows").alias("rows"), F.flatten(listed["cell"]).alias("cells")]
-    if block:
-        filled = F.sort_array(F.collect_set(F.when(F.col("rows") > 0, F.col(block))))
-        columns += [listed[block].alias("cell_blocks"), filled.alias("blocks")]
-    return cells.groupBy(*keys).agg(*columns).where(F.col("rows") > 0)
+    cell = F.array_append("cell", (F.col(block) if block else F.lit(0)).cast("double"))
+    gathered = F.sum("rows").alias("rows"), F.flatten(F.collect_list(cell)).alias("cells")
+    return cells.groupBy(*keys).agg(*gathered).where("rows > 0")
 
 
-def ridge_solve(
+def ridge_fit(
     cells: DataFrame, keys: Sequence[str], design: Design, penalties: Sequence[float] = (PENALTY,)
 ) -> DataFrame:
-    """The model table for `cell_moments`, which may have been taken by finer keys than `keys`."""
+    """Fit a model per group and penalty. The `cells` may have been taken by finer keys."""
     check_penalties(penalties)
 
     def fit(group_cells: np.ndarray) -> list[dict]:
         group = GroupMoments(design, group_cells)
-        gram = group.grams()
+        gram = group.gram()[None]
         return [model for penalty in penalties for model in group.models(gram, penalty)]
 
     @F.pandas_udf(_MODELS)
@@ -92,35 +106,27 @@ def ridge_solve(
     return fitted.select(*keys, *_model_columns())
 
 
-def ridge_fit(
-    df: DataFrame,
-    keys: Sequence[str],
-    design: Design,
-    penalties: Sequence[float] = (PENALTY,),
-    train: Column | None = None,
-) -> DataFrame:
-    """Fit a model per penalty and group with `train` rows. All penalties share one pass."""
-    return ridge_solve(cell_moments(df, keys, design, train), keys, design, penalties)
-
-
 def ridge_fit_expanding(
-    df: DataFrame, keys: Sequence[str], design: Design, block: str, penalty: float = PENALTY
+    cells: DataFrame, keys: Sequence[str], design: Design, block: str, penalty: float = PENALTY
 ) -> DataFrame:
     """Fit a model for every integer `block` of a group but its first, on the blocks before it."""
     check_penalties([penalty])
 
-    def fit(group_cells: np.ndarray, cell_blocks: np.ndarray, blocks: np.ndarray) -> list[dict]:
+    def fit(group_cells: np.ndarray) -> dict:
         group = GroupMoments(design, group_cells)
-        return group.models(group.grams(cell_blocks < blocks[1:, None]), penalty)
-
-    @F.pandas_udf(_MODELS)
-    def fit_groups(cells: pd.Series, cell_blocks: pd.Series, blocks: pd.Series) -> pd.Series:
-        return pd.Series(map(fit, cells, cell_blocks, blocks))
-
-    groups = gather_cells(cell_moments(df, [*keys, block], design), keys, block)
-    models = F.posexplode(fit_groups("cells", "cell_blocks", "blocks")).alias("_fit", "_model")
-    return groups.select(*keys, "blocks", models).select(
-        *keys, F.get("blocks", F.col("_fit") + 1).alias(block), *_model_columns()
+        blocks, grams = group.block_grams()
+        return {"blocks": blocks[1:], "models": group.models(grams.cumsum(axis=0)[:-1], penalty)}
+
+    @F.pandas_udf(f"blocks array<int>, models {_MODELS}")
+    def fit_groups(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(fit, batch))
+
+    fits = F.inline(F.arrays_zip("_fits.blocks", "_fits.models")).alias(block, "_model")
+    return (
+        gather_cells(cells, keys, block)
+        .withColumn("_fits", fit_groups("cells"))
+        .select(*keys, fits)
+        .select(*keys, block, *_model_columns())
     )
 
 

@@ -1,7 +1,8 @@
 """The small matrix steps of ridge regression, run inside tasks on moments that Spark aggregated.
 
-A cell is the rows of a group that share all categorical levels. Spark describes it by one vector:
-its levels, its row count, the means of the numeric features and the target, and their covariances.
+A cell is some rows of a group that share all categorical levels. Spark describes it by one vector:
+that vector's length, the levels, the row count, the means of the numeric features and the target,
+and, unless the cell is a single row, their covariances. The cell's block follows the vector.
 """
 
 from collections.abc import Mapping
@@ -22,9 +23,19 @@ class Design:
     numeric: tuple[str, ...]
     categorical: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def measured(self) -> tuple[str, ...]:
+        """The numeric features, then the target."""
+        return (*self.numeric, self.target)
+
+    @property
+    def levels(self) -> tuple[str, ...]:
+        """The categorical columns."""
+        return tuple(self.categorical.values())
+
     @property
     def covariance_pairs(self) -> list[tuple[int, int]]:
-        """Positions in (*numeric, target) of the covariances that a cell lists, in its order."""
+        """Positions in `measured` of the covariances that a cell lists, in its order."""
         count = len(self.numeric)
         return [(i, j) for i in range(count) for j in range(i, count + 1)]
 
@@ -36,31 +47,39 @@ class GroupMoments:
     """
 
     def __init__(self, design: Design, cells: np.ndarray, drop_lowest: bool = True):
-        kinds, numeric = len(design.categorical), len(design.numeric)
-        pairs = np.array(design.covariance_pairs)
-        cells = cells.reshape(-1, kinds + 1 + numeric + 1 + len(pairs))
-        means = cells[:, kinds + 1 : kinds + numeric + 2]
-        self.counts = cells[:, kinds]
+        cells = cells.reshape(-1, int(cells[0]) + 1)
+        # A fixed order makes the sums, and so the model, the same on every run.
+        cells = cells[np.lexsort(cells.T)]
+        ends = np.cumsum([len(design.levels), 1, len(design.measured)])
+        levels, counts, means, covariances = np.split(cells[:, 1:-1], ends, axis=1)
+
         self.features = list(design.numeric)
         columns = [means[:, :-1]]
-        for prefix, levels in zip(design.categorical, cells[:, :kinds].T):
-            kept = np.unique(levels)[1 if drop_lowest else 0 :]
-            self.features += [f"{prefix}_{int(level)}" for level in kept]
-            columns.append(levels[:, None] == kept)
+        for prefix, level in zip(design.categorical, levels.T):
+            kept = np.unique(level)[1 if drop_lowest else 0 :]
+            self.features += [f"{prefix}_{int(value)}" for value in kept]
+            columns.append(level[:, None] == kept)
         centres = np.hstack([*columns, means[:, -1:]])
-        self._origin = self.counts @ centres / max(self.counts.sum(), 1)
-        self._centres = np.hstack([np.ones((len(cells), 1)), centres - self._origin])
-        self._covariances = cells[:, kinds + numeric + 2 :]
-        self._rows, self._columns = np.where(pairs == numeric, -1, pairs + 1).T
-
-    def grams(self, mixes: np.ndarray | None = None) -> np.ndarray:
-        """One matrix per row of `mixes`, which says how often each cell counts; by default once."""
-        weights = self.counts[None, :] if mixes is None else mixes * self.counts
-        between = (weights[:, None, :] * self._centres.T) @ self._centres
-        within = np.zeros_like(between)
-        within[:, self._rows, self._columns] = weights @ self._covariances
-        within[:, self._columns, self._rows] = within[:, self._rows, self._columns]
-        return between + within
+        self._origin = (counts * centres).sum(axis=0) / counts.sum()
+        self._centres = np.hstack([np.ones_like(counts), centres - self._origin])
+        self._counts, self._blocks = counts, cells[:, -1]
+        self._scatter = counts * covariances
+        pairs = np.array(design.covariance_pairs)[: covariances.shape[1]]
+        self._rows, self._columns = np.where(pairs == len(design.numeric), -1, pairs + 1).T
+
+    def gram(self, cells: slice | np.ndarray = slice(None)) -> np.ndarray:
+        """The matrix of the chosen cells: the scatter between them plus that within them."""
+        centres = self._centres[cells]
+        gram = centres.T @ (self._counts[cells] * centres)
+        if len(self._rows):
+            gram[self._rows, self._columns] += self._scatter[cells].sum(axis=0)
+            gram[self._columns, self._rows] = gram[self._rows, self._columns]
+        return gram
+
+    def block_grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks that have training rows, ascending, and the matrix of each."""
+        blocks = np.unique(self._blocks[self._counts[:, 0] > 0])
+        return blocks.astype(np.int32), np.array([self.gram(self._blocks == b) for b in blocks])
 
     def solve(self, grams: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
         """The intercepts and coefficients for a stack of matrices; intercepts are not penalised."""

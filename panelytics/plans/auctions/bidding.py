@@ -20,7 +20,13 @@ from panelytics.functions.dates import (
     require_month,
 )
 from panelytics.functions.numeric import floored_ratio, relative_change
-from panelytics.functions.text import has_thousands_separators, or_fail, to_number, to_whole_number
+from panelytics.functions.text import (
+    has_thousands_separators,
+    or_fail,
+    to_number,
+    to_whole_number,
+    without_thousands_separators,
+)
 from panelytics.operators.joins import overall
 from panelytics.operators.windows import SMOOTHING_ROWS, along, rolling_mean
 
@@ -50,10 +56,6 @@ def lots(auctions: DataFrame, classes: Sequence[str] = VEHICLE_CLASSES) -> DataF
     )
 
 
-def _numbers(suffix: str = "", thousands: bool = False) -> dict[str, Column]:
-    return {name + suffix: to_number(name, thousands) for name in FIGURES}
-
-
 def _totals(suffix: str = "") -> list[Column]:
     premium = weighted_mean(f"premium{suffix}", f"quota{suffix}").alias(f"premium{suffix}")
     return [*[total(name + suffix).alias(name + suffix) for name in COUNTS], premium]
@@ -66,7 +68,8 @@ def consolidate(
 
     A figure like `1,234` counts as missing unless `thousands` is set.
     """
-    numbers = typed_lots.withColumns(_numbers(thousands=thousands))
+    texts = {name: without_thousands_separators(name) if thousands else name for name in FIGURES}
+    numbers = typed_lots.withColumns({name: to_number(text) for name, text in texts.items()})
     return numbers.groupBy(*keys, *ROUND).agg(*_totals())
 
 
@@ -161,11 +164,17 @@ def bid_pressure_relation(monthly: DataFrame, keys: Sequence[str] = SERIES) -> D
 
 def separator_audit(typed_lots: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The rounds with figures like `1,234` among their `lots`: as they are read, and repaired."""
-    separated = [F.when(has_thousands_separators(name), 1).otherwise(0) for name in FIGURES]
-    readings = {**_numbers(), **_numbers("_repaired", thousands=True)}
+    flags = {f"{name}_separated": has_thousands_separators(name) for name in FIGURES}
+    repaired = {
+        f"{name}_repaired": to_number(F.when(F.col(flag), F.replace(name, F.lit(","))))
+        for name, flag in zip(FIGURES, flags)
+    }
+    separated_cells = reduce(add, map(F.count_if, flags)).alias("separated_cells")
     return (
-        typed_lots.withColumns({"separated": reduce(add, separated), **readings})
+        typed_lots.withColumns(flags)
+        .withColumns({**repaired, **{name: to_number(name) for name in FIGURES}})
+        .withColumns({twin: F.coalesce(twin, name) for name, twin in zip(FIGURES, repaired)})
         .groupBy(*keys, *ROUND)
-        .agg(F.sum("separated").alias("separated_cells"), *_totals(), *_totals("_repaired"))
+        .agg(separated_cells, *_totals(), *_totals("_repaired"))
         .where(F.col("separated_cells") > 0)
     )

@@ -20,6 +20,7 @@ from panelytics.operators.ridge import (
     one_hot,
     ridge_fit,
     ridge_fit_expanding,
+    row_cells,
 )
 from panelytics.operators.ridge_algebra import Design
 from panelytics.operators.windows import TEST, TEST_MONTHS, TRAIN, along, with_holdout_months
@@ -87,7 +88,9 @@ def fit_models(
     features: DataFrame, keys: Sequence[str] = SERIES, penalties: Sequence[float] = (PENALTY,)
 ) -> DataFrame:
     """One model per series and penalty, with all that is needed to score later rounds."""
-    models = ridge_fit(features, [*keys, "test_start", "base_year"], DESIGN, penalties, _is_train())
+    model_keys = [*keys, "test_start", "base_year"]
+    cells = row_cells(features, model_keys, DESIGN, _is_train())
+    models = ridge_fit(cells, model_keys, DESIGN, penalties)
     return models.withColumn("elasticity", coefficient(SUPPLY_FEATURE))
 
 
@@ -140,7 +143,7 @@ def rolling_backtest(
     """Score each calendar year with a model of all earlier rounds, given `min_rows` of them."""
     dated, year = features.withColumn("test_year", F.year("month_dt")), [*keys, "test_year"]
     models = (
-        ridge_fit_expanding(dated, keys, DESIGN, "test_year", penalty)
+        ridge_fit_expanding(row_cells(dated, year, DESIGN), keys, DESIGN, "test_year", penalty)
         .where(F.col("train_rows") >= min_rows)
         .withColumn("elasticity", coefficient(SUPPLY_FEATURE))
     )
@@ -149,8 +152,8 @@ def rolling_backtest(
 
 def pooled_model(features: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """The coefficients that all markets share in a vehicle class, each at its own price level."""
-    training = features.where(_is_train())
-    return pooled_ridge_fit(training, ["vehicle_class"], ["market"], DESIGN, penalty).select(
+    cells = row_cells(features, SERIES, DESIGN, _is_train())
+    return pooled_ridge_fit(cells, ["vehicle_class"], ["market"], DESIGN, penalty).select(
         "vehicle_class",
         F.explode("coefficients").alias("feature", "coefficient"),
         F.col("units").alias("markets"),
@@ -173,8 +176,9 @@ def elasticity_interval(
     resampling: Resampling = Resampling(),
 ) -> DataFrame:
     """Each series' elasticity with a bootstrap interval. Quota is set by quarter, so are draws."""
+    cells = row_cells(features, [*keys, "quarter_no"], DESIGN, _is_train())
     return bootstrap_interval(
-        features, keys, DESIGN, SUPPLY_FEATURE, "quarter_no", _is_train(), penalty, resampling
+        cells, keys, DESIGN, SUPPLY_FEATURE, "quarter_no", penalty, resampling
     ).withColumnRenamed("estimate", "elasticity")
 
 

@@ -160,7 +160,7 @@ def _gaps(subzones: DataFrame, housing: DataFrame | None) -> DataFrame:
     return (
         _with_units(dated, housing, "plan_year")
         .withColumn("bto_demand_uplift", uplift)
-        .withColumn("demand_children_plan", forecast_at(horizon) + F.col("bto_demand_uplift"))
+        .withColumn("demand_children_plan", forecast_at("horizon") + F.col("bto_demand_uplift"))
         .withColumns(
             {
                 "required_centres_hist": units_required("demand_children", capacity),

@@ -22,7 +22,7 @@ CENTRE_CAPACITY = 100
 
 
 def childcare_rows(rows: DataFrame) -> DataFrame:
-    """The raw population rows, revisions or merged cells that bear on demand, with `age_num`."""
+    """The raw population rows or revisions that bear on demand, trimmed and with `age_num`."""
     return _of_childcare_age(single_ages(rows))
 
 

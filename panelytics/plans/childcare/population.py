@@ -11,6 +11,7 @@ from panelytics.operators.reshape import unpivot_sheets, unpivot_years
 
 PLACE = ("planning_area", "subzone")
 LABELS = (*PLACE, "age", "sex")
+SINGLE_AGE_LABELS = (*LABELS, "age_num")
 
 # The published sheets and the years that each covers.
 SHEET_YEARS = {
@@ -43,13 +44,9 @@ def single_ages(
 
     A subzone whose whole name matches `excluded` is dropped; a null one stays.
     """
-    return (
-        with_trimmed_labels(rows)
-        .where(F.col("sex").isin(*sexes))
-        .withColumn("age_num", to_integer("age", "int"))
-        .where(F.col("age_num").isNotNull())
-        .where(F.col("subzone").isNull() | ~matches("subzone", excluded))
-    )
+    aged = rows.where(trimmed("sex").isin(*sexes)).withColumn("age_num", to_integer("age", "int"))
+    is_excluded = F.coalesce(matches("subzone", excluded), F.lit(False))
+    return with_trimmed_labels(aged).where(F.col("age_num").isNotNull() & ~is_excluded)
 
 
 def sheet_cells(rows: DataFrame, ids: Sequence[str]) -> DataFrame:

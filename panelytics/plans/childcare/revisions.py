@@ -4,13 +4,14 @@ The revision issued last wins a cell, and the highest `revision_id` breaks a tie
 of arrival nor a second delivery can therefore change a result.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelytics.plans.childcare.population import LABELS, head_count, sheet_cells, with_trimmed_labels
+from panelytics.plans.childcare.population import LABELS, head_count, sheet_cells
 
 CELL = (*LABELS, "year")
 PRECEDENCE = ("issued_at", "revision_id")
@@ -21,25 +22,26 @@ def has_full_key() -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in CELL])
 
 
-def published_cells(population: DataFrame) -> DataFrame:
-    """One row per cell of the wide sheets, none of them revised yet."""
+def published_cells(population: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """One row per cell of wide sheets whose `labels` are trimmed; none is revised yet."""
     return (
-        sheet_cells(with_trimmed_labels(population.dropna(subset=LABELS)), LABELS)
-        .groupBy(*CELL)
+        sheet_cells(population.dropna(subset=labels), labels)
+        .groupBy(*labels, "year")
         .agg(F.sum("pop").alias("pop"))
         .withColumn("revision_id", F.lit(None).cast("bigint"))
         .withColumn("issued_at", F.lit(None).cast("timestamp_ntz"))
     )
 
 
-def winning_revisions(revisions: DataFrame) -> DataFrame:
-    """The winner among the raw `revisions` of each cell, in the shape of `published_cells`."""
+def winning_revisions(revisions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """The winner of each cell among trimmed revisions, batch or stream, shaped as `published_cells`."""
+    cell = [*labels, "year"]
     return (
-        with_trimmed_labels(revisions.where(has_full_key()))
-        .groupBy(*CELL)
+        revisions.dropna(subset=cell)
+        .groupBy(*cell)
         .agg(F.max(F.struct(*PRECEDENCE, "pop")).alias("winner"))
         .select(
-            *CELL,
+            *cell,
             head_count("winner.pop").alias("pop"),
             "winner.revision_id",
             F.col("winner.issued_at").cast("timestamp_ntz").alias("issued_at"),
@@ -54,10 +56,6 @@ def superseding(winners: DataFrame, cells: DataFrame) -> DataFrame:
     return winners.join(held, list(CELL), "left").where(is_newer).drop("held")
 
 
-def revised_cells(population: DataFrame, revisions: DataFrame | None) -> DataFrame:
-    """All cells of the wide sheets and of the revisions, each with its final count."""
-    published = published_cells(population)
-    if revisions is None:
-        return published
-    winners = winning_revisions(revisions)
+def revised_cells(published: DataFrame, winners: DataFrame) -> DataFrame:
+    """All cells of either table, each with its final count."""
     return published.join(winners, list(CELL), "left_anti").unionByName(winners)

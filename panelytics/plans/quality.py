@@ -28,15 +28,23 @@ PARSED_COLUMNS: Mapping[str, Parsers] = {
 
 def parsing_losses(df: DataFrame, parsers: Parsers) -> DataFrame:
     """Per column: its cells, nulls and unreadable cells, and the commonest of those. One scan."""
+    # Per row and column: null if readable, else the cell in a struct. Most rows then share one key.
+    losses = [F.when(parse(name).isNull(), F.struct(name)).alias(name) for name, parse in parsers.items()]
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.col(name).isNull().alias("is_null"),
-            F.when(parse(name).isNull(), F.col(name)).alias("text"),
+            (F.col(name).isNotNull() & F.col(name)[name].isNull()).alias("is_null"),
+            F.col(name)[name].alias("text"),
         )
-        for name, parse in parsers.items()
+        for name in parsers
     ]
-    tallies = df.select(F.inline(F.array(*cells))).groupBy("column_name", "is_null", "text").count()
+    tallies = (
+        df.groupBy(*losses)
+        .count()
+        .select(F.inline(F.array(*cells)), "count")
+        .groupBy("column_name", "is_null", "text")
+        .agg(F.sum("count").alias("count"))
+    )
     # Keeps a row for each column of an empty table.
     names = df.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(parsers))).alias("column_name")

@@ -14,6 +14,7 @@ from panelytics.functions.numeric import clip, round_half_even, round_to_whole
 from panelytics.operators.quantiles import exact_quantiles, row_count, value_frequencies, value_mean
 from panelytics.operators.windows import SMOOTHING_ROWS, along, with_rolling_means
 from panelytics.plans.resales.inputs import AGENT, LAUNCH_YEAR, engagements, sales
+from panelytics.runtime import checkpoint, side_by_side
 
 # A sale has a buyer and a seller, and agents charge one or two percent of its price.
 SIDES = 2
@@ -41,16 +42,12 @@ def agent_frequencies(agent_records: DataFrame, keys: Sequence[str] = ()) -> Dat
 def summarise_months(prices: DataFrame, agents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`monthly_activity` from the two frequency tables, which is all that it needs."""
     month = [*keys, "month_dt"]
-    sold = exact_quantiles(
-        prices,
-        month,
-        "price",
-        {"median_price": 0.5},
-        row_count().alias("total_resales"),
-        value_mean("price").alias("mean_price"),
-    )
-    engaged = agents.groupBy(*month).agg(
-        row_count().alias("agent_engagements"), F.count(AGENT).alias("active_agents")
+    sales_figures = row_count().alias("total_resales"), value_mean("price").alias("mean_price")
+    agent_figures = row_count().alias("agent_engagements"), F.count(AGENT).alias("active_agents")
+    sold, engaged = side_by_side(
+        prices.sparkSession,
+        lambda: exact_quantiles(prices, month, "price", {"median_price": 0.5}, *sales_figures),
+        lambda: checkpoint(agents.groupBy(*month).agg(*agent_figures)),
     )
     counts = ["agent_engagements", "active_agents"]
     return (

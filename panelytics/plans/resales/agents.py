@@ -98,10 +98,13 @@ def activity_trend(months: DataFrame) -> DataFrame:
 def lapsed(agent_records: DataFrame) -> DataFrame:
     """Agents who had engagements, but none in the latest year that has any."""
     engaged = F.col("engagements") > 0
+    # Of work in other segments only the year matters, which leaves fewer rows to shuffle.
+    period = F.when(F.col("in_resale"), F.col("month_dt")).otherwise(F.trunc("month_dt", "year"))
     careers = checkpoint(
         dated_records(agent_records)
-        .groupBy(AGENT, "month_dt")
-        .agg(F.count_if(is_engagement()).alias("engagements"))
+        .withColumn("in_resale", is_engagement())
+        .groupBy(AGENT, period.alias("month_dt"))
+        .agg(F.count_if("in_resale").alias("engagements"))
         .groupBy(AGENT)
         .agg(
             F.sum("engagements").alias("engagements"),

@@ -21,7 +21,7 @@ from panelytics.operators.ridge import (
     cell_moments,
     coefficient,
     linear_prediction,
-    ridge_solve,
+    ridge_fit,
 )
 from panelytics.operators.ridge_algebra import Design
 from panelytics.operators.windows import (
@@ -142,7 +142,7 @@ def town_price_model(
     months = cell_moments(rows, ["town", "month_dt"], PRICE_DESIGN)
     split = with_holdout_months(months, ["town"], "month_dt", test_months)
     training = split.where(F.col("split") == TRAIN)
-    models = ridge_solve(training, ["town", "test_start"], PRICE_DESIGN, [penalty])
+    models = ridge_fit(training, ["town", "test_start"], PRICE_DESIGN, [penalty])
     return (
         lookup_join(rows, models, ["town"])
         .where(F.col("month_dt") >= F.col("test_start"))

@@ -43,56 +43,76 @@ def read_csv(
     reads a CRLF inside a quoted field as LF.
     """
     positions = {name: position_of(spellings) for name, spellings in required.items()}
-    return read_csv_fields(spark, location, required, positions).select(
-        *[null_if_missing(F.try_element_at("fields", n), missing_tokens).alias(n) for n in required]
-    )
+    records = read_csv_fields(spark, location, required, positions)
+    return records.select(*[value_at(name, missing_tokens).alias(name) for name in required])
+
+
+def value_at(position: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The text of `read_csv_fields` at the position that the named column gives."""
+    return null_if_missing(F.get("fields", F.col(position) - 1), missing_tokens)
 
 
 def read_csv_fields(
     spark: SparkSession, location: str, required: Spellings, per_file: Mapping[str, Column]
 ) -> DataFrame:
-    """Each record's `fields`, beside the `per_file` expressions over its file's `header`."""
-    headers = checkpoint(_headers(spark, location, required))
+    """Each record's `fields`, beside the `per_file` expressions over its file's `header`.
+
+    A first pass over plain lines finds the headers, and whether any field spans lines. If none
+    does, even a single huge file is parsed in parallel.
+    """
+    files = checkpoint(_inspect_files(spark, location, required))
     lacking = F.when(F.array_size("missing") > 0, F.struct("_file", "missing"))
-    width, fault = (
-        headers.withColumn("missing", missing_columns(required))
-        .agg(F.max(F.array_size("header")), F.min(lacking))
+    found = (
+        files.withColumn("missing", missing_columns(required))
+        .agg(
+            F.min(lacking).alias("fault"),
+            F.max_by("header", F.array_size("header")).alias("widest"),
+            (F.min("header") == F.max("header")).alias("all_alike"),
+            F.max("spans_lines").alias("spans_lines"),
+        )
         .first()
     )
-    if fault:
-        raise MissingColumnsError(*fault)
-    if width is None:
+    if found.fault:
+        raise MissingColumnsError(*found.fault)
+    if found.widest is None:
         raise MissingColumnsError(location, [names[0] for names in required.values()])
 
-    slots = [f"_c{i}" for i in range(width)]
+    slots = [f"_c{i}" for i in range(len(found.widest))]
     schema = ", ".join(f"{slot} string" for slot in slots)
-    records = spark.read.csv(location, schema, recursiveFileLookup=True, **CSV_READ_OPTIONS).select(
+    options = CSV_READ_OPTIONS | {"multiLine": found.spans_lines, "recursiveFileLookup": True}
+    records = spark.read.csv(location, schema, **options).select(
         F.col("_metadata.file_path").alias("_file"), F.array(*slots).alias("fields")
     )
-    layouts = headers.select("_file", *[value.alias(name) for name, value in per_file.items()])
-    return lookup_join(records, layouts, ["_file"]).drop("_file")
+    layouts = files.select("_file", *[value.alias(name) for name, value in per_file.items()])
+    if found.all_alike:
+        # Constant positions let Spark skip the columns that nothing reads.
+        described = records.withColumn("header", F.lit(found.widest)).withColumns(dict(per_file))
+    else:
+        described = lookup_join(records, layouts, ["_file"])
+    return described.select("fields", *per_file)
 
 
-def _headers(spark: SparkSession, location: str, required: Spellings) -> DataFrame:
-    """The `header` of each `_file`: its first line that is not empty.
+def _inspect_files(spark: SparkSession, location: str, required: Spellings) -> DataFrame:
+    """Each `_file` with its `header`, the first line that is not empty, and `spans_lines`.
 
     Lines that name no required column are of no use as a header. They are blanked, so that all but
     a few lines of a file collapse into one row before the shuffle.
     """
-    line = F.col("value")
+    line, in_first_block = F.col("value"), F.col("_metadata.file_block_start") == 0
     names_a_column = reduce(or_, [line.contains(n) for names in required.values() for n in names])
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     first_lines = (
         spark.read.text(location, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & ~line.isin("", BYTE_ORDER_MARK))
+        .where(~line.isin("", BYTE_ORDER_MARK))
         .select(
             F.col("_metadata.file_path").alias("_file"),
-            F.when(names_a_column, line).alias("text"),
-            F.monotonically_increasing_id().alias("position"),
+            F.when(in_first_block & names_a_column, line).alias("text"),
+            F.when(in_first_block, F.monotonically_increasing_id()).alias("position"),
+            (quotes % 2 == 1).alias("spans_lines"),
         )
         .groupBy("_file", "text")
-        .agg(F.min("position").alias("position"))
+        .agg(F.min("position").alias("position"), F.max("spans_lines").alias("spans_lines"))
         .groupBy("_file")
-        .agg(F.min_by("text", "position").alias("text"))
+        .agg(F.min_by("text", "position").alias("text"), F.max("spans_lines").alias("spans_lines"))
     )
-    header = header_names(F.get(split_records("text"), 0))
-    return first_lines.select("_file", header.alias("header"))
+    return first_lines.withColumn("header", header_names(F.get(split_records("text"), 0)))

@@ -38,6 +38,11 @@ class Commit:
     folders: list[str]
     upserts: list[str]
 
+    @property
+    def columns(self) -> StructType:
+        """The schema as a Spark type."""
+        return StructType.fromJson(self.schema)
+
 
 class StoredTable:
     """A table in the folder `path`. Only upserts need its `keys`, which must never be null.
@@ -83,21 +88,23 @@ class StoredTable:
 
         `within` keeps the rows that match it on its columns, which must be some of the keys.
         """
-        commit = self.last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
-        schema = StructType.fromJson(commit.schema)
-        rows = self._scan(commit, commit.folders, schema, within)
-        if not commit.upserts:
-            return rows
-        marked = StructType(list(schema)).add("_version", "long").add("_deleted", "boolean")
-        changes = self._scan(commit, commit.upserts, marked, within)
-        newest_first = Window.partitionBy(*commit.keys).orderBy(F.desc("_version"))
-        current = changes.withColumn("_age", F.row_number().over(newest_first)).where(
-            (F.col("_age") == 1) & ~F.col("_deleted")
-        )
-        untouched = rows.join(changes, commit.keys, "left_anti")
-        return current.select(*schema.names).unionByName(untouched)
+        commit = self._required_commit()
+        if within is None:
+            rows = self._scan(commit, commit.folders)
+            if commit.upserts:
+                # Only the changes are shuffled to find the newest; the bulk is merely filtered.
+                changes = self._scan(commit, commit.upserts)
+                rows = rows.join(changes, commit.keys, "left_anti").unionByName(_newest(changes, commit))
+        else:
+            everything = self._scan(commit, commit.folders + commit.upserts)
+            rows = everything.join(within, within.columns, "left_semi")
+            rows = _newest(rows, commit) if commit.upserts else rows
+        return rows.select(*commit.columns.names)
+
+    def last_written(self) -> DataFrame:
+        """The rows that the last replace or upsert wrote, with its deleted keys as null rows."""
+        commit = self._required_commit()
+        return self._scan(commit, (commit.upserts or commit.folders)[-1:]).select(*commit.columns.names)
 
     def replace(
         self,
@@ -106,7 +113,9 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> "StoredTable":
-        """Make `df` the whole table."""
+        """Make `df` the whole table. Partition folders are for tables without keys."""
+        if partition_by and self.keys:
+            raise ValueError(f"{self.path} takes upserts, so it cannot have partition folders.")
         if not self.has_batch(batch):
             last = self.last_commit()
             folder = self._write(last, df, file_format, partition_by)
@@ -137,11 +146,14 @@ class StoredTable:
             return self.replace(changes.where(~F.col("_deleted")).drop("_deleted"), batch)
         if self.has_batch(batch):
             return self
-        version = F.lit(last.version + 1).cast("long").alias("_version")
-        marked = self._conform(changes, last, version, F.col("_deleted"))
+        if last.file_format != "parquet":
+            raise ValueError(f"{self.path} is an export; only Parquet tables take upserts.")
+        if len(last.upserts) >= MAX_PENDING_UPSERTS:
+            last = self.replace(self.read()).last_commit()
+        marked = self._conform(changes, last, f"{last.version + 1}L AS _version", "_deleted")
         upserts = [*last.upserts, self._write(last, marked, last.file_format)]
         self._commit(last, batch, last.file_format, last.schema, last.folders, upserts)
-        return self.replace(self.read()) if len(upserts) >= MAX_PENDING_UPSERTS else self
+        return self
 
     def sync(self, rows: DataFrame, within: DataFrame | None = None) -> "StoredTable":
         """Make `read(within)` equal `rows`, by upserting or deleting only the keys that differ."""
@@ -154,19 +166,23 @@ class StoredTable:
         return self.upsert(differing.select(*self.keys, "_new.*", F.isnull("_new").alias("_deleted")))
 
     @staticmethod
-    def _conform(df: DataFrame, commit: Commit, *extra) -> DataFrame:
-        fields = StructType.fromJson(commit.schema)
-        return df.select(*[F.col(f.name).cast(f.dataType.simpleString()) for f in fields], *extra)
+    def _conform(df: DataFrame, commit: Commit, *extra: str) -> DataFrame:
+        casts = [f"cast(`{f.name}` AS {f.dataType.simpleString()})" for f in commit.columns]
+        return df.selectExpr(*casts, *extra)
 
-    def _scan(
-        self, commit: Commit, folders: list[str], schema: StructType, within: DataFrame | None
-    ) -> DataFrame:
+    def _required_commit(self) -> Commit:
+        if (commit := self.last_commit()) is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        return commit
+
+    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+        """Where there are upserts, rows carry `_version` and `_deleted`; null outside an upsert."""
+        schema = commit.columns
+        if commit.upserts:
+            schema = schema.add("_version", "long").add("_deleted", "boolean")
         paths = [f"{self.path}/{folder}" for folder in folders]
         options = _READ_OPTIONS.get(commit.file_format, {})
-        rows = self.spark.read.load(paths, commit.file_format, schema, **options)
-        if within is not None:
-            rows = rows.join(within, within.columns, "left_semi")
-        return rows.select(*schema.names)
+        return self.spark.read.load(paths, commit.file_format, schema, **options)
 
     def _write(
         self, last: Commit | None, df: DataFrame, file_format: str, partition_by: Sequence[str] = ()
@@ -197,6 +213,12 @@ class StoredTable:
         return Location(self.spark, f"{self.path}/_commits/{version:08d}.json")
 
 
+def _newest(rows: DataFrame, commit: Commit) -> DataFrame:
+    newest_first = Window.partitionBy(*commit.keys).orderBy(F.desc_nulls_last("_version"))
+    aged = rows.withColumn("_age", F.row_number().over(newest_first))
+    return aged.where("_age = 1 AND _deleted IS NOT TRUE").drop("_age")
+
+
 def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     """Read the table `name` from a job's output folder."""
     return StoredTable(spark, f"{output}/{name}").read()

@@ -14,7 +14,7 @@ from panelytics.functions.text import to_number
 from panelytics.operators.windows import along, with_period_change
 from panelytics.plans.auctions import bidding, price_model
 from panelytics.plans.auctions.bidding import ROUND, SERIES, SUPPLY, VEHICLE_CLASSES
-from panelytics.runtime import cached
+from panelytics.runtime import checkpoint
 from panelytics.sources.store import StoredTable
 from panelytics.streaming.sinks import for_each_batch, quarantine
 
@@ -33,12 +33,12 @@ def start_quarterly_supply(
     )
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            touched, quarters = changed.select(*SERIES), changed
-            if table.exists():
-                stored = table.read(within=touched).select(*changed.columns)
-                quarters = stored.join(changed, list(QUARTER), "left_anti").unionByName(changed)
-            table.sync(with_period_change(quarters, along(SERIES, "quarter"), *SUPPLY), touched)
+        quarters = changed = checkpoint(batch)
+        touched = changed.select(*SERIES)
+        if table.exists():
+            stored = table.read(within=touched).select(*changed.columns)
+            quarters = stored.join(changed, list(QUARTER), "left_anti").unionByName(changed)
+        table.sync(with_period_change(quarters, along(SERIES, "quarter"), *SUPPLY), touched)
 
     return [
         for_each_batch(totals, update, output, "quarterly_supply", interval),
@@ -61,10 +61,8 @@ def start_price_scoring(
     lots, faulty = _sort_out(auctions)
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            touched = changed.select(*SERIES).distinct()
-            so_far = rounds.upsert(changed).read(within=touched)
-            scores.sync(price_model.score_new_rounds(so_far, models), touched)
+        touched = rounds.upsert(batch).last_written().select(*SERIES).distinct()
+        scores.sync(price_model.score_new_rounds(rounds.read(within=touched), models), touched)
 
     return [
         for_each_batch(bidding.consolidate(lots), update, output, "scores", interval),

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelytics.jobs.revision_merge import PopulationTable
 from panelytics.plans.childcare import demand
 from panelytics.plans.childcare.demand import SUBZONE
-from panelytics.plans.childcare.revisions import has_full_key
-from panelytics.runtime import cached
+from panelytics.plans.childcare.population import SINGLE_AGE_LABELS
+from panelytics.plans.childcare.revisions import (
+    CELL,
+    has_full_key,
+    published_cells,
+    winning_revisions,
+)
+from panelytics.runtime import checkpoint
 from panelytics.sources.store import StoredTable
-from panelytics.streaming.sinks import for_each_batch
+from panelytics.streaming.sinks import for_each_batch, quarantine
 
 
 def start_demand_baseline(
@@ -22,25 +27,23 @@ def start_demand_baseline(
     restates all others as carried forward.
     """
     spark = population.sparkSession
-    residents = PopulationTable(spark, output)
+    cells = StoredTable(spark, f"{output}/population_cells", CELL)
     baseline = StoredTable(spark, f"{output}/baseline", SUBZONE)
 
-    def restate(touched: DataFrame | None = None) -> None:
-        cells = demand.childcare_rows(residents.cells.read(within=touched))
-        latest = demand.latest_demand(demand.yearly_demand(cells))
-        if touched is not None:
-            others = baseline.read().join(touched, list(SUBZONE), "left_anti")
-            latest = latest.unionByName(others.select(*latest.columns))
-        with cached(latest):
-            baseline.sync(demand.baseline(latest))
+    def latest_demand(touched: DataFrame | None = None) -> DataFrame:
+        return demand.latest_demand(demand.yearly_demand(cells.read(within=touched)))
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(batch) as arrived:
-            relevant = demand.childcare_rows(arrived.where(has_full_key())).select(*arrived.columns)
-            residents.merge(relevant.unionByName(arrived.where(~has_full_key())))
-            restate(relevant.select(*SUBZONE).distinct())
+        touched = cells.upsert(batch).last_written().select(*SUBZONE).distinct()
+        revised = latest_demand(touched)
+        others = baseline.read().join(touched, list(SUBZONE), "left_anti").select(*revised.columns)
+        baseline.sync(demand.baseline(checkpoint(revised.unionByName(others))))
 
-    residents.create(demand.childcare_rows(population))
     if not baseline.exists():
-        restate()
-    return [for_each_batch(revisions, update, output, "baseline", interval)]
+        cells.replace(published_cells(demand.childcare_rows(population), SINGLE_AGE_LABELS))
+        baseline.replace(demand.baseline(checkpoint(latest_demand())))
+    winners = winning_revisions(demand.childcare_rows(revisions), SINGLE_AGE_LABELS)
+    return [
+        for_each_batch(winners, update, output, "baseline", interval),
+        quarantine(revisions.where(~has_full_key()), output, interval),
+    ]

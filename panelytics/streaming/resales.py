@@ -104,7 +104,7 @@ def start_file_ingest(
     rejected = StoredTable(spark, f"{output}/rejected_files", ["path"])
     totals = StoredTable(spark, f"{output}/monthly_totals", ["month_dt"])
 
-    def load(batch: DataFrame, number: int) -> None:
+    def load(batch: DataFrame, number: int | None) -> None:
         with cached(batch) as records:
             good, set_aside = sort_out(records)
             rows = good.select("path", *typed_resale_columns())
@@ -116,8 +116,8 @@ def start_file_ingest(
                 lambda: totals.upsert(_totals_after(rows, totals), number),
             )
 
-    _, never_streamed = sort_out(delivered_records(empty_files(spark, folder), "resales"))
-    rejected.upsert(never_streamed["rejected_files"])
+    # The stream never sees files of no bytes. Listing them here also creates the four tables.
+    load(delivered_records(empty_files(spark, folder), "resales"), None)
     fault = F.when(~has_readable_month(), "unreadable month")
     stream = delivered_records(stream_files(spark, folder, files_per_batch), "resales", fault)
     return [for_each_batch(stream, load, output, "resales", interval)]

@@ -58,6 +58,20 @@ def csv_records(content: str) -> list[dict]:
     return [{name: record[header.index(name)] for name in header} for record in cleaned]
 
 
+def delivered_monthly_totals(files: dict[str, str]) -> list[tuple]:
+    """Per month of the resale files: how many files and records name it, and the mean price."""
+    months, totals = defaultdict(list), []
+    for path, text in files.items():
+        for record in csv_records(text):
+            if "resale_price" in record and (sold := month(record.get("month"))):
+                months[sold].append((path, number(record["resale_price"])))
+    for sold, sales in months.items():
+        prices = [price for _, price in sales if price is not None]
+        mean = sum(prices) / len(prices) if prices else None
+        totals.append((sold, len({path for path, _ in sales}), len(sales), mean))
+    return totals
+
+
 def workbook_cells(content: bytes) -> list[tuple]:
     """The long rows of a sample workbook, whose XML is regular enough for patterns."""
 
@@ -91,6 +105,20 @@ def workbook_cells(content: bytes) -> list[tuple]:
     return cells
 
 
+def workbook_demand(workbooks) -> dict[str, dict[int, float]]:
+    """Each subzone's demand by year."""
+    cohorts = defaultdict(lambda: defaultdict(int))
+    for content in workbooks:
+        for _, _, year, area, subzone, age, sex, pop in workbook_cells(content):
+            if sex == "Total" and None not in (area, subzone, number(age)) and 1 <= number(age) < 7:
+                cohorts[area, subzone, year]["full" if number(age) >= 2 else "half"] += int(pop or 0)
+    histories = defaultdict(lambda: defaultdict(float))
+    for (_, subzone, year), children in cohorts.items():
+        if "full" in children and not re.fullmatch(r"Subzone\s+\d+", subzone):
+            histories[subzone][year] += (children["full"] + children["half"] / 2) * 0.65
+    return histories
+
+
 def ridge(x, y, penalty: float = 1.0, free=None) -> tuple[float, np.ndarray]:
     """The first intercept and the coefficients, by least squares with one extra row per penalty."""
     x, y = np.array(x, float), np.array(y, float)

@@ -67,6 +67,12 @@ def read_rows(folder, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def sample_files(folder, dataset: str) -> dict[str, str | bytes]:
+    """The content by path of the `workbooks`, or of one dataset's CSV deliveries."""
+    rows = read_rows(folder, "population_workbooks" if dataset == "workbooks" else "csv_files")
+    return {row["path"]: row["content"] for row in rows if row.get("dataset", dataset) == dataset}
+
+
 def write_roughened_copy(source: Path, target: Path) -> None:
     """Copy the tables with odd cells, a key that holds a third of the rows, repeats and disorder."""
     for name in TABLES:

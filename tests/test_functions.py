@@ -35,7 +35,7 @@ def test_numbers(spark):
     junk = dict.fromkeys(["1,234", "-", "1d", "2f", "NaN", "Infinity", "1e999", "", ".", None])
     assert_cases(spark, text.to_number("x"), readable | junk)
     separated = {"1,234": 1234, " -1,234,567.5": -1234567.5, "12,34": None, "1234,567": None, "8": 8}
-    assert_cases(spark, text.to_number("x", thousands=True), separated)
+    assert_cases(spark, text.to_number(text.without_thousands_separators("x")), separated)
 
 
 def test_whole_and_truncated_numbers(spark):

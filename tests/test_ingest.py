@@ -12,7 +12,8 @@ from panelytics.sources.store import read_table
 from panelytics.sources.tables import MissingColumnsError
 from tests.brute_force import csv_records, csv_rows, month, number, whole_number, workbook_cells
 from tests.comparing import assert_rows
-from tests.samples import lay_out, read_rows, workbook
+from tests.samples import lay_out, read_rows, sample_files, workbook
+from tests.sessions import spark_setting
 
 REQUIRED = {
     "resales": "month,resale_price",
@@ -111,8 +112,7 @@ def test_splitting_agrees_with_pythons_csv_module(spark, texts):
     ],
 )
 def test_deliveries_are_loaded_or_accounted_for(spark, sample_dir, tmp_path, dataset, ingest, typed):
-    files = {f["path"]: f["content"] for f in read_rows(sample_dir, "csv_files") if f["dataset"] == dataset}
-    files |= ODD_FILES[dataset]
+    files = sample_files(sample_dir, dataset) | ODD_FILES[dataset]
     folder, output = lay_out(files, tmp_path / "in box"), str(tmp_path / "output")
     rejected = {path: lacking(dataset, text) for path, text in files.items() if lacking(dataset, text)}
     accepted = {path: text for path, text in files.items() if path not in rejected}
@@ -137,6 +137,18 @@ def test_export_columns_are_found_by_each_files_header(spark, tmp_path):
     assert_rows(read_csv(spark, folder, columns, missing_tokens=()), [*common, ("NA", "")])
 
 
+@pytest.mark.parametrize("start", ["", "\N{BYTE ORDER MARK}", "\r\n", "\N{BYTE ORDER MARK}\r\n"])
+@pytest.mark.parametrize("note", ["a, b", "a\nb"])
+def test_large_export_is_split_unless_fields_span_lines(spark, tmp_path, start, note):
+    rows = [(str(i), note if i == 4000 else None) for i in range(5000)]
+    text = start + '"a",b\r\n' + "".join(f'{a},"{b or ""}"\r\n' for a, b in rows)
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        found = read_csv(spark, lay_out({"a.csv": text}, tmp_path), csv_text.spelled_as("a", "b"))
+        assert_rows(found, rows)
+        tasks = found.select(F.spark_partition_id()).distinct().count()
+    assert (tasks == 1) == ("\n" in note)
+
+
 def test_export_names_the_file_that_lacks_a_column(spark, tmp_path):
     folder = lay_out({"good.csv": "a,b\n1,2\n", "bad.csv": "x,y\na,b\n"}, tmp_path)
     with pytest.raises(MissingColumnsError, match="bad.csv lacks the required columns: a, b"):
@@ -144,7 +156,7 @@ def test_export_names_the_file_that_lacks_a_column(spark, tmp_path):
 
 
 def test_sample_workbooks(spark, sample_dir, tmp_path):
-    files = {row["path"]: row["content"] for row in read_rows(sample_dir, "population_workbooks")}
+    files = sample_files(sample_dir, "workbooks")
     cells = {path: workbook_cells(content) for path, content in files.items()}
     output = str(tmp_path / "output")
     found = workbook_ingest.run(spark, lay_out(files, tmp_path / "in"), output)

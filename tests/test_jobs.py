@@ -1,7 +1,6 @@
 """Whole jobs: from files to stored tables, run twice, stopped midway, and given bad input."""
 
 import re
-from collections import defaultdict
 
 import pytest
 from pyspark.errors import PySparkException
@@ -17,11 +16,11 @@ from panelytics.plans.childcare.capacity import Assumptions
 from panelytics.plans.childcare.sql import FERTILITY_SERIES
 from panelytics.plans.resales import activity
 from panelytics.plans.resales import sql as resales_sql
-from panelytics.sources.store import StoredTable, read_table
+from panelytics.sources.store import read_table
 from panelytics.sources.tables import MissingColumnsError, load_table
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.samples import lay_out, read_rows, write_csv_parts
+from tests.samples import lay_out, read_rows, sample_files, write_csv_parts
 from tests.stopping import Stopped, stop_before_commit
 
 AGENT_HEADER = "property_type,transaction_type,transaction_date,salesperson_reg_num"
@@ -89,18 +88,8 @@ def test_quota_price_fails_before_writing(spark, tmp_path):
 
 
 def test_childcare_capacity(spark, sample_dir, tmp_path):
-    files = {row["path"]: row["content"] for row in read_rows(sample_dir, "population_workbooks")}
-    cohorts = defaultdict(lambda: defaultdict(int))
-    for content in files.values():
-        for _, _, year, area, subzone, age, sex, pop in brute_force.workbook_cells(content):
-            age = brute_force.number(age)
-            if sex == "Total" and None not in (area, subzone, age) and 1 <= age < 7:
-                cohorts[area, subzone, year][age >= 2] += int(pop or 0)
-    histories = defaultdict(lambda: defaultdict(float))
-    for (_, subzone, year), children in cohorts.items():
-        if True in children and not re.fullmatch(r"Subzone\s+\d+", subzone):
-            histories[subzone][year] += (children[True] + children[False] / 2) * 0.65
-
+    files = sample_files(sample_dir, "workbooks")
+    histories = brute_force.workbook_demand(files.values())
     headers = {"estimated_completion_year": "Estimated completion year", "total_number_of_units": "units"}
     headers |= {"data_series": "DataSeries", "planning_area": "Planning Area"}
     csv_inputs = [

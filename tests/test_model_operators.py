@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelytics.operators import forecast
 from panelytics.operators.bootstrap import Resampling, block_resample, bootstrap_interval
 from panelytics.operators.damped_trend import FIT_FIELDS, fit_series
-from panelytics.operators.ridge import ridge_coefficients, ridge_fit
+from panelytics.operators.ridge import cell_moments, ridge_coefficients, ridge_fit, row_cells
 from panelytics.operators.ridge_algebra import Design
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -32,9 +32,11 @@ def packed(spark, histories: dict[str, dict]):
     return forecast.pack_series(df, ["key"], "year", "x")
 
 
-def test_ridge_by_hand_ignoring_incomplete_rows(spark):
+@pytest.mark.parametrize("to_cells", [cell_moments, row_cells])
+def test_ridge_by_hand_ignoring_incomplete_rows(spark, to_cells):
     rows = [("a", 1, 2), ("a", 2, 4), ("a", 3, 6), ("a", None, 9), ("b", 5, 7), ("c", 1, None)]
-    models = ridge_fit(spark.createDataFrame(rows, "key string, x int, y int"), ["key"], LINE)
+    cells = to_cells(spark.createDataFrame(rows, "key string, x int, y int"), ["key"], LINE)
+    models = ridge_fit(cells, ["key"], LINE)
     expected = [("a", "x", 4 / 3, 4 / 3, 3), ("b", "x", 0.0, 7.0, 1)]
     assert_rows(ridge_coefficients(models, ["key"]), expected)
 
@@ -48,18 +50,19 @@ def test_ridge_on_one_large_group_far_from_zero(spark):
         (0.5 * (x - 1e9) + F.when(F.col("id") % 3 == 2, 4).otherwise(0)).alias("y"),
     )
     design = Design("y", ("x", "constant"), {"kind": "kind"})
-    found = ridge_fit(df, [], design, [1e-6]).first().coefficients
+    found = ridge_fit(cell_moments(df, [], design), [], design, [1e-6]).first().coefficients
     assert found == pytest.approx({"x": 0.5, "constant": 0, "kind_1": 0, "kind_2": 4}, abs=1e-5)
 
 
 def test_ridge_refuses_a_penalty_of_zero(spark):
     with pytest.raises(ValueError, match="positive"):
-        ridge_fit(spark.createDataFrame([], "x int, y int"), [], LINE, [0.0])
+        ridge_fit(row_cells(spark.createDataFrame([], "x int, y int"), [], LINE), [], LINE, [0.0])
 
 
 def test_one_block_leaves_no_uncertainty(spark):
     df = spark.createDataFrame([("a", 7, x, 2 * x) for x in (1, 2, 3)], "key string, q int, x int, y int")
-    assert_rows(bootstrap_interval(df, ["key"], LINE, "x", "q"), [("a", 1, 4 / 3, 4 / 3, 4 / 3)])
+    cells = cell_moments(df, ["key", "q"], LINE)
+    assert_rows(bootstrap_interval(cells, ["key"], LINE, "x", "q"), [("a", 1, 4 / 3, 4 / 3, 4 / 3)])
 
 
 def test_groups_replicates_and_seeds_draw_differently(spark):

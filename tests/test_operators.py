@@ -12,13 +12,13 @@ from panelytics.operators.quantiles import describe_exact, exact_quantiles, row_
 from panelytics.operators.ranking import top_k, with_rank
 from tests.brute_force import grouped
 from tests.comparing import assert_rows
+from tests.sessions import COALESCING, spark_setting
 
 
 @pytest.fixture
 def nothing_may_be_broadcast(spark):
-    spark.conf.set(joins.BROADCAST_LIMIT_SETTING, "0")
-    yield
-    spark.conf.unset(joins.BROADCAST_LIMIT_SETTING)
+    with spark_setting(spark, joins.BROADCAST_LIMIT_SETTING, "0"):
+        yield
 
 
 def keyed(spark, groups: dict):
@@ -33,11 +33,8 @@ def test_oversized_lookup_splits_the_hot_key(spark, nothing_may_be_broadcast, ho
     lookup = spark.range(30).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     joined = joins.lookup_join(rows, lookup, ["key"], how)
     assert_rows(joined, rows.join(lookup, "key", how))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with spark_setting(spark, COALESCING, "false"):
         tasks = joined.select("key", F.spark_partition_id().alias("task")).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len({row.task for row in tasks if row.key == 0}) > 2
 
 
@@ -100,11 +97,8 @@ def test_histogram_agrees_with_numpy_on_the_edges(spark):
 def test_ranks_run_on_across_partitions(spark, keys):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 5 > 0, F.col("id") % 7)
     df = spark.range(5_000).select("id", key.alias("key"), F.pmod(F.hash("id"), F.lit(4)).alias("score"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with spark_setting(spark, COALESCING, "false"):
         ranked = with_rank(df, [F.desc("score"), F.asc("id")], "rank", keys).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(ranked) == 5_000
     for rows in grouped(ranked, *keys).values():
         rows.sort(key=lambda row: (-row.score, row.id))

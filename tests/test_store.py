@@ -47,12 +47,12 @@ def test_failed_write_leaves_the_table_as_it_was(table, rows, write):
 def test_newest_upsert_wins_before_and_after_folding(spark, table, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 3)
     expected = {}
-    for step in range(6):
+    for step in range(7):
         changes = {"shared": step, f"own {step}": None}
         expected |= changes
         table.upsert(rows(*changes.items()))
         assert_rows(StoredTable(spark, table.path).read(), expected.items())
-        assert len(table.last_commit().upserts) < 3
+        assert len(table.last_commit().upserts) <= 3
 
 
 def test_sync_writes_only_differences_and_deletes_within_its_scope(spark, table, rows):
@@ -72,14 +72,16 @@ def test_a_batch_counts_once(spark, tmp_path, rows):
     assert log.batches() == [0, 4]
 
 
-def test_csv_round_trip_changes_nothing(spark, table):
+def test_csv_round_trip_changes_nothing(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
     texts = [None, "", " padded ", 'a "b", c', "one\ntwo", "one\r\ntwo", "back\\slash", "NA", "#é"]
     rows = [(text, 0.1 + i / 3, "x/y") for i, text in enumerate(texts)] + [("none", None, "z")]
     df = spark.createDataFrame(rows, "key string, x double, part string")
     assert_rows(table.replace(df, partition_by=["part"], file_format="csv").read(), rows, 0, 0)
 
 
-def test_empty_partitioned_table_keeps_its_columns(table, rows):
+def test_empty_partitioned_table_keeps_its_columns(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path))
     assert table.replace(rows(), partition_by=["key"]).read().dtypes == rows().dtypes
     assert table.read().isEmpty()
 
