@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +19,8 @@ from panelytics.jobs import (
     workbook_ingest,
 )
 from panelytics.jobs.activity_refresh import ActivityTable
-from panelytics.operators.bootstrap import Resampling
+from panelytics.jobs.quota_price import Options
 from panelytics.plans.auctions import queries as auction_queries
-from panelytics.plans.auctions.scenarios import QUOTA_ADDITIONS
 from panelytics.plans.childcare import queries as childcare_queries
 from panelytics.plans.childcare.capacity import Assumptions
 from panelytics.plans.quality import source_quality_report
@@ -38,7 +38,10 @@ TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for module in (resale_queries, auction_queries, childcare_queries)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
-} | {"source_quality_report": source_quality_report}
+} | {
+    "plan_revision_impact": planning_update.plan_revision_impact,
+    "source_quality_report": source_quality_report,
+}
 
 INGESTS = {
     "auctions": deliveries.ingest_auctions,
@@ -59,20 +62,15 @@ _ARGUMENTS = {
     "--order-by": {"nargs": "+", "default": [], "help": "columns to sort by, nulls last"},
     "--launch-year": {"type": int, "default": LAUNCH_YEAR},
     "--rates": {"type": float, "nargs": "+", "default": COMMISSION_RATES},
-    "--keys": {"nargs": "+", "default": quota_price.BY_CLASS, "help": "columns that name a series"},
-    "--additions": {"type": int, "nargs": "+", "default": QUOTA_ADDITIONS},
-    "--replicates": {"type": int, "default": Resampling.replicates},
-    "--seed": {"type": int, "default": Resampling.seed},
-    "--thousands": {"action": "store_true", "help": "read 1,234 as a number"},
-    "--take-up": {"type": float, "default": Assumptions.take_up},
-    "--capacity": {"type": int, "default": Assumptions.capacity},
-    "--horizon": {"type": int, "default": Assumptions.horizon},
     "--interval": {"help": 'keep running with a batch every so often, such as "5 minutes"'},
 }
 
 
 class Commands:
-    """Each public method is a command, and its parameters are that command's arguments."""
+    """Each public method is a command, and its parameters are that command's arguments.
+
+    Keyword-only parameters become options. So do the fields of a dataclass that annotates `**`.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -81,22 +79,20 @@ class Commands:
         """Report how the self-service portal changed the use of agents."""
         portal_impact.run(self._spark, resales_csv, agent_records_csv, output, launch_year, rates)
 
-    def quota_price(self, auctions_csv, output, *, keys, additions, replicates, seed, thousands):
+    def quota_price(self, auctions_csv, output, **options: Options):
         """Model auction prices and predict them under extra quota."""
-        resampling = Resampling(replicates, seed)
-        quota_price.run(self._spark, auctions_csv, output, keys, additions, resampling, thousands)
+        quota_price.run(self._spark, auctions_csv, output, Options(**options))
 
     def childcare_capacity(
-        self, workbooks, housing_csv, indicators_csv, output, *, take_up, capacity, horizon
+        self, workbooks, housing_csv, indicators_csv, output, **given: Assumptions
     ):
         """Forecast childcare demand and rank subzones by the centres they need."""
         inputs = workbooks, housing_csv, indicators_csv
-        childcare_capacity.run(self._spark, *inputs, output, Assumptions(take_up, capacity, horizon))
+        childcare_capacity.run(self._spark, *inputs, output, Assumptions(**given))
 
-    def planning_update(self, data_dir, output, *, take_up, capacity, horizon):
+    def planning_update(self, data_dir, output, **given: Assumptions):
         """Replace the stored childcare plan with one on the revised population."""
-        assumptions = Assumptions(take_up, capacity, horizon)
-        planning_update.planning_update(self._spark, data_dir, output, assumptions)
+        planning_update.planning_update(self._spark, data_dir, output, Assumptions(**given))
 
     def check_files(self, data_dir, output):
         """Check delivered CSV files for missing columns and ragged records."""
@@ -177,12 +173,30 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
         command.set_defaults(method=method)
         for parameter in list(inspect.signature(method).parameters.values())[1:]:
-            optional = parameter.kind is parameter.KEYWORD_ONLY
-            flag = "--" + parameter.name.replace("_", "-") if optional else parameter.name
-            command.add_argument(flag, **_ARGUMENTS.get(flag, {}))
+            _add_arguments(command, parameter)
     return parser
 
 
+def _add_arguments(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.kind is not parameter.VAR_KEYWORD:
+        name = _flag(parameter.name) if parameter.kind is parameter.KEYWORD_ONLY else parameter.name
+        command.add_argument(name, **_ARGUMENTS.get(name, {}))
+        return
+    group = command.add_argument_group("settings", parameter.annotation.__doc__)
+    for name, default in asdict(parameter.annotation()).items():
+        if isinstance(default, bool):
+            form = {"action": "store_true"}
+        elif isinstance(default, tuple):
+            form = {"type": type(default[0]), "nargs": "+"}
+        else:
+            form = {"type": type(default)}
+        group.add_argument(_flag(name), default=default, help="default: %(default)s", **form)
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))

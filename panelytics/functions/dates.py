@@ -64,7 +64,9 @@ def quarter_label(date: ColumnOrName) -> Column:
     return quarter_name(quarter_index(date))
 
 
-def label_period(time: ColumnOrName, cutoff: object, pre: str = "pre", post: str = "post") -> Column:
+def label_period(
+    time: ColumnOrName, cutoff: object, pre: str = "pre", post: str = "post"
+) -> Column:
     """`pre` before the cutoff and `post` from the cutoff on."""
     time = as_column(time)
     return F.when(time < cutoff, pre).when(time >= cutoff, post)

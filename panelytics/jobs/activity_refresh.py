@@ -31,8 +31,8 @@ class ActivityTable:
         return self._months.batches()
 
     def apply(self, load: int, resales: DataFrame, agent_records: DataFrame) -> None:
-        """Take in the raw rows of one load. Loads come in rising order; a repeat changes nothing."""
-        if self._months.has_batch(load):
+        """Take in one load's raw rows. Loads come in rising order; a repeat changes nothing."""
+        if self._months.last_commit().includes(load):
             if load in self.applied_loads():
                 return
             raise ValueError(f"Load {load} comes too late: a later one has been applied.")
@@ -55,10 +55,11 @@ class ActivityTable:
         self._months.upsert(months.withColumn("last_load", F.lit(load)), load)
 
     def _refuse_unfinished_loads(self, load: int) -> None:
+        finished = self._months.last_commit()
         for table in (self._prices, self._agents):
-            begun = table.last_commit()
-            if begun and begun.batch != load and not self._months.has_batch(begun.batch):
-                raise ValueError(f"Load {begun.batch} was stopped midway; apply it again first.")
+            begun = table.last_commit().batch
+            if begun not in (None, load) and not finished.includes(begun):
+                raise ValueError(f"Load {begun} was stopped midway; apply it again first.")
 
 
 def _stamped(frequencies: DataFrame, load: int) -> DataFrame:

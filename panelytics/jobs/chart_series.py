@@ -37,7 +37,8 @@ def chart_series(resales: DataFrame, agent_records: DataFrame, auctions: DataFra
 
 def chart_series_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write `chart_series` as CSV files with a folder per series, and return what they hold."""
-    tables = [load_table(spark, data_dir, name) for name in ("resales", "agent_records", "auctions")]
+    names = "resales", "agent_records", "auctions"
+    tables = [load_table(spark, data_dir, name) for name in names]
     export = StoredTable(spark, f"{output or new_work_folder(spark, 'charts')}/chart_series")
     return export.replace(chart_series(*tables), partition_by=["series"], file_format="csv").read()
 

@@ -38,9 +38,11 @@ def run(
         lambda: _read_indicator_cells(spark, indicators, missing_tokens),
         lambda: checkpoint(workbook_ingest.sheet_rows(read_files(spark, workbooks))),
     )
-    cells = population.single_ages(workbook_ingest.population_cells(sheet_rows))
-    residents = cells.withColumn("pop", F.zeroifnull(F.col("pop").try_cast("bigint")))
-    models = forecasts.fit_models(demand.demand_histories(demand.yearly_demand(residents)))
+    cells = workbook_ingest.population_cells(sheet_rows)
+    counted = cells.withColumn("pop", F.zeroifnull(F.col("pop").try_cast("bigint")))
+    residents = demand.childcare_rows(counted, assumptions.excluded_subzones)
+    yearly = demand.yearly_demand(residents, assumptions.resident_take_up)
+    models = forecasts.fit_models(demand.demand_histories(yearly))
     plan, errors = side_by_side(
         spark,
         lambda: capacity.capacity_plan(models, projects, assumptions),

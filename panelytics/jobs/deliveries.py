@@ -1,6 +1,6 @@
 """Check and load CSV deliveries, accounting for every file and record that cannot be used."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ OPTIONAL_HEADERS: Mapping[str, Spellings] = {
     "indicators": {"planning_area": ("Planning Area",)},
     "housing": {"project_name": ("Project",), "remarks": ("Remarks",)},
 }
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def check_files(files: DataFrame) -> DataFrame:
         F.when(F.col("dataset") == dataset, F.array_join(missing_columns(required), ","))
         for dataset, required in REQUIRED_HEADERS.items()
     ]
-    surplus = F.transform("records", lambda r: F.array_size(split_fields(r)) - F.array_size("header"))
+    width = F.array_size("header")
+    surplus = F.transform("records", lambda record: F.array_size(split_fields(record)) - width)
     return (
         with_header(files)
         .withColumns({"missing_columns": F.coalesce(*lacking, F.lit("")), "surplus": surplus})
@@ -55,9 +57,9 @@ def check_files(files: DataFrame) -> DataFrame:
             "dataset",
             (F.col("missing_columns") == "").alias("accepted"),
             "missing_columns",
-            F.array_size("surplus").cast("bigint").alias("records"),
-            F.array_size(F.filter("surplus", lambda n: n > 0)).cast("bigint").alias("long_records"),
-            F.array_size(F.filter("surplus", lambda n: n < 0)).cast("bigint").alias("short_records"),
+            F.expr("bigint(size(surplus)) AS records"),
+            F.expr("bigint(size(filter(surplus, n -> n > 0))) AS long_records"),
+            F.expr("bigint(size(filter(surplus, n -> n < 0))) AS short_records"),
         )
     )
 
@@ -82,22 +84,27 @@ def delivered_records(
     expressions over the header. `sort_out` parts the three kinds of row.
     """
     headers = {**REQUIRED_HEADERS[dataset], **OPTIONAL_HEADERS.get(dataset, {})}
-    accepted = F.col("missing_columns") == ""
-    records = F.when(accepted, F.col("records")).otherwise(F.array(F.lit(None)))
+    layout = {
+        "missing_columns": F.array_join(missing_columns(REQUIRED_HEADERS[dataset]), ","),
+        "width": F.array_size("header"),
+        **{name: position_of(spellings) for name, spellings in headers.items()},
+        **per_file,
+    }
+    accepted = F.when(F.col("missing_columns") == "", F.col("records"))
+    records = F.posexplode(accepted.otherwise(F.array(F.lit(None)))).alias("number", "record")
+
+    def split(chosen: Column) -> DataFrame:
+        return with_header(files.where(chosen)).withColumns(layout).select("path", *layout, records)
+
+    # One task has to find a file's records, but those of a large file are then shared out.
+    is_large = F.col("length") > LARGE_FILE_BYTES
+    balanced = split(~is_large).unionByName(split(is_large).repartition("path", "number"))
     overlong = F.when(F.array_size("fields") > F.col("width"), "too many fields")
-    layouts = with_header(files).select(
-        "path",
-        F.array_join(missing_columns(REQUIRED_HEADERS[dataset]), ",").alias("missing_columns"),
-        F.array_size("header").alias("width"),
-        *[position_of(spellings).alias(name) for name, spellings in headers.items()],
-        *[value.alias(name) for name, value in per_file.items()],
-        "records",
-    )
     return (
-        layouts.select(*layouts.columns[:-1], F.explode(records).alias("record"))
-        .withColumn("fields", split_fields("record"))
+        balanced.withColumn("fields", split_fields("record"))
         .withColumns({name: field_at(name) for name in headers})
         .withColumn("reason", overlong.otherwise(fault))
+        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
     )
 
 
@@ -106,16 +113,18 @@ def sort_out(records: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     rejected, faulty = F.col("missing_columns") != "", F.col("reason").isNotNull()
     set_aside = {
         "rejected_files": records.where(rejected).select("path", "missing_columns"),
-        "quarantine": records.where(~rejected & faulty).select("path", "reason", "record"),
+        "quarantine": records.where(~rejected & faulty).select(
+            "path", (F.col("number") + 1).alias("record_number"), "reason", "record"
+        ),
     }
     return records.where(~rejected & ~faulty), set_aside
 
 
 def ingest_auctions(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of auction files into the typed table `auctions`, and return it."""
-    with cached(delivered_records(read_files(spark, folder), "auctions", lot_fault())) as records:
-        good, set_aside = sort_out(records)
-        typed = good.select(
+
+    def typed(good: DataFrame) -> DataFrame:
+        return good.select(
             "path",
             "market",
             parse_month("month").alias("month_dt"),
@@ -123,27 +132,39 @@ def ingest_auctions(spark: SparkSession, folder: str, output: str) -> DataFrame:
             "vehicle_class",
             *[to_number(name).alias(name) for name in FIGURES],
         )
-        publish(output, {"auctions": typed, **set_aside})
-    return read_table(spark, output, "auctions")
+
+    records = delivered_records(read_files(spark, folder), "auctions", lot_fault())
+    return _store(records.drop("fields"), typed, output, "auctions")
 
 
 def ingest_housing(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of housing files, in either header style, into `housing`, and return it."""
-    with cached(delivered_records(read_files(spark, folder), "housing")) as records:
-        good, set_aside = sort_out(records)
-        typed = good.select("path", "project_name", *project_columns(good), "remarks")
-        publish(output, {"housing": typed, **set_aside})
-    return read_table(spark, output, "housing")
+
+    def typed(good: DataFrame) -> DataFrame:
+        return good.select("path", "project_name", *project_columns(good), "remarks")
+
+    records = delivered_records(read_files(spark, folder), "housing")
+    return _store(records.drop("fields"), typed, output, "housing")
 
 
 def ingest_indicators(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load wide indicator files, whatever years each has, into the long `indicators`; return it."""
-    files = read_files(spark, folder)
-    with cached(delivered_records(files, "indicators", years=year_positions())) as records:
-        good, set_aside = sort_out(records)
+
+    def typed(good: DataFrame) -> DataFrame:
         labels = ["path", "data_series", "planning_area"]
-        long = good.select(*labels, "fields", F.inline("years")).select(
-            *labels, "year", to_number(field_at("position")).alias("value")
+        cells = good.select(*labels, "fields", F.inline("years"))
+        return cells.withColumn("cell", field_at("position")).select(
+            *labels, "year", to_number("cell").alias("value")
         )
-        publish(output, {"indicators": long, **set_aside})
-    return read_table(spark, output, "indicators")
+
+    records = delivered_records(read_files(spark, folder), "indicators", years=year_positions())
+    return _store(records, typed, output, "indicators")
+
+
+def _store(
+    records: DataFrame, typed: Callable[[DataFrame], DataFrame], output: str, name: str
+) -> DataFrame:
+    with cached(records):
+        good, set_aside = sort_out(records)
+        publish(output, {name: typed(good), **set_aside})
+    return read_table(records.sparkSession, output, name)

@@ -3,31 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelytics.plans.childcare import demand, forecasts
-from panelytics.plans.childcare.capacity import Assumptions, capacity_plan
+from panelytics.plans.childcare.capacity import Assumptions, capacity_plan, compare_plans
 from panelytics.plans.childcare.population import SINGLE_AGE_LABELS
 from panelytics.plans.childcare.revisions import published_cells, revised_cells, winning_revisions
-from panelytics.runtime import new_work_folder
+from panelytics.runtime import new_work_folder, side_by_side
 from panelytics.sources.store import publish, read_table
 from panelytics.sources.tables import load_table
 
 
-def run(
+def revised_plan(
     population: DataFrame,
     revisions: DataFrame | None,
     housing: DataFrame | None,
-    output: str,
     assumptions: Assumptions = Assumptions(),
 ) -> DataFrame:
-    """Apply the revisions to the wide sheets, forecast, and replace and return the table `plan`.
+    """Apply the revisions to the wide sheets, forecast demand, and rank the subzones.
 
     Housing may use its long or short column names. Without any, nothing is added to the forecast.
     """
-    residents = published_cells(demand.childcare_rows(population), SINGLE_AGE_LABELS)
+    excluded = assumptions.excluded_subzones
+    residents = published_cells(demand.childcare_rows(population, excluded), SINGLE_AGE_LABELS)
     if revisions is not None:
-        winners = winning_revisions(demand.childcare_rows(revisions), SINGLE_AGE_LABELS)
+        winners = winning_revisions(demand.childcare_rows(revisions, excluded), SINGLE_AGE_LABELS)
         residents = revised_cells(residents, winners)
-    models = forecasts.fit_models(demand.demand_histories(demand.yearly_demand(residents)))
-    publish(output, {"plan": capacity_plan(models, housing, assumptions)})
+    yearly = demand.yearly_demand(residents, assumptions.resident_take_up)
+    models = forecasts.fit_models(demand.demand_histories(yearly))
+    return capacity_plan(models, housing, assumptions)
+
+
+def run(
+    population: DataFrame,
+    revisions: DataFrame | None,
+    housing: DataFrame | None,
+    output: str,
+    assumptions: Assumptions = Assumptions(),
+) -> DataFrame:
+    """Replace the stored table `plan` with the `revised_plan`, and return it."""
+    publish(output, {"plan": revised_plan(population, revisions, housing, assumptions)})
     return read_table(population.sparkSession, output, "plan")
 
 
@@ -38,5 +50,21 @@ def planning_update(
     assumptions: Assumptions = Assumptions(),
 ) -> DataFrame:
     """`run` on the population, revision and housing tables of a data folder."""
-    tables = [load_table(spark, data_dir, n) for n in ("population", "population_revisions", "housing")]
-    return run(*tables, output or new_work_folder(spark, "planning-update"), assumptions)
+    output = output or new_work_folder(spark, "planning-update")
+    return run(*_inputs(spark, data_dir), output, assumptions)
+
+
+def plan_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a data folder's revisions would do to each subzone's plan, without storing anything."""
+    population, revisions, housing = _inputs(spark, data_dir)
+    before, after = side_by_side(
+        spark,
+        lambda: revised_plan(population, None, housing),
+        lambda: revised_plan(population, revisions, housing),
+    )
+    return compare_plans(before, after)
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = "population", "population_revisions", "housing"
+    return [load_table(spark, data_dir, name) for name in names]

@@ -1,40 +1,52 @@
 """The auction study from end to end: CSV files in; models, elasticities and scenarios out."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelytics.functions.text import MISSING_TOKENS
 from panelytics.operators.bootstrap import Resampling
 from panelytics.operators.ridge import ridge_coefficients
+from panelytics.operators.windows import TEST_MONTHS
 from panelytics.plans.auctions import bidding, price_model, scenarios
 from panelytics.runtime import checkpoint
 from panelytics.sources.csv_export import read_csv
 from panelytics.sources.csv_text import spelled_as
 from panelytics.sources.store import publish, read_table
 
-BY_CLASS = ("vehicle_class",)
+
+@dataclass(frozen=True)
+class Options:
+    """What to model, and how. `keys` name a price series; `thousands` reads `1,234` as a number."""
+
+    keys: Sequence[str] = ("vehicle_class",)
+    classes: Sequence[str] = bidding.VEHICLE_CLASSES
+    thousands: bool = False
+    test_months: int = TEST_MONTHS
+    additions: Sequence[int] = scenarios.QUOTA_ADDITIONS
+    replicates: int = Resampling.replicates
+    seed: int = Resampling.seed
 
 
 def run(
     spark: SparkSession,
     auctions: str,
     output: str,
-    keys: Sequence[str] = BY_CLASS,
-    additions: Sequence[int] = scenarios.QUOTA_ADDITIONS,
-    resampling: Resampling = Resampling(),
-    thousands: bool = False,
+    options: Options = Options(),
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Model one price series per `keys` from a CSV file or folder, and return `scenarios`.
+    """Model the price series in a CSV file or folder, and return the table `scenarios`.
 
     Also writes `coverage`, `monthly_price_supply`, `price_models`, `elasticities`, `coefficients`,
     `predictions` and `metrics`. The input is read in full before the first write, so a missing
     column or a malformed month or bidding number leaves `output` untouched.
     """
+    keys, resampling = options.keys, Resampling(options.replicates, options.seed)
     raw = read_csv(spark, auctions, spelled_as(*bidding.AUCTION_COLUMNS, *keys), missing_tokens)
-    rounds = bidding.with_calendar(checkpoint(bidding.consolidate(bidding.lots(raw), keys, thousands)))
-    features = checkpoint(price_model.price_features(rounds, keys))
+    totals = bidding.consolidate(bidding.lots(raw, options.classes), keys, options.thousands)
+    rounds = bidding.with_calendar(checkpoint(totals))
+    features = checkpoint(price_model.price_features(rounds, keys, options.test_months))
     publish(
         output,
         {
@@ -50,7 +62,7 @@ def run(
     metrics = price_model.holdout_metrics(predictions, keys).drop("elasticity")
     findings = read_table(spark, output, "elasticities").join(metrics, list(keys))
     baseline = scenarios.recent_baseline(rounds, keys)
-    priced = scenarios.supply_scenarios(findings, baseline, keys, additions).select(
+    priced = scenarios.supply_scenarios(findings, baseline, keys, options.additions).select(
         *keys,
         "additional_quota",
         "elasticity",

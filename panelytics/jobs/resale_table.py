@@ -24,6 +24,8 @@ def run(resales: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def resale_table_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resale_table_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """`run` on the resales of a data folder."""
     return run(load_table(spark, data_dir, "resales"), output or new_work_folder(spark, "resales"))

@@ -38,8 +38,8 @@ def population_cells(rows: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Write `population`, which is returned, and `rejected_workbooks` from a folder of workbooks."""
+    """Load a folder of workbooks into `population`, which is returned, and `rejected_workbooks`."""
     with cached(sheet_rows(read_files(spark, folder))) as rows:
-        tables = {"population": population_cells(rows), "rejected_workbooks": rejected_workbooks(rows)}
-        publish(output, tables)
+        cells, rejected = population_cells(rows), rejected_workbooks(rows)
+        publish(output, {"population": cells, "rejected_workbooks": rejected})
     return read_table(spark, output, "population")

@@ -36,7 +36,7 @@ class Resampling:
 def block_resample(
     df: DataFrame, keys: Sequence[str], block: str, resampling: Resampling = Resampling()
 ) -> DataFrame:
-    """One row per group and `replicate`: its count of `blocks`, those `drawn`, and `sample_rows`."""
+    """Per group and `replicate`: its count of `blocks`, those `drawn`, and their `sample_rows`."""
     groups = (
         df.groupBy(*keys, block)
         .count()
@@ -84,7 +84,7 @@ def bootstrap_interval(
     """Per group: `blocks`, the ridge `estimate` of a numeric feature, `ci_low` and `ci_high`.
 
     The `cells` were taken by `keys` and the integer `block`, and the replicates are those of
-    `block_resample`. No row is copied: a replicate is the sum of its blocks' moments, once per draw.
+    `block_resample`. No row is copied: a replicate sums its blocks' moments, once per draw.
     """
     check_penalties([penalty])
     position, replicates = design.numeric.index(feature), resampling.replicates

@@ -74,8 +74,8 @@ def _fit_chunk(gaps: np.ndarray, values: np.ndarray, refinements: int) -> np.nda
 
     parameters = best[:, :, None]
     shift, trend0, _ = _best_start(gaps, centred, parameters)
-    level0 = values[0] + shift
-    errors, level, trend = _smooth(_advances(gaps, parameters[2]), values, parameters, level0, trend0)
+    level0, advances = values[0] + shift, _advances(gaps, parameters[2])
+    errors, level, trend = _smooth(advances, values, parameters, level0, trend0)
     return np.hstack([*parameters, level0, trend0, _dot(errors, errors), level, trend])
 
 

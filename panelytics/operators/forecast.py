@@ -115,7 +115,7 @@ def fit_columns(names: Sequence[str] = FIT_PARAMETERS, model: str = "model") ->
 
 
 def forecast_at(step: str, model: str = "model") -> Column:
-    """The forecast, at least 0, as many periods after the series' own end as the column `step` says."""
+    """The forecast, at least 0, for the column `step`: so many periods after the series' end."""
     return F.expr(_forecast(step, model))
 
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelytics.operators.ranking import with_rank
 from panelytics.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.panelytics.maxBroadcastBytes"
@@ -61,9 +60,9 @@ def for_each_value(df: DataFrame, name: str, values: Sequence[object]) -> DataFr
 def for_each_scenario(df: DataFrame, scenarios: DataFrame, scenario_key: str) -> DataFrame:
     """Repeat every row once per row of a parameter table, adding that table's columns.
 
-    Rows fan out where they are, by scenario number, and each copy then looks up its one scenario.
+    Rows fan out where they are, by the unique `scenario_key`, and each copy then looks up its one
+    scenario.
     """
-    numbered = with_rank(scenarios, [F.col(scenario_key)], "_scenario")
-    numbers = F.sequence(F.lit(1), F.greatest(overall(scenarios, F.count("*")), F.lit(1)))
-    copies = df.withColumn("_scenario", numbers).withColumn("_scenario", F.explode("_scenario"))
-    return lookup_join(copies, numbered, ["_scenario"]).drop("_scenario")
+    all_keys = overall(scenarios, F.collect_list(scenario_key))
+    copies = df.withColumn(scenario_key, all_keys).withColumn(scenario_key, F.explode(scenario_key))
+    return lookup_join(copies, scenarios, [scenario_key]).select(*df.columns, *scenarios.columns)

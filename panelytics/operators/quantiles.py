@@ -86,7 +86,7 @@ def exact_quantiles(
 
 
 def _with_ranks(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the highest `_rank`, counted from 0, that each value holds, and its group's `_top_rank`."""
+    """Add each value's highest `_rank`, counted from 0, and its group's `_top_rank`."""
     in_order = Window.partitionBy(*keys).orderBy(value)
     counted = F.sum(F.when(F.col(value).isNotNull(), F.col(FREQUENCY)))
     ends = {"_rank": Window.currentRow, "_top_rank": Window.unboundedFollowing}

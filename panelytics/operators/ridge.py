@@ -72,7 +72,8 @@ def _with_counts(df: DataFrame, design: Design, train: Column | None) -> DataFra
 
 
 def _cell_columns(design: Design, rows: str, moments: list[str]) -> list[Column]:
-    numbers = [*[f"`{level}`" for level in design.levels], rows, *[f"coalesce({m}, 0d)" for m in moments]]
+    levels = [f"`{level}`" for level in design.levels]
+    numbers = [*levels, rows, *[f"coalesce({moment}, 0d)" for moment in moments]]
     cell = f"array({len(numbers) + 1}, {', '.join(numbers)})"
     return [F.expr(f"{rows} AS rows"), F.expr(f"{cell} AS cell")]
 

@@ -100,7 +100,7 @@ def auction_rounds(
 
 
 def with_quarterly_supply(rounds: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Give every round its quarter's quota, that of the last quarter with rounds, and the change."""
+    """Give each round its quarter's quota, that of the series' previous quarter, and the change."""
     series = along(keys, "quarter_no")
     current, previous, change = SUPPLY
     earlier_quarters = series.rangeBetween(Window.unboundedPreceding, -1)

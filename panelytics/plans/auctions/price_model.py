@@ -24,7 +24,13 @@ from panelytics.operators.ridge import (
 )
 from panelytics.operators.ridge_algebra import Design
 from panelytics.operators.windows import TEST, TEST_MONTHS, TRAIN, along, with_holdout_months
-from panelytics.plans.auctions.bidding import ROUND, SERIES, with_calendar, with_quarterly_supply
+from panelytics.plans.auctions.bidding import (
+    ROUND,
+    SERIES,
+    auction_rounds,
+    with_calendar,
+    with_quarterly_supply,
+)
 from panelytics.runtime import spread
 
 SUPPLY_FEATURE = "log_quarter_quota"
@@ -105,7 +111,9 @@ def predict(features: DataFrame, models: DataFrame, keys: Sequence[str] = SERIES
     )
 
 
-def score_new_rounds(totals: DataFrame, models: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def score_new_rounds(
+    totals: DataFrame, models: DataFrame, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Score consolidated rounds from each stored model's test start on, on that model's clock."""
     origins = models.select(*keys, "base_year")
     rounds = with_calendar(totals.join(origins, list(keys)), F.col("base_year"))
@@ -118,6 +126,17 @@ def holdout_metrics(predictions: DataFrame, keys: Sequence[str] = SERIES) -> Dat
     return _errors(predictions.where(F.col("split") == TEST), [*keys, "penalty", "test_start"])
 
 
+def repair_impact(auctions: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Each series' elasticity and errors with figures like `1,234` lost, and with them repaired."""
+    readings = []
+    for suffix, thousands in {"": False, "_repaired": True}.items():
+        features = price_features(auction_rounds(auctions, keys, thousands=thousands), keys)
+        metrics = holdout_metrics(predict(features, fit_models(features, keys), keys), keys)
+        findings = [F.col(name).alias(name + suffix) for name in ("elasticity", *ERRORS)]
+        readings.append(metrics.select(*keys, *findings))
+    return readings[0].join(readings[1], list(keys), "full")
+
+
 def penalty_search(
     features: DataFrame, keys: Sequence[str] = SERIES, exponents: Sequence[int] = PENALTY_EXPONENTS
 ) -> DataFrame:

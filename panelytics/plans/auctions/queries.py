@@ -85,13 +85,18 @@ def price_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select(*SERIES, "train_rows", "test_rows", "test_start", *price_model.ERRORS)
 
 
+def separator_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much thousands separators distort each series' elasticity and accuracy."""
+    return price_model.repair_impact(load_table(spark, data_dir, "auctions"))
+
+
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' elasticity and errors under five ridge penalties, with the best one marked."""
     return price_model.penalty_search(_features(spark, data_dir))
 
 
 def price_model_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elasticity and errors that each series' model would have had at the start of each year."""
+    """Each series' elasticity and errors in each year, had its model been fitted that January."""
     return price_model.rolling_backtest(_features(spark, data_dir))
 
 

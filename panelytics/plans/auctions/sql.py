@@ -48,8 +48,9 @@ BIDDING_ROUNDS = {
                bids_received / greatest(quota, 1) AS bid_pressure
         FROM totals""",
     "quarters": f"""
-        SELECT *, lag(quarter_quota_total) OVER (PARTITION BY market, vehicle_class ORDER BY quarter)
-                      AS previous_quarter_quota,
+        SELECT *,
+               lag(quarter_quota_total) OVER (PARTITION BY market, vehicle_class ORDER BY quarter)
+                   AS previous_quarter_quota,
                {change("quarter_quota_total", "previous_quarter_quota")} AS quarter_quota_change_pct
         FROM (SELECT market, vehicle_class, quarter, count(*) AS rounds,
                      sum(quota) AS quarter_quota_total

@@ -1,6 +1,6 @@
 """From forecasts and new housing to the centres that each subzone needs.
 
-Every function takes the table of `forecasts.fit_models`, so one fit serves any number of plans,
+The plans take the table of `forecasts.fit_models`, so one fit serves any number of plans,
 and raw housing projects or None.
 """
 
@@ -18,6 +18,7 @@ from panelytics.operators.windows import along
 from panelytics.plans.childcare.demand import CENTRE_CAPACITY, SUBZONE, TAKE_UP, baseline_method
 from panelytics.plans.childcare.forecasts import forecast_years
 from panelytics.plans.childcare.housing import CHILDREN_PER_FLAT, completions, new_demand
+from panelytics.plans.childcare.population import PLACEHOLDER_SUBZONE
 
 PRIORITY_ROWS = 20
 
@@ -32,12 +33,18 @@ _SIZES = (
 
 @dataclass(frozen=True)
 class Assumptions:
-    """What a plan takes as given. `take_up` is that of children in new flats, not of the forecast."""
+    """What a plan takes as given.
+
+    `take_up` is the share of children in new flats who need a place, and `resident_take_up` that of
+    all others. Subzones whose whole name matches the pattern `excluded_subzones` are not planned.
+    """
 
     take_up: float = TAKE_UP
     capacity: int = CENTRE_CAPACITY
     horizon: int = HORIZON
     children_per_flat: float = CHILDREN_PER_FLAT
+    resident_take_up: float = TAKE_UP
+    excluded_subzones: str = PLACEHOLDER_SUBZONE
 
     def __post_init__(self):
         if self.capacity < 1 or self.horizon < 1:
@@ -70,7 +77,8 @@ def opening_schedule(
 ) -> DataFrame:
     """The centres to open year by year, if new flats keep their demand and no centre closes."""
     earlier_years = along(SUBZONE, "year").rowsBetween(Window.unboundedPreceding, -1)
-    already_open = F.greatest("required_centres_hist", F.max("required_centres").over(earlier_years))
+    peak_so_far = F.max("required_centres").over(earlier_years)
+    already_open = F.greatest("required_centres_hist", peak_so_far)
     capacity = assumptions.capacity
     return (
         adjusted_forecast(models, housing, assumptions, cumulative=True)
@@ -109,8 +117,9 @@ def priority_table(
     """The head of `capacity_plan`, found without ranking the rest."""
     gap = assumptions.gap_column
     sizes = [name for name in _SIZES if name != "bto_demand_uplift"]
-    gaps = _gaps_under(models, housing, assumptions).select(*SUBZONE, "baseline_method", *sizes, gap)
-    return top_k(gaps, _urgency(gap), rows, "priority_rank").select("priority_rank", *gaps.columns)
+    columns = [*SUBZONE, "baseline_method", *sizes, gap]
+    gaps = _gaps_under(models, housing, assumptions).select(*columns)
+    return top_k(gaps, _urgency(gap), rows, "priority_rank").select("priority_rank", *columns)
 
 
 def scenario_sweep(models: DataFrame, housing: DataFrame | None, scenarios: DataFrame) -> DataFrame:
@@ -130,6 +139,24 @@ def scenario_sweep(models: DataFrame, housing: DataFrame | None, scenarios: Data
     return with_rank(plans, _urgency("delta_centres"), "priority_rank", ["scenario_id"])
 
 
+def compare_plans(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of `capacity_plan` side by side, and what changed for each subzone."""
+    compared = ("plan_year", "required_centres_plan", "priority_rank")
+    old, new = (
+        plan.select(*SUBZONE, *[F.col(name).alias(f"{name}_{side}") for name in compared])
+        for side, plan in {"before": before, "after": after}.items()
+    )
+    was, now = F.col("required_centres_plan_before"), F.col("required_centres_plan_after")
+    change = (
+        F.when(was.isNull(), "entered")
+        .when(now.isNull(), "left")
+        .when(now > was, "more_centres")
+        .when(now < was, "fewer_centres")
+        .otherwise("same_centres")
+    )
+    return old.join(new, list(SUBZONE), "full").withColumn("change", change)
+
+
 def _urgency(gap: str) -> Sequence[Column]:
     return F.desc(gap), F.desc("required_centres_plan"), F.asc("subzone")
 
@@ -146,7 +173,9 @@ def _today(models: DataFrame) -> DataFrame:
     )
 
 
-def _gaps_under(models: DataFrame, housing: DataFrame | None, assumptions: Assumptions) -> DataFrame:
+def _gaps_under(
+    models: DataFrame, housing: DataFrame | None, assumptions: Assumptions
+) -> DataFrame:
     given = {name: F.lit(value) for name, value in asdict(assumptions).items()}
     gaps = _gaps(_today(models).withColumns(given), housing)
     return gaps.withColumnRenamed("delta_centres", assumptions.gap_column)
@@ -167,7 +196,7 @@ def _gaps(subzones: DataFrame, housing: DataFrame | None) -> DataFrame:
                 "required_centres_plan": units_required("demand_children_plan", capacity),
             }
         )
-        .withColumn("delta_centres", F.col("required_centres_plan") - F.col("required_centres_hist"))
+        .withColumn("delta_centres", F.expr("required_centres_plan - required_centres_hist"))
     )
 
 

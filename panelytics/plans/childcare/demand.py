@@ -8,7 +8,7 @@ from panelytics.functions.numeric import units_required
 from panelytics.operators import forecast
 from panelytics.operators.joins import overall
 from panelytics.operators.windows import fill_gaps
-from panelytics.plans.childcare.population import PLACE, single_ages
+from panelytics.plans.childcare.population import PLACE, PLACEHOLDER_SUBZONE, single_ages
 
 SUBZONE = ("subzone",)
 
@@ -21,9 +21,9 @@ TAKE_UP = 0.65
 CENTRE_CAPACITY = 100
 
 
-def childcare_rows(rows: DataFrame) -> DataFrame:
+def childcare_rows(rows: DataFrame, excluded: str = PLACEHOLDER_SUBZONE) -> DataFrame:
     """The raw population rows or revisions that bear on demand, trimmed and with `age_num`."""
-    return _of_childcare_age(single_ages(rows))
+    return _of_childcare_age(single_ages(rows, excluded=excluded))
 
 
 def _of_childcare_age(residents: DataFrame) -> DataFrame:
@@ -59,6 +59,29 @@ def yearly_demand(residents: DataFrame, take_up: float = TAKE_UP) -> DataFrame:
     )
 
 
+def merged_subzones(cohorts: DataFrame) -> DataFrame:
+    """The names under which `yearly_demand` adds up several areas of `cohort_demand`.
+
+    Such a series is no single place, which matters most where it tops a plan. The share tells how
+    much of its latest demand lies in its largest area.
+    """
+    years = cohorts.groupBy(*SUBZONE, "year").agg(
+        F.count("*").alias("areas"),
+        F.sum("demand_children").alias("demand"),
+        F.max("demand_children").alias("largest"),
+    )
+    return (
+        years.groupBy(*SUBZONE)
+        .agg(
+            F.max("areas").alias("most_areas"),
+            F.count_if(F.col("areas") > 1).alias("merged_years"),
+            F.max_by("demand", "year").alias("demand_children"),
+            F.max_by(F.try_divide("largest", "demand"), "year").alias("largest_area_share"),
+        )
+        .where(F.col("merged_years") > 0)
+    )
+
+
 def regular_series(demand: DataFrame) -> DataFrame:
     """`yearly_demand` with a row for every gap year. A gap has null demand, never 0."""
     return fill_gaps(demand, SUBZONE, "year").select(

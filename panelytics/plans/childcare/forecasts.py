@@ -57,7 +57,7 @@ def forecast_years(
 
 
 def timeline(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Observed and forecast demand in one table. Their years never overlap, so no join is needed."""
+    """Observed and forecast demand in one table. Their years never overlap, so they are stacked."""
     history = models.select(*SUBZONE, F.inline("history").alias("year", "demand_children_hist"))
     future = forecast_years(models, horizon).select(*SUBZONE, "year", "demand_children_fc")
     kind = F.when(F.col("demand_children_fc").isNull(), "history").otherwise("forecast")

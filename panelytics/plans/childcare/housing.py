@@ -70,7 +70,7 @@ def housing_uplift(
 
 
 def unplanned(housing: DataFrame, histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The uplift that the capacity plan does not see, with the reason. `histories` is read twice."""
+    """The uplift that the capacity plan does not see, and why. `histories` is read twice."""
     last_year = overall(histories, F.max(last_point()["period"]))
     known = histories.select(*SUBZONE, can_forecast().alias("has_forecast"))
     reason = (

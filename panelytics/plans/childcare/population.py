@@ -67,8 +67,10 @@ def indicator_cells(indicators: DataFrame) -> DataFrame:
     return unpivot_years(indicators, ["data_series", "planning_area"])
 
 
-def indicator_series(cells: DataFrame, label: str = FERTILITY_RATE, name: str = "tfr") -> DataFrame:
-    """The `indicator_cells` of the series whose label contains `label`, as numbers or null."""
-    return cells.where(F.col("data_series").contains(label)).select(
+def indicator_series(
+    cells: DataFrame, pattern: str = FERTILITY_RATE, name: str = "tfr"
+) -> DataFrame:
+    """The `indicator_cells` of the series in whose label `pattern` occurs, as numbers or null."""
+    return cells.where(F.col("data_series").rlike(pattern)).select(
         "data_series", "planning_area", "year", to_number("cell").alias(name)
     )

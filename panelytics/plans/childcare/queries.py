@@ -44,6 +44,11 @@ def cohort_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.cohort_demand(population_long(spark, data_dir))
 
 
+def merged_subzone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subzone names that occur in several planning areas and so are planned as one place."""
+    return demand.merged_subzones(cohort_demand(spark, data_dir))
+
+
 def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subzone's demand in every year from its first to its last, with gaps marked."""
     return demand.regular_series(_demand(spark, data_dir))

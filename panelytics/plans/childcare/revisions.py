@@ -34,7 +34,7 @@ def published_cells(population: DataFrame, labels: Sequence[str] = LABELS) -> Da
 
 
 def winning_revisions(revisions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
-    """The winner of each cell among trimmed revisions, batch or stream, shaped as `published_cells`."""
+    """Each cell's winner among trimmed revisions, batch or stream, shaped as `published_cells`."""
     cell = [*labels, "year"]
     return (
         revisions.dropna(subset=cell)

@@ -121,6 +121,17 @@ POPULATION_LONG = statement("SELECT * FROM residents", _DEMAND)
 
 COHORT_DEMAND = statement("SELECT * FROM cohorts", _DEMAND)
 
+MERGED_SUBZONE_AUDIT = statement(
+    """
+    SELECT subzone, max(areas) AS most_areas, count(*) AS merged_years, b.demand_children,
+           (SELECT max(c.demand_children) FROM cohorts c
+            WHERE c.subzone = d.subzone AND c.year = b.source_year)
+               / nullif(b.demand_children, 0) AS largest_area_share
+    FROM demand d JOIN baseline b USING (subzone) WHERE areas > 1
+    GROUP BY d.subzone, b.demand_children, b.source_year""",
+    _DEMAND,
+)
+
 DEMAND_SERIES = statement("SELECT * FROM series", _DEMAND)
 
 DEMAND_SERIES_PROFILE = statement("SELECT * FROM profile", _DEMAND)
@@ -148,8 +159,9 @@ FIXED_SMOOTHING_FORECAST = statement("SELECT * FROM forecast", _DEMAND, _FIXED_F
 
 FIXED_SMOOTHING_PLAN = statement(
     f"""
-    SELECT *, row_number() OVER (ORDER BY delta_centres_5y DESC, required_centres_plan DESC, subzone)
-                  AS priority_rank
+    SELECT *,
+           row_number() OVER (ORDER BY delta_centres_5y DESC, required_centres_plan DESC, subzone)
+               AS priority_rank
     FROM (SELECT f.subzone, baseline_method, demand_children, required_centres_hist,
                  coalesce(u.bto_demand_uplift, 0) AS bto_demand_uplift,
                  demand_children_fc + coalesce(u.bto_demand_uplift, 0) AS demand_children_plan,

@@ -1,4 +1,4 @@
-"""How much of the raw data the studies cannot read. Their lenient parsing would otherwise hide it."""
+"""How much of the raw data the studies cannot read, which their lenient parsing would hide."""
 
 from collections.abc import Callable, Mapping
 from functools import reduce
@@ -29,7 +29,9 @@ PARSED_COLUMNS: Mapping[str, Parsers] = {
 def parsing_losses(df: DataFrame, parsers: Parsers) -> DataFrame:
     """Per column: its cells, nulls and unreadable cells, and the commonest of those. One scan."""
     # Per row and column: null if readable, else the cell in a struct. Most rows then share one key.
-    losses = [F.when(parse(name).isNull(), F.struct(name)).alias(name) for name, parse in parsers.items()]
+    losses = [
+        F.when(parse(name).isNull(), F.struct(name)).alias(name) for name, parse in parsers.items()
+    ]
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -50,6 +52,7 @@ def parsing_losses(df: DataFrame, parsers: Parsers) -> DataFrame:
         F.explode(F.lit(list(parsers))).alias("column_name")
     )
     count, unreadable = F.col("count"), F.col("text").isNotNull()
+    commonest_first = F.when(unreadable, F.struct(-count, "text"))
     return (
         tallies.unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
@@ -57,7 +60,7 @@ def parsing_losses(df: DataFrame, parsers: Parsers) -> DataFrame:
             total(count).alias("total_cells"),
             total(F.when(F.col("is_null"), count)).alias("null_cells"),
             total(F.when(unreadable, count)).alias("unreadable_cells"),
-            F.min(F.when(unreadable, F.struct(-count, "text")))["text"].alias("commonest_unreadable"),
+            F.min_by("text", commonest_first).alias("commonest_unreadable"),
         )
     )
 

@@ -115,7 +115,9 @@ def self_service_estimate(yearly: DataFrame, sides: int = SIDES) -> DataFrame:
     return yearly.withColumns({"est_agent_assisted_txn": assisted, "est_diy_txn": unassisted})
 
 
-def commission_foregone(estimate: DataFrame, rates: Sequence[float] = COMMISSION_RATES) -> DataFrame:
+def commission_foregone(
+    estimate: DataFrame, rates: Sequence[float] = COMMISSION_RATES
+) -> DataFrame:
     """Add what agents would have earned on the self-service sales, at each rate."""
     turnover = F.col("est_diy_txn") * F.col("median_price")
     return estimate.withColumns({commission_column(rate): turnover * rate for rate in rates})

@@ -82,7 +82,7 @@ def pre_post_activity(months: DataFrame, launch_year: int = LAUNCH_YEAR) -> Data
 
 def activity_trend(months: DataFrame) -> DataFrame:
     """`agent_months` with idle months filled in as 0, smoothed and compared month on month."""
-    indexed = months.select(AGENT, month_index("month_dt", LAUNCH_YEAR).alias("period"), "engagements")
+    indexed = months.withColumn("period", month_index("month_dt", LAUNCH_YEAR)).drop("month_dt")
     regular = fill_gaps(indexed, [AGENT], "period").select(
         AGENT,
         month_at("period", LAUNCH_YEAR).alias("month_dt"),

@@ -19,7 +19,7 @@ LAUNCH_YEAR = 2018
 
 
 def sales(resales: DataFrame) -> DataFrame:
-    """Resales with `month_dt` and `price`. A null month is skipped; a malformed one fails the job."""
+    """Resales with `month_dt` and `price`. Null months are skipped; malformed ones fail the job."""
     return resales.dropna(subset="month").withColumns(
         {"month_dt": require_month("month"), "price": to_number("resale_price")}
     )

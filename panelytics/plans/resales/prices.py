@@ -111,7 +111,8 @@ def approximate_quantiles(resales: DataFrame, sketch_size: int = SKETCH_SIZE) ->
     )
     levels = {"town": [F.col("town")], "period": [F.lpad(F.col("year").cast("string"), 4, "0")]}
     merged = roll_up(finest, levels).agg(
-        F.sum("priced").alias("priced"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch")
+        F.sum("priced").alias("priced"),
+        F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
     )
     found = F.kll_sketch_get_quantile_double("sketch", F.lit(list(RANGE_QUANTILES.values())))
     return merged.select(

@@ -46,7 +46,8 @@ def impact_ranking(
         )
         .dropna(subset="rate_change")
     )
-    return with_rank(changes, [F.round("rate_change", STABLE_DECIMALS), F.col("town")], "impact_rank")
+    steepest_fall_first = F.round("rate_change", STABLE_DECIMALS), F.col("town")
+    return with_rank(changes, steepest_fall_first, "impact_rank")
 
 
 def volume_forecast(resales: DataFrame, months: int = FORECAST_MONTHS) -> DataFrame:

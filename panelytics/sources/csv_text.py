@@ -37,7 +37,8 @@ def split_records(text: ColumnOrName) -> Column:
 
 def split_fields(record: ColumnOrName) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(F.contains(record, F.lit('"')), minding_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -11,12 +11,12 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below `folder`: its relative `path` and binary `content`.
+    """One row per file below `folder`: its relative `path`, `length` and binary `content`.
 
     As everywhere in Spark, names that start with `_` or `.` are not data.
     """
     files = _scan(spark, folder)
-    return _with_relative_paths(files.select("path", "content").union(_empty(files)), folder)
+    return _with_relative_paths(files.drop("modificationTime").unionByName(_empty(files)), folder)
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,16 +42,16 @@ def _empty(files: DataFrame) -> DataFrame:
     listed = files.sparkSession.createDataFrame(pa.table({"path": paths}))
     # The listing writes an absent host as `file:///`, the scan as `file:/`.
     listed = listed.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path"))
-    return listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
+    unscanned = listed.join(files, "path", "left_anti")
+    return unscanned.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")})
 
 
 def _with_relative_paths(files: DataFrame, folder: str) -> DataFrame:
     root = Location(files.sparkSession, folder).qualified()
     below_root = F.substr("path", F.lit(len(root) + 2))
     name = F.substring_index("path", "/", -1)
-    return files.select(
-        F.when(F.col("path") == root, name).otherwise(below_root).alias("path"), "content"
-    )
+    path = F.when(F.col("path") == root, name).otherwise(below_root)
+    return files.select(path.alias("path"), "length", "content")
 
 
 class Location:

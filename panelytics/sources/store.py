@@ -6,10 +6,12 @@ replaces rows instead of doubling them. Nothing is overwritten or deleted: folde
 commit does not list are left to the storage's retention rules. A table has one writer at a time.
 """
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,27 +24,28 @@ from panelytics.sources.files import Location
 # Upserts are folded into the table once there are this many, which bounds the work of a read.
 MAX_PENDING_UPSERTS = 24
 
-_WRITE_OPTIONS = {"csv": CSV_WRITE_OPTIONS}
-_READ_OPTIONS = {"csv": CSV_READ_OPTIONS}
 
-
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Commit:
-    """One state of a table. Rows in `upserts` replace those in `folders` that share their `keys`."""
+    """One state of a table. Rows in `upserts` replace those in `folders` with the same `keys`."""
 
-    version: int
-    batch: int | None
-    file_format: str
-    schema: dict
-    keys: list[str]
-    folders: list[str]
-    upserts: list[str]
+    version: int = 0
+    batch: int | None = None
+    file_format: str = "parquet"
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    upserts: Sequence[str] = ()
 
     @property
     def columns(self) -> StructType:
         """The schema as a Spark type."""
         return StructType.fromJson(self.schema)
 
+    def includes(self, batch: int | None) -> bool:
+        """Whether this batch, or a later one, has been applied."""
+        return batch is not None and self.batch is not None and batch <= self.batch
+
 
 class StoredTable:
     """A table in the folder `path`. Only upserts need its `keys`, which must never be null.
@@ -53,12 +56,13 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = path.rstrip("/")
         self.keys = list(keys)
         self._version_seen = 0
 
-    def last_commit(self) -> Commit | None:
-        """The table's current state; None before its first write."""
+    def last_commit(self) -> Commit:
+        """The table's current state; version 0 before its first write."""
+        # Versions have no gaps, so a few probes find the last one without listing them all.
         stride = 1
         while stride:
             if self._commit_file(self._version_seen + stride).exists():
@@ -66,7 +70,7 @@ class StoredTable:
                 stride *= 2
             else:
                 stride //= 2
-        return self._load(self._version_seen) if self._version_seen else None
+        return self._load(self._version_seen) if self._version_seen else Commit()
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -74,37 +78,32 @@ class StoredTable:
 
     def batches(self) -> list[int]:
         """The batches that have been applied, ascending."""
-        last = self.last_commit()
-        commits = [self._load(version) for version in range(1, last.version + 1)] if last else []
-        return sorted({commit.batch for commit in commits if commit.batch is not None})
-
-    def has_batch(self, batch: int | None) -> bool:
-        """Whether this batch, or a later one, has been applied."""
-        last = None if batch is None else self.last_commit()
-        return last is not None and last.batch is not None and last.batch >= batch
+        commits = map(self._load, range(1, self.last_commit().version + 1))
+        return sorted({commit.batch for commit in commits} - {None})
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change them.
 
         `within` keeps the rows that match it on its columns, which must be some of the keys.
         """
-        commit = self._required_commit()
-        if within is None:
-            rows = self._scan(commit, commit.folders)
-            if commit.upserts:
-                # Only the changes are shuffled to find the newest; the bulk is merely filtered.
-                changes = self._scan(commit, commit.upserts)
-                rows = rows.join(changes, commit.keys, "left_anti").unionByName(_newest(changes, commit))
+        commit = self._readable_commit()
+        if within is not None:
+            rows = self._scan(commit, [*commit.folders, *commit.upserts])
+            rows = _newest(rows.join(within, within.columns, "left_semi"), commit)
+        elif commit.upserts:
+            # Only the changes are sorted to find the newest; the bulk is merely filtered.
+            changes = self._scan(commit, commit.upserts)
+            unchanged = self._scan(commit, commit.folders).join(changes, commit.keys, "left_anti")
+            rows = unchanged.unionByName(_newest(changes, commit))
         else:
-            everything = self._scan(commit, commit.folders + commit.upserts)
-            rows = everything.join(within, within.columns, "left_semi")
-            rows = _newest(rows, commit) if commit.upserts else rows
+            rows = self._scan(commit, commit.folders)
         return rows.select(*commit.columns.names)
 
     def last_written(self) -> DataFrame:
-        """The rows that the last replace or upsert wrote, with its deleted keys as null rows."""
-        commit = self._required_commit()
-        return self._scan(commit, (commit.upserts or commit.folders)[-1:]).select(*commit.columns.names)
+        """The rows that the last replace or upsert wrote; a deleted key has null values."""
+        commit = self._readable_commit()
+        folder = (commit.upserts or commit.folders)[-1]
+        return self._scan(commit, [folder]).select(*commit.columns.names)
 
     def replace(
         self,
@@ -112,27 +111,28 @@ class StoredTable:
         batch: int | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-    ) -> "StoredTable":
-        """Make `df` the whole table. Partition folders are for tables without keys."""
-        if partition_by and self.keys:
-            raise ValueError(f"{self.path} takes upserts, so it cannot have partition folders.")
-        if not self.has_batch(batch):
-            last = self.last_commit()
-            folder = self._write(last, df, file_format, partition_by)
-            self._commit(last, batch, file_format, df.schema.jsonValue(), [folder], [])
+    ) -> Self:
+        """Make `df` the whole table. Partition folders and CSV are for tables without keys."""
+        if self.keys and (partition_by or file_format != "parquet"):
+            raise ValueError(f"{self.path} takes upserts, so it must be unpartitioned Parquet.")
+        last = self.last_commit()
+        if not last.includes(batch):
+            folder = self._write(df, last, file_format, partition_by)
+            layout = {"file_format": file_format, "schema": df.schema.jsonValue()}
+            self._commit(last, batch, **layout, folders=[folder], upserts=[])
         return self
 
-    def append(self, df: DataFrame, batch: int | None = None) -> "StoredTable":
+    def append(self, df: DataFrame, batch: int | None = None) -> Self:
         """Add rows to a table that has no keys and no partition folders."""
         last = self.last_commit()
-        if last is None:
+        if not last.version:
             return self.replace(df, batch)
-        if not self.has_batch(batch):
-            folders = [*last.folders, self._write(last, self._conform(df, last), last.file_format)]
-            self._commit(last, batch, last.file_format, last.schema, folders, last.upserts)
+        if not last.includes(batch):
+            folder = self._write(_conform(df, last), last, last.file_format)
+            self._commit(last, batch, folders=[*last.folders, folder])
         return self
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> "StoredTable":
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> Self:
         """Insert or replace rows by key, writing only those. `changes` has one row per key.
 
         Where an optional boolean column `_deleted` is true, the key leaves the table instead.
@@ -142,69 +142,55 @@ class StoredTable:
         if "_deleted" not in changes.columns:
             changes = changes.withColumn("_deleted", F.lit(False))
         last = self.last_commit()
-        if last is None:
-            return self.replace(changes.where(~F.col("_deleted")).drop("_deleted"), batch)
-        if self.has_batch(batch):
-            return self
-        if last.file_format != "parquet":
-            raise ValueError(f"{self.path} is an export; only Parquet tables take upserts.")
-        if len(last.upserts) >= MAX_PENDING_UPSERTS:
-            last = self.replace(self.read()).last_commit()
-        marked = self._conform(changes, last, f"{last.version + 1}L AS _version", "_deleted")
-        upserts = [*last.upserts, self._write(last, marked, last.file_format)]
-        self._commit(last, batch, last.file_format, last.schema, last.folders, upserts)
+        if not last.version:
+            return self.replace(changes.where("NOT _deleted").drop("_deleted"), batch)
+        if not last.includes(batch):
+            if len(last.upserts) >= MAX_PENDING_UPSERTS:
+                last = self.replace(self.read()).last_commit()
+            marked = _conform(changes, last, f"{last.version + 1}L AS _version", "_deleted")
+            folder = self._write(marked, last, last.file_format)
+            self._commit(last, batch, keys=self.keys, upserts=[*last.upserts, folder])
         return self
 
-    def sync(self, rows: DataFrame, within: DataFrame | None = None) -> "StoredTable":
+    def sync(self, rows: DataFrame, within: DataFrame | None = None) -> Self:
         """Make `read(within)` equal `rows`, by upserting or deleting only the keys that differ."""
         if not self.exists():
             return self.upsert(rows)
-        values = [name for name in rows.columns if name not in self.keys]
-        new = rows.select(*self.keys, F.struct(*values).alias("_new"))
-        old = self.read(within).select(*self.keys, F.struct(*values).alias("_old"))
-        differing = new.join(old, self.keys, "full").where(~F.col("_new").eqNullSafe(F.col("_old")))
-        return self.upsert(differing.select(*self.keys, "_new.*", F.isnull("_new").alias("_deleted")))
-
-    @staticmethod
-    def _conform(df: DataFrame, commit: Commit, *extra: str) -> DataFrame:
-        casts = [f"cast(`{f.name}` AS {f.dataType.simpleString()})" for f in commit.columns]
-        return df.selectExpr(*casts, *extra)
-
-    def _required_commit(self) -> Commit:
-        if (commit := self.last_commit()) is None:
+        values = F.struct(*[name for name in rows.columns if name not in self.keys])
+        new = rows.select(*self.keys, values.alias("_new"))
+        old = self.read(within).select(*self.keys, values.alias("_old"))
+        differing = new.join(old, self.keys, "full").where("_new IS DISTINCT FROM _old")
+        is_gone = F.isnull("_new").alias("_deleted")
+        return self.upsert(differing.select(*self.keys, "_new.*", is_gone))
+
+    def _readable_commit(self) -> Commit:
+        commit = self.last_commit()
+        if not commit.version:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         return commit
 
-    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         """Where there are upserts, rows carry `_version` and `_deleted`; null outside an upsert."""
         schema = commit.columns
         if commit.upserts:
             schema = schema.add("_version", "long").add("_deleted", "boolean")
         paths = [f"{self.path}/{folder}" for folder in folders]
-        options = _READ_OPTIONS.get(commit.file_format, {})
+        options = CSV_READ_OPTIONS if commit.file_format == "csv" else {}
         return self.spark.read.load(paths, commit.file_format, schema, **options)
 
     def _write(
-        self, last: Commit | None, df: DataFrame, file_format: str, partition_by: Sequence[str] = ()
+        self, df: DataFrame, last: Commit, file_format: str, partition_by: Sequence[str] = ()
     ) -> str:
-        folder = f"v{last.version + 1 if last else 1:08d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
+        folder = f"v{last.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
+        writer = df.write.format(file_format).options(**options)
         writer.save(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
-    def _commit(
-        self,
-        last: Commit | None,
-        batch: int | None,
-        file_format: str,
-        schema: dict,
-        folders: list[str],
-        upserts: list[str],
-    ) -> None:
-        version = last.version + 1 if last else 1
-        batch = last.batch if batch is None and last else batch
-        commit = Commit(version, batch, file_format, schema, self.keys, folders, upserts)
-        self._commit_file(version).create_text(json.dumps(asdict(commit)))
+    def _commit(self, last: Commit, batch: int | None, **changes: object) -> None:
+        batch = last.batch if batch is None else batch
+        commit = dataclasses.replace(last, version=last.version + 1, batch=batch, **changes)
+        self._commit_file(commit.version).create_text(json.dumps(dataclasses.asdict(commit)))
 
     def _load(self, version: int) -> Commit:
         return Commit(**json.loads(self._commit_file(version).read_text()))
@@ -213,12 +199,6 @@ class StoredTable:
         return Location(self.spark, f"{self.path}/_commits/{version:08d}.json")
 
 
-def _newest(rows: DataFrame, commit: Commit) -> DataFrame:
-    newest_first = Window.partitionBy(*commit.keys).orderBy(F.desc_nulls_last("_version"))
-    aged = rows.withColumn("_age", F.row_number().over(newest_first))
-    return aged.where("_age = 1 AND _deleted IS NOT TRUE").drop("_age")
-
-
 def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     """Read the table `name` from a job's output folder."""
     return StoredTable(spark, f"{output}/{name}").read()
@@ -227,9 +207,21 @@ def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
 def publish(output: str, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
     """Replace the named tables of a job's output folder. Each changes atomically on its own."""
     spark = next(iter(tables.values())).sparkSession
+    writes = [
+        partial(StoredTable(spark, f"{output}/{name}").replace, df, file_format=file_format)
+        for name, df in tables.items()
+    ]
+    side_by_side(spark, *writes)
+
 
-    def writer(name: str) -> Callable[[], object]:
-        table = StoredTable(spark, f"{output}/{name}")
-        return lambda: table.replace(tables[name], file_format=file_format)
+def _conform(df: DataFrame, commit: Commit, *extra: str) -> DataFrame:
+    casts = [f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in commit.columns]
+    return df.selectExpr(*casts, *extra)
 
-    side_by_side(spark, *map(writer, tables))
+
+def _newest(rows: DataFrame, commit: Commit) -> DataFrame:
+    if not commit.upserts:
+        return rows
+    newest_first = Window.partitionBy(*commit.keys).orderBy(F.desc_nulls_last("_version"))
+    aged = rows.withColumn("_age", F.row_number().over(newest_first))
+    return aged.where("_age = 1 AND _deleted IS NOT TRUE").drop("_age")

@@ -47,9 +47,3 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)
-
-
-def require_columns(df: DataFrame, source: str, columns: Iterable[str]) -> None:
-    """Raise `MissingColumnsError` unless `df` has all the columns."""
-    if missing := [name for name in columns if name not in df.columns]:
-        raise MissingColumnsError(source, missing)

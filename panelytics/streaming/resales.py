@@ -105,7 +105,7 @@ def start_file_ingest(
     totals = StoredTable(spark, f"{output}/monthly_totals", ["month_dt"])
 
     def load(batch: DataFrame, number: int | None) -> None:
-        with cached(batch) as records:
+        with cached(batch.drop("fields")) as records:
             good, set_aside = sort_out(records)
             rows = good.select("path", *typed_resale_columns())
             side_by_side(
@@ -116,15 +116,20 @@ def start_file_ingest(
                 lambda: totals.upsert(_totals_after(rows, totals), number),
             )
 
-    # The stream never sees files of no bytes. Listing them here also creates the four tables.
-    load(delivered_records(empty_files(spark, folder), "resales"), None)
+    # The stream never sees files of no bytes, so each start looks for them. The first start also
+    # creates the other tables, which can then be read before anything has arrived.
+    never_streamed = delivered_records(empty_files(spark, folder), "resales")
+    if all(table.exists() for table in (typed, faulty, totals)):
+        rejected.upsert(sort_out(never_streamed)[1]["rejected_files"])
+    else:
+        load(never_streamed, None)
     fault = F.when(~has_readable_month(), "unreadable month")
     stream = delivered_records(stream_files(spark, folder, files_per_batch), "resales", fault)
     return [for_each_batch(stream, load, output, "resales", interval)]
 
 
 def _totals_after(rows: DataFrame, totals: StoredTable) -> DataFrame:
-    """The new totals of the months in `rows`. A file is in one batch only, so file counts add up."""
+    """The new totals of the months in `rows`. No file is in two batches, so file counts add up."""
     parts = added = rows.groupBy("month_dt").agg(
         F.count_distinct("path").alias("files"),
         F.count("*").alias("total_resales"),

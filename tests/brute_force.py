@@ -35,7 +35,8 @@ def number(text: str | None) -> float | None:
 
 def whole_number(text: str | None) -> int | None:
     value = number(text)
-    return int(value) if value is not None and value.is_integer() and -(2**31) <= value < 2**31 else None
+    is_whole = value is not None and value.is_integer() and -(2**31) <= value < 2**31
+    return int(value) if is_whole else None
 
 
 def month(text: str | None) -> date | None:
@@ -85,18 +86,20 @@ def workbook_cells(content: bytes) -> list[tuple]:
         return []
     archive = zipfile.ZipFile(io.BytesIO(content))
     parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
-    strings = [text(x) for x in re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.S)]
+    strings = list(map(text, re.findall("(?s)<si>(.*?)</si>", parts.get("sharedStrings.xml", ""))))
+    cell_pattern = re.compile(r'(?s)<c r="(\D+)(\d+)"(?: t="(\w+)")?>(.*?)</c>')
     links = dict(re.findall(r'<sheet name="(.*?)".*?r:id="(\w+)"', parts["workbook.xml"]))
     targets = dict(re.findall(r'Id="(\w+)".*?Target="(.*?)"', parts["_rels/workbook.xml.rels"]))
     cells, labels = [], ("Planning Area", "Subzone", "Age", "Sex")
     for sheet in ("2000", "2001-2010", "2011-2019", "2020"):
         rows, xml = defaultdict(dict), parts[targets[links[sheet]]] if sheet in links else ""
-        for column, row, kind, body in re.findall(r'<c r="(\D+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', xml, re.S):
+        for column, row, kind, body in cell_pattern.findall(xml):
             rows[int(row)][column] = value(kind, body)
         columns = {name: column for column, name in reversed(rows[3].items())}
         if not columns.keys() >= set(labels):
             return []
-        for row, year in product([r for r in rows if r > 3], [y for y in columns if isinstance(y, float)]):
+        years = [name for name in columns if isinstance(name, float)]
+        for row, year in product([row for row in rows if row > 3], years):
             area, subzone, age, sex = (rows[row].get(columns[label]) for label in labels)
             area, subzone, sex = (label and label.strip() for label in (area, subzone, sex))
             age = f"{age:g}" if isinstance(age, float) else age
@@ -111,7 +114,8 @@ def workbook_demand(workbooks) -> dict[str, dict[int, float]]:
     for content in workbooks:
         for _, _, year, area, subzone, age, sex, pop in workbook_cells(content):
             if sex == "Total" and None not in (area, subzone, number(age)) and 1 <= number(age) < 7:
-                cohorts[area, subzone, year]["full" if number(age) >= 2 else "half"] += int(pop or 0)
+                share = "full" if number(age) >= 2 else "half"
+                cohorts[area, subzone, year][share] += int(pop or 0)
     histories = defaultdict(lambda: defaultdict(float))
     for (_, subzone, year), children in cohorts.items():
         if "full" in children and not re.fullmatch(r"Subzone\s+\d+", subzone):
@@ -159,7 +163,8 @@ def fixed_forecast(history: dict[int, float], step: int) -> float:
 
 def grid_optimum(history: dict[int, float], steps: int = 10, phis=(0.8, 0.85, 0.9, 0.95, 0.995)):
     """The least squared error on a grid of parameters, with the best start for each."""
-    grid = [(a / steps, b / steps, p) for a, b, p in product(*[range(steps + 1)] * 2, phis) if b <= a]
+    weights = [step / steps for step in range(steps + 1)]
+    grid = [point for point in product(weights, weights, phis) if point[1] <= point[0]]
     parameters, zeros = np.array(grid).T, dict.fromkeys(history, 0.0)
     errors = smooth(history, *parameters, 0.0, 0.0)[0].T[:, :, None]
     effects = np.stack([smooth(zeros, *parameters, *start)[0].T for start in np.eye(2)], axis=2)
@@ -168,7 +173,7 @@ def grid_optimum(history: dict[int, float], steps: int = 10, phis=(0.8, 0.85, 0.
 
 
 def checked_forecast(history: dict[int, float], fit, steps=range(1, 6)) -> list[float]:
-    """The forecast that a row's parameters imply, once they have proved allowed and near optimal."""
+    """The forecast that a row's parameters imply, which must be allowed and near optimal."""
     if np.std(list(history.values())) < 1e-6:
         assert [fit[name] for name in PARAMETERS] == [None] * 5
         return [max(history[max(history)], 0.0) for _ in steps]
@@ -201,9 +206,8 @@ def assert_sound_plan(plan: list, histories: dict[str, dict], housing: list[dict
         today, uplift = history[max(history)], due[row.subzone, last_year + 5] * 0.25 * 0.65
         planned = checked_forecast(history, row)[4] + uplift
         assert (row.baseline_method == "observed") == (last_year in history)
-        assert row[2:8] == pytest.approx(
-            (today, centres(today), uplift, planned, centres(planned), centres(planned) - centres(today))
-        )
+        now, then = centres(today), centres(planned)
+        assert row[2:8] == pytest.approx((today, now, uplift, planned, then, then - now))
         assert row.plan_year == last_year + 5
     urgency = sorted(plan, key=lambda r: (-r.delta_centres_5y, -r.required_centres_plan, r.subzone))
     assert [row.priority_rank for row in urgency] == list(range(1, len(plan) + 1))

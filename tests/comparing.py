@@ -24,7 +24,10 @@ def sql_records(sql: str, data_dir: str) -> list[dict]:
 
 
 def assert_rows(
-    actual: DataFrame | Iterable, expected: DataFrame | Iterable, rel: float = 1e-9, tol: float = 1e-9
+    actual: DataFrame | Iterable,
+    expected: DataFrame | Iterable,
+    rel: float = 1e-9,
+    tol: float = 1e-9,
 ) -> None:
     """Both hold the same rows, as often, with floats equal within the given errors."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -32,8 +35,10 @@ def assert_rows(
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted), f"{got} != {wanted}"
         for a, b in zip(got, wanted):
-            close = isinstance(a, float) and b is not None and math.isclose(a, b, rel_tol=rel, abs_tol=tol)
-            assert a == b or close, f"{got} != {wanted}"
+            if isinstance(a, float) and b is not None:
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=tol), f"{got} != {wanted}"
+            else:
+                assert a == b, f"{got} != {wanted}"
 
 
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:

@@ -74,7 +74,7 @@ def sample_files(folder, dataset: str) -> dict[str, str | bytes]:
 
 
 def write_roughened_copy(source: Path, target: Path) -> None:
-    """Copy the tables with odd cells, a key that holds a third of the rows, repeats and disorder."""
+    """Copy the tables with odd cells, repeats, disorder, and a key that holds a third of rows."""
     for name in TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
@@ -83,7 +83,9 @@ def write_roughened_copy(source: Path, target: Path) -> None:
             luck = random.Random(row.get("revision_id", position))
             if name in DOMINANT_KEYS and luck.random() < 1 / 3:
                 row[DOMINANT_KEYS[name]] = rows[0][DOMINANT_KEYS[name]]
-            row.update({c: luck.choice(v) for c, v in ODD_CELLS[name].items() if luck.random() < 0.04})
+            for column, odd_values in ODD_CELLS[name].items():
+                if luck.random() < 0.04:
+                    row[column] = luck.choice(odd_values)
         if name in ODD_CELLS:
             rows += rows[::17]
         random.Random(1).shuffle(rows)
@@ -122,7 +124,8 @@ def workbook(sheets: dict[str, list[list] | str]) -> bytes:
             listed += f'<sheet name={quoteattr(name)} r:id="r{number}"/>'
             linked += f'<Relationship Id="r{number}" Type="{links}/worksheet" Target="/{member}"/>'
             body = rows if isinstance(rows, str) else "".join(map(_row_xml, enumerate(rows, 1)))
-            archive.writestr(member, f'<worksheet xmlns="{main}"><sheetData>{body}</sheetData></worksheet>')
+            sheet = f'<worksheet xmlns="{main}"><sheetData>{body}</sheetData></worksheet>'
+            archive.writestr(member, sheet)
         archive.writestr(
             "xl/workbook.xml",
             f'<workbook xmlns="{main}" xmlns:r="{links}"><sheets>{listed}</sheets></workbook>',

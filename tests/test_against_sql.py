@@ -40,6 +40,7 @@ STATEMENTS = {
     auctions.price_model_matrix: auctions_sql.PRICE_MODEL_MATRIX,
     childcare.population_long: childcare_sql.POPULATION_LONG,
     childcare.cohort_demand: childcare_sql.COHORT_DEMAND,
+    childcare.merged_subzone_audit: childcare_sql.MERGED_SUBZONE_AUDIT,
     childcare.demand_series: childcare_sql.DEMAND_SERIES,
     childcare.demand_series_profile: childcare_sql.DEMAND_SERIES_PROFILE,
     childcare.baseline_backfill: childcare_sql.BASELINE_BACKFILL,

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from panelytics.functions.sql import statement
-from panelytics.jobs.planning_update import planning_update
-from panelytics.plans.childcare import queries, sql
+from panelytics.jobs.planning_update import plan_revision_impact, planning_update
+from panelytics.plans.childcare import capacity, queries, sql
 from tests import brute_force
 from tests.brute_force import PARAMETERS, centres, checked_forecast, flats_due, grouped
 from tests.comparing import assert_rows, sql_records
@@ -97,7 +97,8 @@ def test_backtest_never_sees_its_holdout(histories, backtest):
 
 def test_backtest_summary_and_histogram(spark, data_dir, backtest):
     errors = np.array([row.mape for row in backtest])
-    summary = len(errors), errors.mean(), errors.std(ddof=1), *np.percentile(errors, range(0, 101, 25))
+    spread = np.percentile(errors, [0, 25, 50, 75, 100])
+    summary = len(errors), errors.mean(), errors.std(ddof=1), *spread
     assert_rows(queries.backtest_error_summary(spark, data_dir), [summary])
     counts, edges = np.histogram(errors, 30)
     bins = [(i, edges[i], edges[i + 1], int(counts[i]), len(errors)) for i in range(30)]
@@ -113,12 +114,13 @@ def test_method_comparison(spark, data_dir, histories, backtest):
             "fixed": error(actual, [brute_force.fixed_forecast(train, k) for k in range(1, 6)]),
             "fitted": row.mape,
         }
-        expected.append((row.subzone, *errors.values(), min(errors, key=lambda m: round(errors[m], 9))))
+        best = min(errors, key=lambda method: round(errors[method], 9))
+        expected.append((row.subzone, *errors.values(), best))
     assert_rows(queries.forecast_method_comparison(spark, data_dir), expected)
 
 
 def test_population_forecast_by_age_and_sex(spark, rough_dir):
-    cells = statement("SELECT * FROM sheet_cells WHERE sex IN ('Males', 'Females')", sql.SHEET_CELLS)
+    cells = statement("FROM sheet_cells WHERE sex IN ('Males', 'Females')", sql.SHEET_CELLS)
     series = {}
     for cell in sql_records(cells, rough_dir):
         age, words = brute_force.number(cell["age"]), (cell["subzone"] or "").split()
@@ -131,7 +133,8 @@ def test_population_forecast_by_age_and_sex(spark, rough_dir):
     assert found.keys() == long_enough(series).keys()
     for key, rows in found.items():
         origin, values = max(series[key]), checked_forecast(series[key], rows[0])
-        expected = [(last_year + k, k, origin, series[key][origin], v) for k, v in enumerate(values, 1)]
+        last_pop = series[key][origin]
+        expected = [(last_year + k, k, origin, last_pop, v) for k, v in enumerate(values, 1)]
         assert_rows([(*row[3:7], row.pop_fc) for row in rows], expected)
 
 
@@ -193,3 +196,22 @@ def test_planning_update_plans_on_the_revised_figures(spark, data_dir):
     revised = by_year(sql_records(demand, data_dir), "demand_children", "subzone")
     plan = planning_update(spark, data_dir).collect()
     brute_force.assert_sound_plan(plan, revised, read_rows(data_dir, "housing"))
+
+
+def test_revision_impact_holds_both_plans(spark, sample_dir):
+    impact = plan_revision_impact(spark, sample_dir)
+    for side, plan in {"before": queries.capacity_gap, "after": planning_update}.items():
+        found = impact.select("subzone", f"required_centres_plan_{side}", f"priority_rank_{side}")
+        columns = "subzone", "required_centres_plan", "priority_rank"
+        assert_rows(found.dropna(), plan(spark, sample_dir).select(*columns))
+
+
+def test_plan_comparison_names_each_change(spark):
+    schema = "subzone string, required_centres_plan int, plan_year int, priority_rank int"
+    before, after = (
+        spark.createDataFrame([(*pair, 2025, 1) for pair in zip(subzones, sizes)], schema)
+        for subzones, sizes in [("abcd", [2, 2, 2, 2]), ("bcde", [1, 2, 3, 2])]
+    )
+    changes = ["left", "fewer_centres", "same_centres", "more_centres", "entered"]
+    found = capacity.compare_plans(before, after).select("subzone", "change")
+    assert_rows(found, zip("abcde", changes))

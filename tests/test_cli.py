@@ -27,6 +27,20 @@ def test_options_reach_the_job(spark, tmp_path):
     assert lost == {"Pre-Portal (2019)": 15, "Post-Portal (2020+)": 30}
 
 
+def test_settings_reach_the_plan(spark, sample_dir, tmp_path):
+    def demand_under(*settings: str) -> dict:
+        cli.main(["planning-update", sample_dir, str(tmp_path), "--horizon", "2", *settings])
+        plan = read_table(spark, str(tmp_path), "plan")
+        assert "delta_centres_2y" in plan.columns
+        return dict(plan.select("subzone", "demand_children").collect())
+
+    usual = demand_under()
+    also_totals = r"Subzone\b.*|Total"
+    halved = demand_under("--resident-take-up", "0.325", "--excluded-subzones", also_totals)
+    assert usual.pop("Total") > 0
+    assert halved == {subzone: children / 2 for subzone, children in usual.items()}
+
+
 @pytest.mark.usefixtures("spark")
 def test_compute_and_show(sample_dir, tmp_path, capsys):
     cli.main(["compute", "yearly_report", sample_dir, str(tmp_path), "--file-format", "csv"])

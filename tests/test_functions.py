@@ -34,7 +34,8 @@ def test_numbers(spark):
     readable = {"12": 12, " -.5 ": -0.5, "4.10E+05": 410000, "7.": 7, "12345678901": 12345678901}
     junk = dict.fromkeys(["1,234", "-", "1d", "2f", "NaN", "Infinity", "1e999", "", ".", None])
     assert_cases(spark, text.to_number("x"), readable | junk)
-    separated = {"1,234": 1234, " -1,234,567.5": -1234567.5, "12,34": None, "1234,567": None, "8": 8}
+    separated = {"1,234": 1234, " -1,234,567.5": -1234567.5, "8": 8}
+    separated |= dict.fromkeys(["12,34", "1234,567"])
     assert_cases(spark, text.to_number(text.without_thousands_separators("x")), separated)
 
 
@@ -56,7 +57,9 @@ def test_missing_tokens_match_exactly(spark):
 
 
 def test_months(spark):
-    junk = dict.fromkeys(["2017-13", "2017-00", " 2017-01", "2017-01\n", "2017-01-15", "17-01", None])
+    junk = dict.fromkeys(
+        ["2017-13", "2017-00", " 2017-01", "2017-01\n", "2017-01-15", "17-01", None]
+    )
     numbered = {"2017-01": date(2017, 1, 1), "2017-9": date(2017, 9, 1)}
     assert_cases(spark, dates.parse_month("x"), numbered | junk)
     named = {"JAN-2017": date(2017, 1, 1), f" dEc-2020{NBSP}": date(2020, 12, 1)}
@@ -79,10 +82,13 @@ def test_calendar_features(spark):
 
 
 def test_guards_pass_null_through(spark):
-    assert_cases(spark, numeric.clip("x", 0.0, 1.0), {-1.0: 0, 0.5: 0.5, 2.0: 1, None: None}, "double")
-    assert_cases(spark, numeric.floored_ratio(F.lit(6), "x"), {0.0: 6, 3.0: 2, None: None}, "double")
     floor = pytest.approx(math.log(1e-9))
-    assert_cases(spark, numeric.safe_log("x"), {1.0: 0, 0.0: floor, -4.0: floor, None: None}, "double")
+    for guarded, cases in [
+        (numeric.clip("x", 0.0, 1.0), {-1.0: 0, 0.5: 0.5, 2.0: 1}),
+        (numeric.floored_ratio(F.lit(6), "x"), {0.0: 6, 3.0: 2}),
+        (numeric.safe_log("x"), {1.0: 0, 0.0: floor, -4.0: floor}),
+    ]:
+        assert_cases(spark, guarded, cases | {None: None}, "double")
 
 
 def test_halves_go_to_even(spark):

@@ -20,13 +20,17 @@ REQUIRED = {
     "agent_records": "property_type,transaction_type,transaction_date,salesperson_reg_num",
     "auctions": "month,bidding_no,vehicle_class,quota,bids_success,bids_received,premium",
     "indicators": "DataSeries",
-    "housing": "Subzone|subzone,Estimated completion year|completion_year,Total number of units|units",
+    "housing": (
+        "Subzone|subzone,Estimated completion year|completion_year,Total number of units|units"
+    ),
 }
 ODD_FILES = {
     "auctions": {
         "odd/empty 100%+é.csv": "",
         "odd/header only.csv": REQUIRED["auctions"],
-        "odd/no market.csv": REQUIRED["auctions"] + ',month\r\n\r\n2020-3,2.0,A,"1,234",NA\r\n \r\n',
+        "odd/no market.csv": (
+            REQUIRED["auctions"] + ',month\r\n\r\n2020-3,2.0,A,"1,234",NA\r\n \r\n'
+        ),
     },
     "housing": {
         "odd/both.csv": "\N{BYTE ORDER MARK}\nsubzone,Subzone,completion_year,units,Remarks\n"
@@ -52,7 +56,8 @@ def first_of(record: dict, *names: str) -> str | None:
 def typed_auction(record: dict) -> list[tuple]:
     when = month(record["month"]), whole_number(record["bidding_no"])
     figures = [number(record[name]) for name in REQUIRED["auctions"].split(",")[3:]]
-    return [] if None in when else [(record.get("market"), *when, record["vehicle_class"], *figures)]
+    typed = record.get("market"), *when, record["vehicle_class"], *figures
+    return [] if None in when else [typed]
 
 
 def typed_project(record: dict) -> list[tuple]:
@@ -72,8 +77,9 @@ def test_file_check(spark, sample_dir, tmp_path):
     for file in read_rows(sample_dir, "csv_files"):
         header, records = csv_rows(file["content"])
         missing = lacking(file["dataset"], file["content"])
-        ragged = sum(len(r) > len(header) for r in records), sum(len(r) < len(header) for r in records)
-        expected.append((file["path"], file["dataset"], not missing, missing, len(records), *ragged))
+        surplus = [len(record) - len(header) for record in records]
+        counts = len(records), sum(n > 0 for n in surplus), sum(n < 0 for n in surplus)
+        expected.append((file["path"], file["dataset"], not missing, missing, *counts))
     assert_rows(deliveries.csv_file_check(spark, sample_dir, str(tmp_path)), expected)
     rejected = [(row[0], row[1], row[3]) for row in expected if row[3]]
     assert_rows(read_table(spark, str(tmp_path), "rejected_files"), rejected)
@@ -88,7 +94,8 @@ def test_unknown_dataset_needs_nothing_and_long_fields_are_fine(spark):
 
 
 FIELDS = st.one_of(
-    st.text("ab é", max_size=3), st.text('a,"\r\n', max_size=4).map(lambda t: '"' + t.replace('"', '""') + '"')
+    st.text("ab é", max_size=3),
+    st.text('a,"\r\n', max_size=4).map(lambda text: '"' + text.replace('"', '""') + '"'),
 )
 LINES = st.tuples(st.lists(FIELDS, max_size=4).map(",".join), st.sampled_from(["\n", "\r\n"]))
 
@@ -97,7 +104,7 @@ LINES = st.tuples(st.lists(FIELDS, max_size=4).map(",".join), st.sampled_from(["
 @given(st.lists(st.lists(LINES.map("".join), max_size=5).map("".join), min_size=20, max_size=40))
 def test_splitting_agrees_with_pythons_csv_module(spark, texts):
     split = F.transform(csv_text.split_records("text"), csv_text.header_names)
-    found = spark.createDataFrame([(text,) for text in texts], "text string").select(split).collect()
+    found = spark.createDataFrame(list(zip(texts)), "text string").select(split).collect()
     for text, (rows,) in zip(texts, found):
         header, records = csv_rows(text)
         assert rows == ([header, *records] if header else [])
@@ -111,18 +118,22 @@ def test_splitting_agrees_with_pythons_csv_module(spark, texts):
         ("indicators", deliveries.ingest_indicators, typed_indicator),
     ],
 )
-def test_deliveries_are_loaded_or_accounted_for(spark, sample_dir, tmp_path, dataset, ingest, typed):
+def test_deliveries_are_loaded_or_accounted_for(
+    spark, sample_dir, tmp_path, monkeypatch, dataset, ingest, typed
+):
     files = sample_files(sample_dir, dataset) | ODD_FILES[dataset]
     folder, output = lay_out(files, tmp_path / "in box"), str(tmp_path / "output")
-    rejected = {path: lacking(dataset, text) for path, text in files.items() if lacking(dataset, text)}
+    rejected = {path: names for path, text in files.items() if (names := lacking(dataset, text))}
     accepted = {path: text for path, text in files.items() if path not in rejected}
-    expected = [(p, *row) for p, text in accepted.items() for r in csv_records(text) for row in typed(r)]
+    whole = [(path, record) for path, text in accepted.items() for record in csv_records(text)]
+    expected = [(path, *row) for path, record in whole for row in typed(record)]
 
-    ingest(spark, folder, output)
+    assert_rows(ingest(spark, folder, output), expected)
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 1000)
     assert_rows(ingest(spark, folder, output), expected)
     assert_rows(read_table(spark, output, "rejected_files"), rejected.items())
     records = sum(len(csv_rows(text)[1]) for text in accepted.values())
-    good = len(expected) if dataset == "auctions" else sum(map(len, map(csv_records, accepted.values())))
+    good = len(expected if dataset == "auctions" else whole)
     assert read_table(spark, output, "quarantine").count() == records - good
 
 
@@ -168,7 +179,7 @@ def test_sample_workbooks(spark, sample_dir, tmp_path):
 def test_odd_and_damaged_workbooks(spark, tmp_path):
     labels = ["Planning Area", "Subzone", "Age", "Sex"]
     bare = dict.fromkeys(["2000", "2001-2010", "2011-2019", "2020"], [[], [], labels])
-    unpositioned = "".join(f'<c t="str"><v>{label}</v></c>' for label in labels) + "<c><v>2020</v></c>"
+    unpositioned = "".join(f'<c t="str"><v>{label}</v></c>' for label in labels)
     rich_text = '<c t="inlineStr"><is><r><t>No</t></r><r><t>rth</t></r><rPh><t>x</t></rPh></is></c>'
     odd = bare | {
         "2000": [
@@ -180,7 +191,10 @@ def test_odd_and_damaged_workbooks(spark, tmp_path):
             [None, None, "a footnote"],
             ["-", None, None, " 2.50 "],
         ],
-        "2020": f"<row/><row/><row>{unpositioned}</row><row>{rich_text}<c/><c/><c/><c><v>1E2</v></c></row>",
+        "2020": (
+            f"<row/><row/><row>{unpositioned}<c><v>2020</v></c></row>"
+            f"<row>{rich_text}<c/><c/><c/><c><v>1E2</v></c></row>"
+        ),
     }
     files = {
         "odd.xlsx": workbook(odd),

@@ -6,7 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from panelytics.jobs import childcare_capacity, planning_update, portal_impact, quota_price, resale_table
+from panelytics.jobs import (
+    childcare_capacity,
+    planning_update,
+    portal_impact,
+    quota_price,
+    resale_table,
+)
 from panelytics.jobs.activity_refresh import ActivityTable
 from panelytics.jobs.chart_series import chart_series_export
 from panelytics.jobs.revision_merge import PopulationTable
@@ -75,13 +81,15 @@ def test_quota_price_treats_all_markets_as_one(spark, rough_dir, tmp_path):
     ]:
         expected = query(spark, merged).drop("market")
         assert_rows(read_table(spark, output, table).select(*expected.columns), expected, tol=1e-6)
-    for table, columns in {"metrics": ["mape_test", "rmse_test"], "elasticities": ["ci_low", "ci_high"]}.items():
+    findings = {"metrics": ["mape_test", "rmse_test"], "elasticities": ["ci_low", "ci_high"]}
+    for table, columns in findings.items():
         stored = read_table(spark, output, table).select("vehicle_class", *columns)
         assert_rows(found.select(*stored.columns).distinct(), stored)
 
 
 def test_quota_price_fails_before_writing(spark, tmp_path):
-    text = "month,bidding_no,vehicle_class,quota,bids_success,bids_received,premium\n2020-01,1.5,Category A"
+    text = "month,bidding_no,vehicle_class,quota,bids_success,bids_received,premium\n"
+    text += "2020-01,1.5,Category A"
     with pytest.raises(PySparkException, match="whole bidding_no but found '1.5'"):
         quota_price.run(spark, lay_out({"a.csv": text}, tmp_path / "in"), str(tmp_path / "output"))
     assert not (tmp_path / "output").exists()
@@ -90,8 +98,12 @@ def test_quota_price_fails_before_writing(spark, tmp_path):
 def test_childcare_capacity(spark, sample_dir, tmp_path):
     files = sample_files(sample_dir, "workbooks")
     histories = brute_force.workbook_demand(files.values())
-    headers = {"estimated_completion_year": "Estimated completion year", "total_number_of_units": "units"}
-    headers |= {"data_series": "DataSeries", "planning_area": "Planning Area"}
+    headers = {
+        "estimated_completion_year": "Estimated completion year",
+        "total_number_of_units": "units",
+        "data_series": "DataSeries",
+        "planning_area": "Planning Area",
+    }
     csv_inputs = [
         export(sample_dir, name, tmp_path, lambda column: headers.get(column, column.lstrip("y")))
         for name in ("housing", "indicators")
@@ -115,7 +127,8 @@ def test_childcare_capacity(spark, sample_dir, tmp_path):
 def test_planning_update_takes_any_housing_and_leaves_no_trace(spark, tmp_path):
     years = ", ".join(f"y{year} string" for year in range(2000, 2021))
     schema = f"sheet string, planning_area string, subzone string, age string, sex string, {years}"
-    population = spark.createDataFrame([("2011-2019", "N", "A", "3", "Total", *["200"] * 21)], schema)
+    sheet_row = "2011-2019", "N", "A", "3", "Total", *["200"] * 21
+    population = spark.createDataFrame([sheet_row], schema)
     projects = [(" A", 2022, 400), ("A", 2021, 1000)]
     assumptions = Assumptions(take_up=0.5, capacity=60, horizon=3)
 

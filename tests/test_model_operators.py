@@ -60,7 +60,8 @@ def test_ridge_refuses_a_penalty_of_zero(spark):
 
 
 def test_one_block_leaves_no_uncertainty(spark):
-    df = spark.createDataFrame([("a", 7, x, 2 * x) for x in (1, 2, 3)], "key string, q int, x int, y int")
+    rows = [("a", 7, x, 2 * x) for x in (1, 2, 3)]
+    df = spark.createDataFrame(rows, "key string, q int, x int, y int")
     cells = cell_moments(df, ["key", "q"], LINE)
     assert_rows(bootstrap_interval(cells, ["key"], LINE, "x", "q"), [("a", 1, 4 / 3, 4 / 3, 4 / 3)])
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from panelytics.operators import joins, reshape, windows
 from panelytics.operators.histogram import histogram
-from panelytics.operators.quantiles import describe_exact, exact_quantiles, row_count, value_frequencies
+from panelytics.operators.quantiles import (
+    describe_exact,
+    exact_quantiles,
+    row_count,
+    value_frequencies,
+)
 from panelytics.operators.ranking import top_k, with_rank
 from tests.brute_force import grouped
 from tests.comparing import assert_rows
@@ -73,7 +78,8 @@ def test_description_keeps_its_digits_on_large_close_values(spark):
     close = 1e9 + np.array([0.25, 0.25, 0.25, 0.5, 1.0])
     groups = {"a": [1, 2, 4, 10.0], "close": close, "same": [0.1] * 7, "one": [3.0], "none": [None]}
     found = {row.key: row for row in describe_exact(keyed(spark, groups), ["key"], "x").collect()}
-    assert found["a"][1:] == pytest.approx((4, 4, 4.25, np.std(groups["a"], ddof=1), 1, 10, 1.75, 3, 5.5))
+    deviation = np.std(groups["a"], ddof=1)
+    assert found["a"][1:] == pytest.approx((4, 4, 4.25, deviation, 1, 10, 1.75, 3, 5.5))
     assert found["close"].std == pytest.approx(close.std(ddof=1), rel=1e-5)
     assert (found["same"].std, found["one"].std) == (0, None)
     assert found["none"][1:] == (1, 0, *[None] * 7)
@@ -88,7 +94,8 @@ def test_histogram_agrees_with_numpy_on_the_edges(spark):
     expected = []
     for key, values in groups.items():
         counts, edges = np.histogram(values, 30)
-        expected += [(key, i, edges[i], edges[i + 1], int(counts[i]), len(values)) for i in range(30)]
+        bins = zip(range(30), edges, edges[1:], counts.tolist())
+        expected += [(key, *row, len(values)) for row in bins]
     assert_rows(histogram(keyed(spark, groups | {"none": [None]}), ["key"], "x"), expected)
     assert histogram(keyed(spark, {}), [], "x").isEmpty()
 
@@ -96,7 +103,7 @@ def test_histogram_agrees_with_numpy_on_the_edges(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ranks_run_on_across_partitions(spark, keys):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 5 > 0, F.col("id") % 7)
-    df = spark.range(5_000).select("id", key.alias("key"), F.pmod(F.hash("id"), F.lit(4)).alias("score"))
+    df = spark.range(5_000).withColumns({"key": key, "score": F.pmod(F.hash("id"), F.lit(4))})
     with spark_setting(spark, COALESCING, "false"):
         ranked = with_rank(df, [F.desc("score"), F.asc("id")], "rank", keys).collect()
     assert len(ranked) == 5_000
@@ -132,14 +139,16 @@ def test_holdout_ends_with_the_last_usable_month(spark):
 
 
 def test_gaps_become_null_rows(spark):
-    df = spark.createDataFrame([("a", 1, 10), ("a", 3, 30), ("b", 4, 5)], "key string, t int, x int")
+    rows = [("a", 1, 10), ("a", 3, 30), ("b", 4, 5)]
+    df = spark.createDataFrame(rows, "key string, t int, x int")
     inside = [("a", 1, 10), ("a", 2, None), ("a", 3, 30), ("b", 4, 5)]
     assert_rows(windows.fill_gaps(df, ["key"], "t"), inside)
     assert_rows(windows.fill_gaps(df, ["key"], "t", through=F.lit(4)), [*inside, ("a", 4, None)])
 
 
 def test_unpivot_keeps_null_cells_of_mixed_types(spark):
-    wide = spark.createDataFrame([("a", 5, None, "x")], "key string, `2019` int, y2020 string, note string")
+    schema = "key string, `2019` int, y2020 string, note string"
+    wide = spark.createDataFrame([("a", 5, None, "x")], schema)
     assert_rows(reshape.unpivot_years(wide, ["key"]), [("a", 2019, "5"), ("a", 2020, None)])
     with pytest.raises(ValueError, match="2021"):
         reshape.unpivot_sheets(wide, ["key"], "note", {"x": [2020, 2021]})

@@ -1,9 +1,13 @@
 """The auction models against row-by-row least squares on the matrix that SQL builds."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from panelytics.plans.auctions import bidding, price_model, queries, sql
@@ -11,6 +15,7 @@ from panelytics.sources.store import read_table
 from panelytics.sources.tables import load_table
 from tests.brute_force import grouped, price_errors, ridge
 from tests.comparing import assert_rows, sql_records
+from tests.samples import read_rows
 
 SERIES = ("market", "vehicle_class")
 NUMERIC = [
@@ -60,7 +65,8 @@ def panel(data_dir) -> dict[tuple, Series]:
     details = grouped(everything, *key)
     usable = grouped(sql_records(sql.PRICE_MODEL_MATRIX, data_dir), *key)
     rows = grouped([details[k][0] | row for k, (row,) in usable.items()], *SERIES)
-    return {k: Series(feature_names(all_), rows[k]) for k, all_ in grouped(everything, *SERIES).items()}
+    series = grouped(everything, *SERIES)
+    return {name: Series(feature_names(series[name]), rows[name]) for name in series}
 
 
 @pytest.fixture(scope="module")
@@ -79,11 +85,11 @@ def test_coefficients_are_stored_and_listed(spark, data_dir, trained, tmp_path):
 
 
 def test_predictions(spark, data_dir, trained):
-    expected = [
-        (*key, r["month_dt"], r["bidding_no"], r["split"], r["premium"], price, r["premium"] - price)
-        for key, series in trained.items()
-        for r, price in zip(series.rows, series.predict(series.fit(), series.rows))
-    ]
+    expected = []
+    for key, series in trained.items():
+        for row, price in zip(series.rows, series.predict(series.fit(), series.rows)):
+            given = [row[name] for name in ("month_dt", "bidding_no", "split", "premium")]
+            expected.append((*key, *given, price, row["premium"] - price))
     assert_rows(queries.price_model_predictions(spark, data_dir), expected, rel=1e-8, tol=1e-4)
 
 
@@ -97,13 +103,27 @@ def test_holdout_metrics(spark, data_dir, trained):
     assert_rows(queries.price_model_metrics(spark, data_dir), expected, rel=1e-8)
 
 
+def test_repair_impact_equals_a_run_on_repaired_text(spark, rough_dir, tmp_path):
+    rows = read_rows(rough_dir, "auctions")
+    for row, name in product(rows, ("quota", "bids_success", "bids_received", "premium")):
+        if re.fullmatch(r"\d{1,3}(,\d{3})+", row[name] or ""):
+            row[name] = row[name].replace(",", "")
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "auctions.parquet")
+    found = queries.separator_repair_impact(spark, rough_dir).collect()
+    for folder, columns in [(rough_dir, slice(2, 5)), (str(tmp_path), slice(5, 8))]:
+        expected = queries.ridge_penalty_search(spark, folder).where("penalty = 1")
+        expected = expected.select(*SERIES, "elasticity", "mape_test", "rmse_test")
+        assert_rows([row[:2] + row[columns] for row in found], expected)
+    assert any(row.elasticity != row.elasticity_repaired for row in found)
+
+
 def test_penalty_search(spark, data_dir, trained):
     expected = []
     for key, series in trained.items():
         fits = {exponent: series.fit(penalty=10.0**exponent) for exponent in range(-2, 3)}
-        errors = {exponent: series.errors(fit, series.part("test")) for exponent, fit in fits.items()}
+        errors = {e: series.errors(fit, series.part("test")) for e, fit in fits.items()}
         best = min(fits, key=lambda exponent: (round(errors[exponent][1], 2), -exponent))
-        expected += [(*key, e, 10.0**e, fit[1][0], *errors[e], e == best) for e, fit in fits.items()]
+        expected += [(*key, e, 10.0**e, fits[e][1][0], *errors[e], e == best) for e in fits]
     assert_rows(queries.ridge_penalty_search(spark, data_dir), expected, rel=1e-7)
 
 

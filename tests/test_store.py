@@ -37,7 +37,8 @@ def test_replace_does_not_disturb_an_earlier_reader(table, rows):
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert, StoredTable.sync])
 def test_failed_write_leaves_the_table_as_it_was(table, rows, write):
     table.replace(rows(("a", 1)))
-    failing = rows(("a", 2), ("b", 0)).withColumn("x", F.coalesce(F.nullifzero("x"), F.raise_error("stop")))
+    fails_on_zero = F.coalesce(F.nullifzero("x"), F.raise_error("stop"))
+    failing = rows(("a", 2), ("b", 0)).withColumn("x", fails_on_zero)
     with pytest.raises((PySparkException, Py4JJavaError), match="stop"):
         write(table, failing)
     assert_rows(table.read(), [("a", 1)])
