@@ -8,7 +8,7 @@ from panelytics.plans.childcare.population import SINGLE_AGE_LABELS
 from panelytics.plans.childcare.revisions import published_cells, revised_cells, winning_revisions
 from panelytics.runtime import new_work_folder, side_by_side
 from panelytics.sources.store import publish, read_table
-from panelytics.sources.tables import load_table
+from panelytics.sources.tables import load_optional_table, load_table
 
 
 def revised_plan(
@@ -49,7 +49,7 @@ def planning_update(
     output: str | None = None,
     assumptions: Assumptions = Assumptions(),
 ) -> DataFrame:
-    """`run` on the population, revision and housing tables of a data folder."""
+    """`run` on the population and revisions of a data folder, and its housing if it has any."""
     output = output or new_work_folder(spark, "planning-update")
     return run(*_inputs(spark, data_dir), output, assumptions)
 
@@ -65,6 +65,9 @@ def plan_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_plans(before, after)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    names = "population", "population_revisions", "housing"
-    return [load_table(spark, data_dir, name) for name in names]
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    return (
+        load_table(spark, data_dir, "population"),
+        load_table(spark, data_dir, "population_revisions"),
+        load_optional_table(spark, data_dir, "housing"),
+    )

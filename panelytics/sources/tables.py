@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelytics.sources.files import Location
+
 # A stream cannot infer its schema, since its folder may still be empty.
 STREAM_SCHEMAS = {
     "resales": (
@@ -39,6 +41,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """As `load_table`, but None if the folder has no such table."""
+    is_there = Location(spark, f"{data_dir}/{name}.parquet").exists()
+    return load_table(spark, data_dir, name) if is_there else None
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Whole jobs: from files to stored tables, run twice, stopped midway, and given bad input."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
@@ -146,6 +147,13 @@ def test_planning_update_takes_any_housing_and_leaves_no_trace(spark, tmp_path):
         plan(short.drop("units"))
 
 
+def test_planning_update_needs_no_housing_table(spark, rough_dir, tmp_path):
+    for name in ("population", "population_revisions"):
+        shutil.copy(f"{rough_dir}/{name}.parquet", tmp_path)
+    plan = planning_update.planning_update(spark, str(tmp_path))
+    assert_rows(plan.select("bto_demand_uplift").distinct(), [(0.0,)])
+
+
 def test_resale_table_has_year_folders_and_loses_no_row(spark, rough_dir, tmp_path):
     resales = load_table(spark, rough_dir, "resales")
     resales = resales.union(resales.limit(3).withColumn("month", F.lit("soon")))
