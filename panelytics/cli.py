@@ -28,7 +28,7 @@ from panelytics.plans.resales import queries as resale_queries
 from panelytics.plans.resales.activity import COMMISSION_RATES
 from panelytics.plans.resales.inputs import LAUNCH_YEAR
 from panelytics.runtime import build_session
-from panelytics.sources.store import publish, read_table
+from panelytics.sources.store import StoredTable, publish, read_table
 from panelytics.sources.tables import stream_table
 from panelytics.streaming import auctions, childcare, resales
 from panelytics.streaming.sinks import await_all
@@ -154,6 +154,10 @@ class Commands:
         """Compute one table of a study and store it under its own name."""
         publish(output, {table: TABLES[table](self._spark, data_dir)}, file_format)
 
+    def compact(self, output, name):
+        """Rewrite a stored table as one folder. Stop its stream first."""
+        StoredTable(self._spark, f"{output}/{name}").compact()
+
     def show(self, output, name, *, order_by, rows):
         """Print the first rows of a stored table."""
         table = read_table(self._spark, output, name)

@@ -1,6 +1,6 @@
 """Check and load CSV deliveries, accounting for every file and record that cannot be used."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,9 @@ OPTIONAL_HEADERS: Mapping[str, Spellings] = {
 }
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
+# The columns of `delivered_records` that `sort_out` needs, besides `path`.
+FINDINGS = ("missing_columns", "number", "reason", "record")
+
 
 def check_files(files: DataFrame) -> DataFrame:
     """For rows of `path`, `dataset` and `content`: the missing headers and the ragged records."""
@@ -117,54 +120,50 @@ def sort_out(records: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
             "path", (F.col("number") + 1).alias("record_number"), "reason", "record"
         ),
     }
-    return records.where(~rejected & ~faulty), set_aside
+    return records.where(_is_good()).drop(*FINDINGS), set_aside
 
 
 def ingest_auctions(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of auction files into the typed table `auctions`, and return it."""
-
-    def typed(good: DataFrame) -> DataFrame:
-        return good.select(
-            "path",
-            "market",
-            parse_month("month").alias("month_dt"),
-            to_whole_number("bidding_no").alias("bidding_no"),
-            "vehicle_class",
-            *[to_number(name).alias(name) for name in FIGURES],
-        )
-
-    records = delivered_records(read_files(spark, folder), "auctions", lot_fault())
-    return _store(records.drop("fields"), typed, output, "auctions")
+    records = delivered_records(read_files(spark, folder), "auctions", lot_fault()).select(
+        "path",
+        "market",
+        parse_month("month").alias("month_dt"),
+        to_whole_number("bidding_no").alias("bidding_no"),
+        "vehicle_class",
+        *[to_number(name).alias(name) for name in FIGURES],
+        *FINDINGS,
+    )
+    return _store(records, output, "auctions")
 
 
 def ingest_housing(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of housing files, in either header style, into `housing`, and return it."""
-
-    def typed(good: DataFrame) -> DataFrame:
-        return good.select("path", "project_name", *project_columns(good), "remarks")
-
-    records = delivered_records(read_files(spark, folder), "housing")
-    return _store(records.drop("fields"), typed, output, "housing")
+    texts = delivered_records(read_files(spark, folder), "housing")
+    records = texts.select("path", "project_name", *project_columns(texts), "remarks", *FINDINGS)
+    return _store(records, output, "housing")
 
 
 def ingest_indicators(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load wide indicator files, whatever years each has, into the long `indicators`; return it."""
+    texts = delivered_records(read_files(spark, folder), "indicators", years=year_positions())
+    labels = ["path", "data_series", "planning_area"]
+    # A row that is set aside has no years, and must stay one row.
+    records = (
+        texts.select("*", F.inline_outer(F.when(_is_good(), F.col("years"))))
+        .where(F.col("year").isNotNull() | ~_is_good())
+        .withColumn("cell", field_at("position"))
+        .select(*labels, "year", to_number("cell").alias("value"), *FINDINGS)
+    )
+    return _store(records, output, "indicators")
 
-    def typed(good: DataFrame) -> DataFrame:
-        labels = ["path", "data_series", "planning_area"]
-        cells = good.select(*labels, "fields", F.inline("years"))
-        return cells.withColumn("cell", field_at("position")).select(
-            *labels, "year", to_number("cell").alias("value")
-        )
 
-    records = delivered_records(read_files(spark, folder), "indicators", years=year_positions())
-    return _store(records, typed, output, "indicators")
+def _is_good() -> Column:
+    return (F.col("missing_columns") == "") & F.col("reason").isNull()
 
 
-def _store(
-    records: DataFrame, typed: Callable[[DataFrame], DataFrame], output: str, name: str
-) -> DataFrame:
+def _store(records: DataFrame, output: str, name: str) -> DataFrame:
     with cached(records):
         good, set_aside = sort_out(records)
-        publish(output, {name: typed(good), **set_aside})
+        publish(output, {name: good, **set_aside})
     return read_table(records.sparkSession, output, name)

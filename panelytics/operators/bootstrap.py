@@ -9,13 +9,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from panelytics.operators.ridge import PENALTY, check_penalties, gather_cells
+from panelytics.operators.ridge import PENALTY, check_penalties, gather_cells, solved
 from panelytics.operators.ridge_algebra import Design, GroupMoments
 from panelytics.runtime import spread
 
@@ -89,7 +88,7 @@ def bootstrap_interval(
     check_penalties([penalty])
     position, replicates = design.numeric.index(feature), resampling.replicates
 
-    def refit(stream: int, group_cells: np.ndarray) -> tuple:
+    def refit(stream: int, group_cells: np.ndarray) -> list[tuple]:
         group = GroupMoments(design, group_cells)
         grams = group.block_grams()[1]
         count = len(grams)
@@ -97,15 +96,11 @@ def bootstrap_interval(
         times_drawn = np.bincount(slots.ravel(), minlength=slots.size).reshape(slots.shape)
         samples = np.vstack([np.ones(count), times_drawn])
         estimates = group.solve(np.tensordot(samples, grams, axes=1), penalty)[1][:, position]
-        return count, estimates[0], *np.quantile(estimates[1:], resampling.interval)
+        return [(count, estimates[0], *np.quantile(estimates[1:], resampling.interval))]
 
-    @F.pandas_udf("blocks int, estimate double, ci_low double, ci_high double")
-    def refit_groups(streams: pd.Series, batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(refit, streams, batch))
-
-    fits = refit_groups(_stream(keys, resampling), "cells")
-    groups = spread(gather_cells(cells, keys, block), keys)
-    return groups.withColumn("_fits", fits).select(*keys, "_fits.*")
+    columns = "blocks int, estimate double, ci_low double, ci_high double"
+    intervals = solved(refit, columns, _stream(keys, resampling), "cells")
+    return spread(gather_cells(cells, keys, block), keys).select(*keys, intervals)
 
 
 def _stream(keys: Sequence[str], resampling: Resampling) -> Column:

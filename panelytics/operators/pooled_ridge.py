@@ -5,13 +5,19 @@ own means. That scatter adds up over units, entry by entry, as an ordinary aggre
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelytics.operators.ridge import PENALTY, check_penalties, gather_cells
+from panelytics.operators.ridge import (
+    PENALTY,
+    check_penalties,
+    gather_cells,
+    solved,
+    with_coefficient_map,
+)
 from panelytics.operators.ridge_algebra import Design, GroupMoments
 
 
@@ -24,27 +30,17 @@ def pooled_ridge_fit(
 ) -> DataFrame:
     """One row per group of `keys`: its count of `units`, `train_rows` and `coefficients`."""
     check_penalties([penalty])
-
-    @F.pandas_udf("names array<string>, scatter array<double>")
-    def scatter_of(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_unit_scatter(design, cells) for cells in batch])
-
-    @F.pandas_udf("features array<string>, values array<double>")
-    def solve(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_solve(design, penalty, entries) for entries in batch])
-
-    scatters = gather_cells(cells.where("rows > 0"), [*keys, *units]).select(
-        *keys, "rows", scatter_of("cells").alias("_unit")
+    scatter = solved(
+        partial(_unit_scatter, design), "names array<string>, scatter array<double>", "cells"
     )
-    names, position = F.col("names"), F.col("position")
     entries = (
-        scatters.select(
-            *keys, "rows", "_unit.names", F.posexplode("_unit.scatter").alias("position", "value")
-        )
+        gather_cells(cells.where("rows > 0"), [*keys, *units])
+        .select(*keys, "rows", scatter)
+        .select(*keys, "rows", "names", F.posexplode("scatter").alias("position", "value"))
         .groupBy(
             *keys,
-            F.get(names, (position / F.array_size(names)).cast("int")).alias("row"),
-            F.get(names, position % F.array_size(names)).alias("column"),
+            F.expr("names[position div size(names)]").alias("row"),
+            F.expr("names[position % size(names)]").alias("column"),
         )
         .agg(F.sum("value").alias("value"), F.count("*").alias("n"), F.sum("rows").alias("rows"))
     )
@@ -52,19 +48,21 @@ def pooled_ridge_fit(
     pooled = entries.groupBy(*keys).agg(
         F.max("n").alias("units"),
         F.max("rows").alias("train_rows"),
-        solve(F.collect_list(F.struct("row", "column", "value"))).alias("_model"),
+        F.collect_list(F.struct("row", "column", "value")).alias("entries"),
+    )
+    model = solved(
+        partial(_solve, design, penalty), "features array<string>, values array<double>", "entries"
     )
-    coefficients = F.map_from_arrays("_model.features", "_model.values")
-    return pooled.select(*keys, "units", "train_rows", coefficients.alias("coefficients"))
+    return with_coefficient_map(pooled.select(*keys, "units", "train_rows", model))
 
 
-def _unit_scatter(design: Design, cells: np.ndarray) -> dict:
+def _unit_scatter(design: Design, cells: np.ndarray) -> list[tuple]:
     """A unit keeps all its levels, since the lowest level is that of the whole group."""
     unit = GroupMoments(design, cells, drop_lowest=False)
-    return {"names": [*unit.features, design.target], "scatter": unit.gram()[1:-1, 1:].ravel()}
+    return [([*unit.features, design.target], unit.gram()[1:-1, 1:].ravel())]
 
 
-def _solve(design: Design, penalty: float, entries: Sequence[dict]) -> dict:
+def _solve(design: Design, penalty: float, entries: Sequence[dict]) -> list[tuple]:
     scatter = {(entry["row"], entry["column"]): entry["value"] for entry in entries}
     indicators = [row.rpartition("_") for row in {row for row, _ in scatter} - set(design.numeric)]
     features = list(design.numeric)
@@ -74,4 +72,4 @@ def _solve(design: Design, penalty: float, entries: Sequence[dict]) -> dict:
     columns = [*features, design.target]
     system = np.array([[scatter.get((row, column), 0.0) for column in columns] for row in features])
     values = np.linalg.solve(system[:, :-1] + penalty * np.eye(len(features)), system[:, -1])
-    return {"features": features, "values": values}
+    return [(features, values)]

@@ -8,7 +8,7 @@ Rows become cells through `cell_moments` or `row_cells`, and every kind of fit s
 A model table has the keys, `penalty`, `train_rows`, `intercept` and the map `coefficients`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -17,13 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelytics.functions.columns import ColumnOrName
 from panelytics.operators.ridge_algebra import Design, GroupMoments
 
 PENALTY = 1.0
 
-_MODELS = (
-    "array<struct<penalty:double,train_rows:bigint,intercept:double,"
-    "features:array<string>,values:array<double>>>"
+_MODEL = (
+    "penalty double, train_rows bigint, intercept double, "
+    "features array<string>, values array<double>"
 )
 
 
@@ -74,37 +75,42 @@ def _with_counts(df: DataFrame, design: Design, train: Column | None) -> DataFra
 def _cell_columns(design: Design, rows: str, moments: list[str]) -> list[Column]:
     levels = [f"`{level}`" for level in design.levels]
     numbers = [*levels, rows, *[f"coalesce({moment}, 0d)" for moment in moments]]
-    cell = f"array({len(numbers) + 1}, {', '.join(numbers)})"
-    return [F.expr(f"{rows} AS rows"), F.expr(f"{cell} AS cell")]
+    return [F.expr(f"{rows} AS rows"), F.expr(f"array({', '.join(numbers)}) AS cell")]
 
 
 def gather_cells(cells: DataFrame, keys: Sequence[str], block: str | None = None) -> DataFrame:
-    """One row per group that has training `rows`, with its `cells` end to end.
+    """One row per group that has training `rows`, with the list of its `cells`.
 
-    Each cell is followed by its value of the integer column `block`, or by 0.
+    Each cell gets its value of the integer column `block`, or 0, as a last element.
     """
     cell = F.array_append("cell", (F.col(block) if block else F.lit(0)).cast("double"))
-    gathered = F.sum("rows").alias("rows"), F.flatten(F.collect_list(cell)).alias("cells")
+    gathered = F.sum("rows").alias("rows"), F.collect_list(cell).alias("cells")
     return cells.groupBy(*keys).agg(*gathered).where("rows > 0")
 
 
+def solved(solve: Callable[..., list[tuple]], columns: str, *inputs: ColumnOrName) -> Column:
+    """The rows of `columns` that `solve` makes of each group's inputs, sent in Arrow batches."""
+
+    @F.pandas_udf(f"array<struct<{columns}>>")
+    def solve_batch(*batch: pd.Series) -> pd.Series:
+        return pd.Series(map(solve, *batch))
+
+    return F.inline(solve_batch(*inputs))
+
+
 def ridge_fit(
     cells: DataFrame, keys: Sequence[str], design: Design, penalties: Sequence[float] = (PENALTY,)
 ) -> DataFrame:
     """Fit a model per group and penalty. The `cells` may have been taken by finer keys."""
     check_penalties(penalties)
 
-    def fit(group_cells: np.ndarray) -> list[dict]:
+    def fit(group_cells: np.ndarray) -> list[tuple]:
         group = GroupMoments(design, group_cells)
         gram = group.gram()[None]
         return [model for penalty in penalties for model in group.models(gram, penalty)]
 
-    @F.pandas_udf(_MODELS)
-    def fit_groups(batch: pd.Series) -> pd.Series:
-        return batch.map(fit)
-
-    fitted = gather_cells(cells, keys).select(*keys, F.explode(fit_groups("cells")).alias("_model"))
-    return fitted.select(*keys, *_model_columns())
+    fits = solved(fit, _MODEL, "cells")
+    return with_coefficient_map(gather_cells(cells, keys).select(*keys, fits))
 
 
 def ridge_fit_expanding(
@@ -113,22 +119,20 @@ def ridge_fit_expanding(
     """Fit a model for every integer `block` of a group but its first, on the blocks before it."""
     check_penalties([penalty])
 
-    def fit(group_cells: np.ndarray) -> dict:
+    def fit(group_cells: np.ndarray) -> list[tuple]:
         group = GroupMoments(design, group_cells)
         blocks, grams = group.block_grams()
-        return {"blocks": blocks[1:], "models": group.models(grams.cumsum(axis=0)[:-1], penalty)}
+        models = group.models(grams.cumsum(axis=0)[:-1], penalty)
+        return [(scored, *model) for scored, model in zip(blocks[1:], models)]
 
-    @F.pandas_udf(f"blocks array<int>, models {_MODELS}")
-    def fit_groups(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit, batch))
+    fits = solved(fit, f"`{block}` int, {_MODEL}", "cells")
+    return with_coefficient_map(gather_cells(cells, keys, block).select(*keys, fits))
 
-    fits = F.inline(F.arrays_zip("_fits.blocks", "_fits.models")).alias(block, "_model")
-    return (
-        gather_cells(cells, keys, block)
-        .withColumn("_fits", fit_groups("cells"))
-        .select(*keys, fits)
-        .select(*keys, block, *_model_columns())
-    )
+
+def with_coefficient_map(models: DataFrame) -> DataFrame:
+    """Replace the arrays `features` and `values` by the map `coefficients`."""
+    coefficients = F.map_from_arrays("features", "values")
+    return models.withColumn("coefficients", coefficients).drop("features", "values")
 
 
 def linear_prediction(design: Design) -> Column:
@@ -156,10 +160,3 @@ def check_penalties(penalties: Sequence[float]) -> None:
     """Only a positive penalty makes the solution unique whatever the data."""
     if not penalties or min(penalties) <= 0:
         raise ValueError(f"Ridge penalties must be positive, not {list(penalties)}.")
-
-
-def _model_columns() -> list[Column]:
-    return [
-        *[F.col("_model")[name].alias(name) for name in ("penalty", "train_rows", "intercept")],
-        F.map_from_arrays("_model.features", "_model.values").alias("coefficients"),
-    ]

@@ -1,11 +1,11 @@
 """The small matrix steps of ridge regression, run inside tasks on moments that Spark aggregated.
 
 A cell is some rows of a group that share all categorical levels. Spark describes it by one vector:
-that vector's length, the levels, the row count, the means of the numeric features and the target,
-and, unless the cell is a single row, their covariances. The cell's block follows the vector.
+the levels, the row count, the means of the numeric features and the target, their covariances
+(unless the cell is a single row), and the block that the cell lies in.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -46,12 +46,12 @@ class GroupMoments:
     Matrices are over (1, features, target), taken about the group's means to keep their digits.
     """
 
-    def __init__(self, design: Design, cells: np.ndarray, drop_lowest: bool = True):
-        cells = cells.reshape(-1, int(cells[0]) + 1)
+    def __init__(self, design: Design, cells: Sequence[np.ndarray], drop_lowest: bool = True):
+        cells = np.concatenate(cells).reshape(len(cells), -1)
         # A fixed order makes the sums, and so the model, the same on every run.
         cells = cells[np.lexsort(cells.T)]
         ends = np.cumsum([len(design.levels), 1, len(design.measured)])
-        levels, counts, means, covariances = np.split(cells[:, 1:-1], ends, axis=1)
+        levels, counts, means, covariances = np.split(cells[:, :-1], ends, axis=1)
 
         self.features = list(design.numeric)
         columns = [means[:, :-1]]
@@ -88,15 +88,9 @@ class GroupMoments:
         coefficients = solution[:, 1:]
         return solution[:, 0] + self._origin[-1] - coefficients @ self._origin[:-1], coefficients
 
-    def models(self, grams: np.ndarray, penalty: float) -> list[dict]:
-        """As `solve`, with each model as a record that Spark can read."""
+    def models(self, grams: np.ndarray, penalty: float) -> list[tuple]:
+        """Per matrix: the penalty, training rows, intercept, features and their coefficients."""
         return [
-            {
-                "penalty": penalty,
-                "train_rows": round(gram[0, 0]),
-                "intercept": intercept,
-                "features": self.features,
-                "values": values,
-            }
+            (penalty, round(gram[0, 0]), intercept, self.features, values)
             for gram, intercept, values in zip(grams, *self.solve(grams, penalty))
         ]

@@ -6,12 +6,13 @@ of arrival nor a second delivery can therefore change a result.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelytics.plans.childcare.population import LABELS, head_count, sheet_cells
+from panelytics.plans.childcare.population import LABELS, SHEET_YEARS, head_count, sheet_cells
 
 CELL = (*LABELS, "year")
 PRECEDENCE = ("issued_at", "revision_id")
@@ -24,10 +25,17 @@ def has_full_key() -> Column:
 
 def published_cells(population: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """One row per cell of wide sheets whose `labels` are trimmed; none is revised yet."""
+    # The years of a series cross the shuffle side by side, under one copy of the labels.
+    sums = [
+        f"struct({year} AS year, sum(pop) FILTER (WHERE year = {year}) AS pop)"
+        for year in chain(*SHEET_YEARS.values())
+    ]
     return (
         sheet_cells(population.dropna(subset=labels), labels)
-        .groupBy(*labels, "year")
-        .agg(F.sum("pop").alias("pop"))
+        .groupBy(*labels)
+        .agg(F.expr(f"array({', '.join(sums)})").alias("years"))
+        .select(*labels, F.inline("years"))
+        .dropna(subset="pop")
         .withColumn("revision_id", F.lit(None).cast("bigint"))
         .withColumn("issued_at", F.lit(None).cast("timestamp_ntz"))
     )

@@ -146,7 +146,7 @@ class StoredTable:
             return self.replace(changes.where("NOT _deleted").drop("_deleted"), batch)
         if not last.includes(batch):
             if len(last.upserts) >= MAX_PENDING_UPSERTS:
-                last = self.replace(self.read()).last_commit()
+                last = self.compact().last_commit()
             marked = _conform(changes, last, f"{last.version + 1}L AS _version", "_deleted")
             folder = self._write(marked, last, last.file_format)
             self._commit(last, batch, keys=self.keys, upserts=[*last.upserts, folder])
@@ -163,6 +163,13 @@ class StoredTable:
         is_gone = F.isnull("_new").alias("_deleted")
         return self.upsert(differing.select(*self.keys, "_new.*", is_gone))
 
+    def compact(self) -> Self:
+        """Rewrite the table as one folder, which speeds up reads after many small appends."""
+        last = self._readable_commit()
+        if len(last.folders) + len(last.upserts) == 1:
+            return self
+        return self.replace(self.read(), file_format=last.file_format)
+
     def _readable_commit(self) -> Commit:
         commit = self.last_commit()
         if not commit.version:

@@ -5,5 +5,5 @@ per entity and period, never per raw row. Offsets and state live under `<output>
 writes can be repeated safely, so a stream that is started again goes on where it stopped.
 
 Each `start` returns its running queries. Without an `interval` they take in what has arrived and
-then end; with one, such as "5 minutes", they keep running.
+then end; with one, such as "5 minutes", they keep running. Tables appear with the first batch.
 """

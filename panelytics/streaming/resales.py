@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelytics.jobs.deliveries import delivered_records, sort_out
+from panelytics.jobs.deliveries import FINDINGS, delivered_records, sort_out
 from panelytics.plans.resales.activity import participation
 from panelytics.plans.resales.inputs import (
     AGENT,
+    RESALE_COLUMNS,
     engagements,
     has_readable_month,
     labelled,
     sales,
     typed_resale_columns,
 )
-from panelytics.runtime import cached, side_by_side
+from panelytics.runtime import cached, checkpoint, side_by_side
 from panelytics.sources.files import empty_files, stream_files
 from panelytics.sources.store import StoredTable
 from panelytics.streaming.sinks import for_each_batch, quarantine, upsert_into
@@ -104,10 +105,9 @@ def start_file_ingest(
     rejected = StoredTable(spark, f"{output}/rejected_files", ["path"])
     totals = StoredTable(spark, f"{output}/monthly_totals", ["month_dt"])
 
-    def load(batch: DataFrame, number: int | None) -> None:
-        with cached(batch.drop("fields")) as records:
-            good, set_aside = sort_out(records)
-            rows = good.select("path", *typed_resale_columns())
+    def load(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            rows, set_aside = sort_out(batch)
             side_by_side(
                 spark,
                 lambda: typed.append(rows, number),
@@ -116,25 +116,25 @@ def start_file_ingest(
                 lambda: totals.upsert(_totals_after(rows, totals), number),
             )
 
-    # The stream never sees files of no bytes, so each start looks for them. The first start also
-    # creates the other tables, which can then be read before anything has arrived.
-    never_streamed = delivered_records(empty_files(spark, folder), "resales")
-    if all(table.exists() for table in (typed, faulty, totals)):
-        rejected.upsert(sort_out(never_streamed)[1]["rejected_files"])
-    else:
-        load(never_streamed, None)
+    # The stream never sees files of no bytes, so each start looks for them.
+    lacks_everything = F.lit(",".join(RESALE_COLUMNS)).alias("missing_columns")
+    rejected.upsert(empty_files(spark, folder).select("path", lacks_everything))
+
     fault = F.when(~has_readable_month(), "unreadable month")
-    stream = delivered_records(stream_files(spark, folder, files_per_batch), "resales", fault)
+    texts = delivered_records(stream_files(spark, folder, files_per_batch), "resales", fault)
+    stream = texts.select("path", *typed_resale_columns(), *FINDINGS)
     return [for_each_batch(stream, load, output, "resales", interval)]
 
 
 def _totals_after(rows: DataFrame, totals: StoredTable) -> DataFrame:
     """The new totals of the months in `rows`. No file is in two batches, so file counts add up."""
-    parts = added = rows.groupBy("month_dt").agg(
-        F.count_distinct("path").alias("files"),
-        F.count("*").alias("total_resales"),
-        F.count("resale_price").alias("priced"),
-        F.sum("resale_price").alias("price_sum"),
+    parts = added = checkpoint(
+        rows.groupBy("month_dt").agg(
+            F.count_distinct("path").alias("files"),
+            F.count("*").alias("total_resales"),
+            F.count("resale_price").alias("priced"),
+            F.sum("resale_price").alias("price_sum"),
+        )
     )
     if totals.exists():
         parts = added.unionByName(totals.read(within=added.select("month_dt")).drop("mean_price"))

@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Small data and many short queries: small memory pages, and keep generated code around.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

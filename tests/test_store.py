@@ -69,6 +69,8 @@ def test_a_batch_counts_once(spark, tmp_path, rows):
     log = StoredTable(spark, str(tmp_path))
     for batch in (0, 0, 4, 0, 4):
         log.append(rows(("a", batch)), batch)
+    assert len(log.compact().last_commit().folders) == 1
+    log.append(rows(("a", 4)), 4)
     assert_rows(log.read(), [("a", 0), ("a", 4)])
     assert log.batches() == [0, 4]
 
