@@ -18,6 +18,7 @@ from panelytics.operators.damped_trend import FIT_FIELDS, fit_series
 from panelytics.operators.joins import overall
 from panelytics.runtime import spread
 
+# Periods to forecast, observations that a backtest holds out, and the shortest usable history.
 HORIZON = 5
 HOLDOUT = 5
 MIN_SPAN = 8

@@ -70,19 +70,33 @@ def exact_quantiles(
     """
     if max_values < 2 * _SLICES_PER_QUANTILE * len(quantiles):
         raise ValueError(f"max_values must be at least {2 * _SLICES_PER_QUANTILE} per quantile.")
-    probabilities = list(quantiles.values())
     named = [_quantile(value, p).alias(name) for name, p in quantiles.items()]
 
+    def by_sorting(groups: DataFrame) -> DataFrame:
+        return _with_ranks(groups, keys, value).groupBy(*keys).agg(*others, *named)
+
     # One struct key joins alike whether keys are null or there are none.
     table = checkpoint(frequencies).withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
-    values = all_values = table.select("_group", value, FREQUENCY).dropna(subset=value)
-    while not values.groupBy("_group").count().where(F.col("count") > max_values).isEmpty():
-        values = checkpoint(_thin(values, value, probabilities, max_values))
-    if values is all_values:
-        return _with_ranks(table, keys, value).groupBy(*keys).agg(*others, *named)
-    summary = table.groupBy(*keys).agg(F.first("_group").alias("_group"), *others)
+    crowded = _crowded_groups(table, max_values)
+    if crowded.isEmpty():
+        return by_sorting(table)
+
+    marked = lookup_join(table, crowded, ["_group"], "left")
+    large, small = marked.where("_values IS NOT NULL"), marked.where("_values IS NULL")
+    values = large.select("_group", value, FREQUENCY).dropna(subset=value)
+    while True:
+        values = checkpoint(_thin(values, value, list(quantiles.values())))
+        if _crowded_groups(values, max_values).isEmpty():
+            break
+    summary = large.groupBy("_group", *keys).agg(F.count("*").alias("_values"), *others)
     found = _with_ranks(values, ["_group"], value).groupBy("_group").agg(*named)
-    return summary.join(found, "_group", "left").drop("_group")
+    by_thinning = summary.join(found, "_group").drop("_group", "_values")
+    return by_sorting(small).unionByName(by_thinning) if keys else by_thinning
+
+
+def _crowded_groups(frequencies: DataFrame, max_values: int) -> DataFrame:
+    sizes = frequencies.groupBy("_group").agg(F.count("*").alias("_values"))
+    return sizes.where(F.col("_values") > max_values)
 
 
 def _with_ranks(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -104,29 +118,27 @@ def _quantile(value: str, probability: float) -> Column:
         F.min(F.when(F.col("_rank") >= rank, F.col(value)))
         for rank in (F.floor(position), F.ceil(position))
     )
-    return below + F.min(position % 1) * (above - below)
+    share = F.min(position % 1)
+    return F.when(share == 0.5, (below + above) / 2).otherwise(below + share * (above - below))
 
 
-def _thin(values: DataFrame, value: str, probabilities: list[float], max_values: int) -> DataFrame:
-    """Shrink the groups that have over `max_values` values, keeping their quantiles exact.
+def _thin(values: DataFrame, value: str, probabilities: list[float]) -> DataFrame:
+    """Shrink each group to a few percent of its values, keeping its quantiles exact.
 
-    A sketch cuts such a group into slices of neighbouring values. A slice that holds no wanted rank
+    A sketch cuts the group into slices of neighbouring values. A slice that holds no wanted rank
     becomes its lowest value with the slice's whole frequency, so no value outside it changes rank.
     """
     slice_count = _SLICES_PER_QUANTILE * len(probabilities)
     fractions = [i / slice_count for i in range(1, slice_count)]
-    cuts = (
-        values.groupBy("_group")
-        .agg(
-            F.count("*").alias("_values"),
-            F.percentile_approx(value, fractions, 10 * slice_count).alias("_cuts"),
-        )
-        .where(F.col("_values") > max_values)
-    )
-    slice_number = F.array_size(F.filter("_cuts", lambda cut: cut < F.col(value)))
-    sliced = lookup_join(values, cuts, ["_group"], "left").select(
-        *values.columns, slice_number.alias("_slice")
-    )
+    cuts = F.percentile_approx(value, fractions, 10 * slice_count).alias("_cuts")
+    sliced = lookup_join(values, values.groupBy("_group").agg(cuts), ["_group"])
+    # A binary search for the number of cuts below the value.
+    sliced = sliced.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(slice_count.bit_length())):
+        further = F.col("_slice") + 2**bit
+        is_below = F.try_element_at("_cuts", further) < F.col(value)
+        sliced = sliced.withColumn("_slice", F.when(is_below, further).otherwise(F.col("_slice")))
+    sliced = sliced.drop("_cuts")
 
     group = Window.partitionBy("_group")
     next_rank = F.sum("_rows").over(group.orderBy("_slice"))
@@ -134,8 +146,7 @@ def _thin(values: DataFrame, value: str, probabilities: list[float], max_values:
     positions = [p * (F.sum("_rows").over(group) - 1) for p in probabilities]
     wanted = reduce(or_, [at.between(first_rank - 1, next_rank) for at in positions])
     stand_ins = (
-        sliced.dropna(subset="_slice")
-        .groupBy("_group", "_slice")
+        sliced.groupBy("_group", "_slice")
         .agg(F.sum(FREQUENCY).alias("_rows"), F.min(value).alias("_lowest"))
         .select("_group", "_slice", F.when(~wanted, F.col("_lowest")).alias("_stand_in"))
     )

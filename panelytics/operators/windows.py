@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelytics.functions.numeric import relative_change
 
+# Rows in a rolling mean, and the calendar months on which a model is tested.
 SMOOTHING_ROWS = 3
 TEST_MONTHS = 12
 TRAIN, TEST = "train", "test"

@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="panelytics-"))
     return context.getCheckpointDir()
@@ -68,8 +68,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Return the session's number of tasks for a shuffle; on one machine, at most one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if _is_local(spark):
+        return min(configured, spark.sparkContext.defaultParallelism)
+    return configured
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,3 +89,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

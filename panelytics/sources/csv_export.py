@@ -28,7 +28,14 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}
+CSV_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": "\0",
+    # When it skips a field that holds doubled quotes, the parser can lose the field after it.
+    "columnPruning": False,
+}
 
 
 def read_csv(
@@ -85,7 +92,7 @@ def read_csv_fields(
     )
     layouts = files.select("_file", *[value.alias(name) for name, value in per_file.items()])
     if found.all_alike:
-        # Constant positions let Spark skip the columns that nothing reads.
+        # With constant positions, Spark converts only the columns that are used.
         described = records.withColumn("header", F.lit(found.widest)).withColumns(dict(per_file))
     else:
         described = lookup_join(records, layouts, ["_file"])

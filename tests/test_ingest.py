@@ -1,5 +1,7 @@
 """CSV and workbook ingest. The damaged files written out here are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelytics.jobs import deliveries, workbook_ingest
 from panelytics.sources import csv_text
-from panelytics.sources.csv_export import read_csv
+from panelytics.sources.csv_export import CSV_WRITE_OPTIONS, read_csv
 from panelytics.sources.store import read_table
 from panelytics.sources.tables import MissingColumnsError
 from tests.brute_force import csv_records, csv_rows, month, number, whole_number, workbook_cells
@@ -160,6 +162,16 @@ def test_large_export_is_split_unless_fields_span_lines(spark, tmp_path, start,
     assert (tasks == 1) == ("\n" in note)
 
 
+@pytest.mark.parametrize("alphabet", ['a ,"\\#\t', 'a ,"\r', 'a ,"\r\n'])
+def test_any_text_survives_an_export(spark, tmp_path, alphabet):
+    texts = [None, *("".join(t) for size in range(5) for t in product(alphabet, repeat=size))]
+    rows = [(text, skipped, text) for text, skipped in zip(texts, reversed(texts))]
+    table = spark.createDataFrame(rows, "a string, skipped string, b string")
+    table.write.options(**CSV_WRITE_OPTIONS).csv(str(tmp_path / "export"))
+    found = read_csv(spark, str(tmp_path / "export"), csv_text.spelled_as("a", "b"), ())
+    assert_rows(found, zip(texts, texts))
+
+
 def test_export_names_the_file_that_lacks_a_column(spark, tmp_path):
     folder = lay_out({"good.csv": "a,b\n1,2\n", "bad.csv": "x,y\na,b\n"}, tmp_path)
     with pytest.raises(MissingColumnsError, match="bad.csv lacks the required columns: a, b"):
