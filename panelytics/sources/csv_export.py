@@ -87,7 +87,7 @@ def read_csv_fields(
     slots = [f"_c{i}" for i in range(len(found.widest))]
     schema = ", ".join(f"{slot} string" for slot in slots)
     options = CSV_READ_OPTIONS | {"multiLine": found.spans_lines, "recursiveFileLookup": True}
-    records = spark.read.csv(location, schema, **options).select(
+    records = spark.read.options(**options).csv(location, schema).select(
         F.col("_metadata.file_path").alias("_file"), F.array(*slots).alias("fields")
     )
     layouts = files.select("_file", *[value.alias(name) for name, value in per_file.items()])
