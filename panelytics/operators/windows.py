@@ -1,7 +1,8 @@
 """Operators along time within a series.
 
 They expect rows already aggregated to periods, so the calendar bounds a series however many raw
-rows lie behind it. Smoothing and lags count rows: a period without a row is stepped over.
+rows lie behind it. That also holds without keys, when Spark warns of a single partition.
+Smoothing and lags count rows: a period without a row is stepped over.
 """
 
 from collections.abc import Sequence

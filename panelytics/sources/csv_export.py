@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelytics.functions.text import MISSING_TOKENS, null_if_missing
 from panelytics.operators.joins import lookup_join
@@ -84,17 +85,22 @@ def read_csv_fields(
     if found.widest is None:
         raise MissingColumnsError(location, [names[0] for names in required.values()])
 
-    slots = [f"_c{i}" for i in range(len(found.widest))]
-    schema = ", ".join(f"{slot} string" for slot in slots)
+    # Fields are taken by position. Real names only spare a warning for each file that has them.
+    names = found.widest
+    if len({name.lower() for name in names if name}) < len(names):
+        names = [f"_c{position}" for position in range(len(names))]
+    schema = StructType([StructField(name, StringType()) for name in names])
     options = CSV_READ_OPTIONS | {"multiLine": found.spans_lines, "recursiveFileLookup": True}
-    records = spark.read.options(**options).csv(location, schema).select(
-        F.col("_metadata.file_path").alias("_file"), F.array(*slots).alias("fields")
+    records = (
+        spark.read.options(**options)
+        .csv(location, schema)
+        .select(F.col("_metadata.file_path").alias("_file"), F.array("*").alias("fields"))
     )
-    layouts = files.select("_file", *[value.alias(name) for name, value in per_file.items()])
     if found.all_alike:
         # With constant positions, Spark converts only the columns that are used.
         described = records.withColumn("header", F.lit(found.widest)).withColumns(dict(per_file))
     else:
+        layouts = files.select("_file", *[value.alias(name) for name, value in per_file.items()])
         described = lookup_join(records, layouts, ["_file"])
     return described.select("fields", *per_file)
 

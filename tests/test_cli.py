@@ -1,10 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from panelytics import cli
 from panelytics.sources.store import read_table
-from tests.samples import lay_out
+from tests.samples import TABLES, lay_out, sample_files
 
 
 def test_every_command_explains_itself(capsys):
@@ -41,6 +43,35 @@ def test_settings_reach_the_plan(spark, sample_dir, tmp_path):
     assert halved == {subzone: children / 2 for subzone, children in usual.items()}
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("check-files {data}", "file_checks"),
+        ("publish-resales {data}", "resales"),
+        ("export-charts {data}", "chart_series"),
+        ("merge-revisions {data}", "population_cells"),
+        ("ingest housing {files}/housing", "housing"),
+        ("refresh-activity 1 {landing}/resales {landing}/agent_records", "monthly_activity"),
+        ("stream-resale-files {files}/resales", "monthly_totals"),
+        ("stream-agent-roster {landing}/agent_records", "agent_roster"),
+        ("stream-town-activity {landing}/resales {landing}/agent_records", "town_activity"),
+        ("stream-quarterly-supply {landing}/auctions", "quarterly_supply"),
+        ("stream-demand-baseline {landing}/population {landing}/population_revisions", "baseline"),
+    ],
+)
+def test_command_fills_its_table(spark, rough_dir, tmp_path, command, table):
+    for name in TABLES:
+        content = Path(rough_dir, f"{name}.parquet").read_bytes()
+        lay_out({"0.parquet": content}, tmp_path / "landing" / name)
+        lay_out(sample_files(rough_dir, name), tmp_path / "files" / name)
+    folders = {"data": rough_dir, "landing": tmp_path / "landing", "files": tmp_path / "files"}
+    output = str(tmp_path / "output")
+    cli.main([*(word.format(**folders) for word in command.split()), output])
+    rows = read_table(spark, output, table).count()
+    cli.main(["compact", output, table])
+    assert read_table(spark, output, table).count() == rows > 0
+
+
 @pytest.mark.usefixtures("spark")
 def test_compute_and_show(sample_dir, tmp_path, capsys):
     cli.main(["compute", "yearly_report", sample_dir, str(tmp_path), "--file-format", "csv"])
