@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelytics.jobs import (
     chart_series,
     childcare_capacity,
-    deliveries,
+    csv_ingest,
     planning_update,
     portal_impact,
     quota_price,
@@ -38,15 +38,12 @@ TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for module in (resale_queries, auction_queries, childcare_queries)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
-} | {
-    "plan_revision_impact": planning_update.plan_revision_impact,
-    "source_quality_report": source_quality_report,
-}
+} | {"source_quality_report": source_quality_report}
 
 INGESTS = {
-    "auctions": deliveries.ingest_auctions,
-    "housing": deliveries.ingest_housing,
-    "indicators": deliveries.ingest_indicators,
+    "auctions": csv_ingest.ingest_auctions,
+    "housing": csv_ingest.ingest_housing,
+    "indicators": csv_ingest.ingest_indicators,
     "workbooks": workbook_ingest.run,
 }
 
@@ -96,7 +93,7 @@ class Commands:
 
     def check_files(self, data_dir, output):
         """Check delivered CSV files for missing columns and ragged records."""
-        deliveries.csv_file_check(self._spark, data_dir, output)
+        csv_ingest.csv_file_check(self._spark, data_dir, output)
 
     def ingest(self, dataset, folder, output):
         """Load a folder of CSV files or workbooks into a typed table."""

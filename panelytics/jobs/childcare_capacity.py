@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from panelytics.functions.text import MISSING_TOKENS
 from panelytics.jobs import workbook_ingest
-from panelytics.jobs.deliveries import OPTIONAL_HEADERS, REQUIRED_HEADERS
 from panelytics.plans.childcare import capacity, demand, forecasts, population
 from panelytics.plans.childcare.capacity import Assumptions
 from panelytics.runtime import checkpoint, side_by_side
-from panelytics.sources.csv_export import read_csv, read_csv_fields, value_at
-from panelytics.sources.csv_text import position_of, year_positions
+from panelytics.sources import layouts
+from panelytics.sources.csv_export import read_csv, read_csv_year_cells
 from panelytics.sources.files import read_files
 from panelytics.sources.store import publish, read_table
 
@@ -34,8 +33,8 @@ def run(
     """
     projects, indicator_cells, sheet_rows = side_by_side(
         spark,
-        lambda: read_csv(spark, housing, REQUIRED_HEADERS["housing"], missing_tokens),
-        lambda: _read_indicator_cells(spark, indicators, missing_tokens),
+        lambda: read_csv(spark, housing, layouts.HOUSING, missing_tokens),
+        lambda: read_csv_year_cells(spark, indicators, layouts.INDICATORS, missing_tokens),
         lambda: checkpoint(workbook_ingest.sheet_rows(read_files(spark, workbooks))),
     )
     cells = workbook_ingest.population_cells(sheet_rows)
@@ -62,17 +61,3 @@ def run(
         },
     )
     return read_table(spark, output, "plan")
-
-
-def _read_indicator_cells(
-    spark: SparkSession, location: str, missing_tokens: Sequence[str]
-) -> DataFrame:
-    required = REQUIRED_HEADERS["indicators"]
-    labels = {**required, **OPTIONAL_HEADERS["indicators"]}
-    positions = {name: position_of(spellings) for name, spellings in labels.items()}
-    records = read_csv_fields(spark, location, required, {**positions, "years": year_positions()})
-    return records.select("*", F.inline("years")).select(
-        *[value_at(name, missing_tokens).alias(name) for name in labels],
-        "year",
-        value_at("position").alias("cell"),
-    )

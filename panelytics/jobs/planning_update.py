@@ -2,35 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelytics.plans.childcare import demand, forecasts
-from panelytics.plans.childcare.capacity import Assumptions, capacity_plan, compare_plans
-from panelytics.plans.childcare.population import SINGLE_AGE_LABELS
-from panelytics.plans.childcare.revisions import published_cells, revised_cells, winning_revisions
-from panelytics.runtime import new_work_folder, side_by_side
+from panelytics.plans.childcare.capacity import Assumptions, revised_plan
+from panelytics.runtime import new_work_folder
 from panelytics.sources.store import publish, read_table
 from panelytics.sources.tables import load_optional_table, load_table
 
 
-def revised_plan(
-    population: DataFrame,
-    revisions: DataFrame | None,
-    housing: DataFrame | None,
-    assumptions: Assumptions = Assumptions(),
-) -> DataFrame:
-    """Apply the revisions to the wide sheets, forecast demand, and rank the subzones.
-
-    Housing may use its long or short column names. Without any, nothing is added to the forecast.
-    """
-    excluded = assumptions.excluded_subzones
-    residents = published_cells(demand.childcare_rows(population, excluded), SINGLE_AGE_LABELS)
-    if revisions is not None:
-        winners = winning_revisions(demand.childcare_rows(revisions, excluded), SINGLE_AGE_LABELS)
-        residents = revised_cells(residents, winners)
-    yearly = demand.yearly_demand(residents, assumptions.resident_take_up)
-    models = forecasts.fit_models(demand.demand_histories(yearly))
-    return capacity_plan(models, housing, assumptions)
-
-
 def run(
     population: DataFrame,
     revisions: DataFrame | None,
@@ -38,7 +15,11 @@ def run(
     output: str,
     assumptions: Assumptions = Assumptions(),
 ) -> DataFrame:
-    """Replace the stored table `plan` with the `revised_plan`, and return it."""
+    """Apply the revisions, plan again, and replace and return the stored table `plan`.
+
+    `assumptions` holds the take-up, capacity and horizon. Housing may be None or empty, and may use
+    its long or short column names.
+    """
     publish(output, {"plan": revised_plan(population, revisions, housing, assumptions)})
     return read_table(population.sparkSession, output, "plan")
 
@@ -50,24 +31,10 @@ def planning_update(
     assumptions: Assumptions = Assumptions(),
 ) -> DataFrame:
     """`run` on the population and revisions of a data folder, and its housing if it has any."""
-    output = output or new_work_folder(spark, "planning-update")
-    return run(*_inputs(spark, data_dir), output, assumptions)
-
-
-def plan_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a data folder's revisions would do to each subzone's plan, without storing anything."""
-    population, revisions, housing = _inputs(spark, data_dir)
-    before, after = side_by_side(
-        spark,
-        lambda: revised_plan(population, None, housing),
-        lambda: revised_plan(population, revisions, housing),
-    )
-    return compare_plans(before, after)
-
-
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    return (
+    return run(
         load_table(spark, data_dir, "population"),
         load_table(spark, data_dir, "population_revisions"),
         load_optional_table(spark, data_dir, "housing"),
+        output or new_work_folder(spark, "planning-update"),
+        assumptions,
     )

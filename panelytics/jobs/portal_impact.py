@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelytics.functions.text import MISSING_TOKENS
-from panelytics.jobs.deliveries import REQUIRED_HEADERS
 from panelytics.plans.resales import activity
 from panelytics.plans.resales.inputs import LAUNCH_YEAR
 from panelytics.runtime import checkpoint, side_by_side
+from panelytics.sources import layouts
 from panelytics.sources.csv_export import read_csv
 from panelytics.sources.store import publish, read_table
 
@@ -29,8 +29,8 @@ def run(
     """
     inputs = side_by_side(
         spark,
-        lambda: read_csv(spark, resales, REQUIRED_HEADERS["resales"], missing_tokens),
-        lambda: read_csv(spark, agent_records, REQUIRED_HEADERS["agent_records"], missing_tokens),
+        lambda: read_csv(spark, resales, layouts.RESALES, missing_tokens),
+        lambda: read_csv(spark, agent_records, layouts.AGENT_RECORDS, missing_tokens),
     )
     monthly = checkpoint(activity.monthly_activity(*inputs))
     report = activity.yearly_report(activity.yearly_impact(monthly, rates=rates), rates=rates)

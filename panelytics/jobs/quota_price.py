@@ -12,7 +12,7 @@ from panelytics.operators.windows import TEST_MONTHS
 from panelytics.plans.auctions import bidding, price_model, scenarios
 from panelytics.runtime import checkpoint
 from panelytics.sources.csv_export import read_csv
-from panelytics.sources.csv_text import spelled_as
+from panelytics.sources.layouts import AUCTIONS, Layout, spelled_as
 from panelytics.sources.store import publish, read_table
 
 
@@ -43,7 +43,7 @@ def run(
     column or a malformed month or bidding number leaves `output` untouched.
     """
     keys, resampling = options.keys, Resampling(options.replicates, options.seed)
-    raw = read_csv(spark, auctions, spelled_as(*bidding.AUCTION_COLUMNS, *keys), missing_tokens)
+    raw = read_csv(spark, auctions, Layout(spelled_as(*AUCTIONS.required, *keys)), missing_tokens)
     totals = bidding.consolidate(bidding.lots(raw, options.classes), keys, options.thousands)
     rounds = bidding.with_calendar(checkpoint(totals))
     features = checkpoint(price_model.price_features(rounds, keys, options.test_months))

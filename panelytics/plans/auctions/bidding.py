@@ -34,7 +34,6 @@ SERIES = ("market", "vehicle_class")
 ROUND = ("month_dt", "bidding_no")
 COUNTS = ("quota", "bids_success", "bids_received")
 FIGURES = (*COUNTS, "premium")
-AUCTION_COLUMNS = ("month", "bidding_no", "vehicle_class", *FIGURES)
 SUPPLY = ("quarter_quota_total", "previous_quarter_quota", "quarter_quota_change_pct")
 
 # The two classes of permit for cars.

@@ -15,10 +15,19 @@ from panelytics.operators.forecast import HORIZON, fit_columns, forecast_at, las
 from panelytics.operators.joins import for_each_scenario
 from panelytics.operators.ranking import top_k, with_rank
 from panelytics.operators.windows import along
-from panelytics.plans.childcare.demand import CENTRE_CAPACITY, SUBZONE, TAKE_UP, baseline_method
-from panelytics.plans.childcare.forecasts import forecast_years
+from panelytics.plans.childcare.demand import (
+    CENTRE_CAPACITY,
+    SUBZONE,
+    TAKE_UP,
+    baseline_method,
+    childcare_rows,
+    demand_histories,
+    yearly_demand,
+)
+from panelytics.plans.childcare.forecasts import fit_models, forecast_years
 from panelytics.plans.childcare.housing import CHILDREN_PER_FLAT, completions, new_demand
-from panelytics.plans.childcare.population import PLACEHOLDER_SUBZONE
+from panelytics.plans.childcare.population import PLACEHOLDER_SUBZONE, SINGLE_AGE_LABELS
+from panelytics.plans.childcare.revisions import published_cells, revised_cells, winning_revisions
 
 PRIORITY_ROWS = 20
 
@@ -139,6 +148,26 @@ def scenario_sweep(models: DataFrame, housing: DataFrame | None, scenarios: Data
     return with_rank(plans, _urgency("delta_centres"), "priority_rank", ["scenario_id"])
 
 
+def revised_plan(
+    population: DataFrame,
+    revisions: DataFrame | None,
+    housing: DataFrame | None,
+    assumptions: Assumptions = Assumptions(),
+) -> DataFrame:
+    """Apply the revisions to the wide sheets, forecast demand, and rank the subzones.
+
+    Housing may use its long or short column names. Without any, nothing is added to the forecast.
+    """
+    excluded = assumptions.excluded_subzones
+    residents = published_cells(childcare_rows(population, excluded), SINGLE_AGE_LABELS)
+    if revisions is not None:
+        winners = winning_revisions(childcare_rows(revisions, excluded), SINGLE_AGE_LABELS)
+        residents = revised_cells(residents, winners)
+    yearly = yearly_demand(residents, assumptions.resident_take_up)
+    models = fit_models(demand_histories(yearly))
+    return capacity_plan(models, housing, assumptions)
+
+
 def compare_plans(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two results of `capacity_plan` side by side, and what changed for each subzone."""
     compared = ("plan_year", "required_centres_plan", "priority_rank")

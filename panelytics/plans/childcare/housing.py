@@ -8,26 +8,20 @@ from panelytics.functions.text import to_number, to_whole_number, trimmed
 from panelytics.operators.forecast import HORIZON, can_forecast, last_point
 from panelytics.operators.joins import overall
 from panelytics.plans.childcare.demand import SUBZONE, TAKE_UP
+from panelytics.sources.layouts import HOUSING
 from panelytics.sources.tables import MissingColumnsError
 
 # Children of childcare age who move into one new flat.
 CHILDREN_PER_FLAT = 0.25
 
-# The headers under which housing files deliver each column, the preferred one first.
-HOUSING_HEADERS = {
-    "subzone": ("Subzone", "subzone"),
-    "estimated_completion_year": ("Estimated completion year", "completion_year"),
-    "total_number_of_units": ("Total number of units", "units"),
-}
-
 
 def project_columns(housing: DataFrame) -> list[Column]:
     """A project's `subzone`, `completion_year` and `units`, under whichever names it has them."""
     present = {
         column: next((name for name in (*headers, column) if name in housing.columns), None)
-        for column, headers in HOUSING_HEADERS.items()
+        for column, headers in HOUSING.required.items()
     }
-    if missing := [HOUSING_HEADERS[column][0] for column, name in present.items() if not name]:
+    if missing := [HOUSING.required[column][0] for column, name in present.items() if not name]:
         raise MissingColumnsError("housing", missing)
     subzone, year, units = present.values()
     return [

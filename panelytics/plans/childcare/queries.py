@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelytics.operators.forecast import FIT_PARAMETERS, FITTED, FIXED, fit_columns
 from panelytics.operators.joins import overall
 from panelytics.plans.childcare import capacity, demand, forecasts, housing, population
-from panelytics.runtime import checkpoint
+from panelytics.runtime import checkpoint, side_by_side
 from panelytics.sources.tables import load_table
 
 
@@ -157,3 +157,15 @@ def planning_scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_uplift_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many centres each subzone should open in each of the next five years."""
     return capacity.opening_schedule(*_plan_inputs(spark, data_dir))
+
+
+def plan_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the `population_revisions` do to each subzone's plan."""
+    wide, projects = (load_table(spark, data_dir, name) for name in ("population", "housing"))
+    revisions = load_table(spark, data_dir, "population_revisions")
+    before, after = side_by_side(
+        spark,
+        lambda: capacity.revised_plan(wide, None, projects),
+        lambda: capacity.revised_plan(wide, revisions, projects),
+    )
+    return capacity.compare_plans(before, after)

@@ -7,10 +7,7 @@ from panelytics.functions.dates import parse_month, parse_month_name, require_mo
 from panelytics.functions.text import non_empty, normal_label, to_number, to_whole_number, trimmed
 
 AGENT = "salesperson_reg_num"
-RESALE_COLUMNS = ("month", "resale_price")
 ADDRESS = ("block", "street_name", "storey_range")
-RESALE_DETAILS = ("town", "flat_type", *ADDRESS, "floor_area_sqm", "lease_commence_date")
-AGENT_COLUMNS = ("property_type", "transaction_type", "transaction_date", AGENT)
 
 # The market segment that the portal serves, and the year in whose January it opened.
 PROPERTY_TYPE = "HDB"

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +12,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from panelytics.functions.text import MISSING_TOKENS, null_if_missing
 from panelytics.operators.joins import lookup_join
 from panelytics.runtime import checkpoint
-from panelytics.sources.csv_text import (
-    BYTE_ORDER_MARK,
-    Spellings,
-    header_names,
-    missing_columns,
-    position_of,
-    split_records,
-)
+from panelytics.sources.csv_text import BYTE_ORDER_MARK, header_names, split_records
+from panelytics.sources.layouts import Layout, year_positions
 from panelytics.sources.tables import MissingColumnsError
 
 # With these, text survives a round trip: padding and line breaks are kept, a null is an empty field
@@ -42,51 +37,59 @@ CSV_READ_OPTIONS = {
 def read_csv(
     spark: SparkSession,
     location: str,
-    required: Spellings,
+    layout: Layout,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """The required columns, as text, of a CSV file or folder whose files may order them freely.
+    """The layout's columns, as text, of a CSV file or folder whose files may order them freely.
 
-    Raises `MissingColumnsError` at once if any file lacks one. In a file with CRLF line ends, Spark
-    reads a CRLF inside a quoted field as LF.
+    Raises `MissingColumnsError` at once if any file lacks a required one. In a file with CRLF line
+    ends, Spark reads a CRLF inside a quoted field as LF.
     """
-    positions = {name: position_of(spellings) for name, spellings in required.items()}
-    records = read_csv_fields(spark, location, required, positions)
-    return records.select(*[value_at(name, missing_tokens).alias(name) for name in required])
+    positions = layout.positions()
+    records = _read_fields(spark, location, layout, positions)
+    return records.select(*[_value_at(name, missing_tokens).alias(name) for name in positions])
 
 
-def value_at(position: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """The text of `read_csv_fields` at the position that the named column gives."""
+def read_csv_year_cells(
+    spark: SparkSession,
+    location: str,
+    layout: Layout,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """As `read_csv`, with each record once per `year` in its file's header, and that `cell`."""
+    positions = layout.positions()
+    records = _read_fields(spark, location, layout, {**positions, "years": year_positions()})
+    labels = [_value_at(name, missing_tokens).alias(name) for name in positions]
+    cells = records.select(*labels, "fields", F.inline("years"))
+    return cells.select(*positions, "year", _value_at("position", missing_tokens).alias("cell"))
+
+
+def _value_at(position: str, missing_tokens: Sequence[str]) -> Column:
     return null_if_missing(F.get("fields", F.col(position) - 1), missing_tokens)
 
 
-def read_csv_fields(
-    spark: SparkSession, location: str, required: Spellings, per_file: Mapping[str, Column]
+def _read_fields(
+    spark: SparkSession, location: str, layout: Layout, per_file: Mapping[str, Column]
 ) -> DataFrame:
     """Each record's `fields`, beside the `per_file` expressions over its file's `header`.
 
     A first pass over plain lines finds the headers, and whether any field spans lines. If none
     does, even a single huge file is parsed in parallel.
     """
-    files = checkpoint(_inspect_files(spark, location, required))
-    lacking = F.when(F.array_size("missing") > 0, F.struct("_file", "missing"))
-    found = (
-        files.withColumn("missing", missing_columns(required))
-        .agg(
-            F.min(lacking).alias("fault"),
-            F.max_by("header", F.array_size("header")).alias("widest"),
-            (F.min("header") == F.max("header")).alias("all_alike"),
-            F.max("spans_lines").alias("spans_lines"),
-        )
-        .first()
-    )
+    files = checkpoint(_inspect_files(spark, location, layout).withColumns(dict(per_file)))
+    found = files.selectExpr(
+        "min(struct(_file, missing)) FILTER (WHERE missing != '') AS fault",
+        "max_by(struct(*), size(header)) AS widest",
+        "min(header) = max(header) AS all_alike",
+        "max(spans_lines) AS spans_lines",
+    ).first()
     if found.fault:
-        raise MissingColumnsError(*found.fault)
+        raise MissingColumnsError(found.fault["_file"], found.fault.missing.split(","))
     if found.widest is None:
-        raise MissingColumnsError(location, [names[0] for names in required.values()])
+        raise MissingColumnsError(location, [names[0] for names in layout.required.values()])
 
     # Fields are taken by position. Real names only spare a warning for each file that has them.
-    names = found.widest
+    names = found.widest.header
     if len({name.lower() for name in names if name}) < len(names):
         names = [f"_c{position}" for position in range(len(names))]
     schema = StructType([StructField(name, StringType()) for name in names])
@@ -96,23 +99,20 @@ def read_csv_fields(
         .csv(location, schema)
         .select(F.col("_metadata.file_path").alias("_file"), F.array("*").alias("fields"))
     )
-    if found.all_alike:
+    if found.all_alike and all(isinstance(found.widest[name], int | None) for name in per_file):
         # With constant positions, Spark converts only the columns that are used.
-        described = records.withColumn("header", F.lit(found.widest)).withColumns(dict(per_file))
-    else:
-        layouts = files.select("_file", *[value.alias(name) for name, value in per_file.items()])
-        described = lookup_join(records, layouts, ["_file"])
-    return described.select("fields", *per_file)
+        return records.withColumns({n: F.lit(found.widest[n]).cast("int") for n in per_file})
+    return lookup_join(records, files.select("_file", *per_file), ["_file"])
 
 
-def _inspect_files(spark: SparkSession, location: str, required: Spellings) -> DataFrame:
+def _inspect_files(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     """Each `_file` with its `header`, the first line that is not empty, and `spans_lines`.
 
     Lines that name no required column are of no use as a header. They are blanked, so that all but
     a few lines of a file collapse into one row before the shuffle.
     """
     line, in_first_block = F.col("value"), F.col("_metadata.file_block_start") == 0
-    names_a_column = reduce(or_, [line.contains(n) for names in required.values() for n in names])
+    names_a_column = reduce(or_, map(line.contains, chain(*layout.required.values())))
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     first_lines = (
         spark.read.text(location, recursiveFileLookup=True)
@@ -128,4 +128,5 @@ def _inspect_files(spark: SparkSession, location: str, required: Spellings) -> D
         .groupBy("_file")
         .agg(F.min_by("text", "position").alias("text"), F.max("spans_lines").alias("spans_lines"))
     )
-    return first_lines.withColumn("header", header_names(F.get(split_records("text"), 0)))
+    headed = first_lines.withColumn("header", header_names(F.get(split_records("text"), 0)))
+    return headed.withColumn("missing", layout.missing()).drop("text")

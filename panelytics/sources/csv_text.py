@@ -1,34 +1,18 @@
-"""CSV deliveries: many modest files, each with a header of its own and dirt to be accounted for.
+"""Splitting CSV text into records and fields, by regular expressions inside the JVM."""
 
-Spark's CSV reader applies one header to all files and does not tell how many fields a record had.
-So these files are split by regular expressions instead, inside the JVM, in batch and in streams.
-For exports of any size, see `csv_export`.
-"""
-
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelytics.functions.columns import ColumnOrName
-from panelytics.functions.text import null_if_missing, to_whole_number
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# For each column of a result, the headers that it may go by, the preferred one first.
-Spellings = Mapping[str, Sequence[str]]
-
 # Possessive quantifiers keep matching linear, and off the stack however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def spelled_as(*names: str) -> Spellings:
-    """Columns whose only header is their own name."""
-    return {name: (name,) for name in names}
-
-
 def split_records(text: ColumnOrName) -> Column:
     """The records of a CSV text, without a byte-order mark, line ends and empty lines."""
     unmarked = F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
@@ -50,43 +34,3 @@ def unquote(field: Column) -> Column:
 def header_names(record: ColumnOrName) -> Column:
     """The column names in a header record; none if the record is null."""
     return F.coalesce(F.transform(split_fields(record), unquote), F.array())
-
-
-def with_header(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by its `header` names and its later `records`."""
-    split = files.withColumn("_all", split_records(F.col("content").cast("string")))
-    return split.withColumns(
-        {
-            "header": header_names(F.get("_all", 0)),
-            "records": F.slice("_all", 2, F.array_size("_all")),
-        }
-    ).drop("content", "_all")
-
-
-def position_of(spellings: Sequence[str]) -> Column:
-    """Where the `header` has a column, counted from 1; null if nowhere. Earlier spellings win."""
-    found = [F.nullif(F.array_position("header", name), F.lit(0)) for name in spellings]
-    return F.coalesce(*found).cast("int")
-
-
-def missing_columns(required: Spellings) -> Column:
-    """The required columns that the `header` lacks, each by its preferred spelling."""
-    absent = [F.when(position_of(names).isNull(), names[0]) for names in required.values()]
-    return F.array_compact(F.array(*absent))
-
-
-def year_positions() -> Column:
-    """The `year` and `position` of each whole number in the `header`; of repeats, the first."""
-    columns = F.transform(
-        F.array_distinct("header"),
-        lambda name: F.struct(
-            to_whole_number(name).alias("year"),
-            F.array_position("header", name).cast("int").alias("position"),
-        ),
-    )
-    return F.filter(columns, lambda column: column["year"].isNotNull())
-
-
-def field_at(position: ColumnOrName) -> Column:
-    """The text at a position of the record's `fields`; null if absent or a missing-value token."""
-    return null_if_missing(unquote(F.try_element_at("fields", position)))

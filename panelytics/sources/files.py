@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -26,10 +27,18 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """As `read_files`, as a stream in which each file appears once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_relative_paths(reader.load(folder, recursiveFileLookup=True), folder)
+    reader = folder_watcher(spark, files_per_batch)
+    return _with_relative_paths(reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA), folder)
+
+
+def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that misses no file below its folder.
+
+    By default Spark ignores a new file whose modification time is a week behind the others, as that
+    of a copied or restored delivery can be.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:

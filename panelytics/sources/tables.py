@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelytics.sources.files import Location
+from panelytics.sources.files import Location, folder_watcher
 
 # A stream cannot infer its schema, since its folder may still be empty.
 STREAM_SCHEMAS = {
@@ -51,7 +51,4 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that land in `folder` as a stream of the raw table `name`."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return folder_watcher(spark, files_per_batch).load(folder, "parquet", STREAM_SCHEMAS[name])

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelytics.jobs.deliveries import FINDINGS, delivered_records, sort_out
 from panelytics.plans.resales.activity import participation
 from panelytics.plans.resales.inputs import (
     AGENT,
-    RESALE_COLUMNS,
     engagements,
     has_readable_month,
     labelled,
@@ -16,7 +14,9 @@ from panelytics.plans.resales.inputs import (
     typed_resale_columns,
 )
 from panelytics.runtime import cached, checkpoint, side_by_side
+from panelytics.sources.deliveries import FINDINGS, delivered_records, sort_out
 from panelytics.sources.files import empty_files, stream_files
+from panelytics.sources.layouts import RESALES
 from panelytics.sources.store import StoredTable
 from panelytics.streaming.sinks import for_each_batch, quarantine, upsert_into
 
@@ -107,21 +107,21 @@ def start_file_ingest(
 
     def load(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            rows, set_aside = sort_out(batch)
+            rows, faulty_records, rejected_files = sort_out(batch)
             side_by_side(
                 spark,
                 lambda: typed.append(rows, number),
-                lambda: faulty.append(set_aside["quarantine"], number),
-                lambda: rejected.upsert(set_aside["rejected_files"], number),
+                lambda: faulty.append(faulty_records, number),
+                lambda: rejected.upsert(rejected_files, number),
                 lambda: totals.upsert(_totals_after(rows, totals), number),
             )
 
     # The stream never sees files of no bytes, so each start looks for them.
-    lacks_everything = F.lit(",".join(RESALE_COLUMNS)).alias("missing_columns")
+    lacks_everything = F.lit(",".join(RESALES.required)).alias("missing_columns")
     rejected.upsert(empty_files(spark, folder).select("path", lacks_everything))
 
     fault = F.when(~has_readable_month(), "unreadable month")
-    texts = delivered_records(stream_files(spark, folder, files_per_batch), "resales", fault)
+    texts = delivered_records(stream_files(spark, folder, files_per_batch), RESALES, fault)
     stream = texts.select("path", *typed_resale_columns(), *FINDINGS)
     return [for_each_batch(stream, load, output, "resales", interval)]
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from panelytics.functions.sql import statement
-from panelytics.jobs.planning_update import plan_revision_impact, planning_update
+from panelytics.jobs.planning_update import planning_update
 from panelytics.plans.childcare import capacity, queries, sql
 from tests import brute_force
 from tests.brute_force import PARAMETERS, centres, checked_forecast, flats_due, grouped
@@ -199,7 +199,7 @@ def test_planning_update_plans_on_the_revised_figures(spark, data_dir):
 
 
 def test_revision_impact_holds_both_plans(spark, sample_dir):
-    impact = plan_revision_impact(spark, sample_dir)
+    impact = queries.plan_revision_impact(spark, sample_dir)
     for side, plan in {"before": queries.capacity_gap, "after": planning_update}.items():
         found = impact.select("subzone", f"required_centres_plan_{side}", f"priority_rank_{side}")
         columns = "subzone", "required_centres_plan", "priority_rank"

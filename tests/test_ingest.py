@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelytics.jobs import deliveries, workbook_ingest
-from panelytics.sources import csv_text
+from panelytics.jobs import csv_ingest, workbook_ingest
+from panelytics.sources import csv_text, deliveries, layouts
 from panelytics.sources.csv_export import CSV_WRITE_OPTIONS, read_csv
 from panelytics.sources.store import read_table
 from panelytics.sources.tables import MissingColumnsError
@@ -17,6 +17,7 @@ from tests.comparing import assert_rows
 from tests.samples import lay_out, read_rows, sample_files, workbook
 from tests.sessions import spark_setting
 
+A_AND_B = layouts.Layout(layouts.spelled_as("a", "b"))
 REQUIRED = {
     "resales": "month,resale_price",
     "agent_records": "property_type,transaction_type,transaction_date,salesperson_reg_num",
@@ -82,7 +83,7 @@ def test_file_check(spark, sample_dir, tmp_path):
         surplus = [len(record) - len(header) for record in records]
         counts = len(records), sum(n > 0 for n in surplus), sum(n < 0 for n in surplus)
         expected.append((file["path"], file["dataset"], not missing, missing, *counts))
-    assert_rows(deliveries.csv_file_check(spark, sample_dir, str(tmp_path)), expected)
+    assert_rows(csv_ingest.csv_file_check(spark, sample_dir, str(tmp_path)), expected)
     rejected = [(row[0], row[1], row[3]) for row in expected if row[3]]
     assert_rows(read_table(spark, str(tmp_path), "rejected_files"), rejected)
 
@@ -92,7 +93,7 @@ def test_unknown_dataset_needs_nothing_and_long_fields_are_fine(spark):
     rows = [("a", "other", ""), ("b", "other", f"x,y\n{long_field},1\n" + "," * 50_000)]
     files = spark.createDataFrame(rows, "path string, dataset string, content string")
     expected = [("a", "other", True, "", 0, 0, 0), ("b", "other", True, "", 2, 1, 0)]
-    assert_rows(deliveries.check_files(files), expected)
+    assert_rows(deliveries.check_files(files, layouts.BY_DATASET), expected)
 
 
 FIELDS = st.one_of(
@@ -115,9 +116,9 @@ def test_splitting_agrees_with_pythons_csv_module(spark, texts):
 @pytest.mark.parametrize(
     ("dataset", "ingest", "typed"),
     [
-        ("auctions", deliveries.ingest_auctions, typed_auction),
-        ("housing", deliveries.ingest_housing, typed_project),
-        ("indicators", deliveries.ingest_indicators, typed_indicator),
+        ("auctions", csv_ingest.ingest_auctions, typed_auction),
+        ("housing", csv_ingest.ingest_housing, typed_project),
+        ("indicators", csv_ingest.ingest_indicators, typed_indicator),
     ],
 )
 def test_deliveries_are_loaded_or_accounted_for(
@@ -144,7 +145,7 @@ def test_export_columns_are_found_by_each_files_header(spark, tmp_path):
         "one.csv": '\N{BYTE ORDER MARK}a,b\r\n1,"x\r\ny"\r\n\r\nNA,""\r\n',
         "more/two.csv": '\nextra,"b",a,a\n0," p, ""q"" ",2,9\n0,short\n0,"v\r\nw",3\n',
     }
-    folder, columns = lay_out(files, tmp_path), csv_text.spelled_as("a", "b")
+    folder, columns = lay_out(files, tmp_path), A_AND_B
     common = [("1", "x\ny"), ("2", ' p, "q" '), (None, "short"), ("3", "v\r\nw")]
     assert_rows(read_csv(spark, folder, columns), [*common, (None, None)])
     assert_rows(read_csv(spark, folder, columns, missing_tokens=()), [*common, ("NA", "")])
@@ -156,7 +157,7 @@ def test_large_export_is_split_unless_fields_span_lines(spark, tmp_path, start,
     rows = [(str(i), note if i == 4000 else None) for i in range(5000)]
     text = start + '"a",b\r\n' + "".join(f'{a},"{b or ""}"\r\n' for a, b in rows)
     with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
-        found = read_csv(spark, lay_out({"a.csv": text}, tmp_path), csv_text.spelled_as("a", "b"))
+        found = read_csv(spark, lay_out({"a.csv": text}, tmp_path), A_AND_B)
         assert_rows(found, rows)
         tasks = found.select(F.spark_partition_id()).distinct().count()
     assert (tasks == 1) == ("\n" in note)
@@ -168,14 +169,14 @@ def test_any_text_survives_an_export(spark, tmp_path, alphabet):
     rows = [(text, skipped, text) for text, skipped in zip(texts, reversed(texts))]
     table = spark.createDataFrame(rows, "a string, skipped string, b string")
     table.write.options(**CSV_WRITE_OPTIONS).csv(str(tmp_path / "export"))
-    found = read_csv(spark, str(tmp_path / "export"), csv_text.spelled_as("a", "b"), ())
+    found = read_csv(spark, str(tmp_path / "export"), A_AND_B, ())
     assert_rows(found, zip(texts, texts))
 
 
 def test_export_names_the_file_that_lacks_a_column(spark, tmp_path):
     folder = lay_out({"good.csv": "a,b\n1,2\n", "bad.csv": "x,y\na,b\n"}, tmp_path)
     with pytest.raises(MissingColumnsError, match="bad.csv lacks the required columns: a, b"):
-        read_csv(spark, folder, csv_text.spelled_as("a", "b"))
+        read_csv(spark, folder, A_AND_B)
 
 
 def test_sample_workbooks(spark, sample_dir, tmp_path):
