@@ -59,6 +59,12 @@ def yearly_demand(residents: DataFrame, take_up: float = TAKE_UP) -> DataFrame:
     )
 
 
+def last_demand_year(residents: DataFrame) -> Column:
+    """The last year of `yearly_demand`, found without reading a count or shuffling a row."""
+    observed = _of_childcare_age(residents).where(F.col("age_num") != PARTIAL_AGE)
+    return overall(observed, F.max("year"))
+
+
 def merged_subzones(cohorts: DataFrame) -> DataFrame:
     """The names under which `yearly_demand` adds up several areas of `cohort_demand`.
 

@@ -1,10 +1,8 @@
 """The study's tables, computed from the raw population and housing tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelytics.operators.forecast import FIT_PARAMETERS, FITTED, FIXED, fit_columns
-from panelytics.operators.joins import overall
 from panelytics.plans.childcare import capacity, demand, forecasts, housing, population
 from panelytics.runtime import checkpoint, side_by_side
 from panelytics.sources.tables import load_table
@@ -66,7 +64,7 @@ def baseline_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def housing_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand that flats due in the forecast years add, per subzone and year."""
-    last_year = overall(_demand(spark, data_dir), F.max("year"))
+    last_year = demand.last_demand_year(population_long(spark, data_dir))
     return housing.housing_uplift(load_table(spark, data_dir, "housing"), last_year)
 
 
