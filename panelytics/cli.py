@@ -155,6 +155,11 @@ class Commands:
         """Rewrite a stored table as one folder. Stop its stream first."""
         StoredTable(self._spark, f"{output}/{name}").compact()
 
+    def superseded(self, output, name):
+        """List the folders that a stored table no longer uses. Nothing is deleted."""
+        for folder in StoredTable(self._spark, f"{output}/{name}").superseded_folders():
+            print(folder)
+
     def show(self, output, name, *, order_by, rows):
         """Print the first rows of a stored table."""
         table = read_table(self._spark, output, name)

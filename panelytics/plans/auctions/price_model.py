@@ -100,6 +100,11 @@ def fit_models(
     return models.withColumn("elasticity", coefficient(SUPPLY_FEATURE))
 
 
+def series_keys(models: DataFrame) -> list[str]:
+    """The keys by which a table of `fit_models` was fitted."""
+    return models.columns[: models.columns.index("test_start")]
+
+
 def predict(features: DataFrame, models: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Join the usable rounds to their models, and add `predicted_price` and `residual`."""
     return (

@@ -79,6 +79,11 @@ class Location:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The names of what is directly inside this folder."""
+        entries = self._file_system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._path)

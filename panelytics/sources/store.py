@@ -2,12 +2,15 @@
 
 Every write goes to a new folder, and only then is a small commit file added that lists the folders
 making up the table. Readers follow the last commit, so they never see half a write, and a rerun
-replaces rows instead of doubling them. Nothing is overwritten or deleted: folders that the last
-commit does not list are left to the storage's retention rules. A table has one writer at a time.
+replaces rows instead of doubling them. Nothing is overwritten or deleted; `superseded_folders`
+tells what may go. A table has one writer at a time.
+
+This is the little that the jobs need of a table format, on plain files and with no extra jars.
 """
 
 import dataclasses
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -24,6 +27,8 @@ from panelytics.sources.files import Location
 # Upserts are folded into the table once there are this many, which bounds the work of a read.
 MAX_PENDING_UPSERTS = 24
 
+_FOLDER_NAME = re.compile(r"v(?P<version>[0-9]{8})-[0-9a-f]{8}")
+
 
 @dataclasses.dataclass(frozen=True)
 class Commit:
@@ -170,6 +175,14 @@ class StoredTable:
             return self
         return self.replace(self.read(), file_format=last.file_format)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced or abandoned writes, which only readers of old states need."""
+        last = self._readable_commit()
+        # A write that is under way has a higher version, and so is not among them.
+        writes = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names()))
+        ended = {write[0] for write in writes if int(write["version"]) <= last.version}
+        return [f"{self.path}/{name}" for name in sorted(ended - {*last.folders, *last.upserts})]
+
     def _readable_commit(self) -> Commit:
         commit = self.last_commit()
         if not commit.version:

@@ -56,16 +56,18 @@ def start_price_scoring(
     """
     spark = auctions.sparkSession
     models = StoredTable(spark, models_path).read()
-    rounds = StoredTable(spark, f"{output}/bidding_rounds", [*SERIES, *ROUND])
-    scores = StoredTable(spark, f"{output}/scores", [*SERIES, *ROUND])
+    keys = price_model.series_keys(models)
+    rounds = StoredTable(spark, f"{output}/bidding_rounds", [*keys, *ROUND])
+    scores = StoredTable(spark, f"{output}/scores", [*keys, *ROUND])
     lots, faulty = _sort_out(auctions)
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = rounds.upsert(batch).last_written().select(*SERIES).distinct()
-        scores.sync(price_model.score_new_rounds(rounds.read(within=touched), models), touched)
+        touched = rounds.upsert(batch).last_written().select(*keys).distinct()
+        so_far = rounds.read(within=touched)
+        scores.sync(price_model.score_new_rounds(so_far, models, keys), touched)
 
     return [
-        for_each_batch(bidding.consolidate(lots), update, output, "scores", interval),
+        for_each_batch(bidding.consolidate(lots, keys), update, output, "scores", interval),
         quarantine(faulty, output, interval),
     ]
 

@@ -58,6 +58,7 @@ ODD_CELLS = {
         "total_number_of_units": _NUMBERS,
     },
 }
+MALFORMED_BUT_UNUSED_LOT = {"vehicle_class": "Category C", "month": "soon", "bidding_no": "first"}
 KEYED_TABLES = ("planning_scenarios", "csv_files", "population_workbooks")
 TABLES = (*ODD_CELLS, *KEYED_TABLES)
 DOMINANT_KEYS = {"resales": "town", "agent_records": "salesperson_reg_num", "housing": "subzone"}
@@ -88,6 +89,8 @@ def write_roughened_copy(source: Path, target: Path) -> None:
                     row[column] = luck.choice(odd_values)
         if name in ODD_CELLS:
             rows += rows[::17]
+        if name == "auctions":
+            rows.append(rows[0] | MALFORMED_BUT_UNUSED_LOT)
         random.Random(1).shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 

@@ -6,7 +6,8 @@ import pytest
 
 from panelytics import cli
 from panelytics.sources.store import read_table
-from tests.samples import TABLES, lay_out, sample_files
+from tests.comparing import assert_rows
+from tests.samples import TABLES, lay_out, read_rows, sample_files, write_csv_parts
 
 
 def test_every_command_explains_itself(capsys):
@@ -72,6 +73,17 @@ def test_command_fills_its_table(spark, rough_dir, tmp_path, command, table):
     assert read_table(spark, output, table).count() == rows > 0
 
 
+def test_models_of_the_job_score_a_stream(spark, rough_dir, tmp_path):
+    export = write_csv_parts(read_rows(rough_dir, "auctions"), tmp_path / "export")
+    lots = {"0.parquet": Path(rough_dir, "auctions.parquet").read_bytes()}
+    landing, output = lay_out(lots, tmp_path / "landing"), str(tmp_path / "output")
+    cli.main(["quota-price", export, output, "--test-months", "6", "--replicates", "10"])
+    cli.main(["stream-price-scores", landing, f"{output}/price_models", output])
+    expected = read_table(spark, output, "predictions").where("split = 'test'").drop("split")
+    assert expected.select("month_dt").distinct().count() == 6
+    assert_rows(read_table(spark, output, "scores"), expected, tol=1e-6)
+
+
 @pytest.mark.usefixtures("spark")
 def test_compute_and_show(sample_dir, tmp_path, capsys):
     cli.main(["compute", "yearly_report", sample_dir, str(tmp_path), "--file-format", "csv"])

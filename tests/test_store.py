@@ -1,5 +1,7 @@
 """Stored tables: atomic writes, upserts, and writes that count once."""
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -34,6 +36,15 @@ def test_replace_does_not_disturb_an_earlier_reader(table, rows):
     assert_rows(table.read(), [("b", 2)])
 
 
+def test_superseded_folders_leave_out_all_that_is_live_or_foreign(table, rows):
+    (replaced,) = table.replace(rows(("a", 1))).last_commit().folders
+    table.replace(rows(("b", 2))).upsert(rows(("c", 3)))
+    abandoned, under_way = "v00000002-0123abcd", "v00000004-0123abcd"
+    for name in (abandoned, under_way, "various notes"):
+        Path(table.path, name).mkdir()
+    assert table.superseded_folders() == [f"{table.path}/{name}" for name in (replaced, abandoned)]
+
+
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert, StoredTable.sync])
 def test_failed_write_leaves_the_table_as_it_was(table, rows, write):
     table.replace(rows(("a", 1)))
