@@ -131,7 +131,9 @@ def monthly_price_supply(
     rounds: DataFrame, keys: Sequence[str] = SERIES, rows: int = SMOOTHING_ROWS
 ) -> DataFrame:
     """Monthly premium, quota and bid pressure; the first two also smoothed over full windows."""
-    monthly = rounds.repartition(*keys).groupBy(*keys, "month_dt").agg(
+    # One shuffle by series serves both the months and the smoothing.
+    by_month = rounds.repartition(*keys).groupBy(*keys, "month_dt")
+    monthly = by_month.agg(
         F.avg("premium").alias("premium"),
         F.sum("quota").alias("quota"),
         F.avg("bid_pressure").alias("bid_pressure"),

@@ -134,12 +134,15 @@ def baseline_method(source_year: Column, last_year: Column) -> Column:
     return F.when(source_year == last_year, "observed").otherwise("backfilled_last_observed")
 
 
-def baseline(latest: DataFrame, capacity: int = CENTRE_CAPACITY) -> DataFrame:
-    """`latest_demand`, which is read twice, restated for the last year of any subzone.
+def baseline(
+    latest: DataFrame, capacity: int = CENTRE_CAPACITY, last_year: int | None = None
+) -> DataFrame:
+    """`latest_demand` restated for `last_year`; by default its own, which takes a second pass.
 
     Today's centres are those that today's demand implies; no register of centres is read.
     """
-    return latest.withColumn("year", overall(latest, F.max("source_year"))).select(
+    year = overall(latest, F.max("source_year")) if last_year is None else F.lit(last_year)
+    return latest.withColumn("year", year).select(
         *SUBZONE,
         "year",
         "source_year",

@@ -1,6 +1,7 @@
 """The live baseline of childcare demand."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelytics.plans.childcare import demand
@@ -35,9 +36,12 @@ def start_demand_baseline(
 
     def update(batch: DataFrame, _: int) -> None:
         touched = cells.upsert(batch).last_written().select(*SUBZONE).distinct()
-        revised = latest_demand(touched)
-        others = baseline.read().join(touched, list(SUBZONE), "left_anti").select(*revised.columns)
-        baseline.sync(demand.baseline(checkpoint(revised.unionByName(others))))
+        revised, stored = checkpoint(latest_demand(touched)), baseline.read()
+        years = revised.select("source_year").union(stored.select("source_year"))
+        last_year = years.agg(F.max("source_year")).first()[0]
+        outdated = stored.where(F.col("year") < last_year).join(revised, list(SUBZONE), "left_anti")
+        changed = revised.unionByName(outdated.select(*revised.columns))
+        baseline.upsert(demand.baseline(changed, last_year=last_year))
 
     if not baseline.exists():
         cells.replace(published_cells(demand.childcare_rows(population), SINGLE_AGE_LABELS))
