@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelytics.runtime import checkpoint, shuffle_partitions
@@ -16,20 +16,28 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of a measured table that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= broadcast_limit(df.sparkSession)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give each of many `rows` the columns of its one `lookup` row; `how` is inner or left.
+    """Give each of many `rows` the columns of its `lookup` rows; `how` is inner or left.
 
     The lookup is computed and measured first. Within `spark.panelytics.maxBroadcastBytes` it is
     broadcast and the rows are never shuffled. Beyond that the join shuffles, with hot keys salted.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is inner or left, not {how!r}.")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
@@ -43,8 +51,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         sizes.select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_salts")).where("_salts > 1")
     )
     salts = F.coalesce("_salts", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition id parts even identical rows, and a retried task gets the same one again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
     salted = rows.join(hot_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
     copies = lookup.join(hot_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
@@ -57,12 +66,12 @@ def for_each_value(df: DataFrame, name: str, values: Sequence[object]) -> DataFr
     return df.withColumn(name, F.explode(F.lit(list(values))))
 
 
-def for_each_scenario(df: DataFrame, scenarios: DataFrame, scenario_key: str) -> DataFrame:
+def for_each_scenario(df: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Repeat every row once per row of a parameter table, adding that table's columns.
 
-    Rows fan out where they are, by the unique `scenario_key`, and each copy then looks up its one
-    scenario.
+    The parameter table is measured and broadcast. One beyond the broadcast limit is refused, since
+    it would multiply the rows by hundreds of thousands.
     """
-    all_keys = overall(scenarios, F.collect_list(scenario_key))
-    copies = df.withColumn(scenario_key, all_keys).withColumn(scenario_key, F.explode(scenario_key))
-    return lookup_join(copies, scenarios, [scenario_key]).select(*df.columns, *scenarios.columns)
+    if not _fits_broadcast(scenarios):
+        raise ValueError(f"The scenarios exceed {BROADCAST_LIMIT_SETTING}; sweep them in parts.")
+    return df.crossJoin(F.broadcast(scenarios))

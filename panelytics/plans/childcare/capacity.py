@@ -143,7 +143,7 @@ def scenario_sweep(models: DataFrame, housing: DataFrame | None, scenarios: Data
         "horizon",
         F.when(F.col("use_housing"), CHILDREN_PER_FLAT).otherwise(0.0).alias("children_per_flat"),
     )
-    gaps = _gaps(for_each_scenario(_today(models), usable, "scenario_id"), housing)
+    gaps = _gaps(for_each_scenario(_today(models), usable), housing)
     plans = gaps.select("scenario_id", *SUBZONE, "plan_year", *_SIZES, "delta_centres")
     return with_rank(plans, _urgency("delta_centres"), "priority_rank", ["scenario_id"])
 

@@ -47,8 +47,8 @@ def test_scenarios_fan_out(spark):
     rows = spark.createDataFrame([("a",), ("b",)], "key string")
     scenarios = spark.createDataFrame([(70, 0.5), (-3, 0.9)], "scenario int, share double")
     expected = [(key, *scenario) for key in "ab" for scenario in [(70, 0.5), (-3, 0.9)]]
-    assert_rows(joins.for_each_scenario(rows, scenarios, "scenario"), expected)
-    assert joins.for_each_scenario(rows, scenarios.where("share > 1"), "scenario").isEmpty()
+    assert_rows(joins.for_each_scenario(rows, scenarios), expected)
+    assert joins.for_each_scenario(rows, scenarios.where("share > 1")).isEmpty()
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
