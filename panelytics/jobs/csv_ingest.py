@@ -4,11 +4,17 @@ Besides its typed table, each load writes `rejected_files` and `quarantine`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelytics.functions.dates import parse_month
+from panelytics.functions.dates import parse_month, parse_month_name
 from panelytics.functions.text import to_number, to_whole_number
 from panelytics.plans.auctions.bidding import FIGURES, lot_fault
 from panelytics.plans.childcare.housing import project_columns
+from panelytics.plans.resales.inputs import (
+    has_readable_month,
+    typed_agent_columns,
+    typed_resale_columns,
+)
 from panelytics.runtime import cached, new_work_folder
 from panelytics.sources import layouts
 from panelytics.sources.deliveries import (
@@ -34,6 +40,20 @@ def csv_file_check(spark: SparkSession, data_dir: str, output: str | None = None
     return checks
 
 
+def ingest_resales(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load a folder of resale files into the typed table `resales`, and return it."""
+    fault = F.when(~has_readable_month(), "unreadable month")
+    texts = delivered_records(read_files(spark, folder), layouts.RESALES, fault)
+    return _store(texts.select("path", *typed_resale_columns(), *FINDINGS), output, "resales")
+
+
+def ingest_agents(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load a folder of agent register files into the typed `agent_records`, and return it."""
+    fault = F.when(parse_month_name("transaction_date").isNull(), "unreadable transaction_date")
+    texts = delivered_records(read_files(spark, folder), layouts.AGENT_RECORDS, fault)
+    return _store(texts.select("path", *typed_agent_columns(), *FINDINGS), output, "agent_records")
+
+
 def ingest_auctions(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of auction files into the typed table `auctions`, and return it."""
     records = delivered_records(read_files(spark, folder), layouts.AUCTIONS, lot_fault()).select(

@@ -7,6 +7,7 @@ from panelytics.functions.text import to_number, trimmed
 from panelytics.plans.childcare.population import LABELS, SHEET_YEARS
 from panelytics.runtime import cached
 from panelytics.sources.files import read_files
+from panelytics.sources.listing import has_hidden_name
 from panelytics.sources.store import publish, read_table
 from panelytics.sources.workbooks import read_year_sheets
 
@@ -22,7 +23,8 @@ def sheet_rows(files: DataFrame) -> DataFrame:
 
 def rejected_workbooks(rows: DataFrame) -> DataFrame:
     """The files among `sheet_rows` that gave no data, with the reason."""
-    return rows.dropna(subset="reason").select("path", "reason")
+    reason = F.when(has_hidden_name(), "hidden name").otherwise(F.col("reason"))
+    return rows.dropna(subset="reason").select("path", reason.alias("reason"))
 
 
 def population_cells(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How the study reads raw resales and agent records. Repeated rows count each time."""
+"""How the study reads resales and agent records, raw or typed. Repeated rows count each time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ LAUNCH_YEAR = 2018
 
 def sales(resales: DataFrame) -> DataFrame:
     """Resales with `month_dt` and `price`. Null months are skipped; malformed ones fail the job."""
+    if "month" not in resales.columns:
+        return resales.dropna(subset="month_dt").withColumn("price", F.col("resale_price"))
     return resales.dropna(subset="month").withColumns(
         {"month_dt": require_month("month"), "price": to_number("resale_price")}
     )
@@ -41,11 +43,23 @@ def typed_resale_columns() -> list[Column]:
     ]
 
 
+def typed_agent_columns() -> list[Column]:
+    """All columns of a raw agent record, with its month read and its labels in upper case."""
+    return [
+        parse_month_name("transaction_date").alias("month_dt"),
+        *map(F.col, (AGENT, "salesperson_name")),
+        *[F.upper(name).alias(name) for name in ("property_type", "transaction_type")],
+        F.col("represented"),
+        normal_label("town").alias("town"),
+        F.col("general_location"),
+    ]
+
+
 def dated_records(agent_records: DataFrame) -> DataFrame:
     """Agent records that have a readable `month_dt`. An empty agent id becomes null."""
-    return agent_records.withColumns(
-        {"month_dt": parse_month_name("transaction_date"), AGENT: non_empty(AGENT)}
-    ).where(F.col("month_dt").isNotNull())
+    if "transaction_date" in agent_records.columns:
+        agent_records = agent_records.withColumn("month_dt", parse_month_name("transaction_date"))
+    return agent_records.withColumn(AGENT, non_empty(AGENT)).where(F.col("month_dt").isNotNull())
 
 
 def is_engagement() -> Column:

@@ -60,9 +60,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors while a job writes it to several places; lineage covers losses."""
+    """Keep `df` on the executors while a job writes it to several places; lineage covers losses.
+
+    It is computed first, so that writers which run side by side do not each compute it.
+    """
     try:
-        yield df.persist()
+        df.persist().count()
+        yield df
     finally:
         df.unpersist()
 

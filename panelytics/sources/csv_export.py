@@ -11,9 +11,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelytics.functions.text import MISSING_TOKENS, null_if_missing
 from panelytics.operators.joins import lookup_join
-from panelytics.runtime import checkpoint
+from panelytics.runtime import checkpoint, side_by_side
 from panelytics.sources.csv_text import BYTE_ORDER_MARK, header_names, split_records
+from panelytics.sources.files import Location
 from panelytics.sources.layouts import Layout, year_positions
+from panelytics.sources.listing import has_hidden_name, list_files
 from panelytics.sources.tables import MissingColumnsError
 
 # With these, text survives a round trip: padding and line breaks are kept, a null is an empty field
@@ -32,6 +34,10 @@ CSV_READ_OPTIONS = {
     # When it skips a field that holds doubled quotes, the parser can lose the field after it.
     "columnPruning": False,
 }
+# Left to itself, the parser of whole files takes a file's first line end for all its others, and
+# rewrites those within quotes. So records end at LF, an empty CRLF line passes for a comment, and
+# `_value_at` takes the CR off a record's last field.
+_WHOLE_FILE_OPTIONS = {"multiLine": True, "lineSep": "\n", "comment": "\r"}
 
 
 def read_csv(
@@ -42,8 +48,9 @@ def read_csv(
 ) -> DataFrame:
     """The layout's columns, as text, of a CSV file or folder whose files may order them freely.
 
-    Raises `MissingColumnsError` at once if any file lacks a required one. In a file with CRLF line
-    ends, Spark reads a CRLF inside a quoted field as LF.
+    Raises `MissingColumnsError` at once if any file lacks a required one, as an empty file does.
+    Lines may end in LF or CRLF, also mixed, and a line of only blanks is no record. No file affects
+    how another is read.
     """
     positions = layout.positions()
     records = _read_fields(spark, location, layout, positions)
@@ -60,12 +67,15 @@ def read_csv_year_cells(
     positions = layout.positions()
     records = _read_fields(spark, location, layout, {**positions, "years": year_positions()})
     labels = [_value_at(name, missing_tokens).alias(name) for name in positions]
-    cells = records.select(*labels, "fields", F.inline("years"))
+    cells = records.select(*labels, "fields", "has_stray_returns", F.inline("years"))
     return cells.select(*positions, "year", _value_at("position", missing_tokens).alias("cell"))
 
 
 def _value_at(position: str, missing_tokens: Sequence[str]) -> Column:
-    return null_if_missing(F.get("fields", F.col(position) - 1), missing_tokens)
+    field, following = F.get("fields", F.col(position) - 1), F.get("fields", F.col(position))
+    ends_line = F.col("has_stray_returns") & field.endswith("\r") & following.isNull()
+    bare = F.when(field != "\r", F.left(field, F.length(field) - 1))
+    return null_if_missing(F.when(ends_line, bare).otherwise(field), missing_tokens)
 
 
 def _read_fields(
@@ -73,60 +83,108 @@ def _read_fields(
 ) -> DataFrame:
     """Each record's `fields`, beside the `per_file` expressions over its file's `header`.
 
-    A first pass over plain lines finds the headers, and whether any field spans lines. If none
-    does, even a single huge file is parsed in parallel.
+    A first pass over plain lines finds each file's header, and whether a field of it spans lines. A
+    large file in which none does is parsed in parallel, line by line. Any other is parsed whole.
     """
-    files = checkpoint(_inspect_files(spark, location, layout).withColumns(dict(per_file)))
+    settings = spark._jsparkSession.sessionState().conf()
+    smallest_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    is_large = F.col("_metadata.file_size") > smallest_split
+    files, _ = side_by_side(
+        spark,
+        lambda: checkpoint(_inspect_files(spark, location, layout, is_large).withColumns(per_file)),
+        lambda: _refuse_empty_files(spark, location, layout),
+    )
     found = files.selectExpr(
         "min(struct(_file, missing)) FILTER (WHERE missing != '') AS fault",
         "max_by(struct(*), size(header)) AS widest",
-        "min(header) = max(header) AS all_alike",
-        "max(spans_lines) AS spans_lines",
+        "min(struct(header, has_returns)) = max(struct(header, has_returns)) AS all_alike",
+        "collect_set(is_large AND NOT spans_lines) AS ways",
+        # One number for each file that takes a task to itself.
+        "collect_list(xxhash64(_file)) FILTER (WHERE is_large AND spans_lines) AS unsplittable",
     ).first()
     if found.fault:
         raise MissingColumnsError(found.fault["_file"], found.fault.missing.split(","))
     if found.widest is None:
-        raise MissingColumnsError(location, [names[0] for names in layout.required.values()])
+        raise MissingColumnsError(location, _required_headers(layout))
 
     # Fields are taken by position. Real names only spare a warning for each file that has them.
     names = found.widest.header
     if len({name.lower() for name in names if name}) < len(names):
         names = [f"_c{position}" for position in range(len(names))]
     schema = StructType([StructField(name, StringType()) for name in names])
-    options = CSV_READ_OPTIONS | {"multiLine": found.spans_lines, "recursiveFileLookup": True}
-    records = (
-        spark.read.options(**options)
-        .csv(location, schema)
+    # A filter on file metadata is applied to the list of files, so each is parsed only once.
+    is_split = is_large & ~F.xxhash64("_metadata.file_path").isin(found.unsplittable)
+    parts = [_parse(spark, location, schema, is_split, by_line) for by_line in found.ways]
+    records, per_file = reduce(DataFrame.union, parts), [*per_file, "has_returns"]
+    if found.all_alike and all(isinstance(found.widest[name], int | None) for name in per_file):
+        # Constant positions spare the join.
+        types = dict(files.dtypes)
+        records = records.withColumns({n: F.lit(found.widest[n]).cast(types[n]) for n in per_file})
+    else:
+        records = lookup_join(records, files.select("_file", *per_file), ["_file"])
+    return records.withColumn("has_stray_returns", F.col("has_returns") & ~F.col("by_line"))
+
+
+def _parse(
+    spark: SparkSession, location: str, schema: StructType, is_split: Column, by_line: bool
+) -> DataFrame:
+    options = CSV_READ_OPTIONS | ({"multiLine": False} if by_line else _WHOLE_FILE_OPTIONS)
+    records = spark.read.options(**options, recursiveFileLookup=True).csv(location, schema)
+    first, *others = (F.col("fields")[position] for position in range(len(schema)))
+    is_blank = first.rlike(r"\A[\x00-\x20]+\z") & F.coalesce(*others, F.lit(None)).isNull()
+    return (
+        records.where(is_split == by_line)
         .select(F.col("_metadata.file_path").alias("_file"), F.array("*").alias("fields"))
+        .where(first.isNull() | ~is_blank)
+        .withColumn("by_line", F.lit(by_line))
     )
-    if found.all_alike and all(isinstance(found.widest[name], int | None) for name in per_file):
-        # With constant positions, Spark converts only the columns that are used.
-        return records.withColumns({n: F.lit(found.widest[n]).cast("int") for n in per_file})
-    return lookup_join(records, files.select("_file", *per_file), ["_file"])
 
 
-def _inspect_files(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """Each `_file` with its `header`, the first line that is not empty, and `spans_lines`.
+def _required_headers(layout: Layout) -> list[str]:
+    return [names[0] for names in layout.required.values()]
+
+
+def _refuse_empty_files(spark: SparkSession, location: str, layout: Layout) -> None:
+    files = list_files(spark, Location(spark, location).qualified())
+    if empty := files.where("length = 0").where(~has_hidden_name()).agg(F.min("path")).first()[0]:
+        raise MissingColumnsError(empty, _required_headers(layout))
+
+
+def _inspect_files(
+    spark: SparkSession, location: str, layout: Layout, is_large: Column
+) -> DataFrame:
+    """Each `_file` with its `header`, the first line that is not empty, and how its lines end.
 
     Lines that name no required column are of no use as a header. They are blanked, so that all but
     a few lines of a file collapse into one row before the shuffle.
     """
     line, in_first_block = F.col("value"), F.col("_metadata.file_block_start") == 0
     names_a_column = reduce(or_, map(line.contains, chain(*layout.required.values())))
+    is_empty = line.isin("", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
+    signs = {
+        "is_large": is_large,
+        "spans_lines": (quotes % 2 == 1) | has_inner_return,
+        "ends_in_return": line.endswith("\r"),
+        "quotes_return": line.contains('\r"'),
+    }
+    any_sign = [F.max(name).alias(name) for name in signs]
     first_lines = (
-        spark.read.text(location, recursiveFileLookup=True)
-        .where(~line.isin("", BYTE_ORDER_MARK))
+        spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
         .select(
             F.col("_metadata.file_path").alias("_file"),
-            F.when(in_first_block & names_a_column, line).alias("text"),
-            F.when(in_first_block, F.monotonically_increasing_id()).alias("position"),
-            (quotes % 2 == 1).alias("spans_lines"),
+            F.when(in_first_block & names_a_column, F.concat(line, F.lit("\n"))).alias("text"),
+            F.when(in_first_block & ~is_empty, F.monotonically_increasing_id()).alias("position"),
+            *[sign.alias(name) for name, sign in signs.items()],
         )
         .groupBy("_file", "text")
-        .agg(F.min("position").alias("position"), F.max("spans_lines").alias("spans_lines"))
+        .agg(F.min("position").alias("position"), *any_sign)
         .groupBy("_file")
-        .agg(F.min_by("text", "position").alias("text"), F.max("spans_lines").alias("spans_lines"))
+        .agg(F.min_by("text", "position").alias("text"), *any_sign)
     )
-    headed = first_lines.withColumn("header", header_names(F.get(split_records("text"), 0)))
+    # Where a quoted field ends in CR, only the header tells for sure whether line ends have one.
+    has_returns = F.col("text").endswith("\r\n") | F.expr("ends_in_return AND NOT quotes_return")
+    header = header_names(F.get(split_records("text"), 0))
+    headed = first_lines.withColumns({"header": header, "has_returns": has_returns})
     return headed.withColumn("missing", layout.missing()).drop("text")

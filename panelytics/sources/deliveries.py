@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelytics.functions.text import null_if_missing
 from panelytics.sources.csv_text import header_names, split_fields, split_records, unquote
 from panelytics.sources.layouts import Layout, year_positions
+from panelytics.sources.listing import has_hidden_name
 
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
@@ -82,10 +83,11 @@ def delivered_year_cells(files: DataFrame, layout: Layout) -> DataFrame:
 def sort_out(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The good `delivered_records`, the faulty ones with their text, and the rejected files."""
     rejected, number = F.col("missing_columns") != "", (F.col("number") + 1).alias("record_number")
+    why = F.when(has_hidden_name(), "hidden name").otherwise("missing columns").alias("reason")
     return (
         records.where(_is_good()).drop(*FINDINGS),
         records.where(~_is_good() & ~rejected).select("path", number, "reason", "record"),
-        records.where(rejected).select("path", "missing_columns"),
+        records.where(rejected).select("path", "missing_columns", why),
     )
 
 

@@ -1,28 +1,30 @@
 """Whole files on any file system that Spark can reach: as rows, and as small control files."""
 
 import uuid
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from panelytics.sources.listing import is_unscanned, list_files
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below `folder`: its relative `path`, `length` and binary `content`.
 
-    As everywhere in Spark, names that start with `_` or `.` are not data.
+    As everywhere in Spark, names that start with `_` or `.` are not data. Such a file has a row
+    without content, so that a load lists it as rejected.
     """
-    files = _scan(spark, folder)
-    return _with_relative_paths(files.drop("modificationTime").unionByName(_empty(files)), folder)
+    scanned = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    unscanned = list_files(spark, Location(spark, folder).qualified()).where(is_unscanned())
+    return _with_relative_paths(scanned, folder).unionByName(without_content(unscanned))
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of `read_files` for files of no bytes, which a stream never delivers."""
-    return _with_relative_paths(_empty(_scan(spark, folder)), folder)
+def without_content(files: DataFrame) -> DataFrame:
+    """Rows of `read_files` for files that are not read."""
+    return files.select("path", F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content"))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,20 +43,6 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-
-
-def _empty(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but does not scan them, and a failed upload must be noticed."""
-    paths = pa.array([unquote(uri) for uri in files.inputFiles()], pa.string())
-    listed = files.sparkSession.createDataFrame(pa.table({"path": paths}))
-    # The listing writes an absent host as `file:///`, the scan as `file:/`.
-    listed = listed.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path"))
-    unscanned = listed.join(files, "path", "left_anti")
-    return unscanned.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")})
-
-
 def _with_relative_paths(files: DataFrame, folder: str) -> DataFrame:
     root = Location(files.sparkSession, folder).qualified()
     below_root = F.substr("path", F.lit(len(root) + 2))

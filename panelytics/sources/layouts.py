@@ -65,7 +65,8 @@ RESALES = Layout(
     ),
 )
 AGENT_RECORDS = Layout(
-    spelled_as("property_type", "transaction_type", "transaction_date", "salesperson_reg_num")
+    spelled_as("property_type", "transaction_type", "transaction_date", "salesperson_reg_num"),
+    spelled_as("salesperson_name", "represented", "town", "general_location"),
 )
 AUCTIONS = Layout(
     spelled_as(

@@ -1,5 +1,6 @@
 """CSV and workbook ingest. The damaged files written out here are made up for the tests."""
 
+from datetime import datetime
 from itertools import product
 
 import pytest
@@ -28,6 +29,9 @@ REQUIRED = {
     ),
 }
 ODD_FILES = {
+    "agent_records": {
+        "odd/few columns.csv": REQUIRED["agent_records"] + "\nhdb ,NA, jan-2020 \n,,JAN-20,1\n",
+    },
     "auctions": {
         "odd/empty 100%+é.csv": "",
         "odd/header only.csv": REQUIRED["auctions"],
@@ -56,6 +60,17 @@ def first_of(record: dict, *names: str) -> str | None:
     return next(record[name] for name in names if name in record)
 
 
+def typed_agent_record(record: dict) -> list[tuple]:
+    try:
+        when = datetime.strptime((record["transaction_date"] or "").strip(), "%b-%Y").date()
+    except ValueError:
+        return []
+    agent = record["salesperson_reg_num"], record.get("salesperson_name")
+    types = [record[n] and record[n].upper() for n in ("property_type", "transaction_type")]
+    town = (record.get("town") or "").strip().upper() or None
+    return [(when, *agent, *types, record.get("represented"), town, record.get("general_location"))]
+
+
 def typed_auction(record: dict) -> list[tuple]:
     when = month(record["month"]), whole_number(record["bidding_no"])
     figures = [number(record[name]) for name in REQUIRED["auctions"].split(",")[3:]]
@@ -116,6 +131,7 @@ def test_splitting_agrees_with_pythons_csv_module(spark, texts):
 @pytest.mark.parametrize(
     ("dataset", "ingest", "typed"),
     [
+        ("agent_records", csv_ingest.ingest_agents, typed_agent_record),
         ("auctions", csv_ingest.ingest_auctions, typed_auction),
         ("housing", csv_ingest.ingest_housing, typed_project),
         ("indicators", csv_ingest.ingest_indicators, typed_indicator),
@@ -134,9 +150,9 @@ def test_deliveries_are_loaded_or_accounted_for(
     assert_rows(ingest(spark, folder, output), expected)
     monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 1000)
     assert_rows(ingest(spark, folder, output), expected)
-    assert_rows(read_table(spark, output, "rejected_files"), rejected.items())
+    assert_rows(read_table(spark, output, "rejected_files").drop("reason"), rejected.items())
     records = sum(len(csv_rows(text)[1]) for text in accepted.values())
-    good = len(expected if dataset == "auctions" else whole)
+    good = len(expected if dataset in ("agent_records", "auctions") else whole)
     assert read_table(spark, output, "quarantine").count() == records - good
 
 
@@ -146,7 +162,7 @@ def test_export_columns_are_found_by_each_files_header(spark, tmp_path):
         "more/two.csv": '\nextra,"b",a,a\n0," p, ""q"" ",2,9\n0,short\n0,"v\r\nw",3\n',
     }
     folder, columns = lay_out(files, tmp_path), A_AND_B
-    common = [("1", "x\ny"), ("2", ' p, "q" '), (None, "short"), ("3", "v\r\nw")]
+    common = [("1", "x\r\ny"), ("2", ' p, "q" '), (None, "short"), ("3", "v\r\nw")]
     assert_rows(read_csv(spark, folder, columns), [*common, (None, None)])
     assert_rows(read_csv(spark, folder, columns, missing_tokens=()), [*common, ("NA", "")])
 
@@ -173,6 +189,41 @@ def test_any_text_survives_an_export(spark, tmp_path, alphabet):
     assert_rows(found, zip(texts, texts))
 
 
+@pytest.mark.parametrize("split_bytes", ["16", "1m"])
+def test_mixed_line_ends_read_alike_in_any_file_beside_any_other(spark, tmp_path, split_bytes):
+    mixed = 'a,b\n1,x\r\n\r\n \n2,"y"\r\n3,\r\n4\r\n \r\n5,z\n'
+    records = [("1", "x"), ("2", "y"), ("3", None), ("4", None), ("5", "z")]
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        assert_rows(read_csv(spark, lay_out({"a.csv": mixed}, tmp_path), A_AND_B, ()), records)
+        folder = lay_out({"b.csv": mixed + '6,"two\r\nlines"\r\n'}, tmp_path)
+        assert_rows(read_csv(spark, folder, A_AND_B, ()), [*records * 2, ("6", "two\r\nlines")])
+
+
+def test_large_export_stays_split_beside_one_whose_fields_span_lines(spark, tmp_path):
+    files = {"a.csv": "a,b\n" + "clean,1\n" * 9000, "b c%.csv": "a,b\n" + 'spans,"1\n2"\n' * 9000}
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        found = read_csv(spark, lay_out(files, tmp_path), A_AND_B)
+        tasks = found.withColumn("task", F.spark_partition_id()).groupBy("a")
+        counts = tasks.agg(F.count("*"), F.count_distinct("task")).collect()
+    assert_rows(counts, [("clean", 9000, 8), ("spans", 9000, 1)])
+
+
+@pytest.mark.parametrize("content", ["", "\r\n"])
+def test_empty_file_beside_a_good_one_fails_the_export(spark, tmp_path, content):
+    folder = lay_out({"good.csv": "a,b\n1,2\n", "more/bad.csv": content, "_SUCCESS": ""}, tmp_path)
+    with pytest.raises(MissingColumnsError, match="bad.csv lacks the required columns: a, b"):
+        read_csv(spark, folder, A_AND_B)
+
+
+def test_hidden_deliveries_are_rejected_and_bookkeeping_is_not(spark, tmp_path):
+    hidden = ["_feb.csv", ".mar.csv", "deep/_er/apr.csv"]
+    names = ["jan.csv", "_SUCCESS", "deep/.may.csv.crc", *hidden]
+    folder = lay_out(dict.fromkeys(names, "subzone,completion_year,units\nA,1,2"), tmp_path / "in")
+    assert csv_ingest.ingest_housing(spark, folder, str(tmp_path)).count() == 1
+    rejected = read_table(spark, str(tmp_path), "rejected_files").select("path", "reason")
+    assert_rows(rejected, [(path, "hidden name") for path in hidden])
+
+
 def test_export_names_the_file_that_lacks_a_column(spark, tmp_path):
     folder = lay_out({"good.csv": "a,b\n1,2\n", "bad.csv": "x,y\na,b\n"}, tmp_path)
     with pytest.raises(MissingColumnsError, match="bad.csv lacks the required columns: a, b"):
