@@ -1,5 +1,8 @@
 """Past and present demand for childcare in each subzone."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from panelytics.functions.numeric import units_required
 from panelytics.operators import forecast
 from panelytics.operators.joins import overall
 from panelytics.operators.windows import fill_gaps
-from panelytics.plans.childcare.population import PLACE, PLACEHOLDER_SUBZONE, single_ages
+from panelytics.plans.childcare.population import PLACE, single_ages
 
 SUBZONE = ("subzone",)
 
@@ -21,42 +24,66 @@ TAKE_UP = 0.65
 CENTRE_CAPACITY = 100
 
 
-def childcare_rows(rows: DataFrame, excluded: str = PLACEHOLDER_SUBZONE) -> DataFrame:
+@dataclass(frozen=True)
+class Cohort:
+    """The children whom childcare serves: all of some ages, and a share of one more."""
+
+    full_ages: Sequence[int] = FULL_AGES
+    partial_age: int = PARTIAL_AGE
+    partial_age_share: float = PARTIAL_AGE_SHARE
+
+
+def childcare_rows(rows: DataFrame, excluded: str = "", cohort: Cohort = Cohort()) -> DataFrame:
     """The raw population rows or revisions that bear on demand, trimmed and with `age_num`."""
-    return _of_childcare_age(single_ages(rows, excluded=excluded))
+    return _of_childcare_age(single_ages(rows, excluded=excluded), cohort)
 
 
-def _of_childcare_age(residents: DataFrame) -> DataFrame:
-    return residents.where(F.col("age_num").isin(PARTIAL_AGE, *FULL_AGES)).dropna(subset=PLACE)
+def _of_childcare_age(residents: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
+    ages = cohort.partial_age, *cohort.full_ages
+    return residents.where(F.col("age_num").isin(*ages)).dropna(subset=PLACE)
 
 
 def cohort_demand(
-    residents: DataFrame, take_up: float = TAKE_UP, partial_share: float = PARTIAL_AGE_SHARE
+    residents: DataFrame, take_up: float = TAKE_UP, cohort: Cohort = Cohort()
 ) -> DataFrame:
-    """Children of childcare age and their demand, per place and year that lists ages two to six."""
-    partial = F.col("age_num") == PARTIAL_AGE
+    """Children of childcare age and their demand, per place and year that lists a full age.
+
+    The columns are named after the usual cohort, whichever is given.
+    """
+    is_full, share = F.col("age_num").isin(*cohort.full_ages), cohort.partial_age_share
     return (
-        _of_childcare_age(residents)
+        _of_childcare_age(residents, cohort)
         .groupBy(*PLACE, "year")
         .agg(
-            F.sum(F.when(~partial, F.col("pop"))).alias("pop_age2to6"),
-            total(F.when(partial, F.col("pop"))).alias("pop_age1"),
+            F.sum(F.when(is_full, F.col("pop"))).alias("pop_age2to6"),
+            total(F.when(~is_full, F.col("pop"))).alias("pop_age1"),
         )
         .where(F.col("pop_age2to6").isNotNull())
-        .withColumn("pop_18m_to_6y", F.col("pop_age2to6") + partial_share * F.col("pop_age1"))
+        .withColumn("pop_18m_to_6y", F.col("pop_age2to6") + share * F.col("pop_age1"))
         .withColumn("demand_children", F.col("pop_18m_to_6y") * take_up)
     )
 
 
-def yearly_demand(residents: DataFrame, take_up: float = TAKE_UP) -> DataFrame:
-    """Demand per subzone and observed year. Subzones of one name merge across planning areas."""
+def subzone_demand(cohorts: DataFrame, take_up: float = TAKE_UP) -> DataFrame:
+    """Demand per subzone and year of `cohorts`. Subzones of one name merge across planning areas."""
     # Children add up exactly, in any order; demands would not, and fits could then differ by run.
-    demand = F.sum("pop_18m_to_6y") * take_up
-    return (
-        cohort_demand(residents)
-        .groupBy(*SUBZONE, "year")
-        .agg(F.count("*").alias("areas"), demand.alias("demand_children"))
-    )
+    has_children = "pop_18m_to_6y" in cohorts.columns
+    demand = F.sum("pop_18m_to_6y") * take_up if has_children else F.sum("demand_children")
+    years = cohorts.groupBy(*SUBZONE, "year")
+    return years.agg(F.count("*").alias("areas"), demand.alias("demand_children"))
+
+
+def yearly_demand(
+    residents: DataFrame, take_up: float = TAKE_UP, cohort: Cohort = Cohort()
+) -> DataFrame:
+    """`subzone_demand` in every observed year of long `residents`."""
+    return subzone_demand(cohort_demand(residents, cohort=cohort), take_up)
+
+
+def latest_cohorts(residents: DataFrame) -> DataFrame:
+    """Each place's children in its own last year, which is all that `latest_demand` rests on."""
+    children = F.max_by("pop_18m_to_6y", "year").alias("pop_18m_to_6y")
+    return cohort_demand(residents).groupBy(*PLACE).agg(F.max("year").alias("year"), children)
 
 
 def last_demand_year(residents: DataFrame) -> Column:

@@ -25,6 +25,8 @@ PLACEHOLDER_SUBZONE = r"Subzone\p{IsWhite_Space}+[0-9]+"
 BOTH_SEXES = ("Total",)
 EACH_SEX = ("Males", "Females")
 FERTILITY_RATE = "Total Fertility Rate"
+# Counts are published in whole tens, so a total may be this far from the sum of its two parts.
+ROUNDING = 10
 
 
 def head_count(cell: ColumnOrName) -> Column:
@@ -37,16 +39,26 @@ def with_trimmed_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: trimmed(name) for name in LABELS})
 
 
+def with_head_counts(cells: DataFrame) -> DataFrame:
+    """Long rows with their numeric `pop` cut toward zero, and 0 where it is missing."""
+    return cells.withColumn("pop", F.zeroifnull(F.col("pop").try_cast("bigint")))
+
+
+def is_excluded(excluded: str = "") -> Column:
+    """Whether the subzone is a placeholder, or its whole name matches the pattern `excluded`."""
+    pattern = f"{PLACEHOLDER_SUBZONE}|(?:{excluded})" if excluded else PLACEHOLDER_SUBZONE
+    return F.coalesce(matches("subzone", pattern), F.lit(False))
+
+
 def single_ages(
-    rows: DataFrame, sexes: Sequence[str] = BOTH_SEXES, excluded: str = PLACEHOLDER_SUBZONE
+    rows: DataFrame, sexes: Sequence[str] = BOTH_SEXES, excluded: str = ""
 ) -> DataFrame:
     """The rows, wide or long, of one age (`age_num`) and the given sexes, in real subzones.
 
-    A subzone whose whole name matches `excluded` is dropped; a null one stays.
+    A subzone that `is_excluded` is dropped; a null one stays.
     """
     aged = rows.where(trimmed("sex").isin(*sexes)).withColumn("age_num", to_integer("age", "int"))
-    is_excluded = F.coalesce(matches("subzone", excluded), F.lit(False))
-    return with_trimmed_labels(aged).where(F.col("age_num").isNotNull() & ~is_excluded)
+    return with_trimmed_labels(aged).where(F.col("age_num").isNotNull() & ~is_excluded(excluded))
 
 
 def sheet_cells(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -56,12 +68,39 @@ def sheet_cells(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 
 def population_long(
-    population: DataFrame, sexes: Sequence[str] = BOTH_SEXES, excluded: str = PLACEHOLDER_SUBZONE
+    population: DataFrame, sexes: Sequence[str] = BOTH_SEXES, excluded: str = ""
 ) -> DataFrame:
     """Residents by place, sex, single age and year. Rows are filtered while they are still wide."""
     return sheet_cells(single_ages(population, sexes, excluded), [*PLACE, "sex", "age_num"])
 
 
+def unreconciled_counts(population: DataFrame, tolerance: int = ROUNDING) -> DataFrame:
+    """The places, ages and years whose total is over `tolerance` away from males plus females.
+
+    Each comes with the likely causes: sexes without a cell, repeated cells and unreadable ones.
+    """
+    sexes, series = (*BOTH_SEXES, *EACH_SEX), [*PLACE, "age_num"]
+    # Rows cross the shuffle while they are still wide, with one copy of their labels.
+    rows = single_ages(population, sexes).dropna(subset=PLACE).repartition(*series)
+    cells = unpivot_sheets(rows, [*series, "sex"], "sheet", SHEET_YEARS)
+    of_sex = [F.col("sex") == sex for sex in sexes]
+    sums = [F.sum(F.when(is_own, F.col("pop")).otherwise(0)) for is_own in of_sex]
+    present = sum(F.max(is_own.cast("int")) for is_own in of_sex)
+    is_unreadable = to_number("cell").isNull() & ~trimmed("cell").eqNullSafe("-")
+    return (
+        cells.withColumns({"pop": head_count("cell"), "is_unreadable": is_unreadable})
+        .groupBy(*series, "year")
+        .agg(
+            *[total.alias(f"pop_{sex.lower()}") for sex, total in zip(sexes, sums)],
+            (sums[0] - sums[1] - sums[2]).alias("difference"),
+            (len(sexes) - present).alias("missing_sexes"),
+            (F.count("*") - present).alias("repeated_cells"),
+            F.count_if("is_unreadable").alias("unreadable_cells"),
+        )
+        .where(F.abs("difference") > tolerance)
+    )
+
+
 def indicator_cells(indicators: DataFrame) -> DataFrame:
     """The wide table of birth statistics with one row per year, each still a text `cell`."""
     return unpivot_years(indicators, ["data_series", "planning_area"])

@@ -12,7 +12,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelytics.plans.childcare.population import LABELS, SHEET_YEARS, head_count, sheet_cells
+from panelytics.plans.childcare.population import (
+    LABELS,
+    SHEET_YEARS,
+    head_count,
+    sheet_cells,
+    with_head_counts,
+)
 
 CELL = (*LABELS, "year")
 PRECEDENCE = ("issued_at", "revision_id")
@@ -30,17 +36,25 @@ def published_cells(population: DataFrame, labels: Sequence[str] = LABELS) -> Da
         f"struct({year} AS year, sum(pop) FILTER (WHERE year = {year}) AS pop)"
         for year in chain(*SHEET_YEARS.values())
     ]
-    return (
+    return _unrevised(
         sheet_cells(population.dropna(subset=labels), labels)
         .groupBy(*labels)
         .agg(F.expr(f"array({', '.join(sums)})").alias("years"))
         .select(*labels, F.inline("years"))
         .dropna(subset="pop")
-        .withColumn("revision_id", F.lit(None).cast("bigint"))
-        .withColumn("issued_at", F.lit(None).cast("timestamp_ntz"))
     )
 
 
+def summed_cells(population: DataFrame) -> DataFrame:
+    """As `published_cells`, from long rows of any years with trimmed labels and a numeric `pop`."""
+    counted = with_head_counts(population).dropna(subset=CELL)
+    return _unrevised(counted.groupBy(*CELL).agg(F.sum("pop").alias("pop")))
+
+
+def _unrevised(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("*", "NULL::bigint AS revision_id", "NULL::timestamp_ntz AS issued_at")
+
+
 def winning_revisions(revisions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Each cell's winner among trimmed revisions, batch or stream, shaped as `published_cells`."""
     cell = [*labels, "year"]

@@ -5,6 +5,9 @@ making up the table. Readers follow the last commit, so they never see half a wr
 replaces rows instead of doubling them. Nothing is overwritten or deleted; `superseded_folders`
 tells what may go. A table has one writer at a time.
 
+A table with keys can be cut into buckets by a hash of some of them. Each write then has a folder
+per bucket, so that reading a few series, and folding their upserts, leaves the other buckets alone.
+
 This is the little that the jobs need of a table format, on plain files and with no extra jars.
 """
 
@@ -12,20 +15,23 @@ import dataclasses
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelytics.runtime import side_by_side
+from panelytics.runtime import shuffle_partitions, side_by_side
 from panelytics.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from panelytics.sources.files import Location
 
-# Upserts are folded into the table once there are this many, which bounds the work of a read.
+# A bucket's upserts are folded into it once there are this many, which bounds the work of a read.
 MAX_PENDING_UPSERTS = 24
+# So many appended folders of one tier are folded into one of the next, so rows are seldom rewritten.
+FOLDERS_PER_TIER = 24
 
 _FOLDER_NAME = re.compile(r"v(?P<version>[0-9]{8})-[0-9a-f]{8}")
 
@@ -41,6 +47,10 @@ class Commit:
     keys: Sequence[str] = ()
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    written: Sequence[str] = ()
+    tiers: Mapping[str, int] = dataclasses.field(default_factory=dict)
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
 
     @property
     def columns(self) -> StructType:
@@ -51,18 +61,41 @@ class Commit:
         """Whether this batch, or a later one, has been applied."""
         return batch is not None and self.batch is not None and batch <= self.batch
 
+    def bucket(self) -> Column:
+        """The bucket of a row that has the columns `bucket_by`."""
+        typed = [F.col(name).cast(self.columns[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(self.buckets))
+
+    def limited_to(self, buckets: Collection[int]) -> Self:
+        """The same state with only the folders of the given buckets."""
+        folders = [folder for folder in self.folders if _bucket_of(folder) in buckets]
+        upserts = [folder for folder in self.upserts if _bucket_of(folder) in buckets]
+        return dataclasses.replace(self, folders=folders, upserts=upserts)
+
 
 class StoredTable:
     """A table in the folder `path`. Only upserts need its `keys`, which must never be null.
 
     A write may name the rising number of the `batch` or load that it belongs to. It is skipped if
     the table has that batch already, so work that is repeated after a stop counts once.
+
+    `bucket_by` names the keys by which it is cut into buckets. There are as many as the session has
+    shuffle tasks when the table is first written, replaced or compacted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
+        if not set(bucket_by) <= set(keys):
+            raise ValueError(f"{path} can be cut into buckets only by its keys.")
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.bucket_by = list(bucket_by)
         self._version_seen = 0
 
     def last_commit(self) -> Commit:
@@ -89,26 +122,25 @@ class StoredTable:
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change them.
 
-        `within` keeps the rows that match it on its columns, which must be some of the keys.
+        `within` keeps the rows that match it on its columns, which must be some of the keys. If
+        they include `bucket_by`, only the buckets that it touches are read.
         """
         commit = self._readable_commit()
-        if within is not None:
-            rows = self._scan(commit, [*commit.folders, *commit.upserts])
-            rows = _newest(rows.join(within, within.columns, "left_semi"), commit)
-        elif commit.upserts:
-            # Only the changes are sorted to find the newest; the bulk is merely filtered.
-            changes = self._scan(commit, commit.upserts)
-            unchanged = self._scan(commit, commit.folders).join(changes, commit.keys, "left_anti")
-            rows = unchanged.unionByName(_newest(changes, commit))
-        else:
-            rows = self._scan(commit, commit.folders)
+        if within is None:
+            return self._current_rows(commit)
+        commit = _touched_part(commit, within)
+        rows = self._scan(commit, [*commit.folders, *commit.upserts])
+        rows = _newest(rows.join(within, within.columns, "left_semi"), commit)
         return rows.select(*commit.columns.names)
 
+    def read_around(self, within: DataFrame) -> DataFrame:
+        """All rows of the buckets that `within` touches, for aggregating before a join with it."""
+        return self._current_rows(_touched_part(self._readable_commit(), within))
+
     def last_written(self) -> DataFrame:
         """The rows that the last replace or upsert wrote; a deleted key has null values."""
         commit = self._readable_commit()
-        folder = (commit.upserts or commit.folders)[-1]
-        return self._scan(commit, [folder]).select(*commit.columns.names)
+        return self._scan(commit, commit.written).select(*commit.columns.names)
 
     def replace(
         self,
@@ -122,19 +154,24 @@ class StoredTable:
             raise ValueError(f"{self.path} takes upserts, so it must be unpartitioned Parquet.")
         last = self.last_commit()
         if not last.includes(batch):
-            folder = self._write(df, last, file_format, partition_by)
-            layout = {"file_format": file_format, "schema": df.schema.jsonValue()}
-            self._commit(last, batch, **layout, folders=[folder], upserts=[])
+            bucket_by = self.bucket_by or last.bucket_by
+            new = Commit(last.version, last.batch, file_format, df.schema.jsonValue(), last.keys)
+            if bucket_by:
+                buckets = shuffle_partitions(self.spark)
+                new = dataclasses.replace(new, bucket_by=bucket_by, buckets=buckets)
+            written = self._write(df, new, partition_by)
+            self._commit(new, batch, folders=written, written=written)
         return self
 
     def append(self, df: DataFrame, batch: int | None = None) -> Self:
-        """Add rows to a table that has no keys and no partition folders."""
+        """Add rows to a table that has no keys and no partition folders. No rows, no commit."""
         last = self.last_commit()
         if not last.version:
             return self.replace(df, batch)
-        if not last.includes(batch):
-            folder = self._write(_conform(df, last), last, last.file_format)
-            self._commit(last, batch, folders=[*last.folders, folder])
+        if not last.includes(batch) and not df.isEmpty():
+            last = self._fold_appends(last)
+            written = self._write(_conform(df, last), last)
+            self._commit(last, batch, folders=[*last.folders, *written])
         return self
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> Self:
@@ -150,11 +187,11 @@ class StoredTable:
         if not last.version:
             return self.replace(changes.where("NOT _deleted").drop("_deleted"), batch)
         if not last.includes(batch):
-            if len(last.upserts) >= MAX_PENDING_UPSERTS:
-                last = self.compact().last_commit()
+            last = self._fold_upserts(last)
             marked = _conform(changes, last, f"{last.version + 1}L AS _version", "_deleted")
-            folder = self._write(marked, last, last.file_format)
-            self._commit(last, batch, keys=self.keys, upserts=[*last.upserts, folder])
+            written = self._write(marked, last)
+            upserts = [*last.upserts, *written]
+            self._commit(last, batch, keys=self.keys, upserts=upserts, written=written)
         return self
 
     def sync(self, rows: DataFrame, within: DataFrame | None = None) -> Self:
@@ -169,9 +206,9 @@ class StoredTable:
         return self.upsert(differing.select(*self.keys, "_new.*", is_gone))
 
     def compact(self) -> Self:
-        """Rewrite the table as one folder, which speeds up reads after many small appends."""
+        """Rewrite the table as one write, which speeds up reads after many small ones."""
         last = self._readable_commit()
-        if len(last.folders) + len(last.upserts) == 1:
+        if len(_live_writes(last)) <= 1 and not last.upserts:
             return self
         return self.replace(self.read(), file_format=last.file_format)
 
@@ -181,7 +218,7 @@ class StoredTable:
         # A write that is under way has a higher version, and so is not among them.
         writes = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names()))
         ended = {write[0] for write in writes if int(write["version"]) <= last.version}
-        return [f"{self.path}/{name}" for name in sorted(ended - {*last.folders, *last.upserts})]
+        return [f"{self.path}/{name}" for name in sorted(ended - _live_writes(last))]
 
     def _readable_commit(self) -> Commit:
         commit = self.last_commit()
@@ -189,6 +226,34 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         return commit
 
+    def _current_rows(self, commit: Commit) -> DataFrame:
+        rows = self._scan(commit, commit.folders)
+        if commit.upserts:
+            # Only the changes are sorted to find the newest; the bulk is merely filtered.
+            changes = self._scan(commit, commit.upserts)
+            unchanged = rows.join(changes, commit.keys, "left_anti")
+            rows = unchanged.unionByName(_newest(changes, commit))
+        return rows.select(*commit.columns.names)
+
+    def _fold_upserts(self, last: Commit) -> Commit:
+        pending = Counter(map(_bucket_of, last.upserts))
+        due = {bucket for bucket, count in pending.items() if count >= MAX_PENDING_UPSERTS}
+        if not due:
+            return last
+        folded = self._write(self._current_rows(last.limited_to(due)), last)
+        rest = last.limited_to(set(range(last.buckets)) - due)
+        return self._commit(rest, None, folders=[*rest.folders, *folded])
+
+    def _fold_appends(self, last: Commit, tier: int = 0) -> Commit:
+        due = [folder for folder in last.folders if last.tiers.get(folder, 0) == tier]
+        if len(due) < FOLDERS_PER_TIER:
+            return last
+        (folded,) = self._write(self._scan(last, due), last)
+        tiers = {name: last.tiers.get(name, 0) for name in last.folders if name not in due}
+        tiers[folded] = tier + 1
+        last = self._commit(last, None, folders=list(tiers), tiers=tiers)
+        return self._fold_appends(last, tier + 1)
+
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         """Where there are upserts, rows carry `_version` and `_deleted`; null outside an upsert."""
         schema = commit.columns
@@ -198,19 +263,25 @@ class StoredTable:
         options = CSV_READ_OPTIONS if commit.file_format == "csv" else {}
         return self.spark.read.load(paths, commit.file_format, schema, **options)
 
-    def _write(
-        self, df: DataFrame, last: Commit, file_format: str, partition_by: Sequence[str] = ()
-    ) -> str:
+    def _write(self, df: DataFrame, last: Commit, partition_by: Sequence[str] = ()) -> list[str]:
+        """Write rows in the layout of `last`, and return the folders that hold them."""
         folder = f"v{last.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
-        writer = df.write.format(file_format).options(**options)
+        if last.bucket_by:
+            df = df.withColumn("_bucket", last.bucket()).hint("rebalance", "_bucket")
+            partition_by = ["_bucket"]
+        options = CSV_WRITE_OPTIONS if last.file_format == "csv" else {}
+        writer = df.write.format(last.file_format).options(**options)
         writer.save(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
-        return folder
+        if not last.bucket_by:
+            return [folder]
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if name.startswith("_bucket=")]
 
-    def _commit(self, last: Commit, batch: int | None, **changes: object) -> None:
+    def _commit(self, last: Commit, batch: int | None, **changes: object) -> Commit:
         batch = last.batch if batch is None else batch
         commit = dataclasses.replace(last, version=last.version + 1, batch=batch, **changes)
         self._commit_file(commit.version).create_text(json.dumps(dataclasses.asdict(commit)))
+        return commit
 
     def _load(self, version: int) -> Commit:
         return Commit(**json.loads(self._commit_file(version).read_text()))
@@ -234,6 +305,23 @@ def publish(output: str, tables: Mapping[str, DataFrame], file_format: str = "pa
     side_by_side(spark, *writes)
 
 
+def _bucket_of(folder: str) -> int:
+    """A table that is not cut is all bucket 0."""
+    return int(folder.partition("=")[2] or 0)
+
+
+def _live_writes(commit: Commit) -> set[str]:
+    return {name.partition("/")[0] for name in (*commit.folders, *commit.upserts, *commit.written)}
+
+
+def _touched_part(commit: Commit, within: DataFrame) -> Commit:
+    if not commit.bucket_by or not set(commit.bucket_by) <= set(within.columns):
+        return commit
+    # No more rows than the table has buckets.
+    buckets = within.select(commit.bucket()).distinct().collect()
+    return commit.limited_to({bucket for (bucket,) in buckets})
+
+
 def _conform(df: DataFrame, commit: Commit, *extra: str) -> DataFrame:
     casts = [f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in commit.columns]
     return df.selectExpr(*casts, *extra)

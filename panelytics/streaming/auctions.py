@@ -2,6 +2,7 @@
 
 A late lot changes its own round, and through lags and quarter totals its neighbours as well. So
 each batch recomputes the series that it touches, and writes only the rows that came out different.
+The tables are cut into buckets by series, and a batch reads only the buckets of its own.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ def start_quarterly_supply(
     auctions: DataFrame, output: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table `quarterly_supply` current from a stream of lots."""
-    table = StoredTable(auctions.sparkSession, f"{output}/quarterly_supply", QUARTER)
+    table = StoredTable(auctions.sparkSession, f"{output}/quarterly_supply", QUARTER, SERIES)
     lots, faulty = _sort_out(auctions)
     totals = lots.groupBy(*SERIES, quarter_label("month_dt").alias("quarter")).agg(
         F.array_size(F.collect_set(F.struct(*ROUND))).cast("bigint").alias("rounds"),
@@ -57,8 +58,8 @@ def start_price_scoring(
     spark = auctions.sparkSession
     models = StoredTable(spark, models_path).read()
     keys = price_model.series_keys(models)
-    rounds = StoredTable(spark, f"{output}/bidding_rounds", [*keys, *ROUND])
-    scores = StoredTable(spark, f"{output}/scores", [*keys, *ROUND])
+    rounds = StoredTable(spark, f"{output}/bidding_rounds", [*keys, *ROUND], keys)
+    scores = StoredTable(spark, f"{output}/scores", [*keys, *ROUND], keys)
     lots, faulty = _sort_out(auctions)
 
     def update(batch: DataFrame, _: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelytics.plans.childcare import demand
 from panelytics.plans.childcare.demand import SUBZONE
-from panelytics.plans.childcare.population import SINGLE_AGE_LABELS
+from panelytics.plans.childcare.population import PLACE, SINGLE_AGE_LABELS
 from panelytics.plans.childcare.revisions import (
     CELL,
     has_full_key,
@@ -23,29 +23,40 @@ def start_demand_baseline(
 ) -> list[StreamingQuery]:
     """Keep `baseline` current, from the wide `population` sheets and a stream of `revisions`.
 
-    The cells that bear on demand are kept in `population_cells`; revisions that name no cell go to
-    `quarantine`. Demand is recomputed only for the subzones in a batch, but a new last year
-    restates all others as carried forward.
+    The cells that bear on demand are kept in `population_cells`, and each place's last cohort in
+    `latest_cohorts`; revisions that name no cell go to `quarantine`. A batch recomputes only the
+    places that it touches, even of a subzone name that all areas share. A new last year restates
+    all other subzones as carried forward.
     """
     spark = population.sparkSession
-    cells = StoredTable(spark, f"{output}/population_cells", CELL)
-    baseline = StoredTable(spark, f"{output}/baseline", SUBZONE)
+    cells = StoredTable(spark, f"{output}/population_cells", CELL, PLACE)
+    cohorts = StoredTable(spark, f"{output}/latest_cohorts", PLACE, SUBZONE)
+    baseline = StoredTable(spark, f"{output}/baseline", SUBZONE, SUBZONE)
 
-    def latest_demand(touched: DataFrame | None = None) -> DataFrame:
-        return demand.latest_demand(demand.yearly_demand(cells.read(within=touched)))
+    def latest_demand(places: DataFrame) -> DataFrame:
+        return demand.latest_demand(demand.subzone_demand(places))
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = cells.upsert(batch).last_written().select(*SUBZONE).distinct()
-        revised, stored = checkpoint(latest_demand(touched)), baseline.read()
-        years = revised.select("source_year").union(stored.select("source_year"))
-        last_year = years.agg(F.max("source_year")).first()[0]
-        outdated = stored.where(F.col("year") < last_year).join(revised, list(SUBZONE), "left_anti")
-        changed = revised.unionByName(outdated.select(*revised.columns))
-        baseline.upsert(demand.baseline(changed, last_year=last_year))
+        places = cells.upsert(batch).last_written().select(*PLACE).distinct()
+        cohorts.upsert(demand.latest_cohorts(cells.read(within=places)))
+        touched = cohorts.last_written().select(*SUBZONE).distinct()
+        nearby = latest_demand(cohorts.read_around(touched))
+        changed = checkpoint(nearby.join(touched, list(SUBZONE), "left_semi"))
+        if (newest := changed.agg(F.max("source_year")).first()[0]) is None:
+            return
+        # All stored rows have the same year, so any one of the last write tells it.
+        years = [row.year for row in baseline.last_written().take(1)]
+        if years and newest > years[0]:
+            others = baseline.read().join(changed, list(SUBZONE), "left_anti")
+            changed = changed.unionByName(others.select(*changed.columns))
+        baseline.upsert(demand.baseline(changed, last_year=max([newest, *years])))
 
-    if not baseline.exists():
+    if not cells.exists():
         cells.replace(published_cells(demand.childcare_rows(population), SINGLE_AGE_LABELS))
-        baseline.replace(demand.baseline(checkpoint(latest_demand())))
+    if not cohorts.exists():
+        cohorts.replace(demand.latest_cohorts(cells.read()))
+    if not baseline.exists():
+        baseline.replace(demand.baseline(checkpoint(latest_demand(cohorts.read()))))
     winners = winning_revisions(demand.childcare_rows(revisions), SINGLE_AGE_LABELS)
     return [
         for_each_batch(winners, update, output, "baseline", interval),

@@ -15,9 +15,9 @@ from panelytics.plans.resales.inputs import (
 )
 from panelytics.runtime import cached, checkpoint, side_by_side
 from panelytics.sources.deliveries import FINDINGS, delivered_records, sort_out
-from panelytics.sources.files import empty_files, stream_files
 from panelytics.sources.layouts import RESALES
 from panelytics.sources.store import StoredTable
+from panelytics.streaming.inbox import Inbox
 from panelytics.streaming.sinks import for_each_batch, quarantine, upsert_into
 
 # A record is late from the start of the third month after its own.
@@ -49,30 +49,39 @@ def start_agent_roster(
     return [upsert_into(agent_roster(agent_records), output, "agent_roster", [AGENT], interval)]
 
 
-def town_activity(resales: DataFrame, agent_records: DataFrame) -> DataFrame:
-    """Resales, engagements and distinct agents per town and month that has resales.
+def town_agent_months(resales: DataFrame, agent_records: DataFrame) -> DataFrame:
+    """Per town, month and agent: the engagements. The empty agent has the rest, and the resales.
 
     The inputs are stacked rather than joined, so it does not matter which side of a month comes
-    first. Agents are counted by their first record in it, which keeps one small state row per agent
-    instead of a large town's whole set in one.
+    first. A row per agent keeps a large town's state in many small rows instead of one set.
     """
-    sold = sales(labelled(resales.where(has_readable_month()), "town"))
+    sold = sales(labelled(resales.where(has_readable_month()), "town")).select(
+        *TOWN_MONTH, "price", F.lit(1).alias("sale")
+    )
     engaged = engagements(labelled(agent_records, "town")).select(*TOWN_MONTH, AGENT)
-    first_seen = engaged.dropna(subset=AGENT).dropDuplicates()
-    kind = F.col("kind")
-    events = (
-        sold.select(*TOWN_MONTH, "price", F.lit("sale").alias("kind"))
-        .unionByName(engaged.withColumn("kind", F.lit("engagement")), allowMissingColumns=True)
-        .unionByName(first_seen.withColumn("kind", F.lit("agent")), allowMissingColumns=True)
+    return (
+        sold.unionByName(engaged, allowMissingColumns=True)
+        .fillna("", AGENT)
+        .groupBy(*TOWN_MONTH, AGENT)
+        .agg(
+            F.count("sale").alias("resales"),
+            F.count("price").alias("priced"),
+            F.sum("price").alias("price_sum"),
+            F.count_if(F.isnull("sale")).alias("engagements"),
+        )
     )
+
+
+def town_activity(agent_months: DataFrame) -> DataFrame:
+    """`town_agent_months` summed per town and month that has resales."""
     rate = "side_representation_rate_capped"
     return (
-        events.groupBy(*TOWN_MONTH)
+        agent_months.groupBy(*TOWN_MONTH)
         .agg(
-            F.count_if(kind == "sale").alias("total_resales"),
-            F.avg("price").alias("mean_price"),
-            F.count_if(kind == "engagement").alias("agent_engagements"),
-            F.count_if(kind == "agent").alias("active_agents"),
+            F.sum("resales").alias("total_resales"),
+            F.try_divide(F.sum("price_sum"), F.sum("priced")).alias("mean_price"),
+            F.sum("engagements").alias("agent_engagements"),
+            F.count_if(F.col(AGENT) != "").alias("active_agents"),
         )
         .where(F.col("total_resales") > 0)
         .withColumn(rate, participation()[rate])
@@ -82,10 +91,22 @@ def town_activity(resales: DataFrame, agent_records: DataFrame) -> DataFrame:
 def start_town_activity(
     resales: DataFrame, agent_records: DataFrame, output: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep `town_activity` current from two streams; undated resales go to `quarantine`."""
-    activity = town_activity(resales, agent_records)
+    """Keep `town_activity` current from two streams; undated resales go to `quarantine`.
+
+    The counts behind it are kept in `town_agent_months`.
+    """
+    spark = resales.sparkSession
+    counts = StoredTable(spark, f"{output}/town_agent_months", [*TOWN_MONTH, AGENT], TOWN_MONTH)
+    activity = StoredTable(spark, f"{output}/town_activity", TOWN_MONTH, TOWN_MONTH)
+
+    def update(batch: DataFrame, _: int) -> None:
+        touched = counts.upsert(batch).last_written().select(*TOWN_MONTH).distinct()
+        nearby = town_activity(counts.read_around(touched))
+        activity.upsert(nearby.join(touched, list(TOWN_MONTH), "left_semi"))
+
+    stream = town_agent_months(resales, agent_records)
     return [
-        upsert_into(activity, output, "town_activity", TOWN_MONTH, interval),
+        for_each_batch(stream, update, output, "town_agent_months", interval),
         quarantine(resales.where(~has_readable_month()), output, interval),
     ]
 
@@ -99,31 +120,30 @@ def start_file_ingest(
 ) -> list[StreamingQuery]:
     """Append the resale CSV files that land in `folder` to `resales`, and keep `monthly_totals`.
 
-    Unusable files go to `rejected_files` and unusable records to `quarantine`.
+    Unusable files go to `rejected_files` and unusable records to `quarantine`. Files must be moved
+    in whole. One of no bytes or with a hidden name is rejected until it is filled or renamed.
     """
     typed, faulty = (StoredTable(spark, f"{output}/{name}") for name in ("resales", "quarantine"))
     rejected = StoredTable(spark, f"{output}/rejected_files", ["path"])
     totals = StoredTable(spark, f"{output}/monthly_totals", ["month_dt"])
+    inbox = Inbox(spark, folder, output)
+    fault = F.when(~has_readable_month(), "unreadable month")
 
-    def load(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            rows, faulty_records, rejected_files = sort_out(batch)
+    def load(delivered: DataFrame, number: int) -> None:
+        if (arrivals := inbox.arrivals(delivered, number)) is None:
+            return
+        texts = delivered_records(arrivals.files, RESALES, fault)
+        with cached(texts.select("path", *typed_resale_columns(), *FINDINGS)) as records:
+            rows, faulty_records, rejected_files = sort_out(records)
             side_by_side(
                 spark,
                 lambda: typed.append(rows, number),
                 lambda: faulty.append(faulty_records, number),
-                lambda: rejected.upsert(rejected_files, number),
+                lambda: rejected.upsert(arrivals.with_lifted(rejected_files), number),
                 lambda: totals.upsert(_totals_after(rows, totals), number),
             )
 
-    # The stream never sees files of no bytes, so each start looks for them.
-    lacks_everything = F.lit(",".join(RESALES.required)).alias("missing_columns")
-    rejected.upsert(empty_files(spark, folder).select("path", lacks_everything))
-
-    fault = F.when(~has_readable_month(), "unreadable month")
-    texts = delivered_records(stream_files(spark, folder, files_per_batch), RESALES, fault)
-    stream = texts.select("path", *typed_resale_columns(), *FINDINGS)
-    return [for_each_batch(stream, load, output, "resales", interval)]
+    return [for_each_batch(inbox.stream(files_per_batch), load, output, "resales", interval)]
 
 
 def _totals_after(rows: DataFrame, totals: StoredTable) -> DataFrame:

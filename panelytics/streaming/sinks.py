@@ -10,6 +10,14 @@ from panelytics.sources.store import StoredTable
 
 _POLL_SECONDS = 0.05
 
+# State never expires, so it is kept on disk and not on the heap, unless the session says otherwise.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -20,20 +28,24 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows, and its number, to `handle`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{output}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    # A stream copies the session's settings as it starts, so the session can have its own back.
+    settings = stream.sparkSession.conf
+    unset = [key for key in STREAM_DEFAULTS if settings.get(key, None) is None]
+    try:
+        for key in unset:
+            settings.set(key, STREAM_DEFAULTS[key])
+        return writer.start(checkpointLocation=f"{output}/_streams/{name}")
+    finally:
+        for key in unset:
+            settings.unset(key)
 
 
 def upsert_into(
     stream: DataFrame, output: str, name: str, keys: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate into the table `name`."""
-    table = StoredTable(stream.sparkSession, f"{output}/{name}", keys)
+    table = StoredTable(stream.sparkSession, f"{output}/{name}", keys, bucket_by=keys)
     # A replayed batch is written again rather than skipped, as only computing it commits its state.
     return for_each_batch(stream, lambda changed, _: table.upsert(changed), output, name, interval)
 

@@ -76,6 +76,32 @@ def test_sync_writes_only_differences_and_deletes_within_its_scope(spark, table,
     assert sorted(row.key for row in written.collect()) == ["changed", "gone", "new"]
 
 
+def test_a_small_change_reads_and_folds_only_its_own_bucket(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+    expected = {f"key {i}": i for i in range(200)}
+    table = StoredTable(spark, str(tmp_path), ["key"], ["key"]).replace(rows(*expected.items()))
+    first_folders = set(table.last_commit().folders)
+    for step in range(3):
+        table.upsert(rows(("key 7", step)))
+        found = table.read(within=table.last_written().select("key"))
+        assert_rows(found, [("key 7", step)])
+        assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert len(first_folders - set(table.last_commit().folders)) == 1 < len(first_folders)
+    assert table.upsert(rows()).last_written().isEmpty()
+    assert_rows(StoredTable(spark, table.path).compact().read(), (expected | {"key 7": 2}).items())
+
+
+def test_appends_are_folded_in_tiers_and_empty_ones_skipped(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_TIER", 2)
+    log = StoredTable(spark, str(tmp_path))
+    for batch in range(7):
+        log.append(rows(("a", batch)), batch)
+    last = log.last_commit()
+    assert [last.tiers.get(folder, 0) for folder in last.folders] == [2, 1, 0]
+    assert log.append(rows(), 7).last_commit() == last
+    assert_rows(log.read(), [("a", batch) for batch in range(7)])
+
+
 def test_a_batch_counts_once(spark, tmp_path, rows):
     log = StoredTable(spark, str(tmp_path))
     for batch in (0, 0, 4, 0, 4):
