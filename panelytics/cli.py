@@ -11,15 +11,17 @@ from panelytics.jobs import (
     chart_series,
     childcare_capacity,
     csv_ingest,
+    delivery_studies,
     planning_update,
     portal_impact,
     quota_price,
+    replan,
     resale_table,
     revision_merge,
     workbook_ingest,
 )
 from panelytics.jobs.activity_refresh import ActivityTable
-from panelytics.jobs.quota_price import Options
+from panelytics.jobs.quota_price import MarketOptions, Options
 from panelytics.plans.auctions import queries as auction_queries
 from panelytics.plans.childcare import queries as childcare_queries
 from panelytics.plans.childcare.capacity import Assumptions
@@ -41,6 +43,8 @@ TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 } | {"source_quality_report": source_quality_report}
 
 INGESTS = {
+    "resales": csv_ingest.ingest_resales,
+    "agent_records": csv_ingest.ingest_agents,
     "auctions": csv_ingest.ingest_auctions,
     "housing": csv_ingest.ingest_housing,
     "indicators": csv_ingest.ingest_indicators,
@@ -59,6 +63,8 @@ _ARGUMENTS = {
     "--order-by": {"nargs": "+", "default": [], "help": "columns to sort by, nulls last"},
     "--launch-year": {"type": int, "default": LAUNCH_YEAR},
     "--rates": {"type": float, "nargs": "+", "default": COMMISSION_RATES},
+    "--housing-table": {"help": "stored table of housing projects; without it, none are added"},
+    "--rebuild": {"action": "store_true", "help": "read the population again and start anew"},
     "--interval": {"help": 'keep running with a batch every so often, such as "5 minutes"'},
 }
 
@@ -91,6 +97,36 @@ class Commands:
         """Replace the stored childcare plan with one on the revised population."""
         planning_update.planning_update(self._spark, data_dir, output, Assumptions(**given))
 
+    def portal_deliveries(self, resales_folder, agents_folder, output, *, launch_year, rates):
+        """Load resale and agent deliveries, setting faults aside, and report on the portal."""
+        folders = resales_folder, agents_folder, output
+        delivery_studies.portal_from_deliveries(self._spark, *folders, launch_year, rates)
+
+    def auction_deliveries(self, folder, output, **options: MarketOptions):
+        """Load auction deliveries, setting faults aside, and model every market's prices."""
+        delivery_studies.auctions_from_deliveries(self._spark, folder, output, Options(**options))
+
+    def childcare_deliveries(
+        self, workbooks, revisions_parquet, housing_folder, output, **given: Assumptions
+    ):
+        """Load workbooks, revisions and housing deliveries into long tables, and plan from them."""
+        inputs = workbooks, self._spark.read.parquet(revisions_parquet), housing_folder
+        delivery_studies.plan_from_deliveries(self._spark, *inputs, output, Assumptions(**given))
+
+    def portal_study(self, resales_table, agents_table, output, *, launch_year, rates):
+        """Report on the portal from two stored tables."""
+        tables = map(self._stored, (resales_table, agents_table))
+        portal_impact.study(*tables, output, launch_year, rates)
+
+    def auction_study(self, auctions_table, output, **options: MarketOptions):
+        """Model every market's prices from a stored table."""
+        quota_price.study(self._stored(auctions_table), output, Options(**options))
+
+    def replan(self, population_table, output, *, housing_table, **given: Assumptions):
+        """Plan childcare from a stored long population, cell or cohort table."""
+        housing = self._stored(housing_table) if housing_table else None
+        replan.study(self._stored(population_table), housing, output, Assumptions(**given))
+
     def check_files(self, data_dir, output):
         """Check delivered CSV files for missing columns and ragged records."""
         csv_ingest.csv_file_check(self._spark, data_dir, output)
@@ -107,9 +143,9 @@ class Commands:
         """Export the series behind the resale and auction charts as CSV."""
         chart_series.chart_series_export(self._spark, data_dir, output)
 
-    def merge_revisions(self, data_dir, output):
-        """Upsert population revisions into the stored long table."""
-        revision_merge.population_revision_merge(self._spark, data_dir, output)
+    def merge_revisions(self, data_dir, output, *, rebuild):
+        """Upsert revisions into the stored long table. A changed population needs --rebuild."""
+        revision_merge.population_revision_merge(self._spark, data_dir, output, rebuild)
 
     def refresh_activity(self, load, resales_parquet, agent_records_parquet, output):
         """Take one load of raw rows into the stored monthly activity."""
@@ -152,7 +188,7 @@ class Commands:
         publish(output, {table: TABLES[table](self._spark, data_dir)}, file_format)
 
     def compact(self, output, name):
-        """Rewrite a stored table as one folder. Stop its stream first."""
+        """Rewrite a stored table in one write. Stop its stream first."""
         StoredTable(self._spark, f"{output}/{name}").compact()
 
     def superseded(self, output, name):
@@ -167,6 +203,9 @@ class Commands:
             table = table.orderBy(*[table[column].asc_nulls_last() for column in order_by])
         table.show(rows, truncate=False)
 
+    def _stored(self, path: str) -> DataFrame:
+        return StoredTable(self._spark, path).read()
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all `Commands`."""

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelytics.functions.text import MISSING_TOKENS
 from panelytics.jobs import workbook_ingest
@@ -37,21 +36,20 @@ def run(
         lambda: read_csv_year_cells(spark, indicators, layouts.INDICATORS, missing_tokens),
         lambda: checkpoint(workbook_ingest.sheet_rows(read_files(spark, workbooks))),
     )
-    cells = workbook_ingest.population_cells(sheet_rows)
-    counted = cells.withColumn("pop", F.zeroifnull(F.col("pop").try_cast("bigint")))
-    residents = demand.childcare_rows(counted, assumptions.excluded_subzones)
-    yearly = demand.yearly_demand(residents, assumptions.resident_take_up)
+    cells = population.with_head_counts(workbook_ingest.population_cells(sheet_rows))
+    residents = demand.childcare_rows(cells, assumptions.excluded_subzones, assumptions.cohort)
+    yearly = demand.yearly_demand(residents, assumptions.resident_take_up, assumptions.cohort)
     models = forecasts.fit_models(demand.demand_histories(yearly))
     plan, errors = side_by_side(
         spark,
         lambda: capacity.capacity_plan(models, projects, assumptions),
-        lambda: forecasts.backtest(models.select(*demand.SUBZONE, "history")),
+        lambda: forecasts.backtest(models.select(*demand.SUBZONE, "history"), assumptions.holdout),
     )
     publish(
         output,
         {
             "plan": plan,
-            "priority_table": capacity.priority_table(models, projects, assumptions),
+            "priority_table": capacity.head_of_plan(plan, assumptions),
             "demand_timeline": forecasts.timeline(models, assumptions.horizon),
             "fertility": population.indicator_series(indicator_cells),
             "rejected_workbooks": workbook_ingest.rejected_workbooks(sheet_rows),

@@ -1,10 +1,12 @@
-"""The resale study from end to end: CSV files in, report tables out."""
+"""The resale study from end to end: CSV files or stored tables in, report tables out."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelytics.functions.text import MISSING_TOKENS
+from panelytics.operators.windows import SMOOTHING_ROWS
 from panelytics.plans.resales import activity
 from panelytics.plans.resales.inputs import LAUNCH_YEAR
 from panelytics.runtime import checkpoint, side_by_side
@@ -22,7 +24,7 @@ def run(
     rates: Sequence[float] = activity.COMMISSION_RATES,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Write `monthly_activity`, `yearly_report` and `pre_post_comparison`; return the report.
+    """Run `study` on CSV exports, and return the report's figures.
 
     `resales` and `agent_records` are CSV files or folders. Both are read in full before the first
     write, so a missing column or a malformed resale month leaves `output` untouched.
@@ -32,15 +34,32 @@ def run(
         lambda: read_csv(spark, resales, layouts.RESALES, missing_tokens),
         lambda: read_csv(spark, agent_records, layouts.AGENT_RECORDS, missing_tokens),
     )
-    monthly = checkpoint(activity.monthly_activity(*inputs))
+    return study(*inputs, output, launch_year, rates).drop("months")
+
+
+def study(
+    resales: DataFrame,
+    agent_records: DataFrame,
+    output: str,
+    launch_year: int = LAUNCH_YEAR,
+    rates: Sequence[float] = activity.COMMISSION_RATES,
+    smoothing_months: int = SMOOTHING_ROWS,
+) -> DataFrame:
+    """Write `monthly_activity`, `yearly_report` and `pre_post_comparison`; return the report.
+
+    Either input may be raw, or a typed table that a load, a stream or `resale_table` has stored.
+    The report's `months` tells which years are partial.
+    """
+    monthly = checkpoint(activity.monthly_activity(resales, agent_records))
     report = activity.yearly_report(activity.yearly_impact(monthly, rates=rates), rates=rates)
     comparison = activity.pre_post_comparison(report, launch_year=launch_year, rates=rates)
+    months = monthly.groupBy(F.year("month_dt").alias("year")).agg(F.count("*").alias("months"))
     publish(
         output,
         {
-            "monthly_activity": activity.representation_trend(monthly),
-            "yearly_report": report,
+            "monthly_activity": activity.representation_trend(monthly, rows=smoothing_months),
+            "yearly_report": months.join(report, "year"),
             "pre_post_comparison": comparison,
         },
     )
-    return read_table(spark, output, "yearly_report")
+    return read_table(resales.sparkSession, output, "yearly_report")

@@ -1,4 +1,4 @@
-"""The auction study from end to end: CSV files in; models, elasticities and scenarios out."""
+"""The auction study from end to end: CSV files or a stored table in; models and scenarios out."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelytics.functions.text import MISSING_TOKENS
 from panelytics.operators.bootstrap import Resampling
-from panelytics.operators.ridge import ridge_coefficients
-from panelytics.operators.windows import TEST_MONTHS
+from panelytics.operators.ridge import PENALTY, ridge_coefficients
+from panelytics.operators.windows import SMOOTHING_ROWS, TEST_MONTHS
 from panelytics.plans.auctions import bidding, price_model, scenarios
 from panelytics.runtime import checkpoint
 from panelytics.sources.csv_export import read_csv
@@ -18,7 +18,11 @@ from panelytics.sources.store import publish, read_table
 
 @dataclass(frozen=True)
 class Options:
-    """What to model, and how. `keys` name a price series; `thousands` reads `1,234` as a number."""
+    """What to model, and how. `keys` name a price series; `thousands` reads `1,234` as a number.
+
+    `penalty` is that of the ridge regression. Scenarios start from the last `baseline_months`, and
+    the monthly series are smoothed over `smoothing_months`.
+    """
 
     keys: Sequence[str] = ("vehicle_class",)
     classes: Sequence[str] = bidding.VEHICLE_CLASSES
@@ -27,6 +31,16 @@ class Options:
     additions: Sequence[int] = scenarios.QUOTA_ADDITIONS
     replicates: int = Resampling.replicates
     seed: int = Resampling.seed
+    penalty: float = PENALTY
+    baseline_months: int = scenarios.BASELINE_MONTHS
+    smoothing_months: int = SMOOTHING_ROWS
+
+
+@dataclass(frozen=True)
+class MarketOptions(Options):
+    """The settings of the auction study, with a price series per market and class."""
+
+    keys: Sequence[str] = bidding.SERIES
 
 
 def run(
@@ -36,35 +50,51 @@ def run(
     options: Options = Options(),
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Model the price series in a CSV file or folder, and return the table `scenarios`.
+    """Run `study` on a CSV file or folder, and return the scenarios' prices and errors.
+
+    The input is read in full before the first write, so a missing column or a malformed month or
+    bidding number leaves `output` untouched.
+    """
+    layout = Layout(spelled_as(*AUCTIONS.required, *options.keys))
+    priced = study(read_csv(spark, auctions, layout, missing_tokens), output, options)
+    return priced.drop("rounds", "train_rows")
+
+
+def study(auctions: DataFrame, output: str, options: Options = MarketOptions()) -> DataFrame:
+    """Model the price series of raw lots or of a load's typed table; return the table `scenarios`.
 
-    Also writes `coverage`, `monthly_price_supply`, `price_models`, `elasticities`, `coefficients`,
-    `predictions` and `metrics`. The input is read in full before the first write, so a missing
-    column or a malformed month or bidding number leaves `output` untouched.
+    Also writes `auction_rounds`, `coverage`, `monthly_price_supply`, `price_models`,
+    `elasticities`, `coefficients`, `predictions` and `metrics`.
     """
-    keys, resampling = options.keys, Resampling(options.replicates, options.seed)
-    raw = read_csv(spark, auctions, Layout(spelled_as(*AUCTIONS.required, *keys)), missing_tokens)
-    totals = bidding.consolidate(bidding.lots(raw, options.classes), keys, options.thousands)
+    spark, keys, penalty = auctions.sparkSession, options.keys, options.penalty
+    resampling = Resampling(options.replicates, options.seed)
+    totals = bidding.consolidate(bidding.lots(auctions, options.classes), keys, options.thousands)
     rounds = bidding.with_calendar(checkpoint(totals))
     features = checkpoint(price_model.price_features(rounds, keys, options.test_months))
+    monthly = bidding.monthly_price_supply(rounds, keys, options.smoothing_months)
     publish(
         output,
         {
+            "auction_rounds": rounds.drop("base_year", "quarter_no"),
             "coverage": bidding.coverage_summary(rounds, keys),
-            "monthly_price_supply": bidding.monthly_price_supply(rounds, keys),
-            "price_models": price_model.fit_models(features, keys),
-            "elasticities": price_model.elasticity_interval(features, keys, resampling=resampling),
+            "monthly_price_supply": monthly,
+            "price_models": price_model.fit_models(features, keys, [penalty]),
+            "elasticities": price_model.elasticity_interval(features, keys, penalty, resampling),
         },
     )
 
     models = read_table(spark, output, "price_models")
     predictions = price_model.predict(features, models, keys)
     metrics = price_model.holdout_metrics(predictions, keys).drop("elasticity")
+    counts = read_table(spark, output, "coverage").selectExpr(*keys, "observations AS rounds")
     findings = read_table(spark, output, "elasticities").join(metrics, list(keys))
-    baseline = scenarios.recent_baseline(rounds, keys)
+    findings = findings.join(counts, list(keys))
+    baseline = scenarios.recent_baseline(rounds, keys, options.baseline_months)
     priced = scenarios.supply_scenarios(findings, baseline, keys, options.additions).select(
         *keys,
         "additional_quota",
+        "rounds",
+        "train_rows",
         "elasticity",
         "ci_low",
         "ci_high",

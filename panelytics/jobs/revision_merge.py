@@ -7,6 +7,7 @@ from panelytics.plans.childcare.revisions import (
     CELL,
     has_full_key,
     published_cells,
+    summed_cells,
     superseding,
     winning_revisions,
 )
@@ -23,9 +24,16 @@ class PopulationTable:
         self.quarantine = StoredTable(spark, f"{output}/quarantine", ["revision_id"])
 
     def create(self, population: DataFrame) -> None:
-        """Fill the table from the wide sheets, unless it is there already."""
+        """`rebuild`, unless the table is there already."""
         if not self.cells.exists():
-            self.cells.replace(published_cells(with_trimmed_labels(population)))
+            self.rebuild(population)
+
+    def rebuild(self, population: DataFrame) -> None:
+        """Start anew from wide sheets or a long table, forgetting the revisions merged so far."""
+        form_cells = summed_cells if "year" in population.columns else published_cells
+        self.cells.replace(form_cells(with_trimmed_labels(population)))
+        if self.quarantine.exists():
+            self.quarantine.replace(self.quarantine.read().limit(0))
 
     def merge(self, revisions: DataFrame) -> None:
         """Upsert the cells that the revisions win, and quarantine revisions that name no cell.
@@ -42,10 +50,14 @@ class PopulationTable:
 
 
 def population_revision_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rebuild: bool = False
 ) -> DataFrame:
-    """Merge a data folder's revisions into its population, and return every cell's final count."""
+    """Merge a data folder's revisions into its population, and return every cell's final count.
+
+    The population is read only when the table is first made, or with `rebuild`.
+    """
     table = PopulationTable(spark, output or new_work_folder(spark, "revision-merge"))
-    table.create(load_table(spark, data_dir, "population"))
+    fill = table.rebuild if rebuild else table.create
+    fill(load_table(spark, data_dir, "population"))
     table.merge(load_table(spark, data_dir, "population_revisions"))
     return table.cells.read().drop("issued_at")

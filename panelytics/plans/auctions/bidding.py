@@ -48,11 +48,15 @@ def lot_fault() -> Column:
 
 
 def lots(auctions: DataFrame, classes: Sequence[str] = VEHICLE_CLASSES) -> DataFrame:
-    """The lots of the given classes with their round typed. A `lot_fault` fails the job."""
+    """The lots of the given classes with their round typed. A `lot_fault` fails the job.
+
+    The typed table of a load is taken as it is; its lots without a market form one, named "".
+    """
+    chosen = auctions.where(F.col("vehicle_class").isin(*classes))
+    if "month" not in auctions.columns:
+        return chosen.fillna("", "market")
     bidding_no = or_fail(to_whole_number("bidding_no"), "bidding_no", "a whole bidding_no")
-    return auctions.where(F.col("vehicle_class").isin(*classes)).withColumns(
-        {"month_dt": require_month("month"), "bidding_no": bidding_no}
-    )
+    return chosen.withColumns({"month_dt": require_month("month"), "bidding_no": bidding_no})
 
 
 def _totals(suffix: str = "") -> list[Column]:
@@ -67,7 +71,8 @@ def consolidate(
 
     A figure like `1,234` counts as missing unless `thousands` is set.
     """
-    texts = {name: without_thousands_separators(name) if thousands else name for name in FIGURES}
+    unread = [name for name, kind in typed_lots.dtypes if name in FIGURES and kind != "double"]
+    texts = {name: without_thousands_separators(name) if thousands else name for name in unread}
     numbers = typed_lots.withColumns({name: to_number(text) for name, text in texts.items()})
     return numbers.groupBy(*keys, *ROUND).agg(*_totals())
 

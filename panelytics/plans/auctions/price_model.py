@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from panelytics.functions.aggregates import mape, rmse
 from panelytics.functions.numeric import safe_log
+from panelytics.functions.text import without_thousands_separators
 from panelytics.operators.bootstrap import Resampling, block_resample, bootstrap_interval
+from panelytics.operators.joins import for_each_value
 from panelytics.operators.pooled_ridge import pooled_ridge_fit
 from panelytics.operators.ridge import (
     PENALTY,
@@ -25,13 +27,15 @@ from panelytics.operators.ridge import (
 from panelytics.operators.ridge_algebra import Design
 from panelytics.operators.windows import TEST, TEST_MONTHS, TRAIN, along, with_holdout_months
 from panelytics.plans.auctions.bidding import (
+    FIGURES,
     ROUND,
     SERIES,
-    auction_rounds,
+    consolidate,
+    lots,
     with_calendar,
     with_quarterly_supply,
 )
-from panelytics.runtime import spread
+from panelytics.runtime import checkpoint, spread
 
 SUPPLY_FEATURE = "log_quarter_quota"
 DESIGN = Design(
@@ -133,13 +137,22 @@ def holdout_metrics(predictions: DataFrame, keys: Sequence[str] = SERIES) -> Dat
 
 def repair_impact(auctions: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Each series' elasticity and errors with figures like `1,234` lost, and with them repaired."""
-    readings = []
-    for suffix, thousands in {"": False, "_repaired": True}.items():
-        features = price_features(auction_rounds(auctions, keys, thousands=thousands), keys)
-        metrics = holdout_metrics(predict(features, fit_models(features, keys), keys), keys)
-        findings = [F.col(name).alias(name + suffix) for name in ("elasticity", *ERRORS)]
-        readings.append(metrics.select(*keys, *findings))
-    return readings[0].join(readings[1], list(keys), "full")
+    # Both readings run through one plan, as series of their own.
+    is_repaired, both = F.col("is_repaired"), [*keys, "is_repaired"]
+    figures = {
+        name: F.when(is_repaired, without_thousands_separators(name)).otherwise(F.col(name))
+        for name in FIGURES
+    }
+    readings = for_each_value(lots(auctions), "is_repaired", [False, True]).withColumns(figures)
+    rounds = with_calendar(checkpoint(consolidate(readings, both)))
+    features = checkpoint(price_features(rounds, both))
+    metrics = holdout_metrics(predict(features, fit_models(features, both), both), both)
+    findings = [
+        F.max(F.when(is_own, F.col(name))).alias(name + suffix)
+        for suffix, is_own in {"": ~is_repaired, "_repaired": is_repaired}.items()
+        for name in ("elasticity", *ERRORS)
+    ]
+    return metrics.groupBy(*keys).agg(*findings)
 
 
 def penalty_search(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelytics.operators.ridge import ridge_coefficients
 from panelytics.plans.auctions import bidding, price_model, scenarios
 from panelytics.plans.auctions.bidding import ROUND, SERIES
-from panelytics.runtime import new_work_folder
+from panelytics.runtime import checkpoint, new_work_folder
 from panelytics.sources.store import StoredTable
 from panelytics.sources.tables import load_table
 
@@ -14,12 +14,18 @@ def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return bidding.auction_rounds(load_table(spark, data_dir, "auctions"))
 
 
+def _kept_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`_rounds` for plans that read them several times."""
+    lots = bidding.lots(load_table(spark, data_dir, "auctions"))
+    return bidding.with_calendar(checkpoint(bidding.consolidate(lots)))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_model.price_features(_rounds(spark, data_dir))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = _features(spark, data_dir)
+    features = checkpoint(_features(spark, data_dir))
     return price_model.predict(features, price_model.fit_models(features))
 
 
@@ -92,12 +98,12 @@ def separator_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' elasticity and errors under five ridge penalties, with the best one marked."""
-    return price_model.penalty_search(_features(spark, data_dir))
+    return price_model.penalty_search(checkpoint(_features(spark, data_dir)))
 
 
 def price_model_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' elasticity and errors in each year, had its model been fitted that January."""
-    return price_model.rolling_backtest(_features(spark, data_dir))
+    return price_model.rolling_backtest(checkpoint(_features(spark, data_dir)))
 
 
 def pooled_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +123,7 @@ def elasticity_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' expected price under four increases of the quarterly quota."""
-    rounds = _rounds(spark, data_dir)
+    rounds = _kept_rounds(spark, data_dir)
     models = price_model.fit_models(price_model.price_features(rounds))
     return scenarios.supply_scenarios(models, scenarios.recent_baseline(rounds)).select(
         *SERIES, "additional_quota", "elasticity", *scenarios.BASELINE, "predicted_price"
@@ -126,7 +132,7 @@ def supply_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_price_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply scenarios with the range of prices that the elasticity's interval allows."""
-    rounds = _rounds(spark, data_dir)
+    rounds = _kept_rounds(spark, data_dir)
     intervals = price_model.elasticity_interval(price_model.price_features(rounds))
     priced = scenarios.supply_scenarios(intervals, scenarios.recent_baseline(rounds))
     return scenarios.with_price_range(priced).select(

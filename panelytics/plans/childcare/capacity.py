@@ -5,13 +5,13 @@ and raw housing projects or None.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelytics.functions.numeric import clip, units_required
-from panelytics.operators.forecast import HORIZON, fit_columns, forecast_at, last_point
+from panelytics.operators.forecast import HOLDOUT, HORIZON, fit_columns, forecast_at, last_point
 from panelytics.operators.joins import for_each_scenario
 from panelytics.operators.ranking import top_k, with_rank
 from panelytics.operators.windows import along
@@ -19,6 +19,7 @@ from panelytics.plans.childcare.demand import (
     CENTRE_CAPACITY,
     SUBZONE,
     TAKE_UP,
+    Cohort,
     baseline_method,
     childcare_rows,
     demand_histories,
@@ -26,7 +27,7 @@ from panelytics.plans.childcare.demand import (
 )
 from panelytics.plans.childcare.forecasts import fit_models, forecast_years
 from panelytics.plans.childcare.housing import CHILDREN_PER_FLAT, completions, new_demand
-from panelytics.plans.childcare.population import PLACEHOLDER_SUBZONE, SINGLE_AGE_LABELS
+from panelytics.plans.childcare.population import SINGLE_AGE_LABELS
 from panelytics.plans.childcare.revisions import published_cells, revised_cells, winning_revisions
 
 PRIORITY_ROWS = 20
@@ -45,7 +46,9 @@ class Assumptions:
     """What a plan takes as given.
 
     `take_up` is the share of children in new flats who need a place, and `resident_take_up` that of
-    all others. Subzones whose whole name matches the pattern `excluded_subzones` are not planned.
+    all others. Childcare serves all children of `full_ages` and `partial_age_share` of those of
+    `partial_age`. Subzones whose whole name matches the pattern `excluded_subzones` are not planned,
+    and placeholders never are. A backtest hides `holdout` years, and `top` subzones have priority.
     """
 
     take_up: float = TAKE_UP
@@ -53,12 +56,22 @@ class Assumptions:
     horizon: int = HORIZON
     children_per_flat: float = CHILDREN_PER_FLAT
     resident_take_up: float = TAKE_UP
-    excluded_subzones: str = PLACEHOLDER_SUBZONE
+    excluded_subzones: str = ""
+    full_ages: Sequence[int] = Cohort.full_ages
+    partial_age: int = Cohort.partial_age
+    partial_age_share: float = Cohort.partial_age_share
+    holdout: int = HOLDOUT
+    top: int = PRIORITY_ROWS
 
     def __post_init__(self):
         if self.capacity < 1 or self.horizon < 1:
             raise ValueError("A plan needs a capacity and a horizon of at least 1.")
 
+    @property
+    def cohort(self) -> Cohort:
+        """The children who count."""
+        return Cohort(self.full_ages, self.partial_age, self.partial_age_share)
+
     @property
     def gap_column(self) -> str:
         """The name of the column that counts the extra centres."""
@@ -108,27 +121,60 @@ def capacity_plan(
 ) -> DataFrame:
     """Centres needed in the plan year against those implied today, ranked, with the fit behind it.
 
-    Only flats completed in the plan year itself count; see `opening_schedule` for the other view.
+    Only flats completed in the plan year itself count; see `cumulative_plan` for the other view.
     """
+    columns = [*SUBZONE, "baseline_method", *_SIZES, assumptions.gap_column, "priority_rank"]
+    return ranked_gaps(models, housing, assumptions).select(*columns, "plan_year", *fit_columns())
+
+
+def ranked_gaps(
+    models: DataFrame, housing: DataFrame | None, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
+    """The figures of `capacity_plan` beside each subzone's `history` and `model`."""
     gap = assumptions.gap_column
-    columns = [*SUBZONE, "baseline_method", *_SIZES, gap]
-    gaps = _gaps_under(models, housing, assumptions).select(*columns, "plan_year", "model")
-    ranked = with_rank(gaps, _urgency(gap), "priority_rank")
-    return ranked.select(*columns, "priority_rank", "plan_year", *fit_columns())
+    columns = [*SUBZONE, "baseline_method", *_SIZES, gap, "plan_year", "history", "model"]
+    gaps = _gaps_under(models, housing, assumptions).select(*columns)
+    return with_rank(gaps, _urgency(gap), "priority_rank")
+
+
+def cumulative_plan(
+    models: DataFrame, housing: DataFrame | None, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
+    """As `capacity_plan`, but all flats completed from the first forecast year on keep counting."""
+    gap, capacity, latest = assumptions.gap_column, assumptions.capacity, last_point()
+    gaps = (
+        adjusted_forecast(models, housing, assumptions, cumulative=True)
+        .where(F.col("step") == assumptions.horizon)
+        .select(
+            *SUBZONE,
+            F.col("year").alias("plan_year"),
+            baseline_method(latest["period"], F.col("last_year")).alias("baseline_method"),
+            latest["value"].alias("demand_children"),
+            units_required(latest["value"], capacity).alias("required_centres_hist"),
+            "demand_children_fc",
+            F.col("bto_demand_uplift").alias("cumulative_uplift"),
+            F.col("demand_children_fc_adj").alias("demand_children_plan"),
+            units_required("demand_children_fc_adj", capacity).alias("required_centres_plan"),
+        )
+        .withColumn(gap, F.expr("required_centres_plan - required_centres_hist"))
+    )
+    return with_rank(gaps, _urgency(gap), "priority_rank")
 
 
 def priority_table(
-    models: DataFrame,
-    housing: DataFrame | None = None,
-    assumptions: Assumptions = Assumptions(),
-    rows: int = PRIORITY_ROWS,
+    models: DataFrame, housing: DataFrame | None = None, assumptions: Assumptions = Assumptions()
 ) -> DataFrame:
-    """The head of `capacity_plan`, found without ranking the rest."""
-    gap = assumptions.gap_column
+    """The `top` subzones of `capacity_plan`, found without ranking the rest."""
+    gaps = _gaps_under(models, housing, assumptions).drop("history", "model")
+    head = top_k(gaps, _urgency(assumptions.gap_column), assumptions.top, "priority_rank")
+    return head_of_plan(head, assumptions)
+
+
+def head_of_plan(plan: DataFrame, assumptions: Assumptions = Assumptions()) -> DataFrame:
+    """`priority_table`, taken from a plan that is ranked already."""
     sizes = [name for name in _SIZES if name != "bto_demand_uplift"]
-    columns = [*SUBZONE, "baseline_method", *sizes, gap]
-    gaps = _gaps_under(models, housing, assumptions).select(*columns)
-    return top_k(gaps, _urgency(gap), rows, "priority_rank").select("priority_rank", *columns)
+    head = plan.where(F.col("priority_rank") <= assumptions.top)
+    return head.select("priority_rank", *SUBZONE, "baseline_method", *sizes, assumptions.gap_column)
 
 
 def scenario_sweep(models: DataFrame, housing: DataFrame | None, scenarios: DataFrame) -> DataFrame:
@@ -158,21 +204,49 @@ def revised_plan(
 
     Housing may use its long or short column names. Without any, nothing is added to the forecast.
     """
-    excluded = assumptions.excluded_subzones
-    residents = published_cells(childcare_rows(population, excluded), SINGLE_AGE_LABELS)
+    return capacity_plan(revised_models(population, revisions, assumptions), housing, assumptions)
+
+
+def revised_models(
+    population: DataFrame, revisions: DataFrame | None, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
+    """`fit_models` on the demand in the wide sheets, with the revisions applied if there are any."""
+    scope = assumptions.excluded_subzones, assumptions.cohort
+    residents = published_cells(childcare_rows(population, *scope), SINGLE_AGE_LABELS)
     if revisions is not None:
-        winners = winning_revisions(childcare_rows(revisions, excluded), SINGLE_AGE_LABELS)
+        winners = winning_revisions(childcare_rows(revisions, *scope), SINGLE_AGE_LABELS)
         residents = revised_cells(residents, winners)
-    yearly = yearly_demand(residents, assumptions.resident_take_up)
-    models = fit_models(demand_histories(yearly))
-    return capacity_plan(models, housing, assumptions)
+    yearly = yearly_demand(residents, assumptions.resident_take_up, assumptions.cohort)
+    return fit_models(demand_histories(yearly))
+
+
+def revision_impact(
+    before: DataFrame,
+    after: DataFrame,
+    housing: DataFrame | None,
+    assumptions: Assumptions = Assumptions(),
+) -> DataFrame:
+    """Compare the plans of two tables of models in the later one's plan year.
+
+    Where revisions add years to a subzone, its earlier model is projected that much further. Both
+    plans thus look at the same year and the same housing, and differ only through the revisions.
+    """
+    end = last_point()["period"]
+    later = after.select(*SUBZONE, end.alias("later_end"), F.col("last_year").alias("later_year"))
+    aligned = before.join(later, list(SUBZONE), "left").withColumns(
+        {
+            "last_year": F.coalesce("later_year", "last_year"),
+            "years_behind": F.zeroifnull(F.col("later_end") - end),
+        }
+    )
+    return compare_plans(*[capacity_plan(m, housing, assumptions) for m in (aligned, after)])
 
 
 def compare_plans(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two results of `capacity_plan` side by side, and what changed for each subzone."""
-    compared = ("plan_year", "required_centres_plan", "priority_rank")
+    """Two results of `capacity_plan` for one year side by side, and what changed per subzone."""
+    keys, compared = [*SUBZONE, "plan_year"], ("required_centres_plan", "priority_rank")
     old, new = (
-        plan.select(*SUBZONE, *[F.col(name).alias(f"{name}_{side}") for name in compared])
+        plan.select(*keys, *[F.col(name).alias(f"{name}_{side}") for name in compared])
         for side, plan in {"before": before, "after": after}.items()
     )
     was, now = F.col("required_centres_plan_before"), F.col("required_centres_plan_after")
@@ -183,7 +257,7 @@ def compare_plans(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(now < was, "fewer_centres")
         .otherwise("same_centres")
     )
-    return old.join(new, list(SUBZONE), "full").withColumn("change", change)
+    return old.join(new, keys, "full").withColumn("change", change)
 
 
 def _urgency(gap: str) -> Sequence[Column]:
@@ -191,12 +265,15 @@ def _urgency(gap: str) -> Sequence[Column]:
 
 
 def _today(models: DataFrame) -> DataFrame:
-    """The subzones that have a model, with their latest demand in place of their history."""
+    """The subzones that have a model, with their latest demand."""
     latest = last_point()
+    years_behind = F.col("years_behind") if "years_behind" in models.columns else F.lit(0)
     return models.where(F.col("model").isNotNull()).select(
         *SUBZONE,
+        "history",
         "model",
         "last_year",
+        years_behind.alias("years_behind"),
         baseline_method(latest["period"], F.col("last_year")).alias("baseline_method"),
         latest["value"].alias("demand_children"),
     )
@@ -205,7 +282,8 @@ def _today(models: DataFrame) -> DataFrame:
 def _gaps_under(
     models: DataFrame, housing: DataFrame | None, assumptions: Assumptions
 ) -> DataFrame:
-    given = {name: F.lit(value) for name, value in asdict(assumptions).items()}
+    names = ("take_up", "capacity", "horizon", "children_per_flat")
+    given = {name: F.lit(getattr(assumptions, name)) for name in names}
     gaps = _gaps(_today(models).withColumns(given), housing)
     return gaps.withColumnRenamed("delta_centres", assumptions.gap_column)
 
@@ -218,7 +296,8 @@ def _gaps(subzones: DataFrame, housing: DataFrame | None) -> DataFrame:
     return (
         _with_units(dated, housing, "plan_year")
         .withColumn("bto_demand_uplift", uplift)
-        .withColumn("demand_children_plan", forecast_at("horizon") + F.col("bto_demand_uplift"))
+        .withColumn("steps", horizon + F.col("years_behind"))
+        .withColumn("demand_children_plan", forecast_at("steps") + F.col("bto_demand_uplift"))
         .withColumns(
             {
                 "required_centres_hist": units_required("demand_children", capacity),

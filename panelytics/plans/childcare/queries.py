@@ -31,6 +31,11 @@ def population_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.population_long(load_table(spark, data_dir, "population")).drop("sex")
 
 
+def population_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts whose total disagrees with males plus females, and what may have caused that."""
+    return population.unreconciled_counts(load_table(spark, data_dir, "population"))
+
+
 def fertility_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total fertility rate by area and year, as background to the forecasts."""
     cells = population.indicator_cells(load_table(spark, data_dir, "indicators"))
@@ -135,6 +140,11 @@ def capacity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.capacity_plan(*_plan_inputs(spark, data_dir)).drop("plan_year", *FIT_PARAMETERS)
 
 
+def cumulative_capacity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`capacity_gap` with all the flats that are completed up to the plan year."""
+    return capacity.cumulative_plan(*_plan_inputs(spark, data_dir))
+
+
 def fixed_smoothing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """`capacity_gap` without any fitting, to see how much the plan owes to it."""
     plan = capacity.capacity_plan(*_plan_inputs(spark, data_dir, FIXED))
@@ -158,12 +168,12 @@ def cumulative_uplift_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the `population_revisions` do to each subzone's plan."""
+    """What the `population_revisions` do to each subzone's plan for one and the same year."""
     wide, projects = (load_table(spark, data_dir, name) for name in ("population", "housing"))
     revisions = load_table(spark, data_dir, "population_revisions")
     before, after = side_by_side(
         spark,
-        lambda: capacity.revised_plan(wide, None, projects),
-        lambda: capacity.revised_plan(wide, revisions, projects),
+        lambda: capacity.revised_models(wide, None),
+        lambda: capacity.revised_models(wide, revisions),
     )
-    return capacity.compare_plans(before, after)
+    return capacity.revision_impact(before, after, projects)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelytics.plans.resales import activity, agents, prices, towns
+from panelytics.plans.resales import activity, agents, effect, prices, towns
 from panelytics.sources.tables import load_table
 
 
@@ -125,3 +125,8 @@ def town_resale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched price quantiles for every town and year, totals included."""
     return prices.approximate_quantiles(load_table(spark, data_dir, "resales"))
+
+
+def portal_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's loss of resale business against agents' other business, with its interval."""
+    return effect.portal_effect(load_table(spark, data_dir, "agent_records"))

@@ -109,13 +109,15 @@ def workbook_cells(content: bytes) -> list[tuple]:
 
 
 def workbook_demand(workbooks) -> dict[str, dict[int, float]]:
+    return cell_demand(cell[2:] for content in workbooks for cell in workbook_cells(content))
+
+
+def cell_demand(cells) -> dict[str, dict[int, float]]:
     """Each subzone's demand by year."""
     cohorts = defaultdict(lambda: defaultdict(int))
-    for content in workbooks:
-        for _, _, year, area, subzone, age, sex, pop in workbook_cells(content):
-            if sex == "Total" and None not in (area, subzone, number(age)) and 1 <= number(age) < 7:
-                share = "full" if number(age) >= 2 else "half"
-                cohorts[area, subzone, year][share] += int(pop or 0)
+    for year, area, subzone, age, sex, pop in cells:
+        if sex == "Total" and None not in (area, subzone, number(age)) and 1 <= number(age) < 7:
+            cohorts[area, subzone, year]["full" if number(age) >= 2 else "half"] += int(pop or 0)
     histories = defaultdict(lambda: defaultdict(float))
     for (_, subzone, year), children in cohorts.items():
         if "full" in children and not re.fullmatch(r"Subzone\s+\d+", subzone):

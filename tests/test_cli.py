@@ -38,8 +38,7 @@ def test_settings_reach_the_plan(spark, sample_dir, tmp_path):
         return dict(plan.select("subzone", "demand_children").collect())
 
     usual = demand_under()
-    also_totals = r"Subzone\b.*|Total"
-    halved = demand_under("--resident-take-up", "0.325", "--excluded-subzones", also_totals)
+    halved = demand_under("--resident-take-up", "0.325", "--excluded-subzones", "Total")
     assert usual.pop("Total") > 0
     assert halved == {subzone: children / 2 for subzone, children in usual.items()}
 

@@ -20,6 +20,9 @@ BUDGETS = {
     resales.town_resale_price_model: ("resales", 2, 1),
     auctions.coverage_summary: ("auctions", 1, 0),
     auctions.elasticity_interval: ("auctions", 2, 1),
+    auctions.price_model_metrics: ("auctions", 2, 1),
+    auctions.supply_scenarios: ("auctions", 1, 1),
+    auctions.separator_repair_impact: ("auctions", 1, 1),
     childcare.fixed_smoothing_plan: ("population", 1, 0),
     childcare.forecast_backtest: ("population", 1, 1),
     childcare.planning_scenario_sweep: ("population", 1, 1),
@@ -60,7 +63,14 @@ def test_plan_keeps_its_budget(plans_of, query):
     plans, (table, passes, python_stages) = plans_of(query), BUDGETS[query]
     assert plans.count(f"/{table}.parquet]") == passes
     assert plans.count("ArrowEvalPython") == python_stages
-    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plans)
+    assert not re.search("BatchEvalPython|CartesianProduct", plans)
+    # Only the sweep is a product: of the subzones and its measured, broadcast scenarios.
+    assert plans.count("NestedLoopJoin") == (query is childcare.planning_scenario_sweep)
+
+
+def test_features_are_computed_once_for_fitting_and_scoring(plans_of):
+    windows = plans_of(auctions.elasticity_interval).count("Window [")
+    assert plans_of(auctions.price_model_metrics).count("Window [") == windows > 0
 
 
 def test_filters_and_columns_reach_the_scan(plans_of):
