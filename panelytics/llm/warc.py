@@ -23,11 +23,9 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, count
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +35,7 @@ from panelytics.functions.columns import ColumnOrName, as_column
 from panelytics.llm.batches import slices
 from panelytics.runtime import checkpoint
 from panelytics.sources.files import Location
+from panelytics.sources.listing import resolve
 
 CHUNK_BYTES = 64 << 10
 CHUNK_COLUMNS = ("record_id", "chunk_number", "is_last", "warc_header", "http_header", "data")
@@ -103,7 +102,7 @@ def write_archives(chunks: DataFrame, folder: str, compression_level: int = 1) -
     target = Location(chunks.sparkSession, folder)
     if target.exists():
         raise FileExistsError(f"{folder} exists already.")
-    file_system, path = _resolve(target.qualified())
+    file_system, path = resolve(target.qualified())
     file_system.create_dir(path)
     write = partial(_write_partition, folder=target.qualified(), level=compression_level)
     return checkpoint(chunks.select(*CHUNK_COLUMNS).mapInArrow(write, _FILES_SCHEMA))
@@ -122,11 +121,6 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     return files.mapInArrow(read, from_arrow_schema(_READ_SCHEMA))
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop spells paths without URI escapes, and has its own scheme for S3."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", location), safe="/:@"))
-
-
 def _field(header: bytes, name: bytes) -> bytes:
     found = re.search(rb"(?i)\n" + name + rb":([^\r\n]*)", header)
     return found[1].strip() if found else b""
@@ -144,7 +138,7 @@ def _write_partition(
         return
     task = TaskContext.get()
     name = f"part-{task.partitionId():05d}.warc.gz"
-    file_system, path = _resolve(folder)
+    file_system, path = resolve(folder)
     draft, records = f"{path}/.{name}.{task.taskAttemptId()}", 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as out:
         while first is not None:
@@ -188,7 +182,7 @@ def _read_partition(
 
 def read_archive(archive: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
     """The rows of `read_chunks` for one file, named with its scheme, a chunk at a time."""
-    file_system, path = _resolve(archive)
+    file_system, path = resolve(archive)
     with io.BufferedReader(file_system.open_input_stream(path, compression=None), 1 << 20) as raw:
         stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
         try:
