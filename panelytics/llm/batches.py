@@ -5,15 +5,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from panelytics.functions.columns import ColumnOrName, as_column
 
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WHITE_SPACE = re.compile(rb"\s")
 _STRETCH_BYTES = 1 << 18
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to `BATCH_BYTES`, unless it has a limit of its own.
+
+    A batch of texts takes several times its size outside the heap, in the JVM and in Python.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand Arrow's freed memory back, which a reused Python worker would otherwise hold on to."""
+    pa.default_memory_pool().release_unused()
+
+
 def utf8(text: ColumnOrName) -> Column:
     """A text's bytes, empty for null. As bytes, even invalid UTF-8 can pass through Arrow."""
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))

@@ -6,29 +6,33 @@ their words in that lexicon. It is bounded in size; the rare words beyond it are
 same way by the tasks that meet them, so its bound changes the cost and never the ids.
 """
 
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelytics.functions.columns import ColumnOrName, as_column
-from panelytics.llm.batches import each, lists, slices, utf8
+from panelytics.llm.batches import (
+    BATCH_BYTES,
+    lists,
+    prefer_small_batches,
+    release_memory,
+    slices,
+    utf8,
+)
 from panelytics.llm.merge_replay import Vocabulary, encode_words
+from panelytics.llm.rows import ROW, packed, unpacked
+from panelytics.llm.words import Splitter
 from panelytics.runtime import checkpoint
 
 MAX_LEXICON_BYTES = 8 << 20
 _ENTRY_OVERHEAD_BYTES = 8
 _LEXICON_SHARD_BYTES = 1 << 20
-_TEXT_BYTES_AT_ONCE = 8 << 20
-_TOKENS_AT_ONCE = 1 << 20
+_TEXT_BYTES_AT_ONCE = BATCH_BYTES + (1 << 20)
+_TOKENS_AT_ONCE = 1 << 18
 
 
 def encode_documents(
@@ -36,51 +40,55 @@ def encode_documents(
     vocabulary: Vocabulary,
     max_lexicon_bytes: int = MAX_LEXICON_BYTES,
     text_column: str = "text",
+    also_decode: bool = False,
 ) -> DataFrame:
     """Add `token_ids`: the whole text's tokens, each match of the split pattern on its own.
 
+    `also_decode` adds `decoded`, as `decode` gives it, without a second pass through Python.
+
     There are no special tokens; their spellings are ordinary text. A null or empty text gives an
     empty array, and bytes that are not UTF-8 count as U+FFFD. Every row is encoded by its text
     alone and in place, repeated or not. An empty table gives an empty result.
+
+    Applies `prefer_small_batches` to the session.
     """
+    prefer_small_batches(docs.sparkSession)
     lexicon = corpus_lexicon(docs, vocabulary, max_lexicon_bytes, text_column)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon.toArrow().combine_chunks())
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_encode(part, vocabulary, shared.value) for part in _parts(texts)])
+        ids = pa.concat_arrays([_encode(part, vocabulary, shared.value) for part in _parts(texts)])
+        decoded = _decode(ids, vocabulary.tokens) if also_decode else pa.nulls(len(ids), "binary")
+        release_memory()
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
     # Marked so that Spark does not repeat the encoding for each use of the ids.
-    return docs.withColumn("token_ids", encode.asNondeterministic()(utf8(text_column)))
+    rows = packed(docs, result=encode.asNondeterministic()(utf8(text_column)))
+    added = ["token_ids", "decoded"] if also_decode else ["token_ids"]
+    return unpacked(rows.select(ROW, "result.*"), *added)
 
 
 def decode(token_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """The bytes that ids stand for; null if the array is null or holds a null or unknown id."""
     tokens = vocabulary.tokens
 
-    def spell(sequences: pa.ListArray) -> pa.Array:
-        ids = sequences.flatten()
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        pieces = tokens.take(pc.if_else(is_known, ids, None))
-        joined = pc.binary_join(lists(pieces, _lengths(sequences)), b"")
-        return pc.if_else(sequences.is_valid(), joined, None)
-
     @F.arrow_udf("binary")
     def decoded(sequences: pa.Array) -> pa.Array:
-        parts = slices(_lengths(sequences), _TOKENS_AT_ONCE)
-        return pa.concat_arrays([spell(sequences[part]) for part in parts])
+        return _decode(sequences, tokens)
 
     return decoded(as_column(token_ids))
 
 
-def word_counts(docs: DataFrame, pattern: str, text_column: str = "text") -> DataFrame:
-    """Every distinct match of `pattern` in the corpus: `word`, as bytes, and its `count`."""
+def word_counts(docs: DataFrame, splitter: Splitter, text_column: str = "text") -> DataFrame:
+    """Every distinct `word` of the corpus, as bytes, and its `count`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in _parts(batch[0]):
-                words, occurrences, _ = _split(texts, pattern)
-                yield pa.record_batch([words, np.bincount(occurrences)], ["word", "count"])
+                words, _ = splitter.split(texts)
+                yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+            release_memory()
 
     tallies = docs.select(utf8(text_column)).mapInArrow(tally, "word binary, count long")
     return tallies.groupBy("word").agg(F.sum("count").alias("count"))
@@ -102,7 +110,7 @@ def corpus_lexicon(
         return pa.table({"word": words, "token_ids": encode_words(words, vocabulary)})
 
     recurring = checkpoint(
-        word_counts(docs, vocabulary.pattern, text_column)
+        word_counts(docs, vocabulary.splitter, text_column)
         .where("count > 1")
         .select("word", F.floor(4 * F.log2("count")).alias("band"))
     )
@@ -119,35 +127,27 @@ def corpus_lexicon(
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary, lexicon: pa.Table) -> pa.ListArray:
-    words, occurrences, text_starts = _split(texts, vocabulary.pattern)
+    occurrences, text_starts = vocabulary.splitter.split(texts)
+    occurrences = occurrences.dictionary_encode()
+    words = occurrences.dictionary
     entry = np.array(pc.index_in(words, lexicon["word"]).fill_null(-1))
     is_rare = entry < 0
     entry[is_rare] = len(lexicon) + np.arange(is_rare.sum())
     rare = encode_words(words.filter(is_rare), vocabulary)
     entries = pa.concat_arrays([*lexicon["token_ids"].cast(rare.type).chunks, rare])
-    per_word = entries.take(entry[occurrences])
+    per_word = entries.take(entry).take(occurrences.indices)
     return pa.ListArray.from_arrays(per_word.offsets.take(text_starts), per_word.values)
 
 
-def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, all texts as numbers of those words, and where each text starts."""
-    splitter = regex.compile(pattern)
-    numbers = defaultdict(count().__next__)
-    occurrences, starts = array("i"), [0]
-    for content in each(texts):
-        text = content.decode(errors="replace")
-        if splitter.groups or len(text) > _TOKENS_AT_ONCE:
-            words = map(itemgetter(0), splitter.finditer(text))
-        else:
-            words = splitter.findall(text, concurrent=False)
-        occurrences.extend(map(numbers.__getitem__, words))
-        starts.append(len(occurrences))
-    return pa.array(list(numbers), pa.binary()), np.array(occurrences), np.array(starts)
+def _decode(sequences: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    lengths, spelled = sequences.value_lengths().fill_null(0).to_numpy(), []
+    for part in slices(lengths, _TOKENS_AT_ONCE):
+        ids = sequences[part].flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+        pieces = tokens.take(pc.if_else(is_known, ids, None))
+        spelled.append(pc.binary_join(lists(pieces, lengths[part]), b""))
+    return pc.if_else(sequences.is_valid(), pa.concat_arrays(spelled), None)
 
 
 def _parts(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[part] for part in slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE))
-
-
-def _lengths(sequences: pa.ListArray) -> np.ndarray:
-    return sequences.value_lengths().fill_null(0).to_numpy()

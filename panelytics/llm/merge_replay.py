@@ -15,13 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from panelytics.llm.batches import lists, slices, spans
-
-# How texts are cut into words before merging: English contractions; letters, digits or other signs
-# with one leading space; white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from panelytics.llm.words import SPLIT_PATTERN, Splitter
 
 _NONE = -1
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 19
 
 
 class Vocabulary:
@@ -31,7 +28,7 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         by_rank = {rank: token for token, rank in ranks.items()}
-        self.pattern = pattern
+        self.splitter = Splitter(pattern)
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = sorted(

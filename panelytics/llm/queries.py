@@ -76,12 +76,12 @@ def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of what they decode to."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.encode_documents(load_table(spark, data_dir, "documents"), vocabulary).select(
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_documents(docs, multilingual_vocabulary(), also_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelytics.llm import bpe, queries
+from panelytics.llm import bpe, queries, words
 from panelytics.llm.merge_replay import Vocabulary, encode_words
 from tests.comparing import assert_rows
 from tests.llm import corpora
@@ -30,7 +30,7 @@ ODD_TEXTS = [
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist()) if token}
     encoding = tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=words.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return encoding.encode_ordinary
 
@@ -40,16 +40,33 @@ def vocabulary():
     return queries.multilingual_vocabulary()
 
 
+@pytest.fixture(scope="module")
+def plain_splitter():
+    """The usual pattern in brackets, which is run as a regular expression."""
+    return words.Splitter(f"({words.SPLIT_PATTERN})")
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("''  \n\xa0\x1c_srelLé1½.😀", max_size=30), max_size=10), st.binary())
+def test_shortcut_splits_as_the_regular_expression(vocabulary, plain_splitter, texts, noise):
+    contents = pa.array([*texts, noise], pa.binary())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(words, "_PIECE_LENGTH", 8)
+        found, starts = vocabulary.splitter.split(contents)
+    expected, expected_starts = plain_splitter.split(contents)
+    assert found.to_pylist() == expected.to_pylist() and list(starts) == list(expected_starts)
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=40),
     st.lists(st.text("abc", min_size=1, max_size=24), min_size=1, max_size=12),
 )
-def test_replay_matches_the_library_even_for_ranks_in_no_natural_order(tokens, words):
+def test_replay_matches_the_library_even_for_ranks_in_no_natural_order(tokens, texts):
     ranks = {bytes([byte]): byte for byte in range(256)}
     vocabulary = Vocabulary(ranks | {t.encode(): rank for rank, t in enumerate(tokens, 256)})
-    found = encode_words(pa.array(words, pa.binary()), vocabulary).to_pylist()
-    assert found == list(map(library_encoder(vocabulary), words))
+    found = encode_words(pa.array(texts, pa.binary()), vocabulary).to_pylist()
+    assert found == list(map(library_encoder(vocabulary), texts))
 
 
 @pytest.mark.parametrize("lexicon_bytes", [0, 2000, bpe.MAX_LEXICON_BYTES])
@@ -73,9 +90,9 @@ def test_every_assigned_character_splits_as_in_the_library(spark, vocabulary):
 
 def test_lexicon_holds_the_most_frequent_words_within_its_bound(spark, vocabulary):
     docs = spark.createDataFrame([(1, " often" * 9 + " twice once"), (2, " twice often")], TEXTS)
-    for max_bytes, words in [(1000, {b" often", b" twice"}), (20, {b" often"})]:
+    for max_bytes, expected in [(1000, {b" often", b" twice"}), (20, {b" often"})]:
         lexicon = bpe.corpus_lexicon(docs, vocabulary, max_bytes)
-        assert {row.word for row in lexicon.collect()} == words
+        assert {row.word for row in lexicon.collect()} == expected
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
