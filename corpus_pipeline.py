@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelytics.llm import bpe, line_dedup, mixing, quality, simhash
+from panelytics.llm.batches import prefer_small_batches, utf8
 from panelytics.llm.queries import multilingual_vocabulary, quality_model
 from panelytics.llm.rows import ROW, packed, unpacked
 from panelytics.runtime import new_work_folder
@@ -20,6 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Only the text counts, and a null text is scored as an empty one. Without labels of both classes
     nothing is rejected.
     """
+    prefer_small_batches(spark)
     return quality.keep_good_documents(docs, quality_model(spark, data_dir))
 
 
@@ -29,6 +31,7 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Every row stays, also one that ends up empty, and a null text stays null. `n_chars` is counted
     anew where lines were removed.
     """
+    prefer_small_batches(spark)
     # The other columns travel in a struct, where the operator's results cannot replace them.
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     rows = rows.withColumn(ROW, F.col(ROW).withField("text", F.lit("")))
@@ -44,6 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Shingles have four words and fingerprints link at up to four differing bits. Null and empty
     texts form one group, and of a repeated row one copy stays.
     """
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=4, max_distance=4))
 
 
@@ -60,13 +64,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     A null or empty text has no tokens.
     """
-    vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode("token_ids", vocabulary).cast("string")
+    encoded = bpe.encode_documents(docs, multilingual_vocabulary(), also_decode=True)
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "is_lossless": decoded == F.coalesce("text", F.lit("")),
+        "is_lossless": F.col("decoded") == utf8("text"),
     }
-    return bpe.encode_documents(docs, vocabulary).withColumns(checks).drop("text")
+    return encoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
