@@ -47,8 +47,8 @@ class Assumptions:
 
     `take_up` is the share of children in new flats who need a place, and `resident_take_up` that of
     all others. Childcare serves all children of `full_ages` and `partial_age_share` of those of
-    `partial_age`. Subzones whose whole name matches the pattern `excluded_subzones` are not planned,
-    and placeholders never are. A backtest hides `holdout` years, and `top` subzones have priority.
+    `partial_age`. Subzones whose whole name matches the pattern `excluded_subzones` are not
+    planned, nor are placeholders. A backtest hides `holdout` years; `top` subzones have priority.
     """
 
     take_up: float = TAKE_UP
@@ -210,7 +210,7 @@ def revised_plan(
 def revised_models(
     population: DataFrame, revisions: DataFrame | None, assumptions: Assumptions = Assumptions()
 ) -> DataFrame:
-    """`fit_models` on the demand in the wide sheets, with the revisions applied if there are any."""
+    """`fit_models` on the demand in the wide sheets, with any revisions applied."""
     scope = assumptions.excluded_subzones, assumptions.cohort
     residents = published_cells(childcare_rows(population, *scope), SINGLE_AGE_LABELS)
     if revisions is not None:

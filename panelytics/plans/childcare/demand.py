@@ -65,7 +65,7 @@ def cohort_demand(
 
 
 def subzone_demand(cohorts: DataFrame, take_up: float = TAKE_UP) -> DataFrame:
-    """Demand per subzone and year of `cohorts`. Subzones of one name merge across planning areas."""
+    """Demand per subzone and year of `cohorts`. Subzones of one name merge across areas."""
     # Children add up exactly, in any order; demands would not, and fits could then differ by run.
     has_children = "pop_18m_to_6y" in cohorts.columns
     demand = F.sum("pop_18m_to_6y") * take_up if has_children else F.sum("demand_children")

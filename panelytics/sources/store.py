@@ -30,7 +30,7 @@ from panelytics.sources.files import Location
 
 # A bucket's upserts are folded into it once there are this many, which bounds the work of a read.
 MAX_PENDING_UPSERTS = 24
-# So many appended folders of one tier are folded into one of the next, so rows are seldom rewritten.
+# So many appended folders of one tier become one of the next, so that rows are seldom rewritten.
 FOLDERS_PER_TIER = 24
 
 _FOLDER_NAME = re.compile(r"v(?P<version>[0-9]{8})-[0-9a-f]{8}")

@@ -23,7 +23,8 @@ SEXES = ("Total", "Males", "Females")
 def test_reconciliation(spark, data_dir):
     groups = defaultdict(lambda: defaultdict(list))
     for row in read_rows(data_dir, "population"):
-        area, subzone, sex = (row[n] and row[n].strip() for n in ("planning_area", "subzone", "sex"))
+        labels = row["planning_area"], row["subzone"], row["sex"]
+        area, subzone, sex = (label and label.strip() for label in labels)
         if None in (area, subzone, number(row["age"])) or sex not in SEXES:
             continue
         if subzone.split()[:1] != ["Subzone"] or not subzone.split()[-1].isdigit():
@@ -102,8 +103,9 @@ def test_a_new_year_alone_changes_no_plan(spark):
     rows = [("2011-2019", "N", name, "3", "Total", *cells) for name, cells in histories.items()]
     population = spark.createDataFrame(rows, schema)
     new_year = {"confirmed": "200", "on trend": "3996", "raised": "2000"}
+    issued_at = datetime(2021, 1, 1)
     revisions = spark.createDataFrame(
-        [(1, "N", name, "3", "Total", 2020, n, datetime(2021, 1, 1)) for name, n in new_year.items()],
+        [(1, "N", name, "3", "Total", 2020, n, issued_at) for name, n in new_year.items()],
         STREAM_SCHEMAS["population_revisions"],
     )
     housing = spark.sql("SELECT 'unrevised' AS subzone, 2024 AS completion_year, 9000 AS units")

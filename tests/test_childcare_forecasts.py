@@ -198,12 +198,14 @@ def test_planning_update_plans_on_the_revised_figures(spark, data_dir):
     brute_force.assert_sound_plan(plan, revised, read_rows(data_dir, "housing"))
 
 
-def test_revision_impact_holds_both_plans(spark, sample_dir):
+def test_revision_impact_holds_the_revised_plan_and_blames_only_revisions(spark, sample_dir):
     impact = queries.plan_revision_impact(spark, sample_dir)
-    for side, plan in {"before": queries.capacity_gap, "after": planning_update}.items():
-        found = impact.select("subzone", f"required_centres_plan_{side}", f"priority_rank_{side}")
-        columns = "subzone", "required_centres_plan", "priority_rank"
-        assert_rows(found.dropna(), plan(spark, sample_dir).select(*columns))
+    columns = "subzone", "plan_year", "required_centres_plan", "priority_rank"
+    found = impact.select(*columns[:2], *[f"{name}_after" for name in columns[2:]])
+    assert_rows(found.dropna(), planning_update(spark, sample_dir).select(*columns))
+    revised = {(r["subzone"] or "").strip() for r in read_rows(sample_dir, "population_revisions")}
+    changes = {row.change for row in impact.collect() if row.subzone not in revised}
+    assert changes <= {"same_centres"} and impact.select("plan_year").distinct().count() == 1
 
 
 def test_plan_comparison_names_each_change(spark):

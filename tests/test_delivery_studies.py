@@ -24,8 +24,8 @@ LONG = "planning_area string, subzone string, age string, sex string, year int,
 
 
 def accepted_records(data_dir: str, dataset: str) -> list[dict]:
-    texts = [text for text in sample_files(data_dir, dataset).values() if not lacking(dataset, text)]
-    return [record for text in texts for record in csv_records(text)]
+    texts = sample_files(data_dir, dataset).values()
+    return [record for text in texts if not lacking(dataset, text) for record in csv_records(text)]
 
 
 @pytest.fixture
