@@ -17,17 +17,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelytics.llm.rows import packed, unpacked
 from panelytics.operators.joins import lookup_join
+from panelytics.runtime import checkpoint
 
 # Bound the one period that is worked out in memory and broadcast.
 MAX_SOURCES = 1 << 16
 MAX_PERIOD = 1 << 18
 _ROWS_PER_RANGE = 10_000
 _MIN_RANGE_BITS = 10
+# Chance does not fill a range this many times over; only equal keys do.
+_CROWDING = 2
 
 Weights = Mapping[str | None, float]
 
@@ -63,8 +66,8 @@ def schedule_mixture(
 
     A null source is a source like any other, under the name None. Weights of absent sources are
     shared among the others. Documents are shuffled by a hash of `seed` and `key_columns`, which may
-    be null; rows equal in those take consecutive places. Equal deadlines go to the first source by
-    name. An empty table gives an empty result.
+    be null; rows equal in those take consecutive places, and may be any share of the table. Equal
+    deadlines go to the first source by name. An empty table gives an empty result.
     """
     placed = _placed(docs, weights, block_size, epochs, seed, source_column, key_columns)
     added = ("epoch", "target_weight", "block", "release", "deadline", "slot", "position")
@@ -172,8 +175,38 @@ def _ranked(rows: DataFrame, largest_source: int) -> DataFrame:
     """
     bits = max(_MIN_RANGE_BITS, (largest_source // _ROWS_PER_RANGE).bit_length())
     rows = rows.withColumn("range", F.struct("source", F.shiftright("draw", 64 - bits).alias("n")))
-    up_to_here = F.sum(F.count("*")).over(Window.partitionBy("range.source").orderBy("range.n"))
-    before = rows.groupBy("range").agg((up_to_here - F.count("*")).alias("before"))
-    within = F.row_number().over(Window.partitionBy("range").orderBy("draw")) - 1
-    numbered = lookup_join(rows.withColumn("within", within), before, ["range"])
-    return numbered.withColumn("rank", F.col("before") + F.col("within"))
+    before = _rows_before(Window.partitionBy("range.source").orderBy("range.n"))
+    is_crowded = F.count("*") > _CROWDING * _ROWS_PER_RANGE
+    ranges = checkpoint(
+        rows.groupBy("range").agg(before.alias("rank"), is_crowded.alias("is_crowded"))
+    )
+    rows = lookup_join(rows, ranges, ["range"])
+    if ranges.where("is_crowded").isEmpty():
+        return _counted_on(rows, "range")
+    ordinary = _counted_on(rows.where("NOT is_crowded"), "range")
+    return ordinary.unionByName(_counted_on_in_pieces(rows.where("is_crowded")))
+
+
+def _counted_on_in_pieces(rows: DataFrame) -> DataFrame:
+    """As `_counted_on` by range, for ranges in which very many rows share a draw.
+
+    No hash parts such rows, so they are cut by where they lie. The checkpoint fixes that, so that
+    the pieces that are counted are those that are numbered, also after a lost executor.
+    """
+    stretch = F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_RANGE}").alias("stretch")
+    rows = checkpoint(rows.withColumn("piece", F.struct("range", "draw", stretch)))
+    before = _rows_before(Window.partitionBy("piece.range").orderBy("piece"))
+    rows = lookup_join(rows, rows.groupBy("piece").agg(before.alias("before")), ["piece"])
+    rows = rows.withColumn("rank", F.col("rank") + F.col("before"))
+    return _counted_on(rows, "piece").drop("piece", "before")
+
+
+def _counted_on(rows: DataFrame, part: str) -> DataFrame:
+    """Turn `rank` from that of the first row of each `part` into the row's own."""
+    within = F.row_number().over(Window.partitionBy(part).orderBy("draw")) - 1
+    return rows.withColumn("rank", F.col("rank") + within)
+
+
+def _rows_before(order: WindowSpec) -> Column:
+    """In an aggregate: the rows of all groups that precede this one."""
+    return F.sum(F.count("*")).over(order) - F.count("*")
