@@ -103,11 +103,16 @@ def write_shards(
     """Write one Parquet file per shard and return the rows as stored, with their `shard_id`.
 
     The files go below `<folder>/shards`, which must be new. The directory goes to
-    `<folder>/directory`, last, so that its presence marks a whole set.
+    `<folder>/directory`, last, so that its presence marks a whole set. A shard of repeated rows
+    that no split can bring within the limit is written as overflow files, by several tasks.
     """
     directory = build_directory(docs, max_bytes, id_column, text_column)
-    assigned = unpacked(_looked_up(docs, directory, id_column, text_column), "shard_id")
-    spread(assigned, ["shard_id"]).write.partitionBy("shard_id").parquet(f"{folder}/shards")
+    # The partition id parts even identical rows, and a retried task gets the same one again.
+    n_files = F.greatest(F.ceil(F.col("shard_bytes") / max_bytes), F.lit(1))
+    rows = _looked_up(docs, directory, id_column, text_column)
+    rows = rows.withColumn("overflow", F.spark_partition_id() % n_files)
+    assigned = unpacked(spread(rows, ["shard_id", "overflow"]), "shard_id")
+    assigned.write.partitionBy("shard_id").parquet(f"{folder}/shards")
     directory.entries().write.parquet(f"{folder}/directory")
     return docs.sparkSession.read.schema(assigned.schema).parquet(f"{folder}/shards")
 

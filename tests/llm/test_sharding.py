@@ -72,3 +72,15 @@ def test_query_returns_every_document(spark, sample_dir):
     docs = corpora.table_rows(sample_dir, "documents")
     expected = [(doc["doc_id"], len(doc["text"].encode())) for doc in docs]
     assert_rows(queries.stored_shards(spark, sample_dir).select("doc_id", "n_bytes"), expected)
+
+
+def test_repeated_rows_over_the_limit_are_written_by_several_tasks(spark, tmp_path):
+    rows = [(i, f"text {i:05d}") if i % 3 else (None, "said again") for i in range(900)]
+    docs = spark.createDataFrame(rows, corpora.TEXTS).repartition(8)
+    stored = sharding.write_shards(docs, str(tmp_path), max_bytes=400)
+    assert_rows(stored.select("doc_id", "text"), rows)
+
+    (crowded,) = {row.shard_id for row in stored.where("doc_id IS NULL").collect()}
+    files = Counter(file.parent.name for file in tmp_path.glob("shards/*/*.parquet"))
+    assert files.pop(f"shard_id={crowded}") > 1
+    assert set(files.values()) == {1}
