@@ -33,7 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelytics.functions.columns import ColumnOrName, as_column
 from panelytics.llm.batches import slices
-from panelytics.runtime import checkpoint
+from panelytics.runtime import checkpoint, shuffle_partitions, spread
 from panelytics.sources.files import Location
 from panelytics.sources.listing import resolve
 
@@ -88,8 +88,21 @@ def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
 
 def regroup(chunks: DataFrame) -> DataFrame:
-    """Bring each record's chunks together and in order again after a shuffle or a stored table."""
-    return chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_number")
+    """Bring each record's chunks together and in order again after a shuffle or a stored table.
+
+    Returns the columns that `write_archives` needs. Records of one chunk stay where they are. A
+    longer record that is there many times travels once, and its copies are made in many tasks.
+    """
+    chunks, tasks = chunks.select(*CHUNK_COLUMNS), shuffle_partitions(chunks.sparkSession)
+    is_whole = (F.col("chunk_number") == 0) & F.col("is_last")
+    pieces = chunks.where(~is_whole).groupBy(*CHUNK_COLUMNS).count()
+    first_copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(tasks))))
+    ordered = (
+        spread(pieces.withColumn("first_copy", first_copy), ["record_id", "first_copy"])
+        .withColumn("copy", F.explode(F.sequence("first_copy", "count", F.lit(tasks))))
+        .sortWithinPartitions("record_id", "warc_header", "copy", "chunk_number")
+    )
+    return chunks.where(is_whole).union(ordered.select(*CHUNK_COLUMNS))
 
 
 def write_archives(chunks: DataFrame, folder: str, compression_level: int = 1) -> DataFrame:

@@ -149,3 +149,15 @@ def test_query_matches_its_sql(spark, sample_dir, tmp_path):
     result = queries.archive_round_trip(spark, str(tmp_path))
     path = f"{tmp_path}/pages.parquet/*.parquet"
     corpora.assert_matches_sql(result, sql.ARCHIVED_PAGES, path, "pages")
+
+
+def test_repeated_records_of_several_chunks_are_regrouped_copy_by_copy(spark, tmp_path):
+    rows = [(1, "http://a.example/", "ab" * 25)] * 30 + [(2, None, "x" * 33), (3, None, "short")]
+    pages = spark.createDataFrame([*rows, rows[-1]], "page_id long, url string, html string")
+    page_archive.archive_pages(pages, f"{tmp_path}/first")
+    chunks = warc.read_chunks(spark, f"{tmp_path}/first", chunk_bytes=16)
+
+    files = warc.write_archives(warc.regroup(chunks.repartition(5)), f"{tmp_path}/second")
+    again = warc.read_chunks(spark, f"{tmp_path}/second", chunk_bytes=16)
+    assert_rows(page_archive.archived_pages(again), page_archive.archived_pages(chunks).collect())
+    assert max(file.records for file in files.collect()) < 30
