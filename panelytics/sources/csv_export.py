@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelytics.functions.text import MISSING_TOKENS, null_if_missing
 from panelytics.operators.joins import lookup_join
-from panelytics.runtime import checkpoint, side_by_side
+from panelytics.runtime import checkpoint
 from panelytics.sources.csv_text import BYTE_ORDER_MARK, header_names, split_records
 from panelytics.sources.files import Location
 from panelytics.sources.layouts import Layout, year_positions
@@ -89,12 +89,10 @@ def _read_fields(
     settings = spark._jsparkSession.sessionState().conf()
     smallest_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
     is_large = F.col("_metadata.file_size") > smallest_split
-    files, _ = side_by_side(
-        spark,
-        lambda: checkpoint(_inspect_files(spark, location, layout, is_large).withColumns(per_file)),
-        lambda: _refuse_empty_files(spark, location, layout),
-    )
+    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    files = checkpoint(_inspect_files(lines, layout, is_large).withColumns(per_file))
     found = files.selectExpr(
+        "count(*) AS scanned",
         "min(struct(_file, missing)) FILTER (WHERE missing != '') AS fault",
         "max_by(struct(*), size(header)) AS widest",
         "min(struct(header, has_returns)) = max(struct(header, has_returns)) AS all_alike",
@@ -102,6 +100,9 @@ def _read_fields(
         # One number for each file that takes a task to itself.
         "collect_list(xxhash64(_file)) FILTER (WHERE is_large AND spans_lines) AS unsplittable",
     ).first()
+    # Spark lists a file of no bytes but does not scan it. Only the count leaves the JVM.
+    if found.scanned < len(lines._jdf.inputFiles()):
+        _refuse_empty_files(spark, location, layout)
     if found.fault:
         raise MissingColumnsError(found.fault["_file"], found.fault.missing.split(","))
     if found.widest is None:
@@ -150,9 +151,7 @@ def _refuse_empty_files(spark: SparkSession, location: str, layout: Layout) -> N
         raise MissingColumnsError(empty, _required_headers(layout))
 
 
-def _inspect_files(
-    spark: SparkSession, location: str, layout: Layout, is_large: Column
-) -> DataFrame:
+def _inspect_files(lines: DataFrame, layout: Layout, is_large: Column) -> DataFrame:
     """Each `_file` with its `header`, the first line that is not empty, and how its lines end.
 
     Lines that name no required column are of no use as a header. They are blanked, so that all but
@@ -171,8 +170,7 @@ def _inspect_files(
     }
     any_sign = [F.max(name).alias(name) for name in signs]
     first_lines = (
-        spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-        .select(
+        lines.select(
             F.col("_metadata.file_path").alias("_file"),
             F.when(in_first_block & names_a_column, F.concat(line, F.lit("\n"))).alias("text"),
             F.when(in_first_block & ~is_empty, F.monotonically_increasing_id()).alias("position"),

@@ -215,6 +215,12 @@ def test_empty_file_beside_a_good_one_fails_the_export(spark, tmp_path, content)
         read_csv(spark, folder, A_AND_B)
 
 
+def test_export_is_read_from_a_store_that_only_spark_reaches(spark, tmp_path):
+    folder = lay_out({"one.csv": "a,b\n1,2\n", "_SUCCESS": ""}, tmp_path)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./in", f"file:{folder}")
+    assert_rows(read_csv(spark, "viewfs://exports/in", A_AND_B), [("1", "2")])
+
+
 def test_hidden_deliveries_are_rejected_and_bookkeeping_is_not(spark, tmp_path):
     hidden = ["_feb.csv", ".mar.csv", "deep/_er/apr.csv"]
     names = ["jan.csv", "_SUCCESS", "deep/.may.csv.crc", *hidden]
