@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, every stream compiles its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
