@@ -51,9 +51,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         sizes.select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_salts")).where("_salts > 1")
     )
     salts = F.coalesce("_salts", F.lit(1))
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    # The partition id parts even identical rows, and a retried task gets the same one again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
+    salt = _salt(rows, salts)
     salted = rows.join(hot_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
     copies = lookup.join(hot_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
@@ -61,6 +59,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _salt(rows: DataFrame, salts: Column) -> Column:
+    """A number below `salts` that deals the rows out evenly."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    # The partition id parts even identical rows, and a retried task gets the same one again.
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
+
+
 def for_each_value(df: DataFrame, name: str, values: Sequence[object]) -> DataFrame:
     """Repeat every row once per value of a parameter, which goes into the column `name`."""
     return df.withColumn(name, F.explode(F.lit(list(values))))
@@ -69,9 +74,12 @@ def for_each_value(df: DataFrame, name: str, values: Sequence[object]) -> DataFr
 def for_each_scenario(df: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Repeat every row once per row of a parameter table, adding that table's columns.
 
-    The parameter table is measured and broadcast. One beyond the broadcast limit is refused, since
-    it would multiply the rows by hundreds of thousands.
+    The parameter table is measured, and broadcast within the limit. Beyond it the rows are dealt to
+    the shuffle tasks, and each task is sent its own copy, which can spill to disk.
     """
-    if not _fits_broadcast(scenarios):
-        raise ValueError(f"The scenarios exceed {BROADCAST_LIMIT_SETTING}; sweep them in parts.")
-    return df.crossJoin(F.broadcast(scenarios))
+    if _fits_broadcast(scenarios):
+        return df.crossJoin(F.broadcast(scenarios))
+    salts = F.lit(shuffle_partitions(df.sparkSession))
+    copies = scenarios.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = df.withColumn("_salt", _salt(df, salts))
+    return salted.join(copies.hint("merge"), "_salt").drop("_salt")
