@@ -52,9 +52,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Interleave the sources by the root of their size, leaving out what exceeds a source's share.
+    """Interleave the sources by the root of their size, going on without those that run out.
 
-    Rows come in the order of the mixture, none twice. A null source is a source of its own.
+    Every row comes once, in the order of the mixture. A null source is a source of its own.
     """
     return mixing.mix_sources(docs, mixing.tempered_weights(docs), key_columns=("doc_id", "text"))
 

@@ -1,32 +1,32 @@
-"""Interleaves sources so that every prefix of the mixture has their target weights.
+"""Interleaves all documents of the sources, at their target weights for as long as each lasts.
 
 Each source is shuffled and cut into blocks, and the mixture is a row of slots that hold one block
-each. By proportionate fairness (Baruah et al., 1996), block k of a source of weight w, counted
-from 0, is released at slot floor(k / w) and is due before slot ceil((k + 1) / w). Giving each slot
-to the released block with the earliest deadline meets all deadlines, so after any t slots a source
-has had w * t blocks, give or take less than one.
+each. After any t slots a source of weight w has had w * t blocks, give or take less than one. When
+a source runs out, the others share its weight in proportion to their own, within the same bound.
 
-With weights as whole shares, that order repeats after as many slots as there are shares. It is
-worked out for one such period, and every document finds its slot by arithmetic and a lookup.
+With weights as whole shares, that order repeats lap after lap until a source runs out. Tasks work
+out the laps that differ, and every document finds its slot by arithmetic and a lookup.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelytics.llm.rows import packed, unpacked
+from panelytics.llm.timetable import Timetable
 from panelytics.operators.joins import lookup_join
-from panelytics.runtime import checkpoint
+from panelytics.runtime import checkpoint, shuffle_partitions
 
-# Bound the one period that is worked out in memory and broadcast.
+# Bound the one lap that a task works out.
 MAX_SOURCES = 1 << 16
 MAX_PERIOD = 1 << 18
+_SLOTS_PER_BATCH = 10_000
 _ROWS_PER_RANGE = 10_000
 _MIN_RANGE_BITS = 10
 # Chance does not fill a range this many times over; only equal keys do.
@@ -60,9 +60,11 @@ def schedule_mixture(
 
     Adds `epoch`, `target_weight`, `block` (within its source), `release`, `deadline`, `slot` and
     `position` (the order of reading). Weights are shares of documents, and a block holds
-    `block_size` documents, but for a source's last. The mixture ends where a source that has been
-    read `epochs` times would be due again, since beyond that the weights cannot hold. Rows that
-    are left over then, and those of sources without weight, have a null `slot` and `position`.
+    `block_size` documents, but for a source's last. A source that has been read `epochs` times
+    retires, and the others go on in the ratio of their weights until all rows are placed. So
+    `target_weight` is a source's share until the first one retires, and the end of the mixture
+    holds only the sources that are large for their weight. Only rows of sources without weight
+    have a null `slot` and `position`.
 
     A null source is a source like any other, under the name None. Weights of absent sources are
     shared among the others. Documents are shuffled by a hash of `seed` and `key_columns`, which may
@@ -83,27 +85,11 @@ def mix_sources(
     source_column: str = "source",
     key_columns: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The rows to which `schedule_mixture` gives a place, unchanged and sorted into that order."""
+    """All rows of the sources with a weight, unchanged, in the order of `schedule_mixture`."""
     placed = _placed(docs, weights, block_size, epochs, seed, source_column, key_columns)
     return unpacked(placed.where(F.col("position").isNotNull()).orderBy("position"))
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots that its blocks get in one period of `sum(shares)` slots."""
-    period = sum(shares)
-    slots = [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
 def _placed(
     docs: DataFrame,
     weights: Weights,
@@ -121,35 +107,67 @@ def _placed(
     sizes = _source_sizes(rows)
     names = sorted((name for name in sizes if weights.get(name)), key=lambda n: (n is None, n))
     shares = _whole_shares([weights[name] for name in names])
-    period, slots = sum(shares), earliest_deadline_first(shares)
-    first_missing = [divmod(-(-epochs * sizes[n] // block_size), s) for n, s in zip(names, shares)]
-    end = min((laps * period + own[at] for (laps, at), own in zip(first_missing, slots)), default=0)
+    blocks = [-(-epochs * sizes[name] // block_size) for name in names]
+    timetable, period = Timetable(shares, blocks), sum(shares)
+    first_turns = np.cumsum([0, *blocks])[:-1]
 
     sources = {
         "name": pa.array(names, pa.string()),
         "size": np.array([sizes[name] for name in names], np.int64),
         "share": np.array(shares, np.int64),
-        "first_turn": np.cumsum([0, *shares])[:-1],
+        "target_weight": np.array([share / period for share in shares], np.float64),
+        "first_turn": first_turns,
     }
-    turns = {"turn": np.arange(period), "offset": np.array([s for own in slots for s in own], int)}
-    sources, turns = (docs.sparkSession.createDataFrame(pa.table(t)) for t in (sources, turns))
-    slot = F.expr(f"block DIV share * {period} + offset")
-    return (
+    sources = docs.sparkSession.createDataFrame(pa.table(sources))
+    lap = F.expr("block DIV share")
+    rows = (
         _ranked(rows, max(sizes.values(), default=0))
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("rank", F.expr("epoch * size + rank"))
         .withColumn("block", F.expr(f"rank DIV {block_size}"))
-        .withColumn("turn", F.expr("first_turn + block % share"))
-        .join(F.broadcast(turns), "turn", "left")
-        .withColumn("target_weight", F.col("share") / max(period, 1))
-        .withColumn("release", F.expr(f"block * {period} DIV share"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + share - 1) DIV share"))
-        .withColumn("slot", F.when(slot < end, slot))
+        .withColumn("repeats", lap - _last_up_to(list(timetable.distinct_laps()) or [0], lap))
+        .withColumn("turn", F.expr("coalesce(first_turn + block - repeats * share, -1)"))
+    )
+    later = F.col("repeats") * F.col("lap_slots")
+    return (
+        lookup_join(rows, _turns(docs.sparkSession, timetable, first_turns), ["turn"], "left")
+        .withColumns({name: F.col(name) + later for name in ("release", "deadline", "slot")})
         .withColumn("position", F.col("slot") * block_size + F.col("rank") % block_size)
     )
 
 
+def _turns(spark: SparkSession, timetable: Timetable, first_turns: np.ndarray) -> DataFrame:
+    """The blocks of the distinct laps. `turn` numbers the blocks of one source after another."""
+    stretches = [(lap.start, lap.stop, len(lap)) for lap in timetable.distinct_laps().values()]
+    names = ["turn", "release", "deadline", "slot", "lap_slots"]
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in batches for task in batch["id"].to_pylist()):
+            for start, stop, lap_slots in stretches[task::n_tasks]:
+                turns = timetable.earliest_deadline_first(start, stop)
+                while some := list(islice(turns, _SLOTS_PER_BATCH)):
+                    source, block, *slots = np.array(some, np.int64).T
+                    columns = [first_turns[source] + block, *slots, np.full_like(block, lap_slots)]
+                    yield pa.record_batch(columns, names)
+
+    n_tasks = max(1, min(len(stretches), shuffle_partitions(spark)))
+    tasks = spark.range(n_tasks, numPartitions=n_tasks)
+    return tasks.mapInArrow(work_out, ", ".join(f"{name} long" for name in names))
+
+
+def _last_up_to(ascending: Sequence[int], limit: Column) -> Column:
+    """The last of the numbers that does not exceed `limit`, by binary search."""
+    # One text reaches the JVM in one call, and is folded into a constant array there.
+    numbers = F.split(F.lit(",".join(map(str, ascending))), ",").cast("array<long>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, at + step) <= limit, at + step).otherwise(at)
+
+    return F.get(numbers, F.aggregate(steps, F.lit(0), advance))
+
+
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     sizes = rows.groupBy("source").count().take(MAX_SOURCES + 1)
     if len(sizes) > MAX_SOURCES:

@@ -51,7 +51,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents(
     found = stripped.where("doc_id < 5").select("doc_id", "text", "n_chars")
     assert_rows(found, [(i, text, len(text)) for i, text in expected])
     assert ids(distinct) == list(range(44)) and distinct.where("doc_id IS NULL").count() == 1
-    assert ids(mixed)[:4] == [0, 1, 2, 3] and 12 <= len(ids(mixed)) < 30
+    assert ids(mixed) == list(range(44)) and mixed.count() == distinct.count()
     assert ids(encoded) == ids(mixed) and encoded.where("NOT is_lossless").isEmpty()
     corpora.assert_clashing_columns_survive(encoded)
 
