@@ -23,9 +23,7 @@ from panelytics.llm.timetable import Timetable
 from panelytics.operators.joins import lookup_join
 from panelytics.runtime import checkpoint, shuffle_partitions
 
-# Bound the one lap that a task works out.
-MAX_SOURCES = 1 << 16
-MAX_PERIOD = 1 << 18
+_SLOTS_PER_STRETCH = 1 << 18
 _SLOTS_PER_BATCH = 10_000
 _ROWS_PER_RANGE = 10_000
 _MIN_RANGE_BITS = 10
@@ -40,7 +38,8 @@ def tempered_weights(
 ) -> Weights:
     """Weights that follow each source's number of documents to the power `exponent`.
 
-    Below 1, that curbs the large sources. Weights are whole numbers, 100 for the heaviest source.
+    Below 1, that curbs the large sources. Weights are rounded to whole numbers: 100 for the
+    heaviest source, and at least 1.
     """
     sizes = _source_sizes(docs.select(F.col(source_column).cast("string").alias("source")))
     heaviest = max((size**exponent for size in sizes.values()), default=1)
@@ -70,6 +69,10 @@ def schedule_mixture(
     shared among the others. Documents are shuffled by a hash of `seed` and `key_columns`, which may
     be null; rows equal in those take consecutive places, and may be any share of the table. Equal
     deadlines go to the first source by name. An empty table gives an empty result.
+
+    Weights are used exactly as they print, and the number of sources has no fixed limit, but the
+    calling process and each scheduling task hold a few numbers for every source. Weights in a ratio
+    of small whole numbers are the cheapest, since their order repeats.
     """
     placed = _placed(docs, weights, block_size, epochs, seed, source_column, key_columns)
     added = ("epoch", "target_weight", "block", "release", "deadline", "slot", "position")
@@ -114,7 +117,8 @@ def _placed(
     sources = {
         "name": pa.array(names, pa.string()),
         "size": np.array([sizes[name] for name in names], np.int64),
-        "share": np.array(shares, np.int64),
+        # A share may exceed 64 bits, but no lap holds more blocks than the source has.
+        "share": np.array(list(map(min, shares, blocks)), np.int64),
         "target_weight": np.array([share / period for share in shares], np.float64),
         "first_turn": first_turns,
     }
@@ -139,7 +143,7 @@ def _placed(
 
 def _turns(spark: SparkSession, timetable: Timetable, first_turns: np.ndarray) -> DataFrame:
     """The blocks of the distinct laps. `turn` numbers the blocks of one source after another."""
-    stretches = [(lap.start, lap.stop, len(lap)) for lap in timetable.distinct_laps().values()]
+    stretches = _stretches(timetable)
     names = ["turn", "release", "deadline", "slot", "lap_slots"]
 
     def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +160,14 @@ def _turns(spark: SparkSession, timetable: Timetable, first_turns: np.ndarray) -
     return tasks.mapInArrow(work_out, ", ".join(f"{name} long" for name in names))
 
 
+def _stretches(timetable: Timetable) -> list[tuple[int, int, int]]:
+    """Cut the distinct laps for tasks: each stretch's start and stop, and the slots of its lap."""
+    # A shorter stretch would spend more on replaying the slots before it than on its own.
+    length = max(_SLOTS_PER_STRETCH, timetable.longest_wait())
+    laps = timetable.distinct_laps().values()
+    return [(at, min(at + length, lap.stop), len(lap)) for lap in laps for at in lap[::length]]
+
+
 def _last_up_to(ascending: Sequence[int], limit: Column) -> Column:
     """The last of the numbers that does not exceed `limit`, by binary search."""
     # One text reaches the JVM in one call, and is folded into a constant array there.
@@ -169,20 +181,15 @@ def _last_up_to(ascending: Sequence[int], limit: Column) -> Column:
 
 
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
-    sizes = rows.groupBy("source").count().take(MAX_SOURCES + 1)
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"A mixture has at most {MAX_SOURCES} sources; group them first.")
-    return dict(sizes)
+    return dict(rows.groupBy("source").count().collect())
 
 
 def _whole_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in exactly the weights' ratio, or rounded if that exceeds `MAX_PERIOD`."""
+    """The smallest whole numbers in exactly the weights' ratio."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     period = math.lcm(*[(weight / total).denominator for weight in exact])
-    if period > MAX_PERIOD:
-        period = MAX_PERIOD - len(exact)
-    return [max(1, round(period * weight / total)) for weight in exact]
+    return [int(period * weight / total) for weight in exact]
 
 
 def _ranked(rows: DataFrame, largest_source: int) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from bisect import bisect
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 
 class Timetable:
@@ -34,19 +34,29 @@ class Timetable:
         laps = sorted(changes)[:-1]
         return {lap: range(int(self._time(lap)), int(self._time(lap + 1))) for lap in laps}
 
+    def longest_wait(self) -> int:
+        """About the most slots between a block's release and its deadline; flows only speed up."""
+        return math.ceil(self._time(1, min(self.shares, default=1)))
+
     def earliest_deadline_first(self, start: int, stop: int) -> Iterator[tuple[int, ...]]:
-        """Source, block, release, deadline and slot, from a lap's `start` to before `stop`."""
-        given = self._due_by(start)
+        """Source, block, release, deadline and slot, for each slot from `start` to before `stop`.
+
+        The rule is replayed from before the release of any block that is still flowing at `start`.
+        All earlier blocks are due sooner than those, so only their number matters, not their order.
+        """
+        given = self._due_by(min(starmap(self._release, self._due_by(start).items())))
+        first = self._spent[-1] - sum(self.blocks[source] - n for source, n in given.items())
         unreleased = [(self._release(source, block), source) for source, block in given.items()]
         heapq.heapify(unreleased)
         released = []
-        for slot in range(start, stop):
+        for slot in range(first, stop):
             while unreleased and unreleased[0][0] <= slot:
                 release, source = heapq.heappop(unreleased)
                 end = self._time(given[source] + 1, self.shares[source])
                 heapq.heappush(released, (math.ceil(end), source, release, math.floor(end)))
             deadline, source, release, next_release = heapq.heappop(released)
-            yield source, given[source], release, deadline, slot
+            if slot >= start:
+                yield source, given[source], release, deadline, slot
             given[source] += 1
             if given[source] < self.blocks[source]:
                 heapq.heappush(unreleased, (next_release, source))
