@@ -267,8 +267,7 @@ class StoredTable:
         """Write rows in the layout of `last`, and return the folders that hold them."""
         folder = f"v{last.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         if last.bucket_by:
-            df = df.withColumn("_bucket", last.bucket()).hint("rebalance", "_bucket")
-            partition_by = ["_bucket"]
+            df, partition_by = _in_buckets(df, last), ["_bucket"]
         options = CSV_WRITE_OPTIONS if last.file_format == "csv" else {}
         writer = df.write.format(last.file_format).options(**options)
         writer.save(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
@@ -310,6 +309,15 @@ def _bucket_of(folder: str) -> int:
     return int(folder.partition("=")[2] or 0)
 
 
+def _in_buckets(df: DataFrame, commit: Commit) -> DataFrame:
+    """Add `_bucket` and gather its rows, or every task would write a file for every bucket."""
+    df = df.withColumn("_bucket", commit.bucket())
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return df.hint("rebalance", "_bucket")
+    # The batches of a stateful stream run without adaptive execution, where that hint is ignored.
+    return df.repartitionById(commit.buckets, F.col("_bucket").cast("int"))
+
+
 def _live_writes(commit: Commit) -> set[str]:
     return {name.partition("/")[0] for name in (*commit.folders, *commit.upserts, *commit.written)}
 
