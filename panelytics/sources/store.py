@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelytics.runtime import shuffle_partitions, side_by_side
+from panelytics.runtime import lasting_partitions, side_by_side
 from panelytics.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from panelytics.sources.files import Location
 
@@ -80,7 +80,7 @@ class StoredTable:
     the table has that batch already, so work that is repeated after a stop counts once.
 
     `bucket_by` names the keys by which it is cut into buckets. There are as many as the session has
-    shuffle tasks when the table is first written, replaced or compacted.
+    `lasting_partitions` when the table is first written, replaced or compacted.
     """
 
     def __init__(
@@ -157,7 +157,7 @@ class StoredTable:
             bucket_by = self.bucket_by or last.bucket_by
             new = Commit(last.version, last.batch, file_format, df.schema.jsonValue(), last.keys)
             if bucket_by:
-                buckets = shuffle_partitions(self.spark)
+                buckets = lasting_partitions(self.spark)
                 new = dataclasses.replace(new, bucket_by=bucket_by, buckets=buckets)
             written = self._write(df, new, partition_by)
             self._commit(new, batch, folders=written, written=written)

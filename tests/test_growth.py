@@ -6,6 +6,7 @@ from pathlib import Path
 from panelytics.sources.store import StoredTable
 from panelytics.streaming.sinks import await_all, upsert_into
 from tests.comparing import assert_rows
+from tests.sessions import spark_setting
 
 
 def as_stream(df, folder: Path):
@@ -19,3 +20,12 @@ def test_a_stream_batch_writes_one_file_per_bucket(spark, tmp_path):
     stored = StoredTable(spark, f"{tmp_path}/counts").read()
     assert_rows(stored, [(key, 1) for key in range(500)])
     assert set(Counter(Path(file).parent for file in stored.inputFiles()).values()) == {1}
+
+
+def test_stream_state_follows_the_cores_and_leaves_the_session_as_it_was(spark, tmp_path):
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    counts = as_stream(spark.range(5), tmp_path / "landing").groupBy("id").count()
+    with spark_setting(spark, setting, str(3 * cores)):
+        await_all([upsert_into(counts, str(tmp_path), "counts", ["id"])])
+        assert spark.conf.get(setting) == str(3 * cores)
+    assert len(list(tmp_path.glob("_streams/counts/state/0/[0-9]*"))) == cores

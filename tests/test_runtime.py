@@ -38,3 +38,19 @@ def test_side_by_side_keeps_order_and_raises_failures(spark):
     assert runtime.side_by_side(spark, spark.range(9).count, spark.range(2).count) == [9, 2]
     with pytest.raises(ZeroDivisionError):
         runtime.side_by_side(spark, spark.range(9).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize(
+    ("cores", "settings", "expected"),
+    [
+        (12, {}, 24),
+        (2, {}, 16),
+        (400, {}, 200),
+        (12, {"spark.dynamicAllocation.enabled": "true"}, 200),
+        (12, {runtime.LASTING_PARTITIONS_SETTING: "500"}, 500),
+    ],
+)
+def test_lasting_partitions_follow_the_size_of_a_cluster(cores, settings, expected):
+    context = Mock(master="yarn", defaultParallelism=cores)
+    spark = Mock(sparkContext=context, conf={"spark.sql.shuffle.partitions": "200"} | settings)
+    assert runtime.lasting_partitions(spark) == expected
