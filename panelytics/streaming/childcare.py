@@ -37,8 +37,11 @@ def start_demand_baseline(
         return demand.latest_demand(demand.subzone_demand(places))
 
     def update(batch: DataFrame, _: int) -> None:
-        places = cells.upsert(batch).last_written().select(*PLACE).distinct()
-        cohorts.upsert(demand.latest_cohorts(cells.read(within=places)))
+        revised = cells.upsert(batch).last_written().select(*PLACE, "year")
+        # No cell is ever removed, so a place's last year is the one it had or one just revised.
+        held = cohorts.read(within=revised.select(*PLACE)).select(*PLACE, "year")
+        candidates = checkpoint(revised.unionByName(held).distinct())
+        cohorts.upsert(demand.latest_cohorts(cells.read(within=candidates)))
         touched = cohorts.last_written().select(*SUBZONE).distinct()
         nearby = latest_demand(cohorts.read_around(touched))
         changed = checkpoint(nearby.join(touched, list(SUBZONE), "left_semi"))

@@ -1,9 +1,14 @@
 """Files, shuffles and the load of one task stay small as tables and clusters grow."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
+from panelytics.plans.childcare import demand
 from panelytics.sources.store import StoredTable
+from panelytics.sources.tables import STREAM_SCHEMAS
+from panelytics.streaming.childcare import start_demand_baseline
 from panelytics.streaming.sinks import await_all, upsert_into
 from tests.comparing import assert_rows
 from tests.sessions import spark_setting
@@ -14,6 +19,26 @@ def as_stream(df, folder: Path):
     return df.sparkSession.readStream.schema(df.schema).parquet(str(folder))
 
 
+def sheet_rows(spark, subzones: int):
+    """Made up for the tests: 100 three-year-olds in each subzone and year from 2011 to 2019."""
+    return spark.range(subzones).selectExpr(
+        "'2011-2019' AS sheet",
+        "'North' AS planning_area",
+        "concat('Zone ', id) AS subzone",
+        "'3' AS age",
+        "'Total' AS sex",
+        *[f"'100' AS y{year}" for year in range(2000, 2021)],
+    )
+
+
+def revisions_to_200(spark, *cells: tuple[str, str, int]):
+    rows = [
+        (number, "North", subzone, age, "Total", year, "200", datetime(2022, 1, 1))
+        for number, (subzone, age, year) in enumerate(cells)
+    ]
+    return spark.createDataFrame(rows, STREAM_SCHEMAS["population_revisions"])
+
+
 def test_a_stream_batch_writes_one_file_per_bucket(spark, tmp_path):
     counts = as_stream(spark.range(500), tmp_path / "landing").groupBy("id").count()
     await_all([upsert_into(counts, str(tmp_path), "counts", ["id"])])
@@ -29,3 +54,14 @@ def test_stream_state_follows_the_cores_and_leaves_the_session_as_it_was(spark,
         await_all([upsert_into(counts, str(tmp_path), "counts", ["id"])])
         assert spark.conf.get(setting) == str(3 * cores)
     assert len(list(tmp_path.glob("_streams/counts/state/0/[0-9]*"))) == cores
+
+
+def test_the_live_baseline_recomputes_only_years_that_can_be_the_last(spark, tmp_path):
+    cells = ("Zone 0", "3", 2012), ("Zone 1", "3", 2021), ("Zone 2", "1", 2021)
+    revisions = as_stream(revisions_to_200(spark, *cells), tmp_path / "landing")
+    with patch.object(demand, "latest_cohorts", wraps=demand.latest_cohorts) as recompute:
+        await_all(start_demand_baseline(sheet_rows(spark, 3), revisions, str(tmp_path)))
+    baseline = StoredTable(spark, f"{tmp_path}/baseline").read()
+    expected = [("Zone 0", 2019, 65.0), ("Zone 1", 2021, 130.0), ("Zone 2", 2019, 65.0)]
+    assert_rows(baseline.select("subzone", "source_year", "demand_children"), expected)
+    assert {row.year for row in recompute.call_args.args[0].collect()} == {2012, 2019, 2021}
