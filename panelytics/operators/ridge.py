@@ -13,14 +13,18 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from panelytics.functions.columns import ColumnOrName
 from panelytics.operators.ridge_algebra import Design, GroupMoments
 
 PENALTY = 1.0
+# Cells take several times more room as Python objects than in Arrow, so few are unpacked at once.
+UNPACKED_GROUPS = 32
 
 _MODEL = (
     "penalty double, train_rows bigint, intercept double, "
@@ -90,10 +94,17 @@ def gather_cells(cells: DataFrame, keys: Sequence[str], block: str | None = None
 
 def solved(solve: Callable[..., list[tuple]], columns: str, *inputs: ColumnOrName) -> Column:
     """The rows of `columns` that `solve` makes of each group's inputs, sent in Arrow batches."""
-
-    @F.pandas_udf(f"array<struct<{columns}>>")
-    def solve_batch(*batch: pd.Series) -> pd.Series:
-        return pd.Series(map(solve, *batch))
+    rows_type = DataType.fromDDL(f"array<struct<{columns}>>")
+    arrow_type = to_arrow_type(rows_type)
+
+    @F.arrow_udf(rows_type)
+    def solve_batch(*batch: pa.Array) -> pa.Array:
+        results = [pa.array([], arrow_type)]
+        for start in range(0, len(batch[0]), UNPACKED_GROUPS):
+            parts = (column.slice(start, UNPACKED_GROUPS) for column in batch)
+            groups = (part.to_numpy(zero_copy_only=False) for part in parts)
+            results.append(pa.array(list(map(solve, *groups)), arrow_type))
+        return pa.concat_arrays(results)
 
     return F.inline(solve_batch(*inputs))
 

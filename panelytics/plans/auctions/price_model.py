@@ -99,7 +99,7 @@ def fit_models(
 ) -> DataFrame:
     """One model per series and penalty, with all that is needed to score later rounds."""
     model_keys = [*keys, "test_start", "base_year"]
-    cells = row_cells(features, model_keys, DESIGN, _is_train())
+    cells = row_cells(spread(features, keys), model_keys, DESIGN, _is_train())
     models = ridge_fit(cells, model_keys, DESIGN, penalties)
     return models.withColumn("elasticity", coefficient(SUPPLY_FEATURE))
 
@@ -179,8 +179,9 @@ def rolling_backtest(
 ) -> DataFrame:
     """Score each calendar year with a model of all earlier rounds, given `min_rows` of them."""
     dated, year = features.withColumn("test_year", F.year("month_dt")), [*keys, "test_year"]
+    cells = row_cells(spread(dated, keys), year, DESIGN)
     models = (
-        ridge_fit_expanding(row_cells(dated, year, DESIGN), keys, DESIGN, "test_year", penalty)
+        ridge_fit_expanding(cells, keys, DESIGN, "test_year", penalty)
         .where(F.col("train_rows") >= min_rows)
         .withColumn("elasticity", coefficient(SUPPLY_FEATURE))
     )

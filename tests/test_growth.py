@@ -1,10 +1,12 @@
 """Files, shuffles and the load of one task stay small as tables and clusters grow."""
 
+import sys
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+from panelytics.operators.ridge import solved
 from panelytics.plans.childcare import demand
 from panelytics.sources.store import StoredTable
 from panelytics.sources.tables import STREAM_SCHEMAS
@@ -65,3 +67,16 @@ def test_the_live_baseline_recomputes_only_years_that_can_be_the_last(spark, tmp
     expected = [("Zone 0", 2019, 65.0), ("Zone 1", 2021, 130.0), ("Zone 2", 2019, 65.0)]
     assert_rows(baseline.select("subzone", "source_year", "demand_children"), expected)
     assert {row.year for row in recompute.call_args.args[0].collect()} == {2012, 2019, 2021}
+
+
+def test_a_solver_does_not_unpack_a_whole_batch_of_groups(spark):
+    groups, cells = 4001, 500
+    batch = spark.range(groups, numPartitions=1).selectExpr(
+        "id", f"array_repeat(array(double(id)), {cells}) AS cells"
+    )
+    probe = solved(
+        lambda group: [(group[-1][0], sys.getallocatedblocks())], "x double, held long", "cells"
+    )
+    rows = batch.select("id", probe).collect()
+    assert [(row.id, row.x) for row in rows] == [(key, key) for key in range(groups)]
+    assert max(row.held for row in rows) < groups * cells
