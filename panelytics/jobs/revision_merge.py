@@ -20,7 +20,7 @@ class PopulationTable:
     """The tables `population_cells` and `quarantine` in an output folder."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.cells = StoredTable(spark, f"{output}/population_cells", CELL)
+        self.cells = StoredTable(spark, f"{output}/population_cells", CELL, sparse_upserts=True)
         self.quarantine = StoredTable(spark, f"{output}/quarantine", ["revision_id"])
 
     def create(self, population: DataFrame) -> None:

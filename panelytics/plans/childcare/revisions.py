@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from panelytics.plans.childcare.population import (
     LABELS,
+    SHEET_ROWS_PER_TASK,
     SHEET_YEARS,
     head_count,
     sheet_cells,
     with_head_counts,
 )
+from panelytics.runtime import spread, tasks_for
 
 CELL = (*LABELS, "year")
 PRECEDENCE = ("issued_at", "revision_id")
@@ -32,12 +34,14 @@ def has_full_key() -> Column:
 def published_cells(population: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """One row per cell of wide sheets whose `labels` are trimmed; none is revised yet."""
     # The years of a series cross the shuffle side by side, under one copy of the labels.
+    tasks = tasks_for(population, SHEET_ROWS_PER_TASK)
+    rows = spread(population.dropna(subset=labels), labels, tasks)
     sums = [
         f"struct({year} AS year, sum(pop) FILTER (WHERE year = {year}) AS pop)"
         for year in chain(*SHEET_YEARS.values())
     ]
     return _unrevised(
-        sheet_cells(population.dropna(subset=labels), labels)
+        sheet_cells(rows, labels)
         .groupBy(*labels)
         .agg(F.expr(f"array({', '.join(sums)})").alias("years"))
         .select(*labels, F.inline("years"))

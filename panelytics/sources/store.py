@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelytics.operators.joins import sparse_anti_join
 from panelytics.runtime import lasting_partitions, side_by_side
 from panelytics.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from panelytics.sources.files import Location
@@ -81,6 +82,9 @@ class StoredTable:
 
     `bucket_by` names the keys by which it is cut into buckets. There are as many as the session has
     `lasting_partitions` when the table is first written, replaced or compacted.
+
+    `sparse_upserts` suits a large table of which upserts change a small share: a read then shuffles
+    little more than the changed rows.
     """
 
     def __init__(
@@ -89,6 +93,7 @@ class StoredTable:
         path: str,
         keys: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
+        sparse_upserts: bool = False,
     ):
         if not set(bucket_by) <= set(keys):
             raise ValueError(f"{path} can be cut into buckets only by its keys.")
@@ -96,6 +101,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.bucket_by = list(bucket_by)
+        self.sparse_upserts = sparse_upserts
         self._version_seen = 0
 
     def last_commit(self) -> Commit:
@@ -231,7 +237,10 @@ class StoredTable:
         if commit.upserts:
             # Only the changes are sorted to find the newest; the bulk is merely filtered.
             changes = self._scan(commit, commit.upserts)
-            unchanged = rows.join(changes, commit.keys, "left_anti")
+            if self.sparse_upserts:
+                unchanged = sparse_anti_join(rows, changes, commit.keys)
+            else:
+                unchanged = rows.join(changes, commit.keys, "left_anti")
             rows = unchanged.unionByName(_newest(changes, commit))
         return rows.select(*commit.columns.names)
 

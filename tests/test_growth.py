@@ -1,11 +1,14 @@
 """Files, shuffles and the load of one task stay small as tables and clusters grow."""
 
+import re
 import sys
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+from panelytics.jobs.revision_merge import PopulationTable
+from panelytics.operators.joins import BROADCAST_LIMIT_SETTING, sparse_anti_join
 from panelytics.operators.ridge import solved
 from panelytics.plans.childcare import demand
 from panelytics.sources.store import StoredTable
@@ -80,3 +83,22 @@ def test_a_solver_does_not_unpack_a_whole_batch_of_groups(spark):
     rows = batch.select("id", probe).collect()
     assert [(row.id, row.x) for row in rows] == [(key, key) for key in range(groups)]
     assert max(row.held for row in rows) < groups * cells
+
+
+def test_reading_a_merged_population_shuffles_few_unrevised_cells(spark, tmp_path, capsys):
+    table = PopulationTable(spark, str(tmp_path))
+    table.create(sheet_rows(spark, 100))
+    table.merge(revisions_to_200(spark, ("Zone 0", "3", 2012), ("Zone 1", "3", 2021)))
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        cells = table.cells.read()
+        assert Counter(row["pop"] for row in cells.collect()) == {100: 899, 200: 2}
+    cells.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 20
+
+
+def test_sparse_anti_join_stays_exact_when_its_filter_is_crowded(spark):
+    rows = spark.range(600).selectExpr("nullif(id % 300, 7) AS key", "id")
+    others = rows.where("id % 7 = 0").select("key")
+    with spark_setting(spark, BROADCAST_LIMIT_SETTING, "64"):
+        assert_rows(sparse_anti_join(rows, others, ["key"]), rows.join(others, "key", "left_anti"))
