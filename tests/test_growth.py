@@ -10,7 +10,8 @@ from unittest.mock import patch
 from panelytics.jobs.revision_merge import PopulationTable
 from panelytics.operators.joins import BROADCAST_LIMIT_SETTING, sparse_anti_join
 from panelytics.operators.ridge import solved
-from panelytics.plans.childcare import demand
+from panelytics.plans.childcare import demand, population
+from panelytics.runtime import checkpoint
 from panelytics.sources.store import StoredTable
 from panelytics.sources.tables import STREAM_SCHEMAS
 from panelytics.streaming.childcare import start_demand_baseline
@@ -102,3 +103,10 @@ def test_sparse_anti_join_stays_exact_when_its_filter_is_crowded(spark):
     others = rows.where("id % 7 = 0").select("key")
     with spark_setting(spark, BROADCAST_LIMIT_SETTING, "64"):
         assert_rows(sparse_anti_join(rows, others, ["key"]), rows.join(others, "key", "left_anti"))
+
+
+def test_reconciliation_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(population, "SHEET_ROWS_PER_TASK", 10)
+    found = population.unreconciled_counts(checkpoint(sheet_rows(spark, 200)))
+    assert found.rdd.getNumPartitions() == 20
+    assert_rows(found.groupBy("difference", "missing_sexes").count(), [(100, 2, 1800)])
