@@ -39,12 +39,14 @@ class Smoothing:
     phi: float = 0.98
 
 
-def pack_series(df: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
+def pack_series(
+    df: DataFrame, keys: Sequence[str], period: str, value: str, tasks: int | None = None
+) -> DataFrame:
     """From one row per series and integer period to one row per series; null values are gaps."""
     point = F.struct(F.col(period).alias("period"), F.col(value).cast("double").alias("value"))
     points = df.dropna(subset=[period, value]).select(*keys, point.alias("_point"))
     history = F.sort_array(F.collect_list("_point"))
-    return spread(points, keys).groupBy(*keys).agg(history.alias("history"))
+    return spread(points, keys, tasks).groupBy(*keys).agg(history.alias("history"))
 
 
 def first_point() -> Column:

@@ -18,11 +18,13 @@ from panelytics.operators.quantiles import QUARTILES, describe_exact
 from panelytics.operators.ranking import with_rank
 from panelytics.plans.childcare.demand import SUBZONE
 from panelytics.plans.childcare.population import PLACE
-from panelytics.runtime import checkpoint
+from panelytics.runtime import checkpoint, spread, tasks_for
 
 AGE_AND_SEX = (*SUBZONE, "sex", "age_num")
 # From the simplest to the most elaborate; a tie goes to the simpler.
 COMPARED_METHODS = (NAIVE, FIXED, FITTED)
+# The yearly counts that one task sums and packs into series.
+CELLS_PER_TASK = 500_000
 
 
 def fit_models(histories: DataFrame, method: str = FITTED) -> DataFrame:
@@ -70,8 +72,11 @@ def population_forecast(
     residents: DataFrame, keys: Sequence[str] = AGE_AND_SEX, horizon: int = HORIZON
 ) -> DataFrame:
     """Forecast long `residents` themselves, one series per `keys`."""
-    yearly = residents.dropna(subset=PLACE).groupBy(*keys, "year").agg(F.sum("pop").alias("pop"))
-    models = fit_models(forecast.pack_series(yearly, keys, "year", "pop"))
+    cells = residents.dropna(subset=PLACE).select(*keys, "year", "pop")
+    tasks = tasks_for(cells, CELLS_PER_TASK)
+    # Few cells share a series and year, so summing ahead of the shuffle would only fill memory.
+    yearly = spread(cells, keys, tasks).groupBy(*keys, "year").agg(F.sum("pop").alias("pop"))
+    models = fit_models(forecast.pack_series(yearly, keys, "year", "pop", tasks))
     return forecast_years(models, horizon, "pop_fc").select(
         *keys,
         "year",

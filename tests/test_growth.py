@@ -10,7 +10,7 @@ from unittest.mock import patch
 from panelytics.jobs.revision_merge import PopulationTable
 from panelytics.operators.joins import BROADCAST_LIMIT_SETTING, sparse_anti_join
 from panelytics.operators.ridge import solved
-from panelytics.plans.childcare import demand, population
+from panelytics.plans.childcare import demand, forecasts, population
 from panelytics.runtime import checkpoint
 from panelytics.sources.store import StoredTable
 from panelytics.sources.tables import STREAM_SCHEMAS
@@ -110,3 +110,11 @@ def test_reconciliation_takes_more_tasks_for_more_rows(spark, monkeypatch):
     found = population.unreconciled_counts(checkpoint(sheet_rows(spark, 200)))
     assert found.rdd.getNumPartitions() == 20
     assert_rows(found.groupBy("difference", "missing_sexes").count(), [(100, 2, 1800)])
+
+
+def test_population_forecast_takes_more_tasks_for_more_cells(spark, monkeypatch):
+    monkeypatch.setattr(forecasts, "CELLS_PER_TASK", 90)
+    residents = population.population_long(sheet_rows(spark, 60))
+    found = forecasts.population_forecast(residents.unionByName(residents))
+    assert found.rdd.getNumPartitions() == 12
+    assert_rows(found.groupBy("method", "pop_fc").count(), [("flat", 200.0, 300)])
