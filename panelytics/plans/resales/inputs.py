@@ -57,9 +57,7 @@ def typed_agent_columns() -> list[Column]:
 
 def dated_records(agent_records: DataFrame) -> DataFrame:
     """Agent records that have a readable `month_dt`. An empty agent id becomes null."""
-    if "transaction_date" in agent_records.columns:
-        agent_records = agent_records.withColumn("month_dt", parse_month_name("transaction_date"))
-    return agent_records.withColumn(AGENT, non_empty(AGENT)).where(F.col("month_dt").isNotNull())
+    return _with_months(agent_records).where(F.col("month_dt").isNotNull())
 
 
 def is_engagement() -> Column:
@@ -69,9 +67,13 @@ def is_engagement() -> Column:
     )
 
 
-def engagements(agent_records: DataFrame) -> DataFrame:
-    """The dated records in which an agent represented a side of a flat resale."""
-    return dated_records(agent_records.where(is_engagement()))
+def engagements(agent_records: DataFrame, keep_undated: bool = False) -> DataFrame:
+    """The dated records in which an agent represented a side of a flat resale.
+
+    Spark parses each date a second time to drop the undated. `keep_undated` leaves that for later.
+    """
+    engaged = agent_records.where(is_engagement())
+    return _with_months(engaged) if keep_undated else dated_records(engaged)
 
 
 def labelled(df: DataFrame, *labels: str) -> DataFrame:
@@ -79,3 +81,9 @@ def labelled(df: DataFrame, *labels: str) -> DataFrame:
     for label in labels:
         df = df.where(trimmed(label) != "").withColumn(label, normal_label(label))
     return df
+
+
+def _with_months(agent_records: DataFrame) -> DataFrame:
+    if "transaction_date" in agent_records.columns:
+        agent_records = agent_records.withColumn("month_dt", parse_month_name("transaction_date"))
+    return agent_records.withColumn(AGENT, non_empty(AGENT))

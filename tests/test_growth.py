@@ -3,7 +3,7 @@
 import re
 import sys
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,9 +11,11 @@ from panelytics.jobs.revision_merge import PopulationTable
 from panelytics.operators.joins import BROADCAST_LIMIT_SETTING, sparse_anti_join
 from panelytics.operators.ridge import solved
 from panelytics.plans.childcare import demand, forecasts, population
+from panelytics.plans.resales.inputs import engagements
 from panelytics.runtime import checkpoint
 from panelytics.sources.store import StoredTable
 from panelytics.sources.tables import STREAM_SCHEMAS
+from panelytics.streaming import resales
 from panelytics.streaming.childcare import start_demand_baseline
 from panelytics.streaming.sinks import await_all, upsert_into
 from tests.comparing import assert_rows
@@ -62,6 +64,26 @@ def test_stream_state_follows_the_cores_and_leaves_the_session_as_it_was(spark,
     assert len(list(tmp_path.glob("_streams/counts/state/0/[0-9]*"))) == cores
 
 
+def test_the_roster_sums_records_without_sorting_or_a_state_lookup_per_agent(spark, tmp_path):
+    # Made up for the test: 500 agents with one deal in each month from 2017 to 2024.
+    records = spark.range(500 * 96).selectExpr(
+        "concat('R', id % 500) AS salesperson_reg_num",
+        "date_format(add_months('2017-01-01', int(id div 500)), 'MMM-yyyy') AS transaction_date",
+        "'HDB' AS property_type",
+        "'RESALE' AS transaction_type",
+        "timestamp_ntz '2025-01-01' AS received_at",
+    )
+    (query,) = resales.start_agent_roster(as_stream(records, tmp_path / "landing"), str(tmp_path))
+    await_all([query])
+    assert not query.lastProgress.stateOperators
+    expected = [(f"R{n}", date(2017, 1, 1), date(2024, 12, 1), 96, 96, 94) for n in range(500)]
+    assert_rows(StoredTable(spark, f"{tmp_path}/agent_roster").read(), expected)
+    tallies = resales.agent_tallies(engagements(records))
+    plan = resales.agent_roster(tallies)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"\w+Aggregate|Sort", plan)) == {"HashAggregate"}
+    assert tallies.count() == 500 * 2
+
+
 def test_the_live_baseline_recomputes_only_years_that_can_be_the_last(spark, tmp_path):
     cells = ("Zone 0", "3", 2012), ("Zone 1", "3", 2021), ("Zone 2", "1", 2021)
     revisions = as_stream(revisions_to_200(spark, *cells), tmp_path / "landing")
