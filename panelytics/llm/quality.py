op4_quality: hash the n-grams of short texts in groups

Symptom: Training and scoring the quality classifier took 312 CPU seconds a GB, 254 of them in Python.
Evidence: The two stages that turn texts into n-grams took 136 of about 163 task seconds. A profile shows one Python hash call for every word and dozens of small array operations for every text.
Fix: Texts are split by Arrow in groups of 256 KB, each distinct word of a group is hashed and shaped once, and one sort serves the group. Long texts are still read in bounded runs. Fitting limits Arrow batches to 4 MB, which more than pays for the group's arrays. Scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 357 -> 318 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1912 -> 1420 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 273 -> 229 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -13,15 +13,17 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelytics.functions.columns import ColumnOrName
-from panelytics.llm.batches import each, lists, utf8, word_runs
+from panelytics.llm.batches import each, lists, prefer_small_batches, slices, utf8, word_runs
 from panelytics.operators.joins import lookup_join
 from panelytics.runtime import checkpoint
 
@@ -34,6 +36,10 @@ _MOST_REPEATS = 12
 N_FEATURES = (1 << _WORD_BITS) + (1 << _SHAPE_BITS)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+# Texts are hashed in groups of this many bytes, which bounds the working arrays. A text counts as
+# at least `_LEAST_BYTES`, so that its place in the group and an n-gram fit one 32-bit sort key.
+_GROUP_BYTES, _LEAST_BYTES = 1 << 18, 64
+
 # A byte's part in a shape: capitals, digits and other letters are one kind each; signs stay.
 _BYTE_KINDS = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
@@ -78,13 +84,13 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            margins = np.array([self._margin(_indicators(text)) for text in each(texts)])
+            margins = np.array([self._margin(features) for features in _indicators_of(texts)])
             return pa.array(0.5 + 0.5 * np.tanh(_SCORE_SLOPE * margins / 2))
 
         return quality_score(utf8(text))
 
     def _margin(self, features: np.ndarray) -> float:
-        return self.weights[features] @ _scaled(features, self.ratios) + self.bias
+        return self.weights.take(features) @ _scaled(features, self.ratios) + self.bias
 
 
 def labelled_texts(
@@ -111,12 +117,13 @@ def fit_quality_model(examples: DataFrame, training: Training = Training()) -> Q
 
     Other labels are ignored, and a null text is empty. Repeated examples add to the counts but
     enter the descent once. Without examples of both classes there is nothing to tell apart, and
-    the model gives every text 0.5.
+    the model gives every text 0.5. Applies `prefer_small_batches` to the session.
     """
+    prefer_small_batches(examples.sparkSession)
 
     @F.arrow_udf("array<int>")
     def indicators(texts: pa.Array) -> pa.Array:
-        found = [_indicators(text) for text in each(texts)]
+        found = list(_indicators_of(texts))
         return lists(np.concatenate(found), np.array([len(features) for features in found]))
 
     featured = checkpoint(
@@ -236,42 +243,92 @@ def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
 
     Words and shapes are each brought to a fixed length, so that long and short texts compare.
     """
-    values = ratios[features]
+    values = ratios.take(features)
     n_words = features.searchsorted(1 << _WORD_BITS)
     for part, length in ((values[:n_words], _WORD_LENGTH), (values[n_words:], _SHAPE_LENGTH)):
         part *= length / (math.sqrt(part @ part) or 1.0)
     return values
 
 
+def _indicators_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The `_indicators` of each text. Short ones share their array operations and word hashes."""
+    sizes = np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_BYTES)
+    for group in slices(sizes, _GROUP_BYTES):
+        if sizes[group.start] > _GROUP_BYTES:
+            yield _indicators(texts[group.start].as_py())
+        else:
+            # Splitting looks only at ASCII bytes, so the texts need not be valid UTF-8.
+            words = pc.ascii_split_whitespace(texts[group].cast(pa.string(), safe=False))
+            yield from _indicators_of_runs(words.cast(pa.list_(pa.binary())))
+
+
 def _indicators(text: bytes) -> np.ndarray:
     """The distinct hashed n-grams of a whole text, in rising order."""
     features = np.empty(0, np.int32)
     for words in word_runs(text, max(*_WORD_ORDERS, *_SHAPE_ORDERS)):
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        of_words = _ngrams(hashes, _WORD_ORDERS, _WORD_BITS)
-        of_shapes = _ngrams(_shapes(words, hashes), _SHAPE_ORDERS, _SHAPE_BITS) + (1 << _WORD_BITS)
-        features = np.sort(np.concatenate([features, of_words, of_shapes]))
-        features = features[np.concatenate([[True], features[1:] != features[:-1]])]
+        features = _distinct([features, *_indicators_of_runs(pa.array([words]))])
     return features
 
 
-def _shapes(words: list[bytes], hashes: np.ndarray) -> np.ndarray:
-    """Per word: the kinds of its first and last two bytes, or which repeat in a row it is."""
+def _indicators_of_runs(runs: pa.ListArray) -> list[np.ndarray]:
+    """The distinct hashed n-grams of each list of words, rising. Empty words are skipped."""
+    words = runs.flatten()
+    is_word = pc.greater(pc.binary_length(words), 0)
+    owners = runs.value_parent_indices().filter(is_word).to_numpy().astype(np.int32)
+    encoded = words.filter(is_word).dictionary_encode()
+    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    ids = encoded.indices.to_numpy()
+
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64).take(ids)
+    repeats = _repeats(hashes, owners)
+    shapes = np.where(repeats, np.minimum(repeats, _MOST_REPEATS), _shapes(vocabulary).take(ids))
+
+    # Each run has a range of keys to itself, so one sort serves them all.
+    first_keys = owners * N_FEATURES
+    of_words = _ngrams(hashes, first_keys, _WORD_ORDERS, _WORD_BITS)
+    of_shapes = _ngrams(shapes, first_keys + (1 << _WORD_BITS), _SHAPE_ORDERS, _SHAPE_BITS)
+    keys = _distinct([*of_words, *of_shapes])
+    starts = keys.searchsorted(np.arange(len(runs) + 1, dtype=np.int32) * N_FEATURES)
+    return [keys[start:stop] - i * N_FEATURES for i, (start, stop) in enumerate(pairwise(starts))]
+
+
+def _shapes(words: list[bytes]) -> np.ndarray:
+    """Per word: the kinds of its first and last two bytes."""
     kinds = np.frombuffer(b" ".join([b"", *words, b""]).translate(_BYTE_KINDS), np.uint8)
     (gaps,) = (kinds == ord(" ")).nonzero()
     parts = np.ones((len(words), 8), np.uint8)
     parts[:, 0] = kinds[gaps[:-1] + 1]
     parts[:, 1] = kinds[gaps[1:] - 2]
     parts[:, 2] = kinds[gaps[1:] - 1]
-    number = np.arange(len(words), dtype=np.uint64)
-    is_new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-    repeats = number - np.maximum.accumulate(number * is_new)
-    return np.where(is_new, parts.view("<u8").ravel(), np.minimum(repeats, _MOST_REPEATS))
+    return parts.view("<u8").ravel()
+
+
+def _repeats(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Per word: which repeat in a row it is within its run, or 0."""
+    number = np.arange(len(hashes), dtype=np.uint64)
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    return number - np.maximum.accumulate(number * is_new)
 
 
-def _ngrams(symbols: np.ndarray, orders: tuple[int, ...], bits: int) -> np.ndarray:
+def _ngrams(
+    symbols: np.ndarray, first_keys: np.ndarray, orders: tuple[int, ...], bits: int
+) -> Iterator[np.ndarray]:
+    """Per order: each n-gram's hash plus its run's first key. No n-gram spans two runs."""
     by_order = {1: symbols * _GOLDEN_RATIO}
     for order in range(2, max(orders) + 1):
         shorter = by_order[order - 1][:-1]
         by_order[order] = ((shorter ^ shorter >> 29) + symbols[order - 1 :]) * _GOLDEN_RATIO
-    return (np.concatenate([by_order[order] for order in orders]) >> 64 - bits).astype(np.int32)
+    for order in orders:
+        hashed = (by_order[order] >> 64 - bits).astype(np.int32)
+        at_start, at_end = first_keys[: len(hashed)], first_keys[order - 1 :]
+        yield (hashed + at_start)[at_start == at_end]
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """The values of all parts, once each and in rising order; quicker than `np.unique`."""
+    values = np.concatenate(parts)
+    values.sort()
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return values.compress(is_new)

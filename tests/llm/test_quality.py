@@ -1,7 +1,11 @@
 import zlib
+from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from panelytics.llm import quality, queries
@@ -25,6 +29,23 @@ def examples():
     return good + [(junk(seed, 20 + seed), 0) for seed in range(40)] + [(None, 1), ("x", None)]
 
 
+def plain_indicators(text: bytes) -> list[int]:
+    """A text's n-grams, worked out word by word."""
+    words, shapes, found = text.split(), [], set()
+    for word, run in groupby(words):
+        kinds = (b" " + word).translate(quality._BYTE_KINDS)
+        shapes.append(int.from_bytes(kinds[1:2] + kinds[-2:] + b"\1" * 5, "little"))
+        shapes += [min(repeat, 12) for repeat in range(1, len(list(run)))]
+    hashes = [xxhash.xxh3_64_intdigest(word) for word in words]
+    for symbols, longest, bits, first in ((hashes, 2, 18, 0), (shapes, 3, 17, 1 << 18)):
+        for start in range(len(symbols)):
+            mixed = 0
+            for symbol in symbols[start : start + longest]:
+                mixed = ((mixed ^ mixed >> 29) + symbol) * 0x9E3779B97F4A7C15 % 2**64
+                found.add(first + (mixed >> 64 - bits))
+    return sorted(found)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return quality.fit_quality_model(spark.createDataFrame(examples(), EXAMPLES))
@@ -57,6 +78,23 @@ def test_ratios_count_all_examples_whatever_the_sample(spark, model):
     assert 0 < np.count_nonzero(small.weights) <= 1000
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_a_texts_ngrams_do_not_depend_on_its_neighbours(kind):
+    # Made up for the test: blank texts, repeats across texts, odd spaces and invalid UTF-8.
+    odd = [b"", b" \n", b"a", b"a", b"a a", b" a\x0bB\x1cc\xc2\xa0d\r\n", b"\xff \0", b"go " * 20]
+    long = [prose(1, 60_000).encode(), b" " * 300_000]
+    texts = [*odd, *long, *odd * 1000, *(junk(seed, 50).encode() for seed in range(9))]
+    found = [features.tolist() for features in quality._indicators_of(pa.array(texts, kind))]
+    assert found == [plain_indicators(text) for text in texts]
+
+
+def test_short_texts_share_the_hashing_of_their_words():
+    texts = pa.array([b"one two three"] * 500)
+    with patch.object(xxhash, "xxh3_64_intdigest", wraps=xxhash.xxh3_64_intdigest) as digest:
+        assert len(list(quality._indicators_of(texts))) == 500
+    assert digest.call_count == 3
+
+
 def test_model_does_not_depend_on_partitions(spark, model):
     shuffled = spark.createDataFrame(examples()[::-1], EXAMPLES).repartition(3)
     assert np.array_equal(quality.fit_quality_model(shuffled).weights, model.weights)
