@@ -41,7 +41,8 @@ def population_cells(rows: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of workbooks into `population`, which is returned, and `rejected_workbooks`."""
-    with cached(sheet_rows(read_files(spark, folder))) as rows:
-        cells, rejected = population_cells(rows), rejected_workbooks(rows)
-        publish(output, {"population": cells, "rejected_workbooks": rejected})
+    with cached(sheet_rows(read_files(spark, folder)), eager=False) as rows:
+        # In turn, so that the first write decodes the workbooks and the second finds them cached.
+        publish(output, {"population": population_cells(rows)})
+        publish(output, {"rejected_workbooks": rejected_workbooks(rows)})
     return read_table(spark, output, "population")

@@ -1,5 +1,6 @@
-"""Changing the shared session for the length of a block."""
+"""Changing or watching the shared session for the length of a block."""
 
+import uuid
 from contextlib import contextmanager
 
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -16,3 +17,19 @@ def spark_setting(spark, name: str, value: str):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def stage_widths(spark):
+    """A list that, once the block has ended, holds the number of tasks of each stage that ran."""
+    context, group, widths = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    widths += [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]

@@ -16,7 +16,7 @@ from panelytics.sources.tables import MissingColumnsError
 from tests.brute_force import csv_records, csv_rows, month, number, whole_number, workbook_cells
 from tests.comparing import assert_rows
 from tests.samples import lay_out, read_rows, sample_files, workbook
-from tests.sessions import spark_setting
+from tests.sessions import spark_setting, stage_widths
 
 A_AND_B = layouts.Layout(layouts.spelled_as("a", "b"))
 REQUIRED = {
@@ -246,6 +246,35 @@ def test_sample_workbooks(spark, sample_dir, tmp_path):
     assert_rows(rejected, [(path,) for path in files if not cells[path]])
 
 
+def test_workbooks_are_decoded_once_and_scanned_once_for_each_table(spark, tmp_path, monkeypatch):
+    sheet = [[], [], [*workbook_ingest.LABEL_HEADERS, 2000], *[[None, "A", 1, "Total", 5]] * 2]
+    good = workbook(dict.fromkeys(["2000", "2001-2010", "2011-2019", "2020"], sheet))
+    files = {"a.xlsx": good, "b.xlsx": good, "_c.xlsx": good, "cut.xlsx": good[:99], "0.xlsx": b""}
+    opened, decode = spark.sparkContext.accumulator(0), workbook_ingest.sheet_rows
+
+    def counted(batches):
+        for batch in batches:
+            opened.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(
+        workbook_ingest, "sheet_rows", lambda df: decode(df.mapInArrow(counted, df.schema))
+    )
+    with stage_widths(spark) as widths:
+        found = workbook_ingest.run(spark, lay_out(files, tmp_path / "in"), str(tmp_path))
+    assert opened.value == len(files)
+    assert widths.count(max(widths)) <= 3
+    assert_rows(found.select("planning_area", "subzone", "pop"), [(None, "A", 5.0)] * 16)
+    rejected = read_table(spark, str(tmp_path), "rejected_workbooks").select("path")
+    assert_rows(rejected, [("_c.xlsx",), ("cut.xlsx",), ("0.xlsx",)])
+
+
+def test_an_empty_folder_of_workbooks_gives_empty_tables(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    assert workbook_ingest.run(spark, str(tmp_path / "in"), str(tmp_path)).isEmpty()
+    assert read_table(spark, str(tmp_path), "rejected_workbooks").isEmpty()
+
+
 def test_odd_and_damaged_workbooks(spark, tmp_path):
     labels = ["Planning Area", "Subzone", "Age", "Sex"]
     bare = dict.fromkeys(["2000", "2001-2010", "2011-2019", "2020"], [[], [], labels])
