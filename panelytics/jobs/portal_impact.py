@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelytics.functions.text import MISSING_TOKENS
@@ -50,15 +50,18 @@ def study(
     Either input may be raw, or a typed table that a load, a stream or `resale_table` has stored.
     The report's `months` tells which years are partial.
     """
-    monthly = checkpoint(activity.monthly_activity(resales, agent_records))
-    report = activity.yearly_report(activity.yearly_impact(monthly, rates=rates), rates=rates)
+    # The calendar bounds this table, so one task makes each output from it without a shuffle.
+    monthly = checkpoint(activity.monthly_activity(resales, agent_records)).coalesce(1)
+    # As a key, a year's number of months comes through the yearly aggregate and needs no join.
+    months = F.count("*").over(Window.partitionBy(F.year("month_dt")))
+    impact = activity.yearly_impact(monthly.withColumn("months", months), ["months"], rates=rates)
+    report = activity.yearly_report(impact, ["months"], rates=rates)
     comparison = activity.pre_post_comparison(report, launch_year=launch_year, rates=rates)
-    months = monthly.groupBy(F.year("month_dt").alias("year")).agg(F.count("*").alias("months"))
     publish(
         output,
         {
             "monthly_activity": activity.representation_trend(monthly, rows=smoothing_months),
-            "yearly_report": months.join(report, "year"),
+            "yearly_report": report.select("year", *report.drop("year").columns),
             "pre_post_comparison": comparison,
         },
     )

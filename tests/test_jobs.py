@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -23,7 +24,7 @@ from panelytics.plans.childcare.capacity import Assumptions
 from panelytics.plans.childcare.sql import FERTILITY_SERIES
 from panelytics.plans.resales import activity
 from panelytics.plans.resales import sql as resales_sql
-from panelytics.sources.store import read_table
+from panelytics.sources.store import publish, read_table
 from panelytics.sources.tables import MissingColumnsError, load_table
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
@@ -66,6 +67,37 @@ def test_portal_impact_fails_before_writing(spark, tmp_path, resales, failure, m
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize(
+    ("months", "expected"),
+    [
+        (
+            ["2016-05", "2017-01", "2017-01", "2017-2", None, "2018-03"],
+            [(2016, 1, 1, 0), (2017, 2, 3, 2), (2018, 1, 1, 0)],
+        ),
+        ([None], []),
+        ([], []),
+    ],
+)
+def test_each_portal_table_is_one_scan_without_a_shuffle(spark, tmp_path, months, expected):
+    sales = [(month, None) for month in months]
+    resales = spark.createDataFrame(sales, "month string, resale_price string")
+    dates = ["JAN-2017", "JAN-2017", "JAN-2019", None]
+    agents = spark.createDataFrame(
+        [("HDB", "RESALE", date, None) for date in dates],
+        ", ".join(f"{name} string" for name in AGENT_HEADER.split(",")),
+    )
+    with patch.object(portal_impact, "publish", wraps=publish) as published:
+        report = portal_impact.study(resales, agents, str(tmp_path))
+    first_columns = ["year", "months", "total_resales", "agent_engagements_records"]
+    assert report.columns[:4] == first_columns
+    assert_rows(report.select(*first_columns), expected)
+    comparison = read_table(spark, str(tmp_path), "pre_post_comparison")
+    assert sum(row.years for row in comparison.collect()) == len(expected)
+    for table in published.call_args.args[1].values():
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Scan ") == 1 and "Exchange" not in plan
+
+
 def test_quota_price_treats_all_markets_as_one(spark, rough_dir, tmp_path):
     merged, output = str(tmp_path / "merged"), str(tmp_path / "output")
     one_market = load_table(spark, rough_dir, "auctions").withColumn("market", F.lit("all"))
